@@ -1,0 +1,200 @@
+"""Growing and walking decision trees inside one task, on the bounded region of rows that ``forest`` hands it.
+
+Features are a matrix with one row per feature. Its last row is the one-hot slot of the category: testing it for
+equality is the split on a one-hot column, without the width of those columns.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
+
+LEAF = -1
+
+# A node, a feature rank and a sample number are packed into one 63-bit sort key.
+_KEY_BITS = 21
+MAX_EXAMPLES = 2**_KEY_BITS
+# Trees are handled side by side until the working arrays have about this length, which still fits the CPU cache.
+_BATCH_LENGTH = 100_000
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The number of trees, their greatest depth (None for unlimited), and the fewest rows in a split and a leaf."""
+
+    trees: int = 300
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+
+
+class Trees(NamedTuple):
+    """The nodes of several trees, roots first. The right child of a node follows its left one."""
+
+    tree_count: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left_child: np.ndarray
+    fraud_share: np.ndarray
+
+
+class _Samples(NamedTuple):
+    """Examples in the open nodes of a level: how often each was drawn, and how often as fraud."""
+
+    node: np.ndarray
+    example: np.ndarray
+    rows: np.ndarray
+    frauds: np.ndarray
+
+    def in_nodes(self, wanted: np.ndarray) -> "_Samples":
+        kept = np.flatnonzero(wanted[self.node])
+        return _Samples(*(column[kept] for column in self))
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+
+
+class TreeGrower:
+    """Grows Gini trees on bootstrap samples of distinct examples, each standing for some honest and fraud rows."""
+
+    def __init__(self, features: np.ndarray, honest: np.ndarray, fraud: np.ndarray, fraud_weight: float):
+        if features.shape[1] >= MAX_EXAMPLES:
+            raise ValueError(f"a region must hold fewer than {MAX_EXAMPLES} examples")
+        self.features, self.honest, self.fraud, self.fraud_weight = features, honest, fraud, fraud_weight
+        self.sorted_values = np.sort(features, axis=1)
+        self.ranks = np.concatenate([np.searchsorted(*pair) for pair in zip(self.sorted_values, features)])
+
+    def grow(self, tree_count: int, settings: ForestSettings, rng: np.random.Generator) -> Iterator[Trees]:
+        """Yield ``tree_count`` trees in all, in batches."""
+        per_batch = max(1, _BATCH_LENGTH // len(self.fraud))
+        for done in range(0, tree_count, per_batch):
+            yield self._grow_batch(min(per_batch, tree_count - done), settings, rng)
+
+    def _bootstrap(self, tree_count: int, rng: np.random.Generator) -> _Samples:
+        shape = (tree_count, len(self.fraud))
+        frauds = rng.poisson(self.fraud, shape)
+        rows = frauds + rng.poisson(self.honest, shape)
+        drew_nothing = ~rows.any(axis=1)
+        frauds[drew_nothing], rows[drew_nothing] = self.fraud, self.fraud + self.honest
+        drawn = np.nonzero(rows)
+        return _Samples(*drawn, rows[drawn].astype(float), frauds[drawn].astype(float))
+
+    def _grow_batch(self, tree_count: int, settings: ForestSettings, rng: np.random.Generator) -> Trees:
+        samples = self._bootstrap(tree_count, rng)
+        levels = []
+        width = node_count = tree_count
+        for depth in count():
+            rows, frauds = (np.bincount(samples.node, drawn, width) for drawn in (samples.rows, samples.frauds))
+            large_enough = rows >= max(settings.min_split, 2 * settings.min_leaf)
+            samples = samples.in_nodes((frauds > 0) & (frauds < rows) & large_enough & (depth != settings.max_depth))
+            feature, threshold = self._choose_splits(samples, width, settings.min_leaf, rng)
+            is_split = feature != LEAF
+            left_in_next_level = 2 * (np.cumsum(is_split) - 1)
+            weighted = self.fraud_weight * frauds
+            levels.append((feature, threshold, node_count + left_in_next_level, weighted / (weighted + (rows - frauds))))
+            width = 2 * int(is_split.sum())
+            if not width:
+                break
+            node_count += width
+            samples = samples.in_nodes(is_split)
+            node = samples.node
+            right = _goes_right(self.features, samples.example, feature[node], threshold[node])
+            samples = samples._replace(node=left_in_next_level[node] + right)
+        return Trees(tree_count, *(np.concatenate(column) for column in zip(*levels)))
+
+    def _choose_splits(
+        self, samples: _Samples, width: int, min_leaf: int, rng: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best split among sqrt(n) random features, trying further ones only while it has none."""
+        feature_count = len(self.features)
+        feature, threshold, lowest = np.full(width, LEAF), np.zeros(width), np.full(width, np.inf)
+        for attempt, tried in enumerate(rng.permuted(np.tile(np.arange(feature_count), (width, 1)), axis=1).T):
+            if attempt >= round(feature_count**0.5):
+                samples = samples.in_nodes(feature == LEAF)
+            if not len(samples.node):
+                break
+            nodes, impurity, cut = self._best_cuts(samples, tried, min_leaf)
+            better = impurity < lowest[nodes]
+            nodes = nodes[better]
+            feature[nodes], threshold[nodes], lowest[nodes] = tried[nodes], cut[better], impurity[better]
+        return feature, threshold
+
+    def _best_cuts(self, samples: _Samples, tried: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+        """The nodes, and the impurity and threshold of the best cut on the feature that each of them tries."""
+        rank = self.ranks[(tried * len(self.fraud))[samples.node] + samples.example]
+        keys = np.sort((samples.node << _KEY_BITS | rank) << _KEY_BITS | np.arange(len(rank)))
+        order = keys & (MAX_EXAMPLES - 1)
+
+        # From here on there is one entry per node and distinct value: a candidate cut.
+        value_starts = _run_starts(keys >> _KEY_BITS)
+        keys = keys[value_starts] >> _KEY_BITS
+        node_starts = _run_starts(keys >> _KEY_BITS)
+        nodes = keys[node_starts] >> _KEY_BITS
+        candidates = np.diff(node_starts, append=len(keys))
+        is_category = tried[nodes] == len(self.features) - 1
+        single_value_goes_left = np.repeat(is_category, candidates)
+
+        def sides(drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            running = np.concatenate(([0], np.cumsum(drawn[order])))[np.append(value_starts, len(order))]
+            before_node = np.repeat(running[node_starts], candidates)
+            left = running[1:] - np.where(single_value_goes_left, running[:-1], before_node)
+            return left, np.repeat(running[node_starts + candidates], candidates) - before_node - left
+
+        (left_rows, right_rows), (left_frauds, right_frauds) = sides(samples.rows), sides(samples.frauds)
+        impurity = self._gini(left_rows, left_frauds) + self._gini(right_rows, right_frauds)
+        impurity[np.minimum(left_rows, right_rows) < min_leaf] = np.inf
+        lowest = np.minimum.reduceat(impurity, node_starts)
+        tied = np.flatnonzero(impurity == np.repeat(lowest, candidates))
+        best = tied[np.searchsorted(tied, node_starts)]
+
+        value = self.sorted_values[tried[nodes], keys[best] & (MAX_EXAMPLES - 1)]
+        following = self.sorted_values[tried[nodes], keys.take(best + 1, mode="clip") & (MAX_EXAMPLES - 1)]
+        midpoint = (value + following) / 2
+        return nodes, lowest, np.where(is_category | (midpoint >= following), value, midpoint)
+
+    def _gini(self, rows: np.ndarray, frauds: np.ndarray) -> np.ndarray:
+        """Class-weighted Gini impurity times the weight of the rows, up to a constant factor."""
+        honest = rows - frauds
+        return frauds * honest / (self.fraud_weight * frauds + honest + np.finfo(float).tiny)
+
+
+def _goes_right(features: np.ndarray, example: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    value = features.take(feature * features.shape[1] + example)
+    return (value > threshold) | ((feature == len(features) - 1) & (value < threshold))
+
+
+def _descend(trees: Trees, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Send every example down every tree. Yields, level by level, the examples, their nodes and the next nodes."""
+    example_count = features.shape[1]
+    split_feature = trees.feature.astype(np.int64)
+    per_batch = max(1, _BATCH_LENGTH // trees.tree_count)
+    for start in range(0, example_count, per_batch):
+        batch = np.arange(start, min(start + per_batch, example_count))
+        example, node = np.tile(batch, trees.tree_count), np.repeat(np.arange(trees.tree_count), len(batch))
+        while len(inner := np.flatnonzero(split_feature[node] != LEAF)):
+            example, parent = example[inner], node[inner]
+            right = _goes_right(features, example, split_feature[parent], trees.threshold[parent])
+            node = np.add(trees.left_child[parent], right, dtype=np.int64)
+            yield example, parent, node
+
+
+def sum_votes(trees: Trees, features: np.ndarray) -> np.ndarray:
+    """Per example, the fraud shares of the leaves that it reaches, summed over the trees."""
+    leaf_share = np.where(trees.feature == LEAF, trees.fraud_share, 0).astype(float)
+    votes = np.full(features.shape[1], leaf_share[: trees.tree_count].sum())
+    for example, _, node in _descend(trees, features):
+        np.add.at(votes, example, leaf_share[node])
+    return votes
+
+
+def sum_contributions(trees: Trees, features: np.ndarray) -> np.ndarray:
+    """Per feature and example, how far the splits on that feature moved the fraud share, summed over the trees."""
+    share = trees.fraud_share.astype(float)
+    contributions = np.zeros(features.size)
+    for example, parent, node in _descend(trees, features):
+        cell = trees.feature[parent].astype(np.int64) * features.shape[1] + example
+        np.add.at(contributions, cell, share[node] - share[parent])
+    return contributions.reshape(features.shape)

@@ -1,0 +1,73 @@
+"""The division of feature space into regions of bounded size, on which a forest's subtrees are grown.
+
+A forest has one *grove* per numeric feature. The trees of a grove share their top splits, which cut that feature at
+its quantiles into *slabs*. A slab that is still too large, as when one value dominates the feature, is cut further
+by a hash of all features. Every row thus lies in exactly one *region* of each grove.
+"""
+
+import math
+import sys
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MIN_SLABS = 4
+MAX_SLABS = 1024
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Per grove, the values at which its feature is cut, and the number of regions in each slab."""
+
+    numeric: Sequence[str]
+    category: str
+    cuts: list[list[float]]
+    shards: list[list[int]]
+
+    @property
+    def features(self) -> list[str]:
+        """The numeric features, then the category."""
+        return [*self.numeric, self.category]
+
+    @property
+    def count(self) -> int:
+        """The number of regions over all groves."""
+        return sum(map(sum, self.shards))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``grove``, with its ``region``. The broadcast holds one row per slab."""
+        slabs = []
+        first_region = 0
+        for grove, grove_shards in enumerate(self.shards):
+            for slab, shards in enumerate(grove_shards):
+                slabs.append({"grove": grove, "slab": slab, "first_region": first_region, "shards": shards})
+                first_region += shards
+        layout = rows.sparkSession.createDataFrame(pa.Table.from_pylist(slabs))
+        region = F.col("first_region") + F.pmod(F.xxhash64("grove", *self.features), F.col("shards"))
+        in_slabs = _with_slab(rows, self.numeric, self.cuts).join(F.broadcast(layout), ["grove", "slab"])
+        return in_slabs.select(*rows.columns, "grove", region.cast("int").alias("region"))
+
+
+def _with_slab(rows: DataFrame, numeric: Sequence[str], cuts: list[list[float]]) -> DataFrame:
+    slab_columns = [f"_slab_{name}" for name in numeric]
+    # Bucketizer wants at least one cut, so the largest double is added to each list as a cut that nothing reaches.
+    splits = [[-math.inf, *grove_cuts, sys.float_info.max, math.inf] for grove_cuts in cuts]
+    bucketed = Bucketizer(splitsArray=splits, inputCols=list(numeric), outputCols=slab_columns).transform(rows)
+    return bucketed.select(*rows.columns, F.posexplode(F.array(*slab_columns).cast("array<int>")).alias("grove", "slab"))
+
+
+def plan_regions(
+    examples: DataFrame, example_count: int, numeric: Sequence[str], category: str, region_size: int
+) -> Regions:
+    """Regions that each hold about ``region_size`` of the distinct ``examples`` at most."""
+    slabs = min(max(math.ceil(2 * example_count / region_size), MIN_SLABS), MAX_SLABS)
+    quantiles = examples.approxQuantile(list(numeric), [slab / slabs for slab in range(slabs)], 0.1 / MAX_SLABS)
+    cuts = [sorted(set(values))[1:] for values in quantiles]
+    shards = [[1] * (len(grove_cuts) + 1) for grove_cuts in cuts]
+    for grove, slab, size in _with_slab(examples, numeric, cuts).groupBy("grove", "slab").count().collect():
+        shards[grove][slab] = math.ceil(size / region_size)
+    return Regions(list(numeric), category, cuts, shards)
