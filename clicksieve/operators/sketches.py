@@ -60,15 +60,13 @@ def heavy_ips(clicks: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     candidates = math.ceil(2 / min_share)
     counters = F.lit(math.ceil(_COUNTERS_PER_HEAVY_ADDRESS / min_share))
-    partial = (
-        clicks.where(present("ip_address"))
-        .withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
-        .groupBy("merge_task")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("ip_address"), counters).alias("sketch"),
-            F.count("*").alias("clicks"),
-        )
-    )
+    addresses = clicks.where(present("ip_address")).withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
+    summary = [
+        F.call_function("approx_top_k_accumulate", F.col("ip_address"), counters).alias("sketch"),
+        F.count("*").alias("clicks"),
+    ]
+    # Spark cannot combine zero sketches, so an empty one is always among them.
+    partial = addresses.groupBy("merge_task").agg(*summary).drop("merge_task").union(addresses.limit(0).agg(*summary))
     merged = partial.agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("clicks").alias("clicks"),

@@ -79,7 +79,7 @@ class EndToEndRun:
 
     def features(self) -> None:
         """Replace the address features."""
-        inputs = self._read(layout.CLEAN_CLICKS, layout.CLEAN_PERFORMANCE, layout.CLEAN_CONNECTIONS)
+        inputs = self.warehouse.read_all(layout.CLEAN_CLICKS, layout.CLEAN_PERFORMANCE, layout.CLEAN_CONNECTIONS)
         store_ip_features(self.warehouse, *inputs, self.risk)
 
     def publish(self) -> None:
@@ -88,12 +88,12 @@ class EndToEndRun:
 
     def train(self) -> None:
         """Train the baseline model, and save it with its metrics and predictions."""
-        inputs = self._read(layout.CLEAN_CLICKS, layout.CLEAN_PERFORMANCE, layout.CLEAN_ADS)
+        inputs = self.warehouse.read_all(layout.CLEAN_CLICKS, layout.CLEAN_PERFORMANCE, layout.CLEAN_ADS)
         modelling.train_baseline(self.warehouse, training_table(*inputs))
 
     def summary(self) -> DataFrame:
         """One row that counts what a finished run has stored."""
-        ip_features, predictions = self._read(layout.IP_FEATURES, layout.PREDICTIONS)
+        ip_features, predictions = self.warehouse.read_all(layout.IP_FEATURES, layout.PREDICTIONS)
         view_count = len(publishing.published_dashboards(self.warehouse))
         return side_by_side(
             [
@@ -106,6 +106,3 @@ class EndToEndRun:
                 predictions.agg(F.count("*").alias("prediction_rows")),
             ]
         )
-
-    def _read(self, *tables: str) -> list[DataFrame]:
-        return [self.warehouse.read(table) for table in tables]

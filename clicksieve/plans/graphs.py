@@ -1,7 +1,5 @@
 """Jobs that store the click graph and its communities."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +8,6 @@ from clicksieve.plans import layout
 from clicksieve.sources.exports import export_json
 from clicksieve.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def store_click_graph(warehouse: Warehouse, clicks: DataFrame) -> DataFrame:
     """Replace the graph's edges and typed nodes. Returns the edges with the degrees of their ends."""
@@ -21,9 +17,9 @@ def store_click_graph(warehouse: Warehouse, clicks: DataFrame) -> DataFrame:
     return click_graph.with_degrees(edges, warehouse.read(layout.GRAPH_NODES))
 
 
-def store_click_communities(warehouse: Warehouse, clicks: DataFrame, seed: int = 42) -> DataFrame:
+def store_click_communities(warehouse: Warehouse, edges: DataFrame, seed: int = 42) -> DataFrame:
     """Replace the communities of the unweighted graph, and report its numbers of nodes, edges and communities."""
-    found = click_graph.click_communities(click_graph.click_edges(clicks), seed=seed)
+    found = click_graph.click_communities(edges, seed=seed)
     warehouse.replace(layout.GRAPH_COMMUNITIES, found.withColumnRenamed("volume", "degree"))
     communities = warehouse.read(layout.GRAPH_COMMUNITIES)
     summary = communities.agg(
@@ -31,6 +27,5 @@ def store_click_communities(warehouse: Warehouse, clicks: DataFrame, seed: int =
         F.zeroifnull(F.sum(F.when(F.col("node_type") == click_graph.IP, F.col("degree")))).alias("edges"),
         F.zeroifnull(F.max("community") + 1).alias("communities"),
     )
-    path = export_json(summary, warehouse.path(layout.REPORTS, "click_graph"))
-    log.info("wrote the graph summary to %s", path)
+    export_json(summary, warehouse.path(layout.REPORTS, "click_graph"))
     return communities

@@ -38,6 +38,7 @@ GRAPH_COMMUNITIES = "graph.communities"
 
 DASHBOARD_LAYER = "bi"
 PREDICTIONS = "bi.model_predictions"
+AD_DAY_SCORES = "bi.ad_day_scores"
 ANOMALIES = "bi.anomalies"
 
 # Kept current by streams.

@@ -127,6 +127,13 @@ def train_baseline(
     return warehouse.read(layout.PREDICTIONS)
 
 
+def score_ad_days(warehouse: Warehouse, ad_days: DataFrame, model: str = BASELINE_MODEL) -> DataFrame:
+    """Score ad-days, which need no labels, with a saved forest and replace the table of scores."""
+    scored = load_model(warehouse, model, Forest).predict(materialize(ad_days.select(*AD_DAY, *FEATURES)))
+    warehouse.replace(layout.AD_DAY_SCORES, scored.select(*AD_DAY, "pred_proba", predicted_label().alias("pred_label")))
+    return warehouse.read(layout.AD_DAY_SCORES)
+
+
 def compare_models(
     warehouse: Warehouse, training: DataFrame, settings: ForestSettings = LIGHT_FOREST, seed: int = 42
 ) -> DataFrame:

@@ -48,8 +48,8 @@ WHERE ip_address IN (
 
 def click_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and store communities of addresses and ads, as candidates for coordinated fraud."""
-    communities = store_click_communities(Warehouse.fresh(spark), read_table(spark, data_dir, "raw_clicks"))
-    return communities.select("node_type", "node", "community")
+    edges = click_graph.click_edges(read_table(spark, data_dir, "raw_clicks"))
+    return store_click_communities(Warehouse.fresh(spark), edges).select("node_type", "node", "community")
 
 
 def community_fraud_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:

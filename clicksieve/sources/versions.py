@@ -6,6 +6,7 @@ Readers see the earlier output until then, and a stopped write is simply never s
 expected to have one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from clicksieve.sources import files
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARKER = "_FINISHED"
 
 _NUMBER_DIGITS = 8
@@ -45,3 +48,4 @@ def new_version(spark: SparkSession, folder: str, *tags: str) -> Iterator[str]:
     path = f"{folder}/" + "-".join([f"{number:0{_NUMBER_DIGITS}d}", *tags])
     yield path
     files.touch(spark, f"{path}/{FINISHED_MARKER}")
+    log.info("wrote %s", path)

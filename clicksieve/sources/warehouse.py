@@ -49,6 +49,11 @@ class Warehouse:
         """The name under which SQL finds a layer, table or view."""
         return f"{self.prefix}{table}"
 
+    def tables(self) -> list[str]:
+        """The names of all stored tables."""
+        markers = files.find(self.spark, self.path(), f"*/*/*-*/{versions.FINISHED_MARKER}")
+        return sorted({".".join(marker.split("/")[:2]) for marker in markers})
+
     def exists(self, table: str) -> bool:
         """Whether the table has been created."""
         return bool(self._versions(table))
@@ -67,6 +72,10 @@ class Warehouse:
             folders = [folder for folder in folders if "/" not in folder or folder.split("/")[1] in wanted]
         return self.spark.read.parquet(*(f"{self._folder(table)}/{folder}" for folder in folders))
 
+    def read_all(self, *tables: str) -> list[DataFrame]:
+        """The current rows of several tables, in the order given."""
+        return [self.read(table) for table in tables]
+
     def create_layer(self, layer: str) -> None:
         """Create the catalog database of a layer unless it exists."""
         location = files.absolute(self.spark, self.path(layer)).replace("'", r"\'")

@@ -1,6 +1,6 @@
 """Starting a stream that writes to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +40,19 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``store`` with the new or changed rows of each micro-batch and a label for its writes.
 
-    After a stop Spark repeats the unfinished batch with the same rows and the same label, and the warehouse skips the
-    writes that had finished. With an ``interval`` such as "1 minute" the stream runs until it is stopped. Without
-    one it handles what has arrived and ends.
+    ``table`` is the one that ``store`` writes last. After a stop Spark repeats the unfinished batch with the same rows
+    and the same label, and the warehouse skips the writes that had finished. With an ``interval`` such as "1 minute"
+    the stream runs until it is stopped. Without one it handles what has arrived and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        store(batch, f"batch_{number}")
+        label = f"batch_{number}"
+        if warehouse.has_label(table, label):
+            # The rows are stored, but Spark updates the stream's state only by computing them.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store(batch, label)
 
     with _settings(changes.sparkSession, STATE_SETTINGS):
         return (
@@ -57,3 +62,14 @@ def start_stream(
             .trigger(**trigger)
             .start()
         )
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()

@@ -52,9 +52,6 @@ def start_ip_watchlist(
     bucket = F.pmod(F.xxhash64("ip_address"), F.lit(ADDRESS_BUCKETS))
 
     def store(batch: DataFrame, label: str) -> None:
-        # The totals are written last, so they tell whether this batch has been counted.
-        if warehouse.has_label(layout.IP_TOTALS, label):
-            return
         arrived = materialize(_click_totals(batch, kept_times))
         warehouse.create_table(layout.IP_TOTALS, arrived.schema)
         totals = materialize(
@@ -78,7 +75,7 @@ def start_ip_watchlist(
         upsert(warehouse, layout.IP_WATCHLIST, listed, ["ip_address"], bucket, label)
         upsert(warehouse, layout.IP_TOTALS, totals, ["ip_address"], bucket, label)
 
-    return start_stream(warehouse, layout.IP_WATCHLIST, clicks.select("ip_address", "click_time"), store, interval)
+    return start_stream(warehouse, layout.IP_TOTALS, clicks.select("ip_address", "click_time"), store, interval)
 
 
 def start_rapid_ip_alerts(warehouse: Warehouse, connections: DataFrame, interval: str | None = None) -> StreamingQuery:
