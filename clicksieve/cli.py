@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 from clicksieve.functions.emails import RISKY_DOMAINS, TEMPORARY_DOMAINS
 from clicksieve.functions.times import as_utc
-from clicksieve.ml.training_data import training_table
+from clicksieve.ml.training_data import label_signals, training_table
 from clicksieve.operators.ip_features import RiskRules
 from clicksieve.plans import cleaning, detection, features, graphs, layout, loading, modelling, publishing
 from clicksieve.plans.cleaning import RawTables
 from clicksieve.plans.end_to_end import STEPS, EndToEndRun
+from clicksieve.queries.index import all_queries, run_query
 from clicksieve.schemas import SchemaMismatch
 from clicksieve.session import build_session
 from clicksieve.sources.click_log import read_click_log, stream_click_log
@@ -38,7 +39,8 @@ log = logging.getLogger(__name__)
 CREDENTIAL_VARIABLES = {"user": "CLICKSIEVE_DB_USER", "password": "CLICKSIEVE_DB_PASSWORD"}
 
 OPTIONS = {
-    "--input": {"required": True, "help": "folder with ads, raw_clicks, ad_performance and ad_connections .parquet"},
+    "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "--input": {"required": True, "help": "folder that holds <table>.parquet for each input table"},
     "--logs": {"required": True, "help": "folder with CSV click logs"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--now": {"type": datetime.fromisoformat, "help": "ISO time to take as now, in UTC unless it has a zone"},
@@ -162,10 +164,12 @@ def _publish(warehouse: Warehouse, _: Namespace) -> None:
 
 
 @command("graph")
-def _graph(warehouse: Warehouse, _: Namespace) -> None:
-    """Replace the click graph and its communities."""
+def _graph(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Replace the click graph and its communities, and export the addresses that are worth a review."""
     graphs.store_click_graph(warehouse, warehouse.read(layout.RAW_CLICKS))
-    graphs.store_click_communities(warehouse, warehouse.read(layout.GRAPH_EDGES))
+    edges, performance = warehouse.read_all(layout.GRAPH_EDGES, layout.RAW_PERFORMANCE)
+    summary = graphs.review_communities(warehouse, edges, graphs.store_click_communities(warehouse, edges), performance)
+    return summary.orderBy("community_fraud_rate", ascending=False)
 
 
 @command("train")
@@ -174,6 +178,13 @@ def _train(warehouse: Warehouse, _: Namespace) -> None:
     modelling.train_baseline(warehouse, _training_table(warehouse))
 
 
+@command("train-signals", "--now")
+def _train_signals(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Train and save boosted trees on the stored signals, and export their scores for the latest week."""
+    labelled = label_signals(*warehouse.read_all(layout.FRAUD_SIGNALS, layout.RAW_PERFORMANCE))
+    return modelling.train_on_signals(warehouse, labelled, args.now)
+
+
 @command("score")
 def _score(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Score every ad-day with the saved baseline forest."""
@@ -238,6 +249,24 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     export_csv(result, warehouse.path(layout.EXPORTS, Path(args.file).stem))
 
 
+@command("query", "query", "--input", "--now", "--risky-domains", "--temporary-domains")
+def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of input tables, and store its rows as results.<query>."""
+    risk = RiskRules(risky_domains=args.risky_domains)
+    settings = {"now": args.now, "risk": risk, "temporary_domains": args.temporary_domains}
+    table = f"{layout.RESULT_LAYER}.{args.query}"
+    warehouse.replace(table, run_query(args.query, warehouse.spark, args.input, **settings))
+    return warehouse.read(table)
+
+
+@command("superseded")
+def _superseded(warehouse: Warehouse, _: Namespace) -> None:
+    """Print the folders of the table versions that no longer hold current rows, for a retention job to remove."""
+    for table in warehouse.tables():
+        for folder in warehouse.superseded_folders(table):
+            print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="clicksieve", description=__doc__)

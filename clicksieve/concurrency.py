@@ -1,17 +1,25 @@
 """Running independent Spark jobs at the same time."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def for_each[Item, Result](spark: SparkSession, items: Collection[Item], job: Callable[[Item], Result]) -> list[Result]:
-    """Call ``job`` on all items at once, so that small jobs and the tails of large ones do not idle the cluster.
+def together[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run the jobs at once, so that small ones and the tails of large ones do not idle the cluster.
 
-    The jobs inherit the caller's job group and scheduler pool. If some fail, the first failure is raised once all end.
+    They inherit the caller's job group, scheduler pool and scratch scope. If some fail, the first failure is raised
+    once all have ended.
     """
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]
+
+
+def for_each[Item, Result](spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> list[Result]:
+    """Call ``job`` on all of a handful of items at once."""
+    return together(spark, *(partial(job, item) for item in items))

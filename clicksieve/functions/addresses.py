@@ -36,3 +36,9 @@ def validate_ipv4(address: Column) -> Column:
 def clean_ip(address: Column) -> Column:
     """The address without surrounding white space; null for the placeholder. Other bad ones stay."""
     return F.nullif(strip(address), F.lit(PLACEHOLDER_IP))
+
+
+def subnet_of(address: Column) -> Column:
+    """The block of 256 addresses that a valid address lies in, such as "10.0.3.0/24"; else null."""
+    network = F.regexp_replace(F.substring_index(validate_ipv4(address), ".", 3), r"\b0+(?=\d)", "")
+    return F.concat(network, F.lit(".0/24"))

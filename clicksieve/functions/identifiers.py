@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 USER_ID_SPACE = 1_000_000
 USER_ID_DIGITS = 7
 FINGERPRINT_DIGITS = 16
+SALTS = 256
 
 _WORD_DIGITS = 8
 _DIGEST_DIGITS = 64
@@ -45,3 +46,8 @@ def random_draw(seed: int, *keys: str) -> Column:
     The hash skips nulls, so their positions are hashed too.
     """
     return F.xxhash64(F.lit(seed), *keys, *(F.col(key).isNull() for key in keys))
+
+
+def salt(row_id: str) -> Column:
+    """A number below ``SALTS`` from a unique id. As part of a key, it spreads equal rows over many tasks."""
+    return F.pmod(F.xxhash64(row_id), F.lit(SALTS))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import present
+from clicksieve.functions.columns import as_bit, present
+from clicksieve.functions.rates import share
 from clicksieve.graph.communities import NODE, find_communities, typed_nodes
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.ordering import top_rows
@@ -31,19 +32,45 @@ def click_nodes(edges: DataFrame) -> DataFrame:
     return typed_nodes(_typed_edges(edges, F.lit(1))).withColumnRenamed("volume", "degree")
 
 
-def with_degrees(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the degrees of both ends to each edge."""
+def _at_both_ends(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+    """Add a column of the nodes to each edge, as ``ip_<value>`` and ``ad_<value>``."""
     for node_type, column in ((IP, "ip_address"), (AD, "ad_id")):
-        degrees = nodes.where(F.col("node_type") == node_type).select(
-            F.col("node").alias(column), F.col("degree").alias(f"{node_type}_degree")
+        ends = nodes.where(F.col("node_type") == node_type).select(
+            F.col("node").alias(column), F.col(value).alias(f"{node_type}_{value}")
         )
-        edges = lookup(edges, degrees, [column], "inner")
+        edges = lookup(edges, ends, [column], "inner")
     return edges
 
 
+def with_degrees(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the degrees of both ends to each edge."""
+    return _at_both_ends(edges, nodes, "degree")
+
+
 def top_degree_ips(edges: DataFrame, k: int = 10) -> DataFrame:
     """The addresses that are linked to the most ads."""
-    return top_rows(edges.groupBy("ip_address").agg(F.count("*").alias("connections")), "connections", k, ["ip_address"])
+    degrees = edges.groupBy("ip_address").agg(F.count("*").alias("connections"))
+    return top_rows(degrees, "connections", k, ["ip_address"])
+
+
+def ad_graph_features(edges: DataFrame) -> DataFrame:
+    """Each ad's place in the graph: how few addresses its clicks come from, and how many other ads those click.
+
+    ``click_concentration`` is the chance that two of the ad's clicks, drawn at random, share an address.
+    """
+    degrees = edges.groupBy("ip_address").agg(F.count("*").alias("ip_degree"))
+    clicks = F.sum("click_count")
+    return (
+        lookup(edges, degrees, ["ip_address"], "inner")
+        .groupBy("ad_id")
+        .agg(
+            F.count("*").alias("ad_degree"),
+            F.avg(as_bit(F.col("ip_degree") == 1)).alias("exclusive_ip_share"),
+            F.avg("ip_degree").alias("mean_ip_degree"),
+            (F.max("click_count") / clicks).alias("top_ip_share"),
+            (F.sum(F.pow("click_count", 2)) / F.pow(clicks, 2)).alias("click_concentration"),
+        )
+    )
 
 
 def first_seen(clicks: DataFrame, column: str, k: int) -> DataFrame:
@@ -63,14 +90,56 @@ def click_communities(edges: DataFrame, weighted: bool = False, seed: int = 42)
     return find_communities(_typed_edges(edges, F.col("click_count") if weighted else F.lit(1)), [IP], seed)
 
 
-def with_community_fraud_rate(communities: DataFrame, performance: DataFrame) -> DataFrame:
-    """Add the share of fraud among the reports of each community's ads; null if they have no report."""
+def _community_fraud_rates(communities: DataFrame, performance: DataFrame) -> DataFrame:
     per_ad = performance.groupBy(F.lit(AD).alias("node_type"), F.col("ad_id").alias("node")).agg(
         F.count("*").alias("reports"), F.count_if("fraud").alias("frauds")
     )
-    rates = (
+    return (
         communities.join(per_ad, list(NODE))
         .groupBy("community")
         .agg((F.sum("frauds") / F.sum("reports")).alias("community_fraud_rate"))
     )
-    return lookup(communities, rates, ["community"])
+
+
+def with_community_fraud_rate(communities: DataFrame, performance: DataFrame) -> DataFrame:
+    """Add the share of fraud among the reports of each community's ads; null if they have no report."""
+    return lookup(communities, _community_fraud_rates(communities, performance), ["community"])
+
+
+def community_summary(edges: DataFrame, communities: DataFrame, performance: DataFrame) -> DataFrame:
+    """One row per community with its size, the clicks of its addresses, and the fraud rate reported for its ads.
+
+    A click farm is closed and dense: ``inside_click_share`` is the share of those clicks that go to the community's
+    own ads, and ``density`` is the share of its pairs of an address and an ad that are linked.
+    """
+    is_inside = F.col("ip_community") == F.col("ad_community")
+    traffic = (
+        _at_both_ends(edges, communities, "community")
+        .groupBy(F.col("ip_community").alias("community"))
+        .agg(
+            F.sum("click_count").alias("clicks"),
+            F.sum(F.when(is_inside, F.col("click_count"))).alias("inside_clicks"),
+            F.count_if(is_inside).alias("inside_edges"),
+        )
+    )
+    return (
+        communities.groupBy("community")
+        .agg(F.count_if(F.col("node_type") == IP).alias("ips"), F.count_if(F.col("node_type") == AD).alias("ads"))
+        .join(traffic, "community", "left")
+        .join(_community_fraud_rates(communities, performance), "community", "left")
+        .select(
+            "community",
+            "ips",
+            "ads",
+            F.zeroifnull("clicks").alias("clicks"),
+            share("inside_clicks", "clicks").alias("inside_click_share"),
+            share("inside_edges", F.col("ips").cast("double") * F.col("ads")).alias("density"),
+            "community_fraud_rate",
+        )
+    )
+
+
+def addresses_to_review(communities: DataFrame, summary: DataFrame, min_fraud_rate: float = 0.5) -> DataFrame:
+    """The addresses of the communities whose ads are mostly reported as fraud, with their community's figures."""
+    addresses = communities.where(F.col("node_type") == IP).select(F.col("node").alias("ip_address"), "community")
+    return lookup(addresses, summary.where(F.col("community_fraud_rate") >= min_fraud_rate), ["community"], "inner")

@@ -34,7 +34,7 @@ VOLUME_PER_QUEUE = 1_000_000
 def typed_nodes(edges: DataFrame) -> DataFrame:
     """The nodes of a typed graph, each with its ``volume``.
 
-    Typed edges have a whole, positive ``weight``, and a struct of ``node_type`` and ``node`` as ``source`` and ``target``.
+    A typed edge has a whole, positive ``weight``. Its ``source`` and ``target`` hold a ``node_type`` and a ``node``.
     """
     ends = edges.select(F.inline(F.array("source", "target")), "weight")
     return ends.groupBy(*NODE).agg(F.sum("weight").alias("volume"))
@@ -111,7 +111,10 @@ def _move_nodes(links: DataFrame, members: DataFrame, side: Column, total_volume
     """Let the nodes of one side, of which no two are neighbours, move to the community that suits them best."""
     volumes = members.groupBy("community").agg(F.sum("volume").alias("community_volume"))
     movers = lookup(members.where(side), volumes, ["community"]).select(
-        F.col("id").alias("source"), "volume", F.col("community").alias("home"), F.col("community_volume").alias("home_volume")
+        F.col("id").alias("source"),
+        "volume",
+        F.col("community").alias("home"),
+        F.col("community_volume").alias("home_volume"),
     )
     neighbours = members.where(~side).select(F.col("id").alias("target"), "community")
     ties = (
@@ -120,6 +123,7 @@ def _move_nodes(links: DataFrame, members: DataFrame, side: Column, total_volume
         .agg(F.sum("weight").alias("weight"))
     )
     at_home = F.col("community") == F.col("home")
+    weight_at_home = or_else(F.max(F.when(at_home, F.col("weight"))), 0)
     offer = F.struct(
         _attraction(F.col("community_volume"), total_volume).alias("attraction"),
         F.xxhash64(F.lit(seed), "community").alias("draw"),
@@ -129,7 +133,7 @@ def _move_nodes(links: DataFrame, members: DataFrame, side: Column, total_volume
     wishes = (
         lookup(lookup(ties, volumes, ["community"]), movers, ["source"], "inner")
         .groupBy(*movers.columns)
-        .agg(F.max(F.when(~at_home, offer)).alias("best"), or_else(F.max(F.when(at_home, F.col("weight"))), 0).alias("weight"))
+        .agg(F.max(F.when(~at_home, offer)).alias("best"), weight_at_home.alias("weight"))
         .select("*", "best.*")
         .withColumn("gain", F.col("attraction") - _attraction(F.col("home_volume") - F.col("volume"), total_volume))
         .where(F.col("gain") > 0)

@@ -13,9 +13,9 @@ import numpy as np
 
 LEAF = -1
 
-# A node, a feature rank and a sample number are packed into one 63-bit sort key.
-_KEY_BITS = 21
-MAX_EXAMPLES = 2**_KEY_BITS
+# The candidate cuts per node and feature. The large nodes near the root get the most.
+_MIN_CUTS = 16
+_MAX_CUTS = 128
 # Trees are handled side by side until the working arrays have about this length, which still fits the CPU cache.
 _BATCH_LENGTH = 100_000
 
@@ -38,6 +38,13 @@ class Trees(NamedTuple):
     threshold: np.ndarray
     left_child: np.ndarray
     fraud_share: np.ndarray
+    rows: np.ndarray
+    depth: np.ndarray
+
+    def pruned(self, tree_count: int, settings: ForestSettings) -> "Trees":
+        """The first ``tree_count`` trees, ending where a lower depth or a larger split size would have ended them."""
+        ends = (self.depth == settings.max_depth) | (self.rows < settings.min_split)
+        return self._replace(tree_count=min(tree_count, self.tree_count), feature=np.where(ends, LEAF, self.feature))
 
 
 class _Samples(NamedTuple):
@@ -49,23 +56,21 @@ class _Samples(NamedTuple):
     frauds: np.ndarray
 
     def in_nodes(self, wanted: np.ndarray) -> "_Samples":
+        """The samples of the wanted nodes, with those nodes numbered anew from 0."""
         kept = np.flatnonzero(wanted[self.node])
-        return _Samples(*(column[kept] for column in self))
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+        node, *others = (column[kept] for column in self)
+        return _Samples((np.cumsum(wanted) - 1)[node], *others)
 
 
 class TreeGrower:
     """Grows Gini trees on bootstrap samples of distinct examples, each standing for some honest and fraud rows."""
 
     def __init__(self, features: np.ndarray, honest: np.ndarray, fraud: np.ndarray, fraud_weight: float):
-        if features.shape[1] >= MAX_EXAMPLES:
-            raise ValueError(f"a region must hold fewer than {MAX_EXAMPLES} examples")
         self.features, self.honest, self.fraud, self.fraud_weight = features, honest, fraud, fraud_weight
-        self.sorted_values = np.sort(features, axis=1)
-        self.ranks = np.concatenate([np.searchsorted(*pair) for pair in zip(self.sorted_values, features)])
+        # The distinct values of all features, one feature after the other, and each example's positions among them.
+        values, positions = zip(*(np.unique(row, return_inverse=True) for row in features))
+        self.values = np.concatenate(values)
+        self.positions = np.array(positions) + np.cumsum([0, *map(len, values)])[:-1, None]
 
     def grow(self, tree_count: int, settings: ForestSettings, rng: np.random.Generator) -> Iterator[Trees]:
         """Yield ``tree_count`` trees in all, in batches."""
@@ -89,20 +94,25 @@ class TreeGrower:
         for depth in count():
             rows, frauds = (np.bincount(samples.node, drawn, width) for drawn in (samples.rows, samples.frauds))
             large_enough = rows >= max(settings.min_split, 2 * settings.min_leaf)
-            samples = samples.in_nodes((frauds > 0) & (frauds < rows) & large_enough & (depth != settings.max_depth))
-            feature, threshold = self._choose_splits(samples, width, settings.min_leaf, rng)
-            is_split = feature != LEAF
-            left_in_next_level = 2 * (np.cumsum(is_split) - 1)
-            weighted = self.fraud_weight * frauds
-            levels.append((feature, threshold, node_count + left_in_next_level, weighted / (weighted + (rows - frauds))))
-            width = 2 * int(is_split.sum())
+            is_open = (frauds > 0) & (frauds < rows) & large_enough & (depth != settings.max_depth)
+            samples = samples.in_nodes(is_open)
+            chosen, cut = self._choose_splits(samples, is_open.sum(), settings.min_leaf, rng)
+
+            feature, threshold = np.full(width, LEAF), np.zeros(width)
+            feature[is_open], threshold[is_open] = chosen, cut
+            left_child = node_count + 2 * (np.cumsum(feature != LEAF) - 1)
+            fraud_share = self.fraud_weight * frauds / (self.fraud_weight * frauds + (rows - frauds))
+            levels.append((feature, threshold, left_child, fraud_share, rows, np.full(width, depth)))
+
+            is_split = chosen != LEAF
+            width = 2 * is_split.sum()
             if not width:
                 break
             node_count += width
-            samples = samples.in_nodes(is_split)
-            node = samples.node
-            right = _goes_right(self.features, samples.example, feature[node], threshold[node])
-            samples = samples._replace(node=left_in_next_level[node] + right)
+            if not is_split.all():
+                samples, chosen, cut = samples.in_nodes(is_split), chosen[is_split], cut[is_split]
+            right = _goes_right(self.features, samples.example, chosen[samples.node], cut[samples.node])
+            samples = samples._replace(node=2 * samples.node + right)
         return Trees(tree_count, *(np.concatenate(column) for column in zip(*levels)))
 
     def _choose_splits(
@@ -111,49 +121,52 @@ class TreeGrower:
         """Each node's best split among sqrt(n) random features, trying further ones only while it has none."""
         feature_count = len(self.features)
         feature, threshold, lowest = np.full(width, LEAF), np.zeros(width), np.full(width, np.inf)
+        nodes = np.arange(width)
         for attempt, tried in enumerate(rng.permuted(np.tile(np.arange(feature_count), (width, 1)), axis=1).T):
             if attempt >= round(feature_count**0.5):
-                samples = samples.in_nodes(feature == LEAF)
-            if not len(samples.node):
+                has_none = feature[nodes] == LEAF
+                samples, nodes = samples.in_nodes(has_none), nodes[has_none]
+            if not len(nodes):
                 break
-            nodes, impurity, cut = self._best_cuts(samples, tried, min_leaf)
+            impurity, cut = self._best_cuts(samples, tried[nodes], min_leaf, rng)
             better = impurity < lowest[nodes]
-            nodes = nodes[better]
-            feature[nodes], threshold[nodes], lowest[nodes] = tried[nodes], cut[better], impurity[better]
+            improved = nodes[better]
+            feature[improved], threshold[improved], lowest[improved] = tried[improved], cut[better], impurity[better]
         return feature, threshold
 
-    def _best_cuts(self, samples: _Samples, tried: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
-        """The nodes, and the impurity and threshold of the best cut on the feature that each of them tries."""
-        rank = self.ranks[(tried * len(self.fraud))[samples.node] + samples.example]
-        keys = np.sort((samples.node << _KEY_BITS | rank) << _KEY_BITS | np.arange(len(rank)))
-        order = keys & (MAX_EXAMPLES - 1)
-
-        # From here on there is one entry per node and distinct value: a candidate cut.
-        value_starts = _run_starts(keys >> _KEY_BITS)
-        keys = keys[value_starts] >> _KEY_BITS
-        node_starts = _run_starts(keys >> _KEY_BITS)
-        nodes = keys[node_starts] >> _KEY_BITS
-        candidates = np.diff(node_starts, append=len(keys))
-        is_category = tried[nodes] == len(self.features) - 1
-        single_value_goes_left = np.repeat(is_category, candidates)
+    def _best_cuts(
+        self, samples: _Samples, tried: np.ndarray, min_leaf: int, rng: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The impurity and threshold of each node's best cut on the feature that it tries, from a histogram.
+
+        The bins span the node's own values, so they get finer with depth until any two values can be told apart. The
+        category has one slot per bin; where the bins do not suffice, the node tries a random block of its slots.
+        """
+        node, width = samples.node, len(tried)
+        position = self.positions.take((tried * len(self.fraud))[node] + samples.example)
+        first, last = np.full(width, len(self.values)), np.zeros(width, int)
+        np.minimum.at(first, node, position)
+        np.maximum.at(last, node, position)
+
+        cuts = int(np.clip(len(node) // width, _MIN_CUTS, _MAX_CUTS))
+        blocks = (last - first) // cuts + 1
+        is_category = tried == len(self.features) - 1
+        first += is_category * cuts * rng.integers(blocks)
+        bin_bits = np.where(is_category, 0, np.ceil(np.log2(blocks))).astype(int)
+        # An extra bin at either end takes the slots outside the block.
+        cell = (np.clip((position - first[node]) >> bin_bits[node], -1, cuts) + 1) * width + node
 
         def sides(drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            running = np.concatenate(([0], np.cumsum(drawn[order])))[np.append(value_starts, len(order))]
-            before_node = np.repeat(running[node_starts], candidates)
-            left = running[1:] - np.where(single_value_goes_left, running[:-1], before_node)
-            return left, np.repeat(running[node_starts + candidates], candidates) - before_node - left
+            histogram = np.bincount(cell, drawn, (cuts + 2) * width).reshape(-1, width)
+            running = histogram.cumsum(axis=0)
+            left = np.where(is_category, histogram, running)[1:-1]
+            return left, running[-1] - left
 
         (left_rows, right_rows), (left_frauds, right_frauds) = sides(samples.rows), sides(samples.frauds)
         impurity = self._gini(left_rows, left_frauds) + self._gini(right_rows, right_frauds)
         impurity[np.minimum(left_rows, right_rows) < min_leaf] = np.inf
-        lowest = np.minimum.reduceat(impurity, node_starts)
-        tied = np.flatnonzero(impurity == np.repeat(lowest, candidates))
-        best = tied[np.searchsorted(tied, node_starts)]
-
-        value = self.sorted_values[tried[nodes], keys[best] & (MAX_EXAMPLES - 1)]
-        following = self.sorted_values[tried[nodes], keys.take(best + 1, mode="clip") & (MAX_EXAMPLES - 1)]
-        midpoint = (value + following) / 2
-        return nodes, lowest, np.where(is_category | (midpoint >= following), value, midpoint)
+        last_on_the_left = first + ((impurity.argmin(axis=0) + 1) << bin_bits) - 1
+        return impurity.min(axis=0), self.values[last_on_the_left]
 
     def _gini(self, rows: np.ndarray, frauds: np.ndarray) -> np.ndarray:
         """Class-weighted Gini impurity times the weight of the rows, up to a constant factor."""

@@ -20,6 +20,8 @@ from clicksieve.graph.components import connected_components
 from clicksieve.operators.joins import lookup
 from clicksieve.sources.scratch import materialize
 
+RADIUS = Decimal("0.01")
+
 _POINT = ["x", "y"]
 _CELL = ["cell_x", "cell_y"]
 
@@ -99,7 +101,7 @@ def _cell_clusters(cores: DataFrame, grid: _Grid) -> DataFrame:
 
 
 def density_clusters(
-    rows: DataFrame, id_column: str, x_column: str, y_column: str, radius: Decimal = Decimal("0.01"), min_points: int = 5
+    rows: DataFrame, id_column: str, x_column: str, y_column: str, radius: Decimal = RADIUS, min_points: int = 5
 ) -> DataFrame:
     """The ``point_type`` (core, border or noise) and ``cluster_id`` of each row that has both coordinates.
 
@@ -127,4 +129,5 @@ def density_clusters(
     clustered = cores.select(*_POINT, "cluster_id", F.lit("core").alias("point_type")).unionByName(
         borders.groupBy(*_POINT).agg(F.min("cluster_id").alias("cluster_id"), F.lit("border").alias("point_type"))
     )
-    return lookup(located, clustered, _POINT).fillna({"point_type": "noise"}).select(id_column, "point_type", "cluster_id")
+    typed = lookup(located, clustered, _POINT).fillna({"point_type": "noise"})
+    return typed.select(id_column, "point_type", "cluster_id")

@@ -22,7 +22,7 @@ def permutation_importance(
     Each repeat numbers the rows in a new random order, and a join on that number gives every row a donor. The row is
     then scored once per feature with the donor's value in place of its own.
     """
-    features = forest.regions.features
+    features = forest.features
     is_correct = as_bit(as_bit(F.col("pred_proba") >= DEFAULT_THRESHOLD) == F.col("label"))
     judged = materialize(forest.predict(test).select(*keys, *features, "label", is_correct.alias("was_correct")))
     rows, row_count = number_rows(judged, keys, "position")
@@ -34,18 +34,18 @@ def permutation_importance(
         "repeat", F.try_mod("position", F.lit(row_count)).alias("position"), F.struct(*features).alias("donor")
     )
 
-    swapped = {
-        name: F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col(name)) for name in features
-    }
+    swapped = {name: F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col(name)) for name in features}
     variants = materialize(
         rows.join(donors, "position")
         .withColumn("feature", F.explode(F.lit(features)))
         .withColumns(swapped)
         .select("feature", "repeat", *features, "label", "was_correct")
     )
-    losses = forest.predict(variants).groupBy("feature", "repeat").agg(F.avg(F.col("was_correct") - is_correct).alias("loss"))
     return (
-        losses.groupBy("feature")
+        forest.predict(variants)
+        .groupBy("feature", "repeat")
+        .agg(F.avg(F.col("was_correct") - is_correct).alias("loss"))
+        .groupBy("feature")
         .agg(F.avg("loss").alias("importance_mean"), F.stddev_pop("loss").alias("importance_std"))
         .orderBy(F.col("importance_mean").desc(), "feature")
     )
@@ -57,7 +57,7 @@ def prediction_attributions(forest: Forest, rows: DataFrame, keys: Sequence[str]
     Each split on the way to a leaf changes the expected fraud share, and that change is credited to the feature that
     was split on. So ``base_value`` plus a row's contributions is its ``pred_proba``.
     """
-    features = forest.regions.features
+    features = forest.features
     total = sum((F.col("contributions")[position] for position in range(len(features))), F.lit(PRIOR))
     attributions = (
         F.struct(

@@ -1,7 +1,6 @@
 """What a task does with the Arrow table of one region: grow its subtrees, or apply them."""
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +9,22 @@ from pyarrow.compute import index_in
 from clicksieve.ml.decision_trees import ForestSettings, TreeGrower, Trees, sum_contributions, sum_votes
 
 # One row per batch of subtrees. ``categories`` lists the one-hot slots that its splits refer to.
-SUBTREES = (
-    "variant int, grove int, region int, categories array<string>, tree_count int, "
-    "feature array<smallint>, threshold array<double>, left_child array<int>, fraud_share array<float>"
-)
+SUBTREES = """
+    grove long, region long, min_leaf long, first_tree long, tree_count long, categories array<string>,
+    feature array<smallint>, threshold array<double>, left_child array<int>, fraud_share array<float>,
+    rows array<float>, depth array<int>
+"""
 # The fraud share before any split, since both classes weigh the same.
 PRIOR = 0.5
 
-_NODE_TYPES = {"feature": np.int16, "threshold": np.float64, "left_child": np.int32, "fraud_share": np.float32}
+_NODE_TYPES = {
+    "feature": np.int16,
+    "threshold": np.float64,
+    "left_child": np.int32,
+    "fraud_share": np.float32,
+    "rows": np.float32,
+    "depth": np.int32,
+}
 _UNSEEN_CATEGORY = -1
 
 
@@ -27,69 +34,84 @@ def _feature_matrix(rows: pa.Table, features: Sequence[str], categories: pa.Arra
     return np.array([*(rows[name].to_numpy() for name in numeric), slots.to_numpy()], dtype=float)
 
 
-def growing_task(
-    features: Sequence[str], variants: Sequence[ForestSettings], fraud_weight: float, seed: int
-) -> Callable[[pa.Table], pa.Table]:
-    """A task that grows, for each variant, its grove's share of the trees on the examples of one region."""
-    groves = len(features) - 1
-
-    def grow(examples: pa.Table) -> pa.Table:
-        # A fixed order makes a retried task grow the same trees.
-        examples = examples.sort_by([(name, "ascending") for name in features])
-        grove, region = examples["grove"][0].as_py(), examples["region"][0].as_py()
-        categories = examples[features[-1]].unique()
-        matrix = _feature_matrix(examples, features, categories)
-        grower = TreeGrower(matrix, examples["honest"].to_numpy(), examples["fraud"].to_numpy(), fraud_weight)
-        batches = []
-        for variant, settings in enumerate(variants):
-            own_trees = len(range(grove, settings.trees, groves))
-            for trees in grower.grow(own_trees, settings, np.random.default_rng([seed, region])):
-                nodes = {name: getattr(trees, name).astype(dtype) for name, dtype in _NODE_TYPES.items()}
-                header = {"variant": variant, "grove": grove, "region": region, "tree_count": trees.tree_count}
-                batches.append({**header, "categories": categories.to_pylist(), **nodes})
-        columns = [("variant", pa.int32()), ("grove", pa.int32()), ("region", pa.int32())]
-        columns += [("categories", pa.list_(categories.type)), ("tree_count", pa.int32())]
-        columns += [(name, pa.list_(pa.from_numpy_dtype(dtype))) for name, dtype in _NODE_TYPES.items()]
-        return pa.Table.from_pylist(batches, pa.schema(columns))
-
-    return grow
-
-
-def _summing_task(features: Sequence[str], measure: Callable[[Trees, np.ndarray, int], np.ndarray]) -> Callable:
-    """A task that returns each vector with the number of trees and the sum of ``measure`` over them, per variant."""
-
-    def apply(vectors: pa.Table, subtrees: pa.Table) -> pa.Table:
-        if not vectors.num_rows or not subtrees.num_rows:
-            return pa.table({})
-        matrix = _feature_matrix(vectors, features, subtrees["categories"][0].values)
-        sums, tree_counts = defaultdict(float), Counter()
-        for batch, variant in enumerate(subtrees["variant"].to_pylist()):
-            nodes = (subtrees[name][batch].values.to_numpy() for name in _NODE_TYPES)
-            trees = Trees(subtrees["tree_count"][batch].as_py(), *nodes)
-            sums[variant] += measure(trees, matrix, subtrees["grove"][batch].as_py())
-            tree_counts[variant] += trees.tree_count
-        return pa.concat_tables(
-            vectors.select(features)
-            .append_column("variant", pa.repeat(np.int32(variant), vectors.num_rows))
-            .append_column("trees", pa.repeat(np.int32(tree_counts[variant]), vectors.num_rows))
-            .append_column("sums", pa.array(total if total.ndim == 1 else total.T.tolist()))
-            for variant, total in sums.items()
-        )
+def _trees_in_grove(settings: ForestSettings, grove: int, features: Sequence[str]) -> int:
+    """Trees are dealt in turn to the groves, of which there is one per numeric feature."""
+    return len(range(grove, settings.trees, len(features) - 1))
 
-    return apply
 
+def _largest_per_leaf_size(variants: Sequence[ForestSettings]) -> Iterator[ForestSettings]:
+    """The forests to grow so that every variant is a pruned copy of one of them."""
+    for min_leaf in sorted({variant.min_leaf for variant in variants}):
+        alike = [variant for variant in variants if variant.min_leaf == min_leaf]
+        depths = [variant.max_depth for variant in alike]
+        yield ForestSettings(
+            trees=max(variant.trees for variant in alike),
+            max_depth=None if None in depths else max(depths),
+            min_split=min(variant.min_split for variant in alike),
+            min_leaf=min_leaf,
+        )
 
-def voting_task(features: Sequence[str]) -> Callable:
-    """A task that sums the votes of a region's subtrees."""
-    return _summing_task(features, lambda trees, matrix, _: sum_votes(trees, matrix))
 
+def grow_subtrees(
+    examples: pa.Table, features: Sequence[str], variants: Sequence[ForestSettings], fraud_weight: float, seed: int
+) -> pa.Table:
+    """Grow the grove's share of the trees on the examples of one region."""
+    # A fixed order makes a retried task grow the same trees.
+    examples = examples.sort_by([(name, "ascending") for name in features])
+    grove, region = examples["grove"][0].as_py(), examples["region"][0].as_py()
+    categories = examples[features[-1]].unique()
+    matrix = _feature_matrix(examples, features, categories)
+    grower = TreeGrower(matrix, examples["honest"].to_numpy(), examples["fraud"].to_numpy(), fraud_weight)
+
+    batches = []
+    for settings in _largest_per_leaf_size(variants):
+        place = {"grove": grove, "region": region, "min_leaf": settings.min_leaf, "first_tree": 0}
+        rng = np.random.default_rng([seed, region])
+        for trees in grower.grow(_trees_in_grove(settings, grove, features), settings, rng):
+            nodes = {name: getattr(trees, name).astype(dtype) for name, dtype in _NODE_TYPES.items()}
+            batches.append({**place, "tree_count": trees.tree_count, "categories": categories.to_pylist(), **nodes})
+            place["first_tree"] += trees.tree_count
+    return pa.Table.from_pylist(batches)
+
+
+def _variant_trees(subtrees: pa.Table, features: Sequence[str], settings: ForestSettings) -> Iterator[Trees]:
+    """The batches of one variant's trees among the stored subtrees of a region, in the order they were grown."""
+    wanted = _trees_in_grove(settings, subtrees["grove"][0].as_py(), features)
+    headers = subtrees.select(["min_leaf", "first_tree", "tree_count"]).to_pylist()
+    for row, header in sorted(enumerate(headers), key=lambda item: item[1]["first_tree"]):
+        if header["min_leaf"] == settings.min_leaf and header["first_tree"] < wanted:
+            nodes = (subtrees[name][row].values.to_numpy() for name in _NODE_TYPES)
+            yield Trees(header["tree_count"], *nodes).pruned(wanted - header["first_tree"], settings)
+
+
+def _per_vector(vectors: pa.Table, sums: np.ndarray) -> pa.Table:
+    return pa.table({"vector": vectors["vector"], **{f"sum_{number}": row for number, row in enumerate(sums)}})
+
+
+def vote_sums(
+    vectors: pa.Table, subtrees: pa.Table, features: Sequence[str], variants: Sequence[ForestSettings]
+) -> pa.Table:
+    """The votes of one region's subtrees for each vector, with one column of sums per variant."""
+    sums = np.zeros((len(variants), vectors.num_rows))
+    if subtrees.num_rows:
+        matrix = _feature_matrix(vectors, features, subtrees["categories"][0].values)
+        for number, settings in enumerate(variants):
+            for trees in _variant_trees(subtrees, features, settings):
+                sums[number] += sum_votes(trees, matrix)
+    return _per_vector(vectors, sums)
 
-def contribution_task(features: Sequence[str]) -> Callable:
-    """A task that sums each feature's contributions. The step into the region goes to the grove's own feature."""
 
-    def contributions(trees: Trees, matrix: np.ndarray, grove: int) -> np.ndarray:
-        sums = sum_contributions(trees, matrix)
-        sums[grove] += (trees.fraud_share[: trees.tree_count].astype(float) - PRIOR).sum()
-        return sums
+def contribution_sums(
+    vectors: pa.Table, subtrees: pa.Table, features: Sequence[str], settings: ForestSettings
+) -> pa.Table:
+    """The contributions in one region's subtrees for each vector, with one column of sums per feature.
 
-    return _summing_task(features, contributions)
+    The step from the prior into the region is credited to the feature of the grove's top splits.
+    """
+    sums = np.zeros((len(features), vectors.num_rows))
+    if subtrees.num_rows:
+        matrix = _feature_matrix(vectors, features, subtrees["categories"][0].values)
+        for trees in _variant_trees(subtrees, features, settings):
+            sums += sum_contributions(trees, matrix)
+            sums[subtrees["grove"][0].as_py()] += (trees.fraud_share[: trees.tree_count].astype(float) - PRIOR).sum()
+    return _per_vector(vectors, sums)

@@ -82,7 +82,12 @@ class IsolationForest:
 
 
 def fit_isolation_forest(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], trees: int = 200, sample_size: int = 256, seed: int = 42
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    trees: int = 200,
+    sample_size: int = 256,
+    seed: int = 42,
 ) -> IsolationForest:
     """Grow each tree on its own random sample of at most ``sample_size`` rows."""
     pool = materialize(sample_rows(rows, keys, size=trees * sample_size, seed=seed))

@@ -21,10 +21,11 @@ MAX_SLABS = 1024
 
 @dataclass(frozen=True)
 class Regions:
-    """Per grove, the values at which its feature is cut, and the number of regions in each slab."""
+    """Per grove, the values at which its feature is cut, and the number of regions of ``size`` rows in each slab."""
 
     numeric: Sequence[str]
     category: str
+    size: int
     cuts: list[list[float]]
     shards: list[list[int]]
 
@@ -57,7 +58,8 @@ def _with_slab(rows: DataFrame, numeric: Sequence[str], cuts: list[list[float]])
     # Bucketizer wants at least one cut, so the largest double is added to each list as a cut that nothing reaches.
     splits = [[-math.inf, *grove_cuts, sys.float_info.max, math.inf] for grove_cuts in cuts]
     bucketed = Bucketizer(splitsArray=splits, inputCols=list(numeric), outputCols=slab_columns).transform(rows)
-    return bucketed.select(*rows.columns, F.posexplode(F.array(*slab_columns).cast("array<int>")).alias("grove", "slab"))
+    slabs = F.array(*slab_columns).cast("array<int>")
+    return bucketed.select(*rows.columns, F.posexplode(slabs).alias("grove", "slab"))
 
 
 def plan_regions(
@@ -70,4 +72,4 @@ def plan_regions(
     shards = [[1] * (len(grove_cuts) + 1) for grove_cuts in cuts]
     for grove, slab, size in _with_slab(examples, numeric, cuts).groupBy("grove", "slab").count().collect():
         shards[grove][slab] = math.ceil(size / region_size)
-    return Regions(list(numeric), category, cuts, shards)
+    return Regions(list(numeric), category, region_size, cuts, shards)

@@ -62,6 +62,14 @@ def training_table(clicks: DataFrame, performance: DataFrame, ads: DataFrame) ->
     )
 
 
+def require_rows(train: DataFrame) -> int:
+    """The number of training rows, of which there must be some."""
+    row_count = train.count()
+    if not row_count:
+        raise ValueError("there are no rows to train on")
+    return row_count
+
+
 def ensure_two_classes(training: DataFrame) -> DataFrame:
     """If all labels are alike, mark the rows with a quantile label as fraud, so that there is something to learn."""
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()

@@ -25,10 +25,10 @@ ORDER BY fraud_risk_score DESC, total_clicks DESC, ip_address
 """
 
 HIGH_RISK_DEVICE_DISTRIBUTION = """
-WITH suspects AS (SELECT ip_address AS suspect FROM {features} WHERE fraud_suspected)
-SELECT ip_address, device_type, count(*) AS clicks_from_device
-FROM {clicks} LEFT SEMI JOIN suspects ON ip_address <=> suspect
-GROUP BY ALL
+WITH devices AS (SELECT ip_address, device_type, count(*) AS clicks_from_device FROM {clicks} GROUP BY ALL),
+suspects AS (SELECT ip_address AS suspect FROM {features} WHERE fraud_suspected)
+SELECT *
+FROM devices LEFT SEMI JOIN suspects ON ip_address <=> suspect
 ORDER BY clicks_from_device DESC, ip_address, device_type
 """
 

@@ -67,7 +67,7 @@ def multi_country_emails(log: DataFrame, span: timedelta = IMPOSSIBLE_TRAVEL) ->
     """
     located = with_normal_email(log).withColumn("country", F.upper(null_if_empty(F.trim("country"))))
     instants = clicks_per_instant(located.where(present("email", "country")), ["email", "country"])
-    sliced = with_neighbours(instants, length=3 * span, back=span, ahead=span)
+    sliced = with_neighbours(instants, back=span, ahead=span)
 
     def distance_to_other_country(*order: Column) -> Column:
         timeline = Window.partitionBy("email", "slice").orderBy(*order)

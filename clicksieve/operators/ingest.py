@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.addresses import int_to_ipv4
@@ -18,15 +18,34 @@ NEEDED_TO_ENRICH = ("ip", "app", "device", "os", "channel")
 REJECTED_LINE = schema_of(file_name=TEXT, line_text=TEXT, reason=TEXT)
 
 
-def screen_lines(lines: DataFrame, needed: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split parsed lines into the usable ones and the rejected ones, which keep their text and get a ``reason``."""
+def _rejection_reason(needed: Sequence[str]) -> Column:
     reason = F.when(F.col("field_count") != len(LOG_FIELDS), "wrong number of fields")
     for name in needed:
         reason = reason.when(F.col("fields")[name].isNull(), f"unreadable {name}")
+    return reason
+
+
+def screen_lines(lines: DataFrame, needed: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split parsed lines into the usable ones and the rejected ones, which keep their text and get a ``reason``."""
+    reason = _rejection_reason(needed)
     rejected = lines.where(reason.isNotNull()).select("file_name", "line_text", reason.alias("reason"))
     return lines.where(reason.isNull()), rejected
 
 
+def log_file_quality(lines: DataFrame) -> DataFrame:
+    """Per file, what loading it would give: its lines, the rejected ones, those loaded without a time, and its span."""
+    is_usable = _rejection_reason(NEEDED_TO_LOAD).isNull()
+    judged = lines.select("file_name", is_usable.alias("is_usable"), "fields.click_time")
+    time = F.when(F.col("is_usable"), F.col("click_time"))
+    return judged.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        F.count_if(~F.col("is_usable")).alias("rejected_lines"),
+        F.count_if(F.col("is_usable") & time.isNull()).alias("untimed_clicks"),
+        F.min(time).alias("first_click"),
+        F.max(time).alias("last_click"),
+    )
+
+
 def logged_clicks(lines: DataFrame) -> DataFrame:
     """The address, device and time of each usable line."""
     return lines.select(

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.addresses import subnet_of
 from clicksieve.functions.columns import or_else, present
 from clicksieve.functions.emails import RISKY_DOMAINS, is_risky_email
 from clicksieve.functions.times import elapsed, utc_date
@@ -59,71 +60,67 @@ def _clicks_per_conversion() -> Column:
     return F.when(conversions > 0, F.try_divide("total_clicks", conversions)).otherwise(math.inf)
 
 
-def _click_groups(clicks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _click_groups(clicks: DataFrame, *by: Column) -> DataFrame:
     return (
-        clicks.where(present("ip_address"))
-        .groupBy(*by, "ip_address", "ad_id", "device_type")
+        clicks.where(present("ip_address", "ad_id"))
+        .groupBy("ip_address", "ad_id", "device_type", *by)
         .agg(F.count("*").alias("clicks"), F.min("click_time").alias("first"), F.max("click_time").alias("last"))
     )
 
 
-def _reported_totals(performance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return performance.groupBy(*by, "ad_id").agg(
+def _reported_totals(performance: DataFrame, *by: str) -> DataFrame:
+    return performance.groupBy("ad_id", *by).agg(
         F.count("*").alias("reports"),
         or_else(F.sum("clicks"), 0).alias("reported_clicks"),
         or_else(F.sum("conversions"), 0).alias("reported_conversions"),
     )
 
 
+def _ad_totals(performance: DataFrame, connections: DataFrame, risky_domains: Sequence[str], *by: str) -> DataFrame:
+    """The totals of the reports and of the connections, for each ad that has both."""
+    signed_in = connections.groupBy("ad_id", *by).agg(
+        F.count("*").alias("connections"),
+        F.count_if(is_risky_email(F.col("email"), risky_domains)).alias("risky_connections"),
+    )
+    return _reported_totals(performance, *by).join(signed_in, ["ad_id", *by])
+
+
 def click_context(
-    clicks: DataFrame,
-    performance: DataFrame,
-    connections: DataFrame,
-    risky_domains: Sequence[str] = RISKY_DOMAINS,
-    by: Sequence[str] = (),
+    clicks: DataFrame, performance: DataFrame, connections: DataFrame, risky_domains: Sequence[str] = RISKY_DOMAINS
 ) -> DataFrame:
     """The join of clicks, reports and connections on the ad, kept as its three factors.
 
     The join itself is cubic in the rows of a popular ad. Here each group of clicks with the same address, ad and
     device appears once, beside the totals of the ad's reports and connections, and stands for
-    ``clicks * reports * connections`` joined rows. ``by`` names further columns that all three must agree on.
+    ``clicks * reports * connections`` joined rows.
     """
-    keys = [*by, "ad_id"]
-    signed_in = connections.groupBy(*keys).agg(
-        F.count("*").alias("connections"),
-        F.count_if(is_risky_email(F.col("email"), risky_domains)).alias("risky_connections"),
+    return lookup(_click_groups(clicks), _ad_totals(performance, connections, risky_domains), ["ad_id"], "inner")
+
+
+def _score_context(context: DataFrame, rules: RiskRules, *by: str) -> DataFrame:
+    # The number of combinations can pass 2**63 and is only ever divided by, so it is a double.
+    per_connection = F.col("clicks").cast("double") * F.col("reports")
+    combinations = F.sum(per_connection * F.col("connections"))
+    per_report = F.col("clicks") * F.col("connections")
+    features = context.groupBy(*by, "ip_address").agg(
+        F.sum(per_report * F.col("reported_clicks")).alias("total_clicks"),
+        F.sum(per_report * F.col("reported_conversions")).alias("total_conversions"),
+        F.try_divide(elapsed(F.min("first"), F.max("last")), combinations - 1).alias("avg_time_between_clicks_sec"),
+        F.count_distinct("device_type").alias("unique_devices_per_ip"),
+        (F.sum(per_connection * F.col("risky_connections")) / combinations).alias("avg_email_risk_score"),
     )
-    return lookup(_click_groups(clicks, by), _reported_totals(performance, by).join(signed_in, keys), keys, "inner")
+    features = features.withColumn("click_to_conv_ratio", _clicks_per_conversion())
+    return with_risk_score(features.select(*by, "ip_address", *IP_FEATURES), rules)
 
 
 def ip_features(
-    clicks: DataFrame,
-    performance: DataFrame,
-    connections: DataFrame,
-    rules: RiskRules = STANDARD_RISK,
-    by: Sequence[str] = (),
+    clicks: DataFrame, performance: DataFrame, connections: DataFrame, rules: RiskRules = STANDARD_RISK
 ) -> DataFrame:
     """Score each address over all combinations of one of its clicks with a report and a connection of that ad.
 
     Busy ads therefore weigh more, and the mean gap shrinks with the number of combinations.
     """
-    # The number of combinations can pass 2**63 and is only ever divided by, so it is a double.
-    per_connection = F.col("clicks").cast("double") * F.col("reports")
-    combinations = F.sum(per_connection * F.col("connections"))
-    per_report = F.col("clicks") * F.col("connections")
-    features = (
-        click_context(clicks, performance, connections, rules.risky_domains, by)
-        .groupBy(*by, "ip_address")
-        .agg(
-            F.sum(per_report * F.col("reported_clicks")).alias("total_clicks"),
-            F.sum(per_report * F.col("reported_conversions")).alias("total_conversions"),
-            F.try_divide(elapsed(F.min("first"), F.max("last")), combinations - 1).alias("avg_time_between_clicks_sec"),
-            F.count_distinct("device_type").alias("unique_devices_per_ip"),
-            (F.sum(per_connection * F.col("risky_connections")) / combinations).alias("avg_email_risk_score"),
-        )
-        .withColumn("click_to_conv_ratio", _clicks_per_conversion())
-    )
-    return with_risk_score(features.select(*by, "ip_address", *IP_FEATURES), rules)
+    return _score_context(click_context(clicks, performance, connections, rules.risky_domains), rules)
 
 
 def own_traffic_features(
@@ -158,16 +155,39 @@ def ip_feature_snapshots(
     days: Sequence[date],
     rules: RiskRules = STANDARD_RISK,
 ) -> DataFrame:
-    """The features as they stood at the start of each ``snapshot_date``, from one scan of each table."""
+    """The features as they stood at the start of each ``snapshot_date``, from one scan of each table.
+
+    Clicks are grouped and joined once, to a list of their ad's totals per snapshot, and only then multiplied.
+    """
     snapshot_dates = F.lit(sorted(set(days))).cast("array<date>")
 
     def known_by_then(rows: DataFrame, day: Column) -> DataFrame:
         return rows.withColumn("snapshot_date", F.explode(snapshot_dates)).where(day < F.col("snapshot_date"))
 
-    return ip_features(
-        known_by_then(clicks, utc_date(F.col("click_time"))),
+    totals = _ad_totals(
         known_by_then(performance, F.col("date")),
         known_by_then(connections, utc_date(F.col("connection_datetime"))),
-        rules,
-        by=["snapshot_date"],
+        rules.risky_domains,
+        "snapshot_date",
+    )
+    histories = totals.groupBy("ad_id").agg(F.collect_list(F.struct(*totals.drop("ad_id").columns)).alias("history"))
+    # All snapshots hold the days before the first one, so those are grouped as a single day.
+    day = F.greatest(utc_date(F.col("click_time")), F.date_sub(F.array_min(snapshot_dates), 1))
+    groups = _click_groups(clicks.where(present("click_time")), day.alias("day"))
+    context = lookup(groups, histories, ["ad_id"], "inner").select(*groups.columns, F.inline("history"))
+    return _score_context(context.where(F.col("day") < F.col("snapshot_date")), rules, "snapshot_date")
+
+
+def subnet_reputation(features: DataFrame) -> DataFrame:
+    """The risk of each block of addresses, which still shows when a bot moves on to the next address of its block."""
+    return (
+        features.withColumn("subnet", subnet_of(F.col("ip_address")))
+        .where(present("subnet"))
+        .groupBy("subnet")
+        .agg(
+            F.count("*").alias("total_ips"),
+            F.count_if("fraud_suspected").alias("suspected_ips"),
+            F.avg("fraud_risk_score").alias("avg_risk_score"),
+            F.max("fraud_risk_score").alias("max_risk_score"),
+        )
     )

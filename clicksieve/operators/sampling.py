@@ -1,65 +1,100 @@
 """Random samples and splits of exact size, which depend only on the rows' keys and the seed.
 
-Every row draws a 64-bit number from its key, and a sample is the rows with the lowest draws. Finding the
-cutoff needs no sort of the table: a histogram of the draws' leading bits shows which bucket holds it, and
-only that bucket is ranked. The sample itself is then a plain filter. Keys must be unique.
+Every row draws a 64-bit number from its key, and a sample is the rows with the lowest draws. As in Meng (2013), the
+cutoff is found without sorting the table: it lies in a narrow band around its expected value, so rows below the band
+are only counted, and those inside it, a few times the square root of all, are ranked. The sample itself is then a
+plain filter. Keys must be unique.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.identifiers import random_draw
 
-HISTOGRAM_BITS = 16
+# Half the width of a band in standard deviations. A band this wide almost never misses the cutoff.
+BAND_DEVIATIONS = 6.0
 MAX_CLASSES = 100
 
 TRAIN = "train"
 TEST = "test"
 
 
-def _share_of_class(share: float | Fraction) -> Column:
-    """That share of a class's rows, rounded half up in whole-number arithmetic."""
-    fraction = Fraction(str(share))
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"a share must lie between 0 and 1, not {share}")
-    doubled = F.col("class_size").cast("decimal(19,0)") * (2 * fraction.numerator) + fraction.denominator
-    return F.call_function("div", doubled, F.lit(2 * fraction.denominator))
+class _Cut(NamedTuple):
+    """The place after the first ``rows_before`` rows of one shuffled class."""
 
+    class_value: object
+    class_size: int
+    lowest_draw: int
+    highest_draw: int
+    rows_before: int
 
-def _part_number(rows: DataFrame, keys: Sequence[str], classes: Column, cuts: Sequence[Column], seed: int) -> Column:
-    """An expression for the part that a row falls in when each class is shuffled and cut at the given sizes."""
-    draw = random_draw(seed, *keys)
-    draws = rows.select(classes.alias("class"), draw.alias("draw"))
-    bucket = F.shiftright("draw", 64 - HISTOGRAM_BITS)
+    def band(self, deviations: float) -> list[int]:
+        """The draws between which the row after the cut is expected.
 
-    # Each window holds one class's histogram, which has a fixed number of buckets.
-    histogram = Window.partitionBy("cut_class")
-    cut_buckets = (
-        draws.groupBy(F.col("class").alias("cut_class"), bucket.alias("bucket"))
-        .count()
-        .withColumns(
-            {
-                "rows_before": F.sum("count").over(histogram.orderBy("bucket")) - F.col("count"),
-                "class_size": F.sum("count").over(histogram),
-            }
+        They are placed within the draws of the class, which cover only a part of all numbers after an earlier cut.
+        """
+        margin = math.ceil(deviations * (math.sqrt(self.rows_before * (1 - self.rows_before / self.class_size)) + 1))
+        ranks = max(self.rows_before - margin, 0), min(self.rows_before + margin, self.class_size)
+        return [self.lowest_draw + (self.highest_draw - self.lowest_draw) * rank // self.class_size for rank in ranks]
+
+
+def _cutoffs(draws: DataFrame, cuts: Sequence[_Cut], deviations: float) -> list[int]:
+    """The draw of the first row after each cut. If a band misses it, the search is repeated with wider ones."""
+    if not cuts:
+        return []
+    bands = (
+        F.struct(
+            F.lit(number).alias("cut"),
+            F.col("class").eqNullSafe(cut.class_value).alias("applies"),
+            F.lit(cut.rows_before).alias("rows_before"),
+            *(F.lit(bound).alias(name) for name, bound in zip(("lowest", "highest"), cut.band(deviations))),
         )
-        .select("*", F.posexplode(F.array(*cuts)).alias("cut", "cut_size"))
-        .withColumn("rank_after_cut", F.col("cut_size") - F.col("rows_before") + 1)
-        .where(F.col("rank_after_cut").between(1, F.col("count")))
+        for number, cut in enumerate(cuts)
     )
-    cutoffs = (
-        draws.join(cut_buckets, F.col("class").eqNullSafe(F.col("cut_class")) & (bucket == F.col("bucket")))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("class", "cut").orderBy("draw")))
-        .where(F.col("rank") == F.col("rank_after_cut"))
-        .select("class", "draw")
-        .head(MAX_CLASSES * len(cuts) + 1)
+    draw = F.col("draw")
+    found = dict(
+        draws.select(draw, F.inline(F.array(*bands)))
+        .where(F.col("applies") & (draw <= F.col("highest")))
+        .groupBy("cut", "rows_before", F.when(draw >= F.col("lowest"), draw).alias("draw"))
+        .count()
+        .withColumn("rows_so_far", F.sum("count").over(Window.partitionBy("cut").orderBy(draw.asc_nulls_first())))
+        .where(F.col("rows_so_far") > F.col("rows_before"))
+        .groupBy("cut")
+        .agg(F.min_by(draw, "rows_so_far"))
+        .collect()
     )
-    if len(cutoffs) > MAX_CLASSES * len(cuts):
+    cutoffs = [found.get(number) for number in range(len(cuts))]
+    return _cutoffs(draws, cuts, 4 * deviations) if None in cutoffs else cutoffs
+
+
+def _part_number(
+    rows: DataFrame, keys: Sequence[str], classes: Column, cut_sizes: Callable[[int], Sequence[int]], seed: int
+) -> Column:
+    """An expression for the part that a row falls in when each class is shuffled and cut at ``cut_sizes``."""
+    draw = random_draw(seed, *keys)
+    draws = rows.select(classes.alias("class"), draw.alias("draw"))
+    found = draws.groupBy("class").agg(F.count("*").alias("size"), F.min("draw"), F.max("draw")).head(MAX_CLASSES + 1)
+    if len(found) > MAX_CLASSES:
         raise ValueError(f"cannot stratify by more than {MAX_CLASSES} classes")
-    return sum(((classes.eqNullSafe(value) & (draw >= cutoff)).cast("int") for value, cutoff in cutoffs), F.lit(0))
+    cuts = [_Cut(*stratum, before) for stratum in found for before in cut_sizes(stratum.size) if before < stratum.size]
+    passed = (
+        classes.eqNullSafe(cut.class_value) & (draw >= cutoff)
+        for cut, cutoff in zip(cuts, _cutoffs(draws, cuts, BAND_DEVIATIONS))
+    )
+    return sum((has_passed.cast("int") for has_passed in passed), F.lit(0))
+
+
+def _at_shares(*shares: float | Fraction) -> Callable[[int], list[int]]:
+    """Cut sizes that are those shares of a class, rounded half up in exact arithmetic."""
+    for share in shares:
+        if not 0 <= share <= 1:
+            raise ValueError(f"a share must lie between 0 and 1, not {share}")
+    return lambda size: [math.floor(Fraction(str(share)) * size + Fraction(1, 2)) for share in shares]
 
 
 def sample_rows(
@@ -70,15 +105,15 @@ def sample_rows(
         raise ValueError("give either size or share")
     if size is not None and size < 0:
         raise ValueError(f"a sample cannot have {size} rows")
-    cut = _share_of_class(share) if size is None else F.lit(size)
-    return rows.where(_part_number(rows, keys, F.lit("all"), [cut], seed) == 0)
+    cut_sizes = _at_shares(share) if size is None else lambda _: [size]
+    return rows.where(_part_number(rows, keys, F.lit("all"), cut_sizes, seed) == 0)
 
 
 def stratified_split(
     rows: DataFrame, keys: Sequence[str], label: str = "label", test_share: float = 0.25, seed: int = 42
 ) -> DataFrame:
     """Add ``split``: "test" for exactly ``test_share`` of each class, rounded half up, else "train"."""
-    part = _part_number(rows, keys, F.col(label), [_share_of_class(test_share)], seed)
+    part = _part_number(rows, keys, F.col(label), _at_shares(test_share), seed)
     return rows.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN))
 
 
@@ -88,5 +123,5 @@ def stratified_folds(
     """Add ``fold``, from 0, so that the folds' counts of any one class differ by at most 1."""
     if folds < 2:
         raise ValueError(f"at least two folds are needed, not {folds}")
-    cuts = [_share_of_class(Fraction(fold, folds)) for fold in range(1, folds)]
-    return rows.withColumn("fold", _part_number(rows, keys, F.col(label), cuts, seed))
+    cut_sizes = _at_shares(*(Fraction(fold, folds) for fold in range(1, folds)))
+    return rows.withColumn("fold", _part_number(rows, keys, F.col(label), cut_sizes, seed))

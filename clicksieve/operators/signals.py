@@ -12,7 +12,7 @@ from clicksieve.functions.columns import or_else, present
 from clicksieve.functions.rates import decimal_ratio
 from clicksieve.functions.times import as_utc, utc_date, utc_hour
 from clicksieve.operators.joins import lookup
-from clicksieve.operators.windows import trailing_counts
+from clicksieve.operators.windows import BURST_KEY, clicks_per_instant, trailing_counts
 
 SIGNAL_KEY = ("as_of_date", "ad_id", "ip_address")
 SIGNAL_COLUMNS = (
@@ -59,7 +59,7 @@ def daily_click_signals(clicks: DataFrame) -> DataFrame:
         decimal_ratio(F.count_if(at_night), F.count("*"), SIGNAL_RATE).alias("night_click_rate"),
     )
     bursts = (
-        trailing_counts(keyed, ["ad_id", "ip_address"])
+        trailing_counts(clicks_per_instant(keyed, BURST_KEY), BURST_KEY)
         .withColumn("as_of_date", utc_date(F.timestamp_micros("instant")))
         .groupBy(*SIGNAL_KEY)
         .agg(F.max("trailing_clicks").alias("burst_max_5min"))

@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import present
-from clicksieve.functions.times import utc_date
-from clicksieve.operators.windows import with_click_gaps
+from clicksieve.functions.columns import or_else, present
+from clicksieve.functions.times import SECOND, micros, utc_date
+from clicksieve.operators.windows import clicks_per_instant, with_gap
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB. Sketches of few addresses are much smaller.
 REACH_PRECISION = 14
 
+_SKETCH_ENTRIES_PER_STEP = 10
 _MERGE_TASKS = 256
 _COUNTERS_PER_HEAVY_ADDRESS = 20
 
@@ -38,18 +39,33 @@ def ad_reach(sketches: DataFrame, first_day: date | None = None, last_day: date
     )
 
 
-def median_click_gaps(clicks: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per ad with two clicks or more: its gaps, their exact mean, and their median to within ``rank_error``."""
-    gaps = with_click_gaps(clicks.where(present("ad_id")).select("click_id", "ad_id", "click_time"), {"gap": "ad_id"})
-    return (
-        gaps.where(present("gap"))
+def median_click_gaps(clicks: DataFrame, rank_error: float = 0.005) -> DataFrame:
+    """Per ad with two clicks or more: its gaps, their exact mean, and their median to within ``rank_error``.
+
+    Only the gaps between different instants are sketched. Tied clicks add a known number of zeros below them, which
+    decides the quantile of the sketch that is the median of all.
+    """
+    steps = math.ceil(1 / rank_error)
+    quantiles = [step / steps for step in range(math.ceil(steps / 2) + 1)]
+    per_ad = (
+        with_gap(clicks_per_instant(clicks.where(present("ad_id")), ["ad_id"]), "ad_id")
         .groupBy("ad_id")
         .agg(
-            F.count("*").alias("gap_count"),
-            F.avg("gap").alias("mean_gap_sec"),
-            F.percentile_approx("gap", 0.5, math.ceil(1 / rank_error)).alias("median_gap_sec"),
+            (F.sum("clicks") - 1).alias("gap_count"),
+            F.count("gap_micros").alias("sketched"),
+            or_else(F.sum("gap_micros"), 0).alias("lifetime"),
+            F.percentile_approx("gap_micros", quantiles, _SKETCH_ENTRIES_PER_STEP * steps).alias("quantiles"),
         )
     )
+    sketched_below_median = F.col("sketched") - F.col("gap_count") / 2
+    step = F.round(steps * sketched_below_median / F.col("sketched")).cast("int")
+    median = F.when(sketched_below_median > 0, F.col("quantiles")[step]).otherwise(0)
+    return per_ad.where(F.col("gap_count") > 0).select(
+        "ad_id",
+        "gap_count",
+        (F.col("lifetime") / F.col("gap_count") / micros(SECOND)).alias("mean_gap_sec"),
+        (median / micros(SECOND)).alias("median_gap_sec"),
+    )
 
 
 def heavy_ips(clicks: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -13,10 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import or_else, present
+from clicksieve.functions.identifiers import salt
 from clicksieve.functions.times import MINUTE, SECOND, micros, period_number
 from clicksieve.operators.joins import lookup
 
+BURST_KEY = ("ad_id", "ip_address")
 BURST_SPAN = timedelta(minutes=5)
+
+# Longer slices copy fewer rows as context, and shorter ones cut a hot key into more tasks.
+SPANS_PER_SLICE = 3
 GAP_SLICE = MINUTE
 
 
@@ -30,38 +35,40 @@ def clicks_per_instant(clicks: DataFrame, keys: Sequence[str], *aggregates: Colu
     return with_instant(clicks).groupBy(*keys, "instant").agg(F.count("*").alias("clicks"), *aggregates)
 
 
-def with_neighbours(instants: DataFrame, length: timedelta, back: timedelta, ahead: timedelta) -> DataFrame:
+def with_neighbours(instants: DataFrame, back: timedelta, ahead: timedelta = timedelta(0)) -> DataFrame:
     """Put rows into time slices, and copy them into the slices whose rows can see them.
 
     A row looks ``back`` and ``ahead`` in time. ``is_own`` is false on the copies, which serve only as context.
     """
-    instant = F.col("instant")
+    instant, length = F.col("instant"), SPANS_PER_SLICE * max(back, ahead, SECOND)
     slices = F.sequence(period_number(instant - micros(ahead), length), period_number(instant + micros(back), length))
     return instants.withColumn("slice", F.explode(slices)).withColumn(
         "is_own", F.col("slice") == period_number(instant, length)
     )
 
 
-def trailing_counts(clicks: DataFrame, keys: Sequence[str], span: timedelta = BURST_SPAN) -> DataFrame:
-    """Per key and ``instant``, the key's ``trailing_clicks`` from ``span`` earlier up to then, ends included."""
-    sliced = with_neighbours(clicks_per_instant(clicks, keys), span, back=span, ahead=timedelta(0))
+def trailing_counts(instants: DataFrame, keys: Sequence[str], span: timedelta = BURST_SPAN) -> DataFrame:
+    """Add to ``clicks_per_instant`` the key's ``trailing_clicks`` from ``span`` earlier up to then, ends included."""
     in_time_order = Window.partitionBy(*keys, "slice").orderBy("instant")
     # Spark adds up a sliding frame anew for every row, which is quadratic in a burst. Running sums are linear.
     up_to_now = F.sum("clicks").over(in_time_order.rangeBetween(Window.unboundedPreceding, 0))
     too_early = F.sum("clicks").over(in_time_order.rangeBetween(Window.unboundedPreceding, -micros(span) - 1))
     return (
-        sliced.withColumn("trailing_clicks", up_to_now - or_else(too_early, 0))
+        with_neighbours(instants, back=span)
+        .withColumn("trailing_clicks", up_to_now - or_else(too_early, 0))
         .where("is_own")
-        .select(*keys, "instant", "trailing_clicks")
+        .drop("slice", "is_own")
     )
 
 
-def with_trailing_count(
-    clicks: DataFrame, keys: Sequence[str] = ("ad_id", "ip_address"), span: timedelta = BURST_SPAN
-) -> DataFrame:
-    """Add ``trailing_clicks`` to every timed click. Tied clicks all count, and null keys equal each other."""
-    counts = trailing_counts(clicks, keys, span)
-    return lookup(with_instant(clicks), counts, [*keys, "instant"], match_nulls=True).drop("instant")
+def with_trailing_count(clicks: DataFrame, keys: Sequence[str] = BURST_KEY, span: timedelta = BURST_SPAN) -> DataFrame:
+    """Add ``trailing_clicks`` to every timed click. Tied clicks all count, and null keys equal each other.
+
+    Ties are counted per salt, so that a flood of copies is spread over many tasks when it fetches its count.
+    """
+    salted, salted_keys = clicks.withColumn("salt", salt("click_id")), [*keys, "salt"]
+    counts = trailing_counts(clicks_per_instant(salted, salted_keys), keys, span).drop("clicks")
+    return lookup(with_instant(salted), counts, [*salted_keys, "instant"], match_nulls=True).drop("salt", "instant")
 
 
 def with_gap(instants: DataFrame, key: str) -> DataFrame:

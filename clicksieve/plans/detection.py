@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.concurrency import together
 from clicksieve.operators import rules
 from clicksieve.plans import layout
 from clicksieve.sources.exports import export_csv, read_csv, read_csv_export
@@ -30,8 +31,18 @@ def saved_findings(warehouse: Warehouse) -> DataFrame:
 def report_suspicious_traffic(warehouse: Warehouse, clicks: DataFrame) -> DataFrame:
     """Export the top addresses, the top ads and the hourly clicks behind the saved findings. Returns the hours."""
     findings = saved_findings(warehouse)
-    export_csv(rules.top_suspicious_ips(findings), warehouse.path(layout.EXPORTS, "top_suspicious_ips"))
-    export_csv(rules.top_suspicious_ads(findings), warehouse.path(layout.EXPORTS, "top_suspicious_ads"))
-    hourly = rules.hourly_series(rules.suspicious_clicks(clicks, findings))
-    path = export_csv(hourly.orderBy("click_hour"), warehouse.path(layout.EXPORTS, "suspicious_clicks_per_hour"))
-    return read_csv(warehouse.spark, path, hourly.schema)
+
+    def export(name: str, report: DataFrame) -> DataFrame:
+        return read_csv(warehouse.spark, export_csv(report, warehouse.path(layout.EXPORTS, name)), report.schema)
+
+    def export_hours() -> DataFrame:
+        series = rules.hourly_series(rules.suspicious_clicks(clicks, findings))
+        return export("suspicious_clicks_per_hour", series.orderBy("click_hour"))
+
+    hours, *_ = together(
+        warehouse.spark,
+        export_hours,
+        lambda: export("top_suspicious_ips", rules.top_suspicious_ips(findings)),
+        lambda: export("top_suspicious_ads", rules.top_suspicious_ads(findings)),
+    )
+    return hours

@@ -15,6 +15,7 @@ from clicksieve.plans import cleaning, layout, loading, modelling, publishing
 from clicksieve.plans.features import store_ip_features
 from clicksieve.sources import files
 from clicksieve.sources.click_log import stream_click_log
+from clicksieve.sources.scratch import scratch_scope
 from clicksieve.sources.tables import read_checked_raw_tables
 from clicksieve.sources.warehouse import Warehouse
 from clicksieve.streaming.log_loading import start_raw_click_loader
@@ -58,7 +59,8 @@ class EndToEndRun:
                 log.info("step %s was finished earlier", step)
                 continue
             log.info("starting step %s", step)
-            getattr(self, step)()
+            with scratch_scope():
+                getattr(self, step)()
             files.make_folder(spark, f"{progress}/{step}")
 
     def bootstrap(self) -> None:

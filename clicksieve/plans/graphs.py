@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.graph import click_graph
 from clicksieve.plans import layout
-from clicksieve.sources.exports import export_json
+from clicksieve.sources.exports import export_csv, export_json
 from clicksieve.sources.warehouse import Warehouse
 
 
@@ -29,3 +29,14 @@ def store_click_communities(warehouse: Warehouse, edges: DataFrame, seed: int =
     )
     export_json(summary, warehouse.path(layout.REPORTS, "click_graph"))
     return communities
+
+
+def review_communities(
+    warehouse: Warehouse, edges: DataFrame, communities: DataFrame, performance: DataFrame
+) -> DataFrame:
+    """Replace and return the summary per community, and export the addresses of the fraudulent ones for review."""
+    warehouse.replace(layout.COMMUNITY_SUMMARY, click_graph.community_summary(edges, communities, performance))
+    summary = warehouse.read(layout.COMMUNITY_SUMMARY)
+    addresses = click_graph.addresses_to_review(communities, summary)
+    export_csv(addresses, warehouse.path(layout.EXPORTS, "addresses_to_review"))
+    return summary

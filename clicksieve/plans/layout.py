@@ -35,12 +35,16 @@ REACH_SKETCHES = "features.reach_sketches"
 GRAPH_NODES = "graph.nodes"
 GRAPH_EDGES = "graph.edges"
 GRAPH_COMMUNITIES = "graph.communities"
+COMMUNITY_SUMMARY = "graph.community_summary"
 
 DASHBOARD_LAYER = "bi"
 PREDICTIONS = "bi.model_predictions"
 AD_DAY_SCORES = "bi.ad_day_scores"
 ANOMALIES = "bi.anomalies"
 
+# One table per ready-made query that was run from the command line.
+RESULT_LAYER = "results"
+
 # Kept current by streams.
 LIVE_CLICKS = "live.logged_clicks"
 LIVE_REJECTED_LINES = "live.rejected_lines"

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.concurrency import for_each
+from clicksieve.concurrency import for_each, together
 from clicksieve.operators import ingest
 from clicksieve.plans import layout
 from clicksieve.schemas import RAW_TABLES, conform
@@ -41,9 +41,16 @@ def load_click_log(warehouse: Warehouse, lines: DataFrame, label: str | None = N
     A load with a ``label`` can be repeated after a failure without storing any line twice.
     """
     usable, rejected = ingest.screen_lines(lines, ingest.NEEDED_TO_LOAD)
-    highest_id = warehouse.read(layout.RAW_CLICKS).agg(F.max("click_id")).first()[0] or 0
-    clicks = ingest.as_raw_clicks(ingest.logged_clicks(usable), warehouse.read(layout.RAW_ADS), highest_id + 1)
-    quarantined = warehouse.append(layout.REJECTED_LINES, rejected, label)
+
+    def new_clicks() -> DataFrame:
+        stored, ads = warehouse.read_all(layout.RAW_CLICKS, layout.RAW_ADS)
+        highest_id = stored.agg(F.max("click_id")).first()[0] or 0
+        return ingest.as_raw_clicks(ingest.logged_clicks(usable), ads, highest_id + 1)
+
+    clicks, quarantined = together(
+        warehouse.spark, new_clicks, lambda: warehouse.append(layout.REJECTED_LINES, rejected, label)
+    )
+    # The clicks go last, because a stream takes their label as the sign that the whole batch is stored.
     added = warehouse.append(layout.RAW_CLICKS, clicks, label)
     log.info("added %d clicks and quarantined %d lines", added, quarantined)
     return added
@@ -52,7 +59,10 @@ def load_click_log(warehouse: Warehouse, lines: DataFrame, label: str | None = N
 def enrich_click_log(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Export a parsed log as CSV with user ids and fingerprints, and quarantine its bad lines. Returns the export."""
     usable, rejected = ingest.screen_lines(lines, ingest.NEEDED_TO_ENRICH)
-    warehouse.replace(layout.UNENRICHED_LINES, rejected)
     enriched = ingest.enrich_lines(usable)
-    path = export_csv(enriched, warehouse.path(layout.EXPORTS, "enriched_click_log"))
+    path, _ = together(
+        warehouse.spark,
+        lambda: export_csv(enriched, warehouse.path(layout.EXPORTS, "enriched_click_log")),
+        lambda: warehouse.replace(layout.UNENRICHED_LINES, rejected),
+    )
     return read_csv(warehouse.spark, path, enriched.schema)

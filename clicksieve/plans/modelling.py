@@ -1,12 +1,12 @@
 """Jobs that train, evaluate, save and apply fraud models."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.concurrency import together
 from clicksieve.functions.columns import as_bit
 from clicksieve.ml import metrics
 from clicksieve.ml.classifiers import Classifier, fit_boosted_trees, fit_logistic
@@ -14,7 +14,7 @@ from clicksieve.ml.cross_validation import random_search
 from clicksieve.ml.decision_trees import ForestSettings
 from clicksieve.ml.forest import Forest, fit_forest
 from clicksieve.ml.isolation_forest import fit_isolation_forest, with_anomaly_scores
-from clicksieve.ml.training_data import FEATURES, NUMERIC_FEATURES, ensure_two_classes, split_by_time
+from clicksieve.ml.training_data import FEATURES, NUMERIC_FEATURES, ensure_two_classes, require_rows, split_by_time
 from clicksieve.operators.ad_days import AD_DAY
 from clicksieve.operators.joins import side_by_side, union_rows
 from clicksieve.operators.ordering import top_rows
@@ -80,25 +80,30 @@ def load_model[Model: (Forest, Classifier)](warehouse: Warehouse, name: str, kin
     return kind.load(warehouse.spark, latest_version(warehouse.spark, warehouse.path(layout.MODELS, name)))
 
 
-def _held_out_scores(model: Forest | Classifier, holdout: Holdout) -> DataFrame:
-    return materialize(model.predict(holdout.test, "score").select(*AD_DAY, "label", "score"))
+def _save_and_score(warehouse: Warehouse, name: str, model: Forest | Classifier, holdout: Holdout) -> DataFrame:
+    """Save a model, and return the held-out rows with its ``score``."""
+    scored, _ = together(
+        warehouse.spark,
+        lambda: materialize(model.predict(holdout.test, "score").select(*AD_DAY, "label", "score")),
+        lambda: save_model(warehouse, name, model),
+    )
+    return scored
 
 
-def _publish_predictions(warehouse: Warehouse, scored: DataFrame, tuning: DataFrame) -> float:
-    """Replace the predictions table, and return the tuned threshold that it uses."""
+def _tuned_threshold(tuning: DataFrame) -> float:
     tuned = tuning.first()
-    threshold = tuned.threshold if tuned else metrics.DEFAULT_THRESHOLD
+    return tuned.threshold if tuned else metrics.DEFAULT_THRESHOLD
+
+
+def _publish_predictions(warehouse: Warehouse, scored: DataFrame, tuned_threshold: float) -> None:
     predictions = scored.withColumnRenamed("score", "pred_proba").withColumns(
-        {"pred_label_05": predicted_label(), "pred_label_best": predicted_label(threshold=threshold)}
+        {"pred_label_05": predicted_label(), "pred_label_best": predicted_label(threshold=tuned_threshold)}
     )
     warehouse.replace(layout.PREDICTIONS, predictions)
-    return threshold
 
 
-def _write_report(warehouse: Warehouse, name: str, parts: Sequence[DataFrame]) -> DataFrame:
-    report = materialize(side_by_side(parts).withColumn("features_used", F.lit(list(FEATURES))))
-    export_json(report, warehouse.path(layout.REPORTS, name))
-    return report
+def _write_report(warehouse: Warehouse, name: str, figures: DataFrame) -> None:
+    export_json(figures.withColumn("features_used", F.lit(list(FEATURES))), warehouse.path(layout.REPORTS, name))
 
 
 def train_baseline(
@@ -106,24 +111,24 @@ def train_baseline(
 ) -> DataFrame:
     """Train and save the baseline forest, tune its threshold, write its report and publish its held-out predictions."""
     holdout = Holdout.at_random(training, seed)
-    forest = fit_forest(holdout.train, settings, seed=seed)
-    save_model(warehouse, BASELINE_MODEL, forest)
-
-    scored = _held_out_scores(forest, holdout)
+    scored = _save_and_score(warehouse, BASELINE_MODEL, fit_forest(holdout.train, settings, seed=seed), holdout)
     counts = metrics.threshold_counts(scored)
     tuning = materialize(metrics.tune_threshold(counts))
-    threshold = _publish_predictions(warehouse, scored, tuning)
-
-    tuned = tuning.withColumnRenamed("threshold", "value").withColumn("target_recall", F.lit(metrics.TARGET_RECALL))
-    at_tuned_threshold = metrics.nested_report(metrics.confusion_matrix(scored, threshold))
-    parts = [
-        metrics.ranking_metrics(counts).select("roc_auc", "pr_auc"),
-        metrics.nested_report(metrics.confusion_matrix(scored)),
-        holdout.sizes(),
-        tuned.select(F.struct("*").alias("threshold")),
-        at_tuned_threshold.toDF("report_at_best_thr", "confusion_matrix_at_best_thr"),
-    ]
-    _write_report(warehouse, BASELINE_MODEL, parts)
+    threshold = _tuned_threshold(tuning)
+
+    def report() -> None:
+        tuned = tuning.withColumnRenamed("threshold", "value").withColumn("target_recall", F.lit(metrics.TARGET_RECALL))
+        at_tuned_threshold = metrics.nested_report(metrics.confusion_matrix(scored, threshold))
+        parts = [
+            metrics.ranking_metrics(counts).select("roc_auc", "pr_auc"),
+            metrics.nested_report(metrics.confusion_matrix(scored)),
+            holdout.sizes(),
+            tuned.select(F.struct("*").alias("threshold")),
+            at_tuned_threshold.toDF("report_at_best_thr", "confusion_matrix_at_best_thr"),
+        ]
+        _write_report(warehouse, BASELINE_MODEL, side_by_side(parts))
+
+    together(warehouse.spark, report, lambda: _publish_predictions(warehouse, scored, threshold))
     return warehouse.read(layout.PREDICTIONS)
 
 
@@ -141,18 +146,22 @@ def compare_models(
     holdout = Holdout.at_random(training, seed)
 
     def assess(name: str, model: Forest | Classifier) -> DataFrame:
-        save_model(warehouse, name, model)
-        scored = _held_out_scores(model, holdout)
+        scored = _save_and_score(warehouse, name, model, holdout)
         counts = metrics.threshold_counts(scored)
         if isinstance(model, Forest):
-            _publish_predictions(warehouse, scored, metrics.tune_threshold(counts))
+            _publish_predictions(warehouse, scored, _tuned_threshold(metrics.tune_threshold(counts)))
         ranking = metrics.ranking_metrics(counts).drop("n_rows").withColumnRenamed("n_positive", "test_positives")
         confusion = metrics.confusion_matrix(scored)
-        report = _write_report(warehouse, name, [holdout.sizes(), ranking, confusion, metrics.nested_report(confusion)])
-        return report.select(F.lit(name).alias("model"), "n_train", "n_test", *ranking.columns, *confusion.columns)
-
-    linear, forest = fit_logistic(holdout.train), fit_forest(holdout.train, settings, seed=seed)
-    return union_rows([assess("logreg", linear), assess("rf", forest)])
+        figures = materialize(side_by_side([holdout.sizes(), ranking, confusion, metrics.nested_report(confusion)]))
+        _write_report(warehouse, name, figures)
+        return figures.select(F.lit(name).alias("model"), "n_train", "n_test", *ranking.columns, *confusion.columns)
+
+    assessed = together(
+        warehouse.spark,
+        lambda: assess("logreg", fit_logistic(holdout.train)),
+        lambda: assess("rf", fit_forest(holdout.train, settings, seed=seed)),
+    )
+    return union_rows(assessed)
 
 
 def tune_forest(warehouse: Warehouse, training: DataFrame, seed: int = 42) -> DataFrame:
@@ -179,3 +188,11 @@ def find_anomalies(warehouse: Warehouse, ad_days: DataFrame, seed: int = 42) ->
     scored = with_anomaly_scores(rows, fit_isolation_forest(rows, AD_DAY, NUMERIC_FEATURES, seed=seed))
     warehouse.replace(layout.ANOMALIES, top_rows(scored, "anomaly_score", PUBLISHED_ANOMALIES, AD_DAY))
     return scored
+
+
+def find_signal_anomalies(signals: DataFrame, now: datetime, seed: int = 42) -> DataFrame:
+    """Learn from earlier days what an address usually does on an ad, and score the latest week's signals against it."""
+    holdout = Holdout.by_time(signals.withColumns({name: F.col(name).cast("double") for name in SIGNAL_COLUMNS}), now)
+    require_rows(holdout.train)
+    forest = fit_isolation_forest(holdout.train, SIGNAL_KEY, SIGNAL_COLUMNS, seed=seed)
+    return with_anomaly_scores(holdout.test.drop("split"), forest)

@@ -123,13 +123,13 @@ def stage_clicks(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
     return staging.stage_clicks(read_table(spark, data_dir, "raw_clicks"), now)
 
 
-_IS_VALID_IP_SQL = f"""
+IS_VALID_IP_SQL = f"""
 CASE WHEN {_DOTTED_QUAD_SQL} THEN list_max(try_cast(string_split(ip_address, '.') AS INTEGER[])) <= 255
      WHEN ip_address IS NOT NULL THEN false END
 """
 STAGED_CLICKS_SQL = rf"""
 SELECT ad_id,
-       if({_IS_VALID_IP_SQL}, ip_address, NULL) AS ip_inet,
+       if({IS_VALID_IP_SQL}, ip_address, NULL) AS ip_inet,
        nullif(trim(lower(device_type), ' '), '') AS device_type_norm,
        click_time AS click_ts,
        click_time > {NOW_SQL} + INTERVAL 1 DAY AS future_time_flag,
@@ -139,7 +139,7 @@ SELECT ad_id,
        referrer_url,
        user_agent,
        device_type_norm IS NULL AS missing_device_flag,
-       NOT {_IS_VALID_IP_SQL} AS invalid_ip_flag
+       NOT {IS_VALID_IP_SQL} AS invalid_ip_flag
 FROM raw_clicks
 WHERE click_time IS NOT NULL
 """

@@ -9,7 +9,7 @@ from clicksieve.operators import dashboards
 from clicksieve.operators.cleaning import standardize_names
 from clicksieve.operators.ip_features import RiskRules, ip_features
 from clicksieve.plans import layout
-from clicksieve.plans.features import snapshot_ip_features, store_ip_features
+from clicksieve.plans.features import snapshot_ip_features
 from clicksieve.plans.publishing import dashboard_name, publish_dashboards
 from clicksieve.queries.cleaning import STANDARD_ADS_SQL, VALID_CLICKS_SQL, standardize_ads, valid_clicks
 from clicksieve.queries.defaults import NOW, NOW_SQL, RISK
@@ -27,9 +27,13 @@ def _features(spark: SparkSession, data_dir: str, risk: RiskRules) -> DataFrame:
 def publish_bi_views(spark: SparkSession, data_dir: str, now: datetime = NOW, risk: RiskRules = RISK) -> DataFrame:
     """Store what the dashboards read, publish their five views, and return the daily summary through its view."""
     warehouse = Warehouse.fresh(spark)
-    warehouse.replace(layout.VALID_ADS, standardize_ads(spark, data_dir))
-    warehouse.replace(layout.VALID_CLICKS, valid_clicks(spark, data_dir))
-    store_ip_features(warehouse, *cleaned_risk_inputs(spark, data_dir), risk)
+    warehouse.replace_all(
+        {
+            layout.VALID_ADS: standardize_ads(spark, data_dir),
+            layout.VALID_CLICKS: valid_clicks(spark, data_dir),
+            layout.IP_FEATURES: _features(spark, data_dir, risk),
+        }
+    )
     publish_dashboards(warehouse, as_utc(now).date())
     return spark.table(dashboard_name(warehouse, "daily_fraud_summary"))
 

@@ -66,6 +66,19 @@ LIMIT 1
 """
 
 
+def thresholds_for_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thresholds that catch the most fraud when 50, 80, 90 or 95% of the alerts must be right."""
+    return metrics.thresholds_for_precision(metrics.threshold_counts(_scored(spark, data_dir)))
+
+
+PRECISION_THRESHOLDS_SQL = f"""
+SELECT DISTINCT ON (target_precision) target_precision, threshold, precision, recall
+FROM ({PR_CURVE_SQL}) JOIN (SELECT unnest([0.5, 0.8, 0.9, 0.95]::DOUBLE[]) AS target_precision)
+  ON precision >= target_precision
+ORDER BY tp DESC, fp
+"""
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy at a threshold of 0.5, also saved as a nested JSON report."""
     confusion = materialize(metrics.confusion_matrix(_scored(spark, data_dir)))

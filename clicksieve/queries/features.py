@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicksieve.operators import ip_features
 from clicksieve.operators.cleaning import clean_clicks, clean_connections
-from clicksieve.operators.ip_features import RiskRules, own_traffic_features
+from clicksieve.operators.ip_features import RiskRules
 from clicksieve.plans import features
 from clicksieve.queries import cleaning
 from clicksieve.queries.defaults import NOW, NOW_SQL, RISK, TEMPORARY_DOMAINS
@@ -152,7 +153,7 @@ IP_FEATURES_SQL = _scored_sql(f"""
 
 def ip_features_own_traffic(spark: SparkSession, data_dir: str, risk: RiskRules = RISK) -> DataFrame:
     """Score each address from its own clicks and sign-ins, free of the weight that busy ads get otherwise."""
-    return own_traffic_features(*cleaned_risk_inputs(spark, data_dir), risk)
+    return ip_features.own_traffic_features(*cleaned_risk_inputs(spark, data_dir), risk)
 
 
 _OWN_TRAFFIC_SQL = f"""
@@ -172,3 +173,18 @@ _OWN_TRAFFIC_SQL = f"""
     GROUP BY ALL
 """
 OWN_TRAFFIC_FEATURES_SQL = f"SELECT * NOT LIKE 'flag%' FROM ({_scored_sql(_OWN_TRAFFIC_SQL)})"
+
+
+def subnet_reputation(spark: SparkSession, data_dir: str, risk: RiskRules = RISK) -> DataFrame:
+    """The risk of each block of 256 addresses, from the scores that its addresses earn with their own traffic."""
+    return ip_features.subnet_reputation(ip_features_own_traffic(spark, data_dir, risk))
+
+
+SUBNET_REPUTATION_SQL = f"""
+SELECT array_to_string(try_cast(string_split(ip_address, '.') AS INTEGER[])[:3], '.') || '.0/24' AS subnet,
+       count(*) AS total_ips, count(*) FILTER (fraud_suspected) AS suspected_ips,
+       avg(fraud_risk_score) AS avg_risk_score, max(fraud_risk_score) AS max_risk_score
+FROM ({OWN_TRAFFIC_FEATURES_SQL})
+WHERE {cleaning.IS_VALID_IP_SQL}
+GROUP BY ALL
+"""

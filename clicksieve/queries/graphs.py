@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.graph import click_graph
-from clicksieve.plans.graphs import store_click_communities, store_click_graph
+from clicksieve.plans.graphs import review_communities, store_click_communities, store_click_graph
 from clicksieve.sources.scratch import materialize
-from clicksieve.sources.tables import read_table, read_tables
+from clicksieve.sources.tables import read_table
 from clicksieve.sources.warehouse import Warehouse
 
 
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return click_graph.click_edges(read_table(spark, data_dir, "raw_clicks"))
+
+
 def click_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph, and return its edges with their clicks and the degrees of their ends."""
     return store_click_graph(Warehouse.fresh(spark), read_table(spark, data_dir, "raw_clicks"))
@@ -23,7 +27,7 @@ FROM raw_clicks WHERE ip_address IS NOT NULL AND ad_id IS NOT NULL GROUP BY ip_a
 
 def top_degree_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten addresses that are linked to the most ads."""
-    return click_graph.top_degree_ips(click_graph.click_edges(read_table(spark, data_dir, "raw_clicks")))
+    return click_graph.top_degree_ips(_edges(spark, data_dir))
 
 
 TOP_DEGREE_IPS_SQL = f"""
@@ -31,6 +35,19 @@ SELECT DISTINCT ip_address, ip_degree AS connections FROM ({CLICK_EDGES_SQL}) OR
 """
 
 
+def ad_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad, how concentrated its clicks are on few addresses and how widely those addresses click."""
+    return click_graph.ad_graph_features(materialize(_edges(spark, data_dir)))
+
+
+AD_GRAPH_FEATURES_SQL = f"""
+SELECT ad_id, ad_degree, count(*) FILTER (ip_degree = 1) / ad_degree AS exclusive_ip_share,
+       avg(ip_degree) AS mean_ip_degree, max(share) AS top_ip_share, sum(share * share) AS click_concentration
+FROM (SELECT *, click_count / sum(click_count) OVER (PARTITION BY ad_id) AS share FROM ({CLICK_EDGES_SQL}))
+GROUP BY ad_id, ad_degree
+"""
+
+
 def induced_subgraph(spark: SparkSession, data_dir: str, addresses: int = 20, ads: int = 10) -> DataFrame:
     """The part of the graph between the first addresses and ads seen, which is small enough to draw."""
     clicks = read_table(spark, data_dir, "raw_clicks")
@@ -48,12 +65,19 @@ WHERE ip_address IN (
 
 def click_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and store communities of addresses and ads, as candidates for coordinated fraud."""
-    edges = click_graph.click_edges(read_table(spark, data_dir, "raw_clicks"))
-    return store_click_communities(Warehouse.fresh(spark), edges).select("node_type", "node", "community")
+    communities = store_click_communities(Warehouse.fresh(spark), _edges(spark, data_dir))
+    return communities.select("node_type", "node", "community")
 
 
 def community_fraud_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of the graph weighted by clicks, each with the fraud rate that was reported for its ads."""
-    clicks, performance = read_tables(spark, data_dir, "raw_clicks", "ad_performance")
-    communities = materialize(click_graph.click_communities(click_graph.click_edges(clicks), weighted=True))
+    communities = materialize(click_graph.click_communities(_edges(spark, data_dir), weighted=True))
+    performance = read_table(spark, data_dir, "ad_performance")
     return click_graph.with_community_fraud_rate(communities, performance).withColumnRenamed("volume", "node_clicks")
+
+
+def community_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize how closed, dense and fraudulent each community is, and export the addresses worth a review."""
+    edges, performance = materialize(_edges(spark, data_dir)), read_table(spark, data_dir, "ad_performance")
+    communities = materialize(click_graph.click_communities(edges, weighted=True))
+    return review_communities(Warehouse.fresh(spark), edges, communities, performance)

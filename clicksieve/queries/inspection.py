@@ -6,7 +6,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.operators import quality, sketches
+from clicksieve.operators import ingest, quality, sketches
 from clicksieve.operators.cleaning import audit_rates, is_valid_click
 from clicksieve.operators.joins import union_rows
 from clicksieve.operators.ordering import latest_rows
@@ -18,6 +18,7 @@ from clicksieve.queries.cleaning import valid_clicks
 from clicksieve.queries.defaults import NOW, NOW_SQL
 from clicksieve.queries.features import rounded_sql
 from clicksieve.schemas import RAW_TABLES
+from clicksieve.sources.click_log import HEADER, parse_lines
 from clicksieve.sources.exports import export_csv, read_csv
 from clicksieve.sources.stored_queries import run_query_file
 from clicksieve.sources.tables import find_table, read_checked_raw_tables, read_table
@@ -111,6 +112,26 @@ WHERE impressions >= 0 AND clicks >= 0 AND conversions >= 0 AND (ctr_differs OR
 """
 
 
+def log_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading each archived log file would reject or leave without a time, to spot a broken collector."""
+    return ingest.log_file_quality(parse_lines(read_table(spark, data_dir, "click_log")))
+
+
+LOG_FILE_QUALITY_SQL = f"""
+WITH judged AS (
+    SELECT file_name, string_split(line_text, ',') AS fields,
+           len(fields) = 8 AND regexp_full_match(fields[1], '-?[0-9]{{1,18}}') AS is_usable,
+           try_strptime(fields[6], '%Y-%m-%d %H:%M:%S') AS parsed,
+           if(is_usable AND strftime(parsed, '%Y-%m-%d %H:%M:%S') = fields[6], parsed, NULL) AS click_time
+    FROM click_log WHERE line_text NOT IN ('', '{HEADER}')
+)
+SELECT file_name, count(*) AS lines, count(*) FILTER (NOT is_usable) AS rejected_lines,
+       lines - rejected_lines - count(click_time) AS untimed_clicks,
+       min(click_time) AS first_click, max(click_time) AS last_click
+FROM judged GROUP BY file_name
+"""
+
+
 def latest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most recent clicks, as a check on freshness."""
     clicks = read_table(spark, data_dir, "raw_clicks").select("click_id", "ad_id", "click_time")

@@ -46,12 +46,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     field_count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+    written = F.when(F.col("field_count") == len(LOG_FIELDS), F.from_csv(line, _FIELDS_AS_TEXT, _UNQUOTED))
     typed = [_PARSERS[field.dataType](F.col("written")[field.name]).alias(field.name) for field in LOG_FIELDS]
     return (
         lines.where(~line.isin("", HEADER))
         .withColumn("field_count", field_count)
-        .withColumn(
-            "written", F.when(F.col("field_count") == len(LOG_FIELDS), F.from_csv(line, _FIELDS_AS_TEXT, _UNQUOTED))
-        )
+        # Later filters would each get their own copy of the parsing. They cannot be pushed through a generator.
+        .withColumn("written", F.explode(F.array(written)))
         .withColumn("fields", F.struct(*typed))
     )

@@ -44,16 +44,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when this application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is already there."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+class TemporaryFolder:
+    """A newly made folder that lasts until the application ends at most. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.sources import files
+from clicksieve.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("folders_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -28,13 +33,26 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a frame that reads the result, until the application ends.
+    """Compute ``rows`` once and return a frame that reads the result, until its scope or the application ends.
 
     A Parquet table cuts the lineage as a checkpoint does, and also gives later steps column pruning and
     its true size, so that Spark broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
-    path = fresh_path(spark, "intermediate")
-    files.make_temporary_folder(spark, path)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, fresh_path(spark, "intermediate"))
+    _folders_in_scope.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what the block has materialized when it ends, so that a stream or a long run does not fill the folder."""
+    folders: list[TemporaryFolder] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()

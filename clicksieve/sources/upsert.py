@@ -26,7 +26,8 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
 
 def _partitions_of_unique_keys(updates: DataFrame, keys: Sequence[str], partition: Column) -> list[str]:
     repeated_key = F.first(F.when(F.col("count") > 1, F.to_json(F.struct(*keys))), ignorenulls=True)
-    touched, repeated = updates.groupBy(*keys).count().agg(F.collect_set(partition.cast("string")), repeated_key).first()
+    per_key = updates.groupBy(*keys).count()
+    touched, repeated = per_key.agg(F.collect_set(partition.cast("string")), repeated_key).first()
     if repeated:
         raise RepeatedKey(f"more than one row for {repeated}")
     return touched

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.plans import layout
+from clicksieve.sources.scratch import scratch_scope
 from clicksieve.sources.warehouse import Warehouse
 
 # State is never evicted, so it belongs on the executors' disks and not on their heaps.
@@ -51,7 +52,8 @@ def start_stream(
         if warehouse.has_label(table, label):
             # The rows are stored, but Spark updates the stream's state only by computing them.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope():
             store(batch, label)
 
     with _settings(changes.sparkSession, STATE_SETTINGS):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.functions.columns import present
+from clicksieve.functions.identifiers import salt
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.reports import connection_span, is_rapid
 from clicksieve.operators.rules import STANDARD_RULES
@@ -15,7 +16,6 @@ from clicksieve.sources.warehouse import Warehouse
 from clicksieve.streaming.runner import start_stream
 
 ADDRESS_BUCKETS = 16
-COPY_SALTS = 256
 
 
 def _click_totals(clicks: DataFrame, kept_times: int) -> DataFrame:
@@ -85,7 +85,7 @@ def start_rapid_ip_alerts(warehouse: Warehouse, connections: DataFrame, interval
     deduplication spreads the copies of one hot pair over many tasks.
     """
     new_ads = (
-        connections.select("ip_address", "ad_id", F.pmod(F.xxhash64("conn_id"), F.lit(COPY_SALTS)).alias("salt"))
+        connections.select("ip_address", "ad_id", salt("conn_id").alias("salt"))
         .dropDuplicates()
         .drop("salt")
         .dropDuplicates()

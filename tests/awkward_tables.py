@@ -13,12 +13,14 @@ from tests.builders import at
 KNOWN_ADS = ["AD1", "AD2", "AD3", "AD4", "AD5", "AD6", "", "10.0.0.1", "unreported", "unclicked"]
 ADS = [*KNOWN_ADS[:8], "AD1", "AD1", "AD1", "unknown", None]
 NAMES = [
-    "vex-ORO d'ami 4U", " app_install ", "APP_INSTALL", "été\t", "ÉTÉ\t", "\N{NO-BREAK SPACE}x  y", 'a, "b"', "", " ", None,
+    "vex-ORO d'ami 4U", " app_install ", "APP_INSTALL", "été\t", "ÉTÉ\t", "\N{NO-BREAK SPACE}x  y", 'a, "b"',
+    "", " ", None,
 ]
 CATEGORIES = ["Retail", " TECH ", "tehc", "retal", "moblie", "Pet \t Care", "\tTravel\N{NO-BREAK SPACE}", "😀", "", None]
 ADDRESSES = [
     *["10.0.0.1"] * 8, "10.0.0.2", "010.0.0.2", "255.255.255.255", "999.999.999.999", " 999.999.999.999", "256.1.1.1",
-    "10.0.0.1\n", "10.0.0.1\r\n", "\r", " 10.0.0.1 ", "10.0.0.1/32", "1.2.3", "٣.1.1.1", 'a,"b"\\', "\\N", "#", "", " ", None,
+    "10.0.0.1\n", "10.0.0.1\r\n", "\r", " 10.0.0.1 ", "10.0.0.1/32", "1.2.3", "٣.1.1.1", 'a,"b"\\', "\\N", "#",
+    "", " ", None,
 ]
 DEVICES = [
     "Mobile", " mobile", "MOBILE\t", "desk-top", "Mobile (desktop)", "4g router", "e_reader", "téléviseur", "手机", "1",
@@ -51,7 +53,9 @@ LOG_TIMES = [
     "2024-02-30 10:00:00", "2023-02-29 10:00:00", "2024-01-05 24:00:00", "2024-01-05 10:00:60", "2024-1-5 10:00:00",
     "2024-01-05 10:00:00.5", "2024-01-05", "13/13/2024 10:00:00", "\t2024-01-05 10:00:00", "pending", "",
 ]
-JUNK_LINES = ["", " ", HEADER, f" {HEADER}", "# restarted ✱", "1,2,3", "1,2,3,4,5,6,7,8,9", ",,,,,,,", '1,"2,3",4,5,6,7,8']
+JUNK_LINES = [
+    "", " ", HEADER, f" {HEADER}", "# restarted ✱", "1,2,3", "1,2,3,4,5,6,7,8,9", ",,,,,,,", '1,"2,3",4,5,6,7,8',
+]
 
 
 def build(seed: int = 7) -> dict[str, list[dict]]:
@@ -106,8 +110,8 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
     brief_visitors = [None, *(f"10.2.0.{host}" for host in range(12))]
     return {
         "ads": [
-            {"ad_id": ad, "advertiser": pick(NAMES), "campaign_name": name, "category": category, "created_at": moment()}
-            for ad, name, category in zip(KNOWN_ADS, NAMES, CATEGORIES)
+            {"ad_id": ad, "advertiser": pick(NAMES), "campaign_name": name, "category": kind, "created_at": moment()}
+            for ad, name, kind in zip(KNOWN_ADS, NAMES, CATEGORIES)
         ],
         "raw_clicks": clicks + rng.choices(clicks[:20], k=300),
         "ad_performance": [report() for _ in range(120)],

@@ -12,7 +12,8 @@ from tests.builders import session_settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    """A local session that, like a cluster, tries a failed task again."""
+    session = build_session("local[*, 2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -13,10 +14,11 @@ from clicksieve.ml.training_data import NUMERIC_FEATURES
 from clicksieve.plans import layout
 from clicksieve.plans.modelling import find_anomalies
 from clicksieve.queries import models
+from clicksieve.queries.features import FRAUD_SIGNALS_SQL
 from clicksieve.queries.training_data import training_table
 from tests import brute_force
-from tests.builders import frame
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.builders import at, frame, write_tables
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 def test_planted_outliers_get_the_highest_scores(spark):
@@ -47,6 +49,23 @@ def test_unusual_ad_days_are_extreme_and_the_top_twenty_are_stored(spark, wareho
     assert sorted(stored.anomaly_score) == sorted(scored.anomaly_score)[-20:]
 
 
+def test_a_planted_night_burst_stands_out_among_the_latest_signals(spark, tmp_path):
+    rng = random.Random(2)
+
+    def click(address, time, device="Mobile"):
+        return {"ad_id": "AD1", "ip_address": address, "device_type": device, "click_time": time}
+
+    days = [at(f"2024-01-{day} 00:00") for day in range(10, 30)]
+    usual = [click(str(rng.randrange(40)), rng.choice(days) + timedelta(days=rng.random())) for _ in range(2000)]
+    burst = [click("bot", days[-1] + timedelta(seconds=n), str(n)) for n in range(50)]
+    data_dir = write_tables(tmp_path, raw_clicks=[*usual, *burst, click(None, days[-1]), click("bot", None)])
+
+    scored = models.signal_anomalies(spark, data_dir)
+    latest = f"SELECT as_of_date, ad_id, ip_address FROM ({FRAUD_SIGNALS_SQL}) WHERE as_of_date >= '2024-01-24'"
+    assert_matches_sql(scored.select("as_of_date", "ad_id", "ip_address"), latest, data_dir)
+    assert_rows(scored.where("ip_address = 'bot'").select("is_outlier"), [(True,)])
+
+
 @pytest.mark.parametrize("query", [models.isolation_forest_anomalies, models.density_clusters])
 def test_no_rows_give_no_anomalies(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
@@ -60,7 +79,8 @@ def test_density_clusters_equal_brute_force_on_edges_copies_and_chains(spark, ra
     just_apart = [(-20_000, 0), (-20_000 + radius, 1)] * min_points
     coordinates = scattered + just_linked + just_apart + [(5, 5)] * 400
     points = dict(zip(rng.sample(range(10_000), len(coordinates)), coordinates))
-    rows = [(n, Decimal(x).scaleb(-4), Decimal(y).scaleb(-4)) for n, (x, y) in points.items()] + [(-1, None, Decimal(0))]
+    rows = [(n, Decimal(x).scaleb(-4), Decimal(y).scaleb(-4)) for n, (x, y) in points.items()]
+    rows.append((-1, None, Decimal(0)))
     table = frame(spark, "id long, a decimal(5,4), b decimal(5,4)", rows)
     found = density_clusters(table, "id", "a", "b", Decimal(radius).scaleb(-4), min_points)
     assert_rows(found, brute_force.dbscan(points, radius, min_points))

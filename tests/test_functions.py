@@ -33,8 +33,18 @@ TEXT_CASES = {
         None: None,
     },
     emails.validate_email: {"A+b@X.test": "a+b@x.test", " a@x.test": None, "a@x.test\n": None},
-    emails.is_risky_email: {"a@dispostable.com": True, "a@x.TempMail.com": True, "a@10minutemail.com": False, None: False},
-    emails.is_temporary_email: {"a@10minutemail.com": True, "a@x.tempmail.com": False, "tempmail.com": False, None: False},
+    emails.is_risky_email: {
+        "a@dispostable.com": True,
+        "a@x.TempMail.com": True,
+        "a@10minutemail.com": False,
+        None: False,
+    },
+    emails.is_temporary_email: {
+        "a@10minutemail.com": True,
+        "a@x.tempmail.com": False,
+        "tempmail.com": False,
+        None: False,
+    },
     emails.mailbox_of: {"a.b_c+x+y@m.n_o": "abc@m.n_o", "+x@m": None, "a@": None, "a@b@c": None, "a": None},
     text.capitalize_words: {"vex-ORO d'ami 4U": "Vex-Oro D'Ami 4u", "app_install": "App_Install", "": "", None: None},
     text.clean_device_type: {
@@ -132,7 +142,8 @@ def test_times_before_1970_are_floored_downwards(spark):
     moment = [(at("1969-12-31 23:59:59.5"),)]
     assert evaluate(spark, times.utc_date, "t timestamp", moment) == [date(1969, 12, 31)]
     assert evaluate(spark, times.utc_hour, "t timestamp", moment) == [23]
-    assert evaluate(spark, lambda t: times.floor_time(t, times.MINUTE), "t timestamp", moment) == [at("1969-12-31 23:59")]
+    minute = evaluate(spark, lambda t: times.floor_time(t, times.MINUTE), "t timestamp", moment)
+    assert minute == [at("1969-12-31 23:59")]
 
 
 def test_ten_years_before_a_leap_day_is_the_end_of_february(spark):

@@ -118,7 +118,8 @@ def test_single_jobs_build_on_what_earlier_ones_stored(spark, warehouse, clicksi
         return read_csv_export(spark, warehouse.path(layout.EXPORTS, name))
 
     query_file = tmp_path / "past_clicks.sql"
-    query_file.write_text(f"SELECT count(*) AS n FROM {warehouse.catalog_name(layout.RAW_CLICKS)} WHERE click_time < :now")
+    raw_clicks = warehouse.catalog_name(layout.RAW_CLICKS)
+    query_file.write_text(f"SELECT count(*) AS n FROM {raw_clicks} WHERE click_time < :now")
     read_table(spark, small_dir, "raw_clicks").write.parquet(str(tmp_path / "inbox"))
     commands = [
         ["bootstrap", "--input", small_dir],
@@ -133,6 +134,8 @@ def test_single_jobs_build_on_what_earlier_ones_stored(spark, warehouse, clicksi
         ["snapshot", "--now", NOW],
         ["publish"],
         ["anomalies"],
+        ["graph"],
+        ["train-signals", "--now", NOW],
         ["watch-clicks", "--inbox", tmp_path / "inbox"],
         ["sql", "--file", query_file, "--now", NOW],
     ]
@@ -155,3 +158,13 @@ def test_single_jobs_build_on_what_earlier_ones_stored(spark, warehouse, clicksi
         assert_rows(export(name), rows_of(run_sql(sql, small_dir)))
     assert export("staging_clicks").count() == cleaning.SNAPSHOT_ROWS
     assert not any(table.isEmpty() for table in warehouse.read_all(layout.BURST_ALERTS, layout.IP_WATCHLIST))
+
+
+def test_a_ready_made_query_runs_by_name_with_the_settings_it_takes(warehouse, clicksieve, small_dir, capsys):
+    query = ["query", "high_risk_ips", "--input", small_dir, "--risky-domains", *RISK.risky_domains]
+    assert [clicksieve(*query) for _ in range(2)] == [0, 0]
+    assert_matches_sql(warehouse.read("results.high_risk_ips"), dashboards.HIGH_RISK_IPS_SQL, small_dir)
+
+    capsys.readouterr()
+    assert clicksieve("superseded") == 0
+    assert capsys.readouterr().out.split() == warehouse.superseded_folders("results.high_risk_ips") != []

@@ -12,7 +12,13 @@ from clicksieve.ml import metrics
 from clicksieve.ml.classifiers import Classifier
 from clicksieve.ml.cross_validation import SEARCH_SPACE
 from clicksieve.ml.decision_trees import ForestSettings
-from clicksieve.ml.training_data import FEATURES, NUMERIC_FEATURES, ensure_two_classes, labelled_ad_days, validation_start
+from clicksieve.ml.training_data import (
+    FEATURES,
+    NUMERIC_FEATURES,
+    ensure_two_classes,
+    labelled_ad_days,
+    validation_start,
+)
 from clicksieve.plans import layout, modelling
 from clicksieve.queries import identities, models
 from clicksieve.queries.defaults import NOW
@@ -39,7 +45,8 @@ def assert_is_a_quarter_of_each_class(held_out, ad_days):
 
 
 def test_ranking_metrics_and_threshold_of_a_worked_example(spark):
-    counts = metrics.threshold_counts(frame(spark, "score double, label int", [(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1)]))
+    scored = frame(spark, "score double, label int", [(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1)])
+    counts = metrics.threshold_counts(scored)
     assert_rows(metrics.ranking_metrics(counts), [(4, 2, 0.75, 5 / 6)])
     assert_rows(metrics.tune_threshold(counts), [("target_recall", 0.35, 2 / 3, 1.0)])
 
@@ -63,21 +70,23 @@ def test_groups_are_ranked_independently(spark):
 def test_the_nested_report_holds_the_figures_of_the_confusion_matrix(spark):
     nested = metrics.nested_report(frame(spark, "tn long, fp long, fn long, tp long", [(6, 2, 1, 3)])).first()
     assert nested.confusion_matrix == [[6, 2], [1, 3]]
-    assert nested.report["1"].asDict() == pytest.approx({"precision": 0.6, "recall": 0.75, "f1-score": 2 / 3, "support": 4})
+    of_fraud = {"precision": 0.6, "recall": 0.75, "f1-score": 2 / 3, "support": 4}
+    assert nested.report["1"].asDict() == pytest.approx(of_fraud)
     assert nested.report["weighted avg"].precision == pytest.approx((8 * 6 / 7 + 4 * 0.6) / 12)
     assert nested.report.accuracy == 0.75
 
 
 def test_performance_without_a_fraud_column_is_labelled_by_the_heuristic(spark):
     conversions = {"none": 0, "some": 1, "unreported": None}
-    clicks = input_frame(spark, "raw_clicks", [{"ad_id": ad, "click_time": at("2024-01-01")} for ad in conversions] * 50)
+    one_each = [{"ad_id": ad, "click_time": at("2024-01-01")} for ad in conversions]
+    clicks = input_frame(spark, "raw_clicks", one_each * 50)
     reports = input_frame(spark, "ad_performance", [{"ad_id": ad, "conversions": n} for ad, n in conversions.items()])
     labelled = labelled_ad_days(clicks, reports.drop("fraud"))
     assert_rows(labelled.select("ad_id", "label"), [("none", 1), ("some", 0), ("unreported", 0)])
 
 
 def test_the_top_scores_become_fraud_when_all_labels_are_alike(spark):
-    alike = spark.range(101).select(F.col("id").alias("clicks_day"), F.lit(0).alias("conversions"), F.lit(0).alias("label"))
+    alike = spark.range(101).selectExpr("id AS clicks_day", "0 AS conversions", "0 AS label")
     assert_rows(ensure_two_classes(alike).where("label = 1").select("clicks_day"), [(98,), (99,), (100,)])
 
 

@@ -13,6 +13,7 @@ from clicksieve.operators.cleaning import clean_clicks, clean_connections
 from clicksieve.operators.ip_features import RiskRules, ip_features, own_traffic_features
 from clicksieve.queries.cleaning import CLEAN_CLICKS_SQL, CLEAN_CONNECTIONS_SQL, fuzzy_ad_categories
 from clicksieve.queries.defaults import NOW
+from clicksieve.queries.detection import SUSPICIOUS_CLICKS_SQL
 from clicksieve.sources.tables import read_tables
 from tests.builders import at, input_frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -42,6 +43,12 @@ def test_a_burst_counts_from_a_minute_before_now_into_the_future(spark, earliest
     assert_rows(found.select("reason_burst"), findings)
 
 
+def test_suspicious_clicks_do_not_depend_on_how_many_addresses_count_as_heavy(spark, awkward_dir):
+    clicks, performance = read_tables(spark, awkward_dir, "raw_clicks", "ad_performance")
+    suspicious = rules.suspicious_clicks(clicks, rules.detect_fraud(clicks, performance, NOW), heavy_addresses=3)
+    assert_matches_sql(suspicious, SUSPICIOUS_CLICKS_SQL, awkward_dir)
+
+
 def test_empty_hours_are_filled_in(spark):
     series = rules.hourly_series(clicks_at(spark, 4_200, 12_000))
     assert_rows(series, [(START + timedelta(hours=hour), clicks) for hour, clicks in ((1, 1), (2, 0), (3, 1))])
@@ -102,7 +109,8 @@ def test_address_features_equal_those_of_the_literal_three_way_join(spark, awkwa
 
 
 def test_combinations_shorten_the_gap_but_own_traffic_does_not(spark):
-    inputs = clicks_at(spark, 0, 110), reports_of_ad(spark, {}, {}), input_frame(spark, "ad_connections", [{"ad_id": "AD1"}] * 3)
+    connections = input_frame(spark, "ad_connections", [{"ad_id": "AD1"}] * 3)
+    inputs = clicks_at(spark, 0, 110), reports_of_ad(spark, {}, {}), connections
     strict = RiskRules(min_seconds_between_clicks=10.5)
     shown = ["click_to_conv_ratio", "avg_time_between_clicks_sec", "fraud_suspected"]
     assert_rows(ip_features(*inputs, strict).select(shown), [(math.inf, 10.0, True)])

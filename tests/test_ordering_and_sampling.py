@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicksieve.operators import sketches
+from clicksieve.functions.identifiers import random_draw
+from clicksieve.operators import sampling, sketches
 from clicksieve.operators.ordering import exact_quantile, number_rows
 from clicksieve.operators.sampling import sample_rows, stratified_folds, stratified_split
 from clicksieve.queries import inspection, training_data
@@ -63,6 +64,15 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):
     assert all(abs(count - 100) < 5 * math.sqrt(100) for count in Counter(key // 2000 for (key,) in sample).values())
 
 
+@pytest.mark.parametrize("deviations", [sampling.BAND_DEVIATIONS, 0.01])
+def test_a_sample_is_the_lowest_draws_even_if_the_first_band_misses(spark, monkeypatch, deviations):
+    monkeypatch.setattr(sampling, "BAND_DEVIATIONS", deviations)
+    rows = spark.range(20_000)
+    for size in (1, 3_000, 15_000, 19_999):
+        lowest = rows.orderBy(random_draw(42, "id")).limit(size)
+        assert_rows(sample_rows(rows, ["id"], size=size, seed=42), rows_of(lowest))
+
+
 @pytest.mark.parametrize("amount", [{}, {"size": 1, "share": 0.1}, {"share": 1.5}, {"size": -1}])
 def test_a_sample_needs_one_sensible_amount(spark, amount):
     with pytest.raises(ValueError):
@@ -70,7 +80,8 @@ def test_a_sample_needs_one_sensible_amount(spark, amount):
 
 
 def test_sampled_clicks_are_unchanged_rows_of_the_table(spark, awkward_dir):
-    clicks, sample = rows_of(run_sql("FROM raw_clicks", awkward_dir)), rows_of(inspection.sample_clicks(spark, awkward_dir))
+    clicks = rows_of(run_sql("FROM raw_clicks", awkward_dir))
+    sample = rows_of(inspection.sample_clicks(spark, awkward_dir))
     assert len(set(sample) & set(clicks)) == len(sample) == (len(clicks) + 10) // 20
 
 
@@ -138,6 +149,20 @@ def test_heavy_addresses_are_found_among_far_more_addresses_than_counters(spark)
     assert_heavy(estimates, dict(rows_of(clicks.groupBy("ip_address").count())))
 
 
+def test_the_median_gap_accounts_for_any_share_of_tied_clicks(spark):
+    rng = np.random.default_rng(1)
+    gaps = {
+        f"{zeros} of {size}": rng.permutation([0] * zeros + rng.integers(1, 10**9, size - zeros).tolist())
+        for size in (1, 2, 3, 4, 7, 20_000)
+        for zeros in {0, size // 3, size // 2, (size - 1) // 2, size - 1, size}
+    }
+    rows = [(ad, micros) for ad in gaps for micros in np.cumsum([0, *gaps[ad]]).tolist()]
+    clicks = frame(spark, "ad_id string, micros long", rows).withColumn("click_time", F.timestamp_micros("micros"))
+    medians = dict(rows_of(sketches.median_click_gaps(clicks).select("ad_id", "median_gap_sec")))
+    for ad, micros in gaps.items():
+        assert min((micros / 1e6 <= medians[ad]).mean(), (micros / 1e6 >= medians[ad]).mean()) >= 0.495, ad
+
+
 def test_reach_can_be_asked_for_any_range_of_days(spark):
     visits = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c")]
     clicks = [{"ad_id": "AD1", "ip_address": address, "click_time": at(f"2024-01-0{day}")} for day, address in visits]

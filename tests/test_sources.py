@@ -20,7 +20,7 @@ from clicksieve.sources.exports import export_csv, read_csv, read_csv_export
 from clicksieve.sources.stored_queries import run_query_file
 from clicksieve.sources.tables import read_checked_raw_tables, read_table
 from tests.builders import at, frame, input_frame
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows
 
 # A made-up log with deliberately damaged lines.
 GOOD_LINES = ["-1,2,007,4,5,2024-01-05 10:00:00,,0"] * 2 + ['87540,x,"a,4,5,05/01/2024 10:00:00,,0', "1,,,,,,,"]

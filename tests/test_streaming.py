@@ -20,7 +20,7 @@ from clicksieve.sources.click_log import HEADER, stream_click_log
 from clicksieve.sources.tables import read_table, stream_table
 from clicksieve.sources.warehouse import Warehouse
 from clicksieve.streaming.deduplication import start_click_deduplication
-from clicksieve.streaming.log_loading import start_log_loader
+from clicksieve.streaming.log_loading import start_log_loader, start_raw_click_loader
 from clicksieve.streaming.monitors import start_burst_alerts, start_quality_monitor
 from clicksieve.streaming.signals import start_signal_updates
 from clicksieve.streaming.watchlists import start_ip_watchlist, start_rapid_ip_alerts
@@ -104,6 +104,28 @@ def test_each_log_line_is_loaded_once_however_old_its_file(spark, warehouse, inb
     assert_rows(warehouse.read(layout.LIVE_REJECTED_LINES).select("line_text"), [("1,1,7",)] * 2)
 
 
+def test_a_load_whose_quarantine_fails_is_repeated_whole(spark, warehouse, inbox, monkeypatch):
+    def catch_up():
+        start_raw_click_loader(warehouse, stream_click_log(spark, str(inbox))).awaitTermination()
+
+    def refuse_the_quarantine(self, table, *arguments):
+        if table == layout.REJECTED_LINES:
+            raise OSError("disk full")
+        return append(self, table, *arguments)
+
+    append = Warehouse.append
+    warehouse.replace(layout.RAW_ADS, input_frame(spark, "ads", [{"ad_id": "AD1"}]))
+    warehouse.replace(layout.RAW_CLICKS, input_frame(spark, "raw_clicks"))
+    # Made-up log lines, one of them deliberately cut short.
+    (inbox / "log.csv").write_text("\n".join([HEADER, "1,1,7,1,1,2024-01-05 10:00:00,,0", "1,1,7"]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(Warehouse, "append", refuse_the_quarantine)
+        catch_up()
+    catch_up()
+    assert_rows(warehouse.read(layout.RAW_CLICKS).select("ad_id", "ip_address"), [("AD1", "0.0.0.1")])
+    assert_rows(warehouse.read(layout.REJECTED_LINES).select("line_text"), [("1,1,7",)])
+
+
 def test_one_click_is_kept_per_ad_address_and_second(replay, awkward_dir):
     kept = replay(start_click_deduplication, "raw_clicks", layout.UNIQUE_CLICKS)
     sql = f"SELECT DISTINCT ad_id, ip_inet, date_trunc('second', click_ts) AS click_second FROM ({STAGED_CLICKS_SQL})"

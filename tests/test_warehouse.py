@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from clicksieve.concurrency import together
 from clicksieve.sources import files
-from clicksieve.sources.scratch import materialize, shared_folder
+from clicksieve.sources.scratch import materialize, scratch_scope, shared_folder
 from clicksieve.sources.upsert import RepeatedKey, upsert
 from clicksieve.sources.warehouse import Warehouse
 from tests.builders import frame
@@ -132,3 +133,23 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = materialize(frame(spark, SCHEMA, STORED))
     assert_rows(stored, STORED)
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
+
+
+def test_a_scope_frees_its_own_intermediate_results_and_no_others(spark):
+    def is_stored(paths):
+        return all(files.exists(spark, path) for path in paths)
+
+    rows = frame(spark, SCHEMA, STORED)
+    earlier = materialize(rows)
+    with scratch_scope():
+        (in_thread,) = together(spark, lambda: materialize(rows).inputFiles())
+        with scratch_scope():
+            nested = materialize(rows).inputFiles()
+        assert is_stored(in_thread) and not is_stored(nested)
+    assert not is_stored(in_thread)
+    assert_rows(earlier, STORED)
+
+
+def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        files.TemporaryFolder(spark, str(tmp_path))
