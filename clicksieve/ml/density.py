@@ -45,6 +45,15 @@ class _Grid:
     def within_reach(self, dx: Column, dy: Column) -> Column:
         return dx * dx + dy * dy <= self.reach_squared
 
+    def reaches_cell(self, point: Column) -> Column:
+        """Whether any part of the row's cell is within reach of a point."""
+
+        def steps_outside(axis: str, cell: str) -> Column:
+            start = F.col(cell) * self.side
+            return F.greatest(start - point[axis], point[axis] - (start + self.side - 1), F.lit(0))
+
+        return self.within_reach(*map(steps_outside, _POINT, _CELL))
+
 
 def _into_cells(rows: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
     """Each row once per offset, moved to the cell at that offset from its own."""
@@ -91,8 +100,10 @@ def _cell_clusters(cores: DataFrame, grid: _Grid) -> DataFrame:
         )
     )
     others = cells.withColumnsRenamed({"node": "target", "outline": "other_outline"})
+    # Where outlines are long, a point that reaches the other cell nearly always finds a partner and ends the search.
     touching = F.exists(
-        "outline", lambda a: F.exists("other_outline", lambda b: grid.within_reach(a.x - b.x, a.y - b.y))
+        "outline",
+        lambda a: grid.reaches_cell(a) & F.exists("other_outline", lambda b: grid.within_reach(a.x - b.x, a.y - b.y)),
     )
     later_cells = [offset for offset in grid.offsets() if offset > (0, 0)]
     links = _into_cells(cells, later_cells).join(others, _CELL).where(touching).withColumnRenamed("node", "source")

@@ -23,6 +23,7 @@ TEXT_CASES = {
         None: None,
     },
     addresses.is_dotted_quad: {"999.999.999.999": True, " 1.2.3.4": False, "1.2.3": False, "١.2.3.4": False},
+    addresses.subnet_of: {"010.00.100.7": "10.0.100.0/24", "256.1.1.1": None, "1.2.3": None, None: None},
     addresses.clean_ip: {"\t1.2.3.4\n": "1.2.3.4", " 999.999.999.999": None, "junk": "junk", " ": ""},
     emails.clean_email: {
         " Jo+x (AT) Mail.TEST ": "jox@mail.test",

@@ -19,6 +19,9 @@ from tests.comparison import assert_rows
 from tests.test_queries_against_sql import EXPECTED
 
 ROWS = 300_000
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
 
 
 def plan_of(rows):
@@ -75,8 +78,13 @@ def skewed_clicks(spark):
 def test_no_plan_pairs_all_rows_or_puts_them_in_one_window(spark, awkward_dir, written_plans, query):
     result = query(spark, awkward_dir)
     for plan in [plan_of(result), *written_plans]:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+        assert not UNSCALABLE.search(plan)
+
+
+def test_unscalable_plans_are_recognized(spark):
+    rows = spark.range(100, numPartitions=4)
+    assert UNSCALABLE.search(plan_of(rows.selectExpr("rank() OVER (ORDER BY id)")))
+    assert UNSCALABLE.search(plan_of(rows.join(rows.toDF("other"), F.col("id") < F.col("other"))))
 
 
 @pytest.mark.parametrize(
