@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from clicksieve.functions.emails import RISKY_DOMAINS, TEMPORARY_DOMAINS
 from clicksieve.functions.times import as_utc
+from clicksieve.ml.decision_trees import ForestSettings
 from clicksieve.ml.training_data import label_signals, training_table
 from clicksieve.operators.ip_features import RiskRules
 from clicksieve.plans import cleaning, detection, features, graphs, layout, loading, modelling, publishing
@@ -40,6 +41,7 @@ CREDENTIAL_VARIABLES = {"user": "CLICKSIEVE_DB_USER", "password": "CLICKSIEVE_DB
 
 OPTIONS = {
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "table": {"help": "name of a stored table, such as live.unique_clicks"},
     "--input": {"required": True, "help": "folder that holds <table>.parquet for each input table"},
     "--logs": {"required": True, "help": "folder with CSV click logs"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
@@ -48,6 +50,9 @@ OPTIONS = {
     "--interval": {"help": "keep running with a batch every '1 minute', say, instead of ending once caught up"},
     "--risky-domains": {"nargs": "+", "default": RISKY_DOMAINS, "help": "mail domains that raise an address's risk"},
     "--temporary-domains": {"nargs": "+", "default": TEMPORARY_DOMAINS, "help": "disposable mail domains"},
+    "--trees": {"type": int, "default": modelling.BASELINE_FOREST.trees, "help": "trees in the forest"},
+    "--max-depth": {"type": int, "help": "greatest depth of a tree; unlimited by default"},
+    "--min-leaf": {"type": int, "default": 1, "help": "fewest rows in a leaf; more make the model smaller"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--file": {"required": True, "help": "file with one Spark SQL query"},
 }
@@ -172,10 +177,11 @@ def _graph(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return summary.orderBy("community_fraud_rate", ascending=False)
 
 
-@command("train")
-def _train(warehouse: Warehouse, _: Namespace) -> None:
+@command("train", "--trees", "--max-depth", "--min-leaf")
+def _train(warehouse: Warehouse, args: Namespace) -> None:
     """Train, evaluate and save the baseline forest."""
-    modelling.train_baseline(warehouse, _training_table(warehouse))
+    settings = ForestSettings(args.trees, args.max_depth, min_leaf=args.min_leaf)
+    modelling.train_baseline(warehouse, _training_table(warehouse), settings)
 
 
 @command("train-signals", "--now")
@@ -259,6 +265,12 @@ def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.read(table)
 
 
+@command("compact", "table")
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite a table that many batches have scattered as a single version. Stop the table's stream first."""
+    warehouse.compact(args.table)
+
+
 @command("superseded")
 def _superseded(warehouse: Warehouse, _: Namespace) -> None:
     """Print the folders of the table versions that no longer hold current rows, for a retention job to remove."""

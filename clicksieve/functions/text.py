@@ -42,13 +42,11 @@ def contains_any(text: Column, parts: Iterable[str]) -> Column:
 def capitalize_words(text: Column, word_characters: str = LETTERS_AND_DIGITS) -> Column:
     """Start each run of word characters upper-case and continue it lower-case.
 
-    ``initcap`` breaks words at spaces only and would leave the second half of "Smith-Jones" lower-case.
+    ``initcap`` breaks words at spaces only and would leave the second half of "Smith-Jones" lower-case. So every word
+    gets a space in front of it, which is taken away again afterwards.
     """
-    words = F.split(text, rf"(?<=[^{word_characters}])(?=[{word_characters}])")
-    capitalized = F.transform(
-        words, lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
-    )
-    return F.array_join(capitalized, "")
+    spaced = F.regexp_replace(text, f"[{word_characters}]+", " $0")
+    return F.regexp_replace(F.initcap(spaced), f" (?=[{word_characters}])", "")
 
 
 def clean_device_type(device: Column) -> Column:

@@ -28,7 +28,8 @@ NODE = ("node_type", "node")
 MIN_IMPROVEMENT = 0.01
 # The share of a move's gain that other moves to or from the same community may use up.
 CROWDING_TOLERANCE = 0.5
-VOLUME_PER_QUEUE = 1_000_000
+# The moves to or from a community are ranked in one queue, and so in one task, per this much of its volume.
+VOLUME_PER_QUEUE = 10_000
 
 
 def typed_nodes(edges: DataFrame) -> DataFrame:

@@ -29,6 +29,10 @@ class ForestSettings:
     min_split: int = 2
     min_leaf: int = 1
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.min_leaf) < 1 or (self.max_depth or 0) < 0:
+            raise ValueError(f"no forest can be grown with {self}")
+
 
 class Trees(NamedTuple):
     """The nodes of several trees, roots first. The right child of a node follows its left one."""

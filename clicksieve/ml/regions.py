@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 MIN_SLABS = 4
 MAX_SLABS = 1024
+SAMPLES_PER_SLAB = 100
 
 
 @dataclass(frozen=True)
@@ -65,11 +67,20 @@ def _with_slab(rows: DataFrame, numeric: Sequence[str], cuts: list[list[float]])
 def plan_regions(
     examples: DataFrame, example_count: int, numeric: Sequence[str], category: str, region_size: int
 ) -> Regions:
-    """Regions that each hold about ``region_size`` of the distinct ``examples`` at most."""
+    """Regions that each hold about ``region_size`` of the distinct ``examples`` at most.
+
+    Like the ranges of a sort, they are planned from a sample of bounded size. It is drawn by hash, so that the regions
+    do not depend on the layout of the rows.
+    """
     slabs = min(max(math.ceil(2 * example_count / region_size), MIN_SLABS), MAX_SLABS)
-    quantiles = examples.approxQuantile(list(numeric), [slab / slabs for slab in range(slabs)], 0.1 / MAX_SLABS)
-    cuts = [sorted(set(values))[1:] for values in quantiles]
-    shards = [[1] * (len(grove_cuts) + 1) for grove_cuts in cuts]
-    for grove, slab, size in _with_slab(examples, numeric, cuts).groupBy("grove", "slab").count().collect():
-        shards[grove][slab] = math.ceil(size / region_size)
+    one_in = math.ceil(example_count / (slabs * SAMPLES_PER_SLAB))
+    is_sampled = F.pmod(F.xxhash64(*numeric, category), F.lit(one_in)) == 0
+    sample = np.array(examples.where(is_sampled).select(*numeric).collect())
+
+    cuts, shards = [], []
+    for values in sample.T:
+        grove_cuts = np.unique(np.quantile(values, np.arange(slabs) / slabs, method="lower"))[1:]
+        slab_sizes = np.bincount(np.searchsorted(grove_cuts, values, side="right")) * example_count / len(values)
+        cuts.append(grove_cuts.tolist())
+        shards.append([math.ceil(size / region_size) for size in slab_sizes])
     return Regions(list(numeric), category, region_size, cuts, shards)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.columns import present
 from clicksieve.functions.times import utc_date
 from clicksieve.operators.joins import lookup
+from clicksieve.sources.scratch import materialize
 
 AD_DAY = ("as_of_date", "ad_id")
 REPORTED_FIGURES = ("impressions", "perf_clicks", "conversions", "ctr", "conversion_rate", "bounce_rate")
@@ -30,6 +31,7 @@ def join_same_day(ad_days: DataFrame, performance: DataFrame) -> DataFrame:
     Spark cannot split a hot key on the right of a left join, and here one day may be reported any number of
     times. So the reports look up their ad-day, and the ad-days without a report are added.
     """
+    ad_days = materialize(ad_days)
     reports = _reports(performance).where(present("as_of_date")).select(*AD_DAY, "perf_id", *REPORTED_FIGURES)
     reported = lookup(reports, ad_days, AD_DAY, "inner")
     unreported = ad_days.join(reports.select(*AD_DAY).distinct(), list(AD_DAY), "left_anti")

@@ -56,7 +56,7 @@ def with_risk_score(features: DataFrame, rules: RiskRules = STANDARD_RISK) -> Da
 
 
 def _clicks_per_conversion() -> Column:
-    conversions = F.col("total_conversions")
+    conversions = F.col("total_conversions").cast("double")
     return F.when(conversions > 0, F.try_divide("total_clicks", conversions)).otherwise(math.inf)
 
 
@@ -98,10 +98,10 @@ def click_context(
 
 
 def _score_context(context: DataFrame, rules: RiskRules, *by: str) -> DataFrame:
-    # The number of combinations can pass 2**63 and is only ever divided by, so it is a double.
+    # On a busy ad these products pass 2**63. Totals are decimals, and numbers that only form ratios are doubles.
     per_connection = F.col("clicks").cast("double") * F.col("reports")
     combinations = F.sum(per_connection * F.col("connections"))
-    per_report = F.col("clicks") * F.col("connections")
+    per_report = F.col("clicks").cast("decimal(38,0)") * F.col("connections")
     features = context.groupBy(*by, "ip_address").agg(
         F.sum(per_report * F.col("reported_clicks")).alias("total_clicks"),
         F.sum(per_report * F.col("reported_conversions")).alias("total_conversions"),
@@ -109,7 +109,8 @@ def _score_context(context: DataFrame, rules: RiskRules, *by: str) -> DataFrame:
         F.count_distinct("device_type").alias("unique_devices_per_ip"),
         (F.sum(per_connection * F.col("risky_connections")) / combinations).alias("avg_email_risk_score"),
     )
-    features = features.withColumn("click_to_conv_ratio", _clicks_per_conversion())
+    totals = {name: F.col(name).try_cast("long") for name in ("total_clicks", "total_conversions")}
+    features = features.withColumn("click_to_conv_ratio", _clicks_per_conversion()).withColumns(totals)
     return with_risk_score(features.select(*by, "ip_address", *IP_FEATURES), rules)
 
 
@@ -118,7 +119,8 @@ def ip_features(
 ) -> DataFrame:
     """Score each address over all combinations of one of its clicks with a report and a connection of that ad.
 
-    Busy ads therefore weigh more, and the mean gap shrinks with the number of combinations.
+    Busy ads therefore weigh more, and the mean gap shrinks with the number of combinations. A total that does not fit
+    64 bits is shown as null; the ratio, flags and score are still those of its true value.
     """
     return _score_context(click_context(clicks, performance, connections, rules.risky_domains), rules)
 

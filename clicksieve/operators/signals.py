@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from clicksieve.functions.addresses import BROADCAST_IP
-from clicksieve.functions.columns import or_else, present
+from clicksieve.functions.columns import as_bit, or_else, present
 from clicksieve.functions.rates import decimal_ratio
 from clicksieve.functions.times import as_utc, utc_date, utc_hour
 from clicksieve.operators.joins import lookup
@@ -51,20 +51,24 @@ def signal_clicks(clicks: DataFrame) -> DataFrame:
 def daily_click_signals(clicks: DataFrame) -> DataFrame:
     """Per signal key: clicks, distinct devices and referrers, the night share and the largest burst."""
     keyed = signal_clicks(clicks)
-    at_night = utc_hour(F.col("click_time")) < NIGHT_ENDS_AT_HOUR
-    volumes = keyed.groupBy(*SIGNAL_KEY).agg(
-        F.count("*").alias("clicks_day"),
+    variety = keyed.groupBy(*SIGNAL_KEY).agg(
         F.count_distinct("device_type").alias("uniq_devices_day"),
         F.count_distinct("referrer_url").alias("uniq_referrers_day"),
-        decimal_ratio(F.count_if(at_night), F.count("*"), SIGNAL_RATE).alias("night_click_rate"),
     )
-    bursts = (
+    # Beside two distinct counts, plain ones would cost a third copy of each click. They go with the bursts instead.
+    time = F.timestamp_micros("instant")
+    night_clicks = F.sum(F.col("clicks") * as_bit(utc_hour(time) < NIGHT_ENDS_AT_HOUR))
+    volumes = (
         trailing_counts(clicks_per_instant(keyed, BURST_KEY), BURST_KEY)
-        .withColumn("as_of_date", utc_date(F.timestamp_micros("instant")))
+        .withColumn("as_of_date", utc_date(time))
         .groupBy(*SIGNAL_KEY)
-        .agg(F.max("trailing_clicks").alias("burst_max_5min"))
+        .agg(
+            F.sum("clicks").alias("clicks_day"),
+            F.max("trailing_clicks").alias("burst_max_5min"),
+            decimal_ratio(night_clicks, F.sum("clicks"), SIGNAL_RATE).alias("night_click_rate"),
+        )
     )
-    return volumes.join(bursts, list(SIGNAL_KEY))
+    return volumes.join(variety, list(SIGNAL_KEY))
 
 
 def recent_ads_per_ip(clicks: DataFrame, now: datetime) -> DataFrame:

@@ -25,17 +25,20 @@ _UNQUOTED = {"quote": "\n"}
 def read_click_log(spark: SparkSession, path: str) -> DataFrame:
     """The parsed lines of a log file, or of all files below a folder."""
     files.require(spark, path)
-    return _parse_files(spark.read.text(path, recursiveFileLookup=True))
+    return _parse_files(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
 def stream_click_log(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The parsed lines of the log files that lie in a folder or arrive there later."""
     files.require(spark, folder)
-    return _parse_files(arriving_files(spark, files_per_batch).text(folder))
+    return _parse_files(arriving_files(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
 def _parse_files(text: DataFrame) -> DataFrame:
-    return parse_lines(text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")))
+    """Lines end in LF or CR LF. A stray carriage return is part of its line."""
+    line = F.col("value")
+    line_text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return parse_lines(text.select(F.col("_metadata.file_path").alias("file_name"), line_text.alias("line_text")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ in the Spark catalog is switched to the current folders, so SQL users and BI too
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,12 +18,34 @@ from clicksieve.concurrency import for_each
 from clicksieve.sources import files, versions
 from clicksieve.sources.scratch import fresh_path
 
+# The kinds of write, which are part of each version's name.
+_CREATE = "create"
 _REPLACE = "replace"
 _APPEND = "append"
-_REPLACE_PARTITIONS = "partitions"
+_REPLACE_PARTITIONS = "replace_partitions"
+_APPEND_PARTITIONS = "append_partitions"
+
 _PARTITION = "part"
 
 
+class _Folder(NamedTuple):
+    """A folder with rows of a table: a whole version, or one partition of a version."""
+
+    version: str
+    partition: str | None = None
+
+    def __str__(self) -> str:
+        return self.version if self.partition is None else f"{self.version}/{_PARTITION}={self.partition}"
+
+
+def _kind(version: str) -> str:
+    return version.split("-")[1]
+
+
+def _label(version: str) -> str:
+    return "-".join(version.split("-")[2:])
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Stored results under ``root``. Catalog databases are named ``prefix`` plus the layer.
@@ -60,7 +83,7 @@ class Warehouse:
 
     def has_label(self, table: str, label: str | None) -> bool:
         """Whether a write with this label has finished."""
-        return label is not None and any(version.split("-", 2)[2:] == [label] for version in self._versions(table))
+        return bool(label) and label in map(_label, self._versions(table))
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """The current rows of a table, or only those of some of its partitions."""
@@ -68,8 +91,8 @@ class Warehouse:
         if not folders:
             raise FileNotFoundError(f"table {table} does not exist in {self.root}")
         if partitions is not None:
-            wanted = {f"{_PARTITION}={value}" for value in partitions}
-            folders = [folder for folder in folders if "/" not in folder or folder.split("/")[1] in wanted]
+            wanted = {None, *map(str, partitions)}
+            folders = [folder for folder in folders if folder.partition in wanted]
         return self.spark.read.parquet(*(f"{self._folder(table)}/{folder}" for folder in folders))
 
     def read_all(self, *tables: str) -> list[DataFrame]:
@@ -85,7 +108,7 @@ class Warehouse:
         """Create an empty typed table unless it exists."""
         if not self.exists(table):
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            self.replace(table, self.spark.range(0).select(*columns))
+            self._write(table, self.spark.range(0).select(*columns), _CREATE)
 
     def create_view(self, view: str, query: str) -> None:
         """Create or replace a named view, and its layer if that is missing."""
@@ -95,7 +118,7 @@ class Warehouse:
     def register(self, table: str) -> None:
         """Point the table's catalog entry at its current folders. Needed after a write or in a new catalog."""
         base = files.absolute(self.spark, self._folder(table))
-        folders = ",".join(self._current_folders(table))
+        folders = ",".join(map(str, self._current_folders(table)))
         self.create_view(table, f"SELECT * FROM parquet.`{base}/{{{folders}}}`")
 
     def replace(self, table: str, rows: DataFrame, label: str | None = None) -> None:
@@ -108,7 +131,7 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, label: str | None = None, partition: Column | None = None) -> int:
         """Add ``rows`` to the table. Returns the number added, counted from the written files."""
-        written = self._write(table, rows, _APPEND, label, partition)
+        written = self._write(table, rows, _APPEND if partition is None else _APPEND_PARTITIONS, label, partition)
         return self.spark.read.schema(rows.schema).parquet(written).count() if written else 0
 
     def replace_partitions(
@@ -117,17 +140,32 @@ class Warehouse:
         """Make ``rows`` the content of the partitions in ``values``, and keep all others."""
         self._write(table, rows, _REPLACE_PARTITIONS, label, partition, values)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many writes have scattered as a single version, with the same partitions."""
+        rows = self.read(table)
+        folders = [folder for folder in self._current_folders(table) if _kind(folder.version) != _CREATE]
+        if len({folder.version for folder in folders}) < 2:
+            return
+        partitions = {folder.partition for folder in folders}
+        if None in partitions:
+            self.replace(table, rows)
+        else:
+            own_partition = F.regexp_extract("_metadata.file_path", f"/{_PARTITION}=([^/]+)/[^/]+$", 1)
+            self.replace_partitions(table, rows, own_partition, partitions)
+
     def superseded_folders(self, table: str) -> list[str]:
         """Versions that no longer hold current rows, for the retention job that frees their space.
 
-        Nothing newer than the last finished version is listed, as it may be a write in progress.
+        The last labelled version is not listed, as a stream may still repeat its batch. Nor is anything newer than
+        the last finished version, as it may be a write in progress.
         """
-        in_use = {folder.split("/")[0] for folder in self._current_folders(table)}
-        newest = max(self._versions(table), default="")
+        finished = self._versions(table)
+        needed = {folder.version for folder in self._current_folders(table)}
+        needed.update([version for version in finished if _label(version)][-1:])
         return [
             f"{self._folder(table)}/{version}"
             for version in versions.all_versions(self.spark, self._folder(table))
-            if version < newest and version not in in_use
+            if finished and version < finished[-1] and version not in needed
         ]
 
     def _folder(self, table: str) -> str:
@@ -136,41 +174,45 @@ class Warehouse:
     def _versions(self, table: str) -> list[str]:
         return versions.finished_versions(self.spark, self._folder(table))
 
-    def _current_folders(self, table: str) -> list[str]:
-        """The folders that hold the table's rows: whole versions, or single partitions of versions."""
-        current: list[str] = []
+    def _current_folders(self, table: str) -> list[_Folder]:
+        """The folders that hold the table's rows, newest first."""
+        current: list[_Folder] = []
         replaced: set[str] = set()
         for version in reversed(self._versions(table)):
-            mode = version.split("-")[1]
-            if mode == _REPLACE:
-                return [*current, version]
-            partitions = files.find(self.spark, f"{self._folder(table)}/{version}", f"{_PARTITION}=*")
-            if not partitions:
-                current.append(version)
-            current += [f"{version}/{name}" for name in partitions if name not in replaced]
-            if mode == _REPLACE_PARTITIONS:
+            if _kind(version) in (_CREATE, _REPLACE):
+                return [*current, _Folder(version)]
+            if _kind(version) == _APPEND:
+                current.append(_Folder(version))
+                continue
+            names = files.find(self.spark, f"{self._folder(table)}/{version}", f"{_PARTITION}=*")
+            partitions = [name.removeprefix(f"{_PARTITION}=") for name in names]
+            current += [_Folder(version, partition) for partition in partitions if partition not in replaced]
+            if _kind(version) == _REPLACE_PARTITIONS:
                 replaced.update(partitions)
         return current
 
+    def _partitioned_writer(self, table: str, rows: DataFrame, partition: Column) -> DataFrameWriter:
+        if any(_kind(folder.version) in (_REPLACE, _APPEND) for folder in self._current_folders(table)):
+            raise ValueError(f"table {table} was written without partitions")
+        # An empty first version gives the table its schema even if no partition has rows.
+        self.create_table(table, rows.schema)
+        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        return rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+
     def _write(
         self,
         table: str,
         rows: DataFrame,
-        mode: str,
-        label: str | None,
+        kind: str,
+        label: str | None = None,
         partition: Column | None = None,
         values: Collection = (),
     ) -> str | None:
         """Write a new version and return its path, unless the label has been used."""
         if self.has_label(table, label):
             return None
-        writer = rows.write
-        if partition is not None:
-            # An empty first version gives the table its schema even if no partition has rows.
-            self.create_table(table, rows.schema)
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            writer = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-        tags = [mode, label] if label else [mode]
+        writer = rows.write if partition is None else self._partitioned_writer(table, rows, partition)
+        tags = [kind, label] if label else [kind]
         with versions.new_version(self.spark, self._folder(table), *tags) as path:
             writer.parquet(path)
             for value in values:

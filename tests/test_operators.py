@@ -117,6 +117,17 @@ def test_combinations_shorten_the_gap_but_own_traffic_does_not(spark):
     assert_rows(own_traffic_features(*inputs, strict).select(shown), [(math.inf, 110.0, False)])
 
 
+def test_totals_beyond_64_bits_still_give_the_ratio_and_its_flag(spark):
+    def on_one_ad(rows, *columns):
+        return spark.range(rows).selectExpr("'AD1' AS ad_id", *columns)
+
+    clicks = on_one_ad(10_000, "'a' AS ip_address", "'Mobile' AS device_type", "timestamp_seconds(id) AS click_time")
+    performance = on_one_ad(1_000, "2000000000 AS clicks", "4 AS conversions")
+    features = ip_features(clicks, performance, on_one_ad(1_000, "'' AS email"))
+    shown = features.select("total_clicks", "total_conversions", "click_to_conv_ratio", "flag_high_click_to_conv_ratio")
+    assert_rows(shown, [(None, 4 * 10**10, 5e8, True)])
+
+
 def test_rapid_means_over_three_ads_in_under_ten_minutes(spark):
     histories = {"rapid": [0, 1, 2, 599], "too slow": [0, 1, 2, 600], "too few ads": [0, 1, 2]}
     connections = [

@@ -87,6 +87,13 @@ def test_enriching_needs_all_five_numbers(warehouse, log_lines):
     assert warehouse.read(layout.UNENRICHED_LINES).count() == len(BAD_LINES) + 2
 
 
+def test_lines_may_end_in_cr_lf_and_hold_a_stray_carriage_return(spark, tmp_path):
+    # Made-up log lines, the second with a deliberately corrupted device.
+    (tmp_path / "log.csv").write_bytes(f"{HEADER}\r\n1,1,7,1,1,,,0\r\n\r\n2,1,a\rb,1,1,,,1\n".encode())
+    lines = read_click_log(spark, str(tmp_path))
+    assert_rows(lines.select("fields.ip", "written.device", "fields.is_attributed"), [(1, "7", 0), (2, "a\rb", 1)])
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_click_log(spark, str(tmp_path / "nowhere"))

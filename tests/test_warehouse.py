@@ -115,6 +115,25 @@ def test_superseded_folders_hold_no_current_file(warehouse):
     assert not any(superseded in file for file in warehouse.read(TABLE).inputFiles())
 
 
+def test_an_upsert_into_a_table_without_partitions_is_refused(spark, warehouse):
+    warehouse.replace(TABLE, frame(spark, SCHEMA, STORED))
+    with pytest.raises(ValueError, match="without partitions"):
+        upsert_amounts(warehouse, STORED[:1])
+    assert_table(warehouse, STORED)
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_compacting_keeps_the_rows_the_partitions_and_the_last_label(spark, warehouse, partitioned):
+    for number, row in enumerate(STORED):
+        warehouse.append(TABLE, frame(spark, SCHEMA, [row]), f"batch_{number}", F.col("day") if partitioned else None)
+    for _ in range(2):
+        warehouse.compact(TABLE)
+    assert_table(warehouse, STORED)
+    assert [folder.split("-")[-1] for folder in warehouse.superseded_folders(TABLE)] == ["batch_0", "batch_1"]
+    if partitioned:
+        assert_rows(warehouse.read(TABLE, [MONDAY]), STORED[:2])
+
+
 def test_tables_can_be_registered_in_another_catalog(spark, warehouse):
     upsert_amounts(warehouse, STORED)
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_")
