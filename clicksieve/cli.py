@@ -248,9 +248,8 @@ def _sync(warehouse: Warehouse, args: Namespace) -> None:
 
 @command("sql", "--file", "--now")
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a query over the warehouse's tables, with :now bound, and export its result as CSV."""
-    for table in warehouse.tables():
-        warehouse.register(table)
+    """Run a query over the warehouse's tables and views, with :now bound, and export its result as CSV."""
+    publishing.restore_catalog(warehouse)
     result = run_query_file(warehouse.spark, args.file, {"now": args.now})
     export_csv(result, warehouse.path(layout.EXPORTS, Path(args.file).stem))
 

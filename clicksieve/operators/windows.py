@@ -2,7 +2,7 @@
 
 A window partitioned by the key alone would sort all of a hot key's clicks in one task. Here clicks are first
 counted per key and instant, which folds any number of copies into one row, and windows are partitioned by the
-key and a slice of time. A partition thus has at most one row per microsecond of its slice, whatever the size
+key and a slice of time. The size of a partition is thus bounded by the length of its slice, whatever the size
 of the table.
 """
 

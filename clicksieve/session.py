@@ -19,10 +19,20 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Warns with a stack trace, to no effect, whenever a path is a glob, as it is in the view of a table in several folders.
+_GLOB_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the cluster is the one that ``spark-submit`` names."""
     builder = SparkSession.builder.appName("clicksieve").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(_GLOB_LOGGER, "ERROR")
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")

@@ -46,5 +46,5 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType | None
 def export_json(report: DataFrame, folder: str) -> str:
     """Write a one-row report as one nested JSON document and return its folder."""
     with new_version(report.sparkSession, folder) as path:
-        report.coalesce(1).write.json(path, ignoreNullFields=False)
+        report.write.json(path, ignoreNullFields=False)
     return path

@@ -81,15 +81,20 @@ class Warehouse:
         """Whether the table has been created."""
         return bool(self._versions(table))
 
+    def require(self, *tables: str) -> None:
+        """Fail with the names of all the tables that have not been created."""
+        missing = [table for table in tables if not self.exists(table)]
+        if missing:
+            raise FileNotFoundError(f"missing in {self.root}: " + ", ".join(missing))
+
     def has_label(self, table: str, label: str | None) -> bool:
         """Whether a write with this label has finished."""
         return bool(label) and label in map(_label, self._versions(table))
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """The current rows of a table, or only those of some of its partitions."""
+        self.require(table)
         folders = self._current_folders(table)
-        if not folders:
-            raise FileNotFoundError(f"table {table} does not exist in {self.root}")
         if partitions is not None:
             wanted = {None, *map(str, partitions)}
             folders = [folder for folder in folders if folder.partition in wanted]
@@ -118,8 +123,9 @@ class Warehouse:
     def register(self, table: str) -> None:
         """Point the table's catalog entry at its current folders. Needed after a write or in a new catalog."""
         base = files.absolute(self.spark, self._folder(table))
-        folders = ",".join(map(str, self._current_folders(table)))
-        self.create_view(table, f"SELECT * FROM parquet.`{base}/{{{folders}}}`")
+        folders = [str(folder) for folder in self._current_folders(table)]
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        self.create_view(table, f"SELECT * FROM parquet.`{base}/{pattern}`")
 
     def replace(self, table: str, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the content of the table, which they may be computed from."""

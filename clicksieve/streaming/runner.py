@@ -1,12 +1,13 @@
 """Starting a stream that writes to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.plans import layout
+from clicksieve.session import is_local
 from clicksieve.sources.scratch import scratch_scope
 from clicksieve.sources.warehouse import Warehouse
 
@@ -20,8 +21,12 @@ STATE_SETTINGS = {
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, the settings that the session has not chosen itself."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in the block the settings for its state, unless the session has chosen others."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition keeps a store of its own and is never coalesced, so one machine should not have 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in missing.items():
         spark.conf.set(key, value)
@@ -56,7 +61,7 @@ def start_stream(
         with scratch_scope():
             store(batch, label)
 
-    with _settings(changes.sparkSession, STATE_SETTINGS):
+    with _state_settings(changes.sparkSession):
         return (
             changes.writeStream.outputMode("update")
             .foreachBatch(store_batch)

@@ -45,7 +45,7 @@ def start_ip_watchlist(
 ) -> StreamingQuery:
     """Keep a list of the addresses with more than ``max_clicks`` clicks, and the click time at which they got there.
 
-    A late click can move that time forward, so each address's earliest times must be remembered. No streaming
+    A late click can make that time earlier, so each address's earliest times must be remembered. No streaming
     aggregate keeps a bounded list; the running totals are a table instead, with a row of fixed size per address.
     """
     kept_times = max_clicks + 1

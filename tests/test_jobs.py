@@ -7,16 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.cli import main
+from clicksieve.ml.decision_trees import ForestSettings
+from clicksieve.ml.forest import Forest
 from clicksieve.plans import cleaning, features, layout, publishing
 from clicksieve.plans.cleaning import RawTables
 from clicksieve.plans.end_to_end import EndToEndRun
+from clicksieve.plans.modelling import BASELINE_MODEL, load_model
 from clicksieve.queries import dashboards, detection
 from clicksieve.queries.cleaning import CLEAN_CONNECTIONS_SQL, VALID_CLICKS_SQL
 from clicksieve.queries.defaults import NOW, RISK, TEMPORARY_DOMAINS
 from clicksieve.queries.features import AD_FEATURES_SQL, FRAUD_SIGNALS_SQL, IP_FEATURES_SQL, cleaned_risk_inputs
+from clicksieve.queries.reports import RAPID_IPS_SQL
 from clicksieve.sources.click_log import HEADER
 from clicksieve.sources.exports import read_csv_export
 from clicksieve.sources.tables import read_table
+from clicksieve.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
@@ -78,6 +83,10 @@ def test_views_show_the_current_rows_of_the_stored_tables(spark, warehouse, smal
     ranks = rows_of(view("high_risk_ips").select("fraud_risk_score", "total_clicks"))
     assert ranks and ranks == sorted(ranks, reverse=True)
 
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_")
+    publishing.restore_catalog(reopened)
+    assert publishing.published_dashboards(reopened) == list(expected)
+
 
 def test_a_failed_run_resumes_without_loading_a_line_twice(spark, warehouse, clicksieve, small_dir, logs, monkeypatch):
     def fail(_):
@@ -160,6 +169,32 @@ def test_single_jobs_build_on_what_earlier_ones_stored(spark, warehouse, clicksi
     assert not any(table.isEmpty() for table in warehouse.read_all(layout.BURST_ALERTS, layout.IP_WATCHLIST))
 
 
+def test_logs_models_and_streams_can_be_run_one_by_one(spark, warehouse, clicksieve, small_dir, logs, tmp_path):
+    for table in ("raw_clicks", "ad_connections"):
+        read_table(spark, small_dir, table).write.parquet(str(tmp_path / table))
+    commands = [
+        ["bootstrap", "--input", small_dir],
+        ["load", "--logs", logs],
+        ["compact", layout.RAW_CLICKS],
+        ["load", "--logs", logs],
+        ["enrich", "--logs", logs],
+        ["clean"],
+        ["train", "--trees", 7, "--max-depth", 3, "--min-leaf", 5],
+        ["score"],
+        ["watch-connections", "--inbox", tmp_path / "ad_connections"],
+        ["watch-signals", "--inbox", tmp_path / "raw_clicks", "--now", NOW],
+    ]
+    assert [clicksieve(*command) for command in commands] == [0] * len(commands)
+
+    assert warehouse.read(layout.RAW_CLICKS).count() == read_table(spark, small_dir, "raw_clicks").count() + 300
+    assert read_csv_export(spark, warehouse.path(layout.EXPORTS, "enriched_click_log")).count() == 300
+    assert load_model(warehouse, BASELINE_MODEL, Forest).variants == [ForestSettings(7, 3, min_leaf=5)]
+    held_out, scores = warehouse.read_all(layout.PREDICTIONS, layout.AD_DAY_SCORES)
+    assert set(rows_of(held_out.select(scores.columns[:3]))) < set(rows_of(scores.drop("pred_label")))
+    assert_matches_sql(warehouse.read(layout.RAPID_IP_ALERTS), RAPID_IPS_SQL, small_dir)
+    assert_matches_sql(warehouse.read(layout.FRAUD_SIGNALS), FRAUD_SIGNALS_SQL, small_dir)
+
+
 def test_a_ready_made_query_runs_by_name_with_the_settings_it_takes(warehouse, clicksieve, small_dir, capsys):
     query = ["query", "high_risk_ips", "--input", small_dir, "--risky-domains", *RISK.risky_domains]
     assert [clicksieve(*query) for _ in range(2)] == [0, 0]
