@@ -1,7 +1,8 @@
 """Small building blocks shared by the other expressions."""
 
+import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -31,3 +32,13 @@ def or_else(value: Column | str, default: object) -> Column:
 def as_bit(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it fails or is null."""
     return F.when(condition, 1).otherwise(0)
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A literal array, map or struct. It reaches Spark in one piece, where ``lit`` takes a call per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body and its lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksieve.functions.columns import constant
 from clicksieve.sources.scratch import materialize
 
 
@@ -19,21 +19,19 @@ def running_totals(
 
     Rows are cut into ranges of ``order``, which must tell all rows apart. Each range sums its own rows and
     starts from the total of the ranges before it. Only those totals, one row per shuffle partition, are
-    collected and broadcast. The ranges are stored first, because a second run could cut them elsewhere.
+    collected. The ranges are stored first, because a second run could cut them elsewhere.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sums = sorted(ranged.groupBy("_range").agg(*(F.sum(count).alias(name) for name, count in counts.items())).collect())
-
-    starts = {"_range": pa.array([row["_range"] for row in sums], pa.int32())}
-    totals = {}
-    for name in counts:
-        *before, totals[name] = accumulate((row[name] for row in sums), initial=0)
-        starts[f"_before_{name}"] = pa.array(before, pa.int64())
+    per_range = ranged.groupBy("_range").agg(*(F.sum(count).alias(name) for name, count in counts.items()))
+    sums = {row["_range"]: row for row in per_range.collect()}
+    ranges = range(max(sums, default=0) + 1)
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: F.col(f"_before_{name}") + F.sum(count).over(so_far) for name, count in counts.items()}
-    with_starts = ranged.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(starts))), "_range")
-    return with_starts.withColumns(running).drop(*starts), totals
+    running, totals = {}, {}
+    for name, count in counts.items():
+        *before, totals[name] = accumulate((sums[part][name] if part in sums else 0 for part in ranges), initial=0)
+        running[name] = constant(before, "array<long>")[F.col("_range")] + F.sum(count).over(so_far)
+    return ranged.withColumns(running).drop("_range"), totals
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:

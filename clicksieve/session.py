@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests run on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,14 +1,14 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.session import is_local
+from clicksieve.sources import files
 from clicksieve.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,15 +17,14 @@ _folders_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("folders_in_sc
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The folder that the session names for checkpoints, or else one in Spark's warehouse if executors share that."""
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not is_local(spark):
+    warehouse = files.absolute(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clicksieve-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/checkpoints"
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
@@ -33,17 +32,31 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clicksieve/{purpose}-{uuid.uuid4().hex}"
 
 
+def _new_folder(spark: SparkSession) -> str:
+    folder = TemporaryFolder(spark, fresh_path(spark, "intermediate"))
+    _folders_in_scope.get([]).append(folder)
+    return folder.path
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a frame that reads the result, until its scope or the application ends.
 
     A Parquet table cuts the lineage as a checkpoint does, and also gives later steps column pruning and
     its true size, so that Spark broadcasts it only if it really is small.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, fresh_path(spark, "intermediate"))
-    _folders_in_scope.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _write_and_read(rows, _new_folder(rows.sparkSession))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and free all that it has materialized on the way."""
+    path = _new_folder(spark)
+    with scratch_scope():
+        return _write_and_read(job(), path)
 
 
 @contextmanager

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from clicksieve.session import build_session
+from clicksieve.session import build_session, session_settings
 from clicksieve.sources.warehouse import Warehouse
 from tests import awkward_tables
-from tests.builders import session_settings, write_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,19 +19,25 @@ def spark():
     session.stop()
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

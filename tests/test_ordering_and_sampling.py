@@ -14,7 +14,8 @@ from clicksieve.operators.ordering import exact_quantile, number_rows
 from clicksieve.operators.sampling import sample_rows, stratified_folds, stratified_split
 from clicksieve.queries import inspection, training_data
 from clicksieve.queries.cleaning import VALID_CLICKS_SQL
-from tests.builders import at, frame, input_frame, session_settings
+from clicksieve.session import session_settings
+from tests.builders import at, frame, input_frame
 from tests.comparison import assert_rows, rows_of, run_sql
 
 

@@ -13,8 +13,9 @@ from clicksieve.operators.joins import lookup
 from clicksieve.operators.ordering import number_rows
 from clicksieve.queries import detection, features, reports, timelines, training_data
 from clicksieve.queries.defaults import NOW
+from clicksieve.session import session_settings
 from clicksieve.sources.scratch import materialize
-from tests.builders import input_frame, session_settings
+from tests.builders import input_frame
 from tests.comparison import assert_rows
 from tests.test_queries_against_sql import EXPECTED
 
