@@ -31,7 +31,8 @@ def document_key() -> Column:
     their hash, which also breaks ties in the order.
     """
     parts = F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")
-    return F.struct(*parts).alias("doc")
+    # Stored keys have nullable fields. A key of any other type would be cast in a join, and so shuffled again.
+    return F.struct(*parts).cast("struct<unnamed: boolean, id: long, hash: long>").alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
