@@ -45,6 +45,11 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).groupBy("doc").agg(F.min("text").alias("text"))
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column of its own. Later filters cannot pass a generator, and so get no copy of the expression."""
+    return F.explode(F.array(value))
+
+
 def _spare_name(rows: DataFrame) -> str:
     return "_" * (max(map(len, rows.columns)) + 1)
 

@@ -5,14 +5,34 @@ Blass and Gurevich, 2010). A cut depends only on the few lines around it, so a s
 whatever comes before it.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import all_of, let, or_else
-from clicksieve.llm.frames import attach, colliding, distinct_texts, keyed_texts, store
+from clicksieve.llm.frames import attach, colliding, computed_once, distinct_texts, keyed_texts, store
 
 _LINE_END = "\n"
-_NO_CHUNKS = "CAST(array() AS array<int>)"
+
+
+class _Chunks(NamedTuple):
+    """Expressions for the chunks of one text, which are numbered from 0."""
+
+    lines: Column
+    cuts: Column
+
+    def numbers(self) -> Column:
+        return F.sequence(F.lit(0), F.size(self.cuts) - 2)
+
+    def line_count(self, number: Column) -> Column:
+        return self.cuts[number + 1] - self.cuts[number]
+
+    def text(self, number: Column) -> Column:
+        # ``slice`` would copy all the lines of the text for every chunk.
+        own_lines = F.sequence(self.cuts[number], self.cuts[number + 1] - 1)
+        return F.array_join(F.transform(own_lines, lambda line: self.lines[line]), _LINE_END)
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
@@ -30,37 +50,51 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2)
     if min_lines < 2 or window < 1:
         raise ValueError("a chunk needs at least two lines, and the rolling hash at least one")
 
-    def chunked(texts: DataFrame) -> DataFrame:
-        split = texts.withColumn("lines", F.split("text", _LINE_END))
-        return split.withColumn("cuts", chunk_cuts(F.col("lines"), min_lines, window))
+    def chunked(body: Callable[[_Chunks], Column]) -> Column:
+        def of_lines(lines: Column) -> Column:
+            return let(chunk_cuts(lines, min_lines, window), lambda cuts: body(_Chunks(lines, cuts)))
 
-    all_numbers = F.sequence(F.lit(0), F.size("cuts") - 2)
-    hashes = F.transform(all_numbers, lambda number: let(_chunk(number), _hash_unless_blank))
-    chunks = chunked(keyed_texts(docs)).select(
-        "doc", F.posexplode(F.when(F.size("lines") >= min_lines, hashes)).alias("number", "hash")
-    )
-    nominees = colliding(store(chunks.where(F.col("hash").isNotNull())), "hash")
+        return let(F.split("text", _LINE_END), of_lines)
+
+    def hashes(chunks: _Chunks) -> Column:
+        hashed = F.transform(chunks.numbers(), lambda number: let(chunks.text(number), _hash_unless_blank))
+        return F.when(F.size(chunks.lines) >= min_lines, hashed)
+
+    def nominated_bytes(chunks: _Chunks) -> Column:
+        def numbered(number: Column) -> Column:
+            return F.struct(number.alias("number"), chunks.text(number).cast("binary").alias("chunk"))
+
+        return F.transform("nominated", numbered)
+
+    def remainder(chunks: _Chunks) -> Column:
+        kept = F.transform(F.array_except(chunks.numbers(), "removed"), chunks.text)
+        lost = F.aggregate("removed", F.lit(0), lambda total, number: total + chunks.line_count(number))
+        return F.struct(F.array_join(kept, _LINE_END).alias("text"), lost.alias("lost"))
+
+    hashed = keyed_texts(docs).select("doc", F.posexplode(chunked(hashes)).alias("number", "hash"))
+    nominees = colliding(store(hashed.where(F.col("hash").isNotNull())), "hash")
     nominated = store(nominees.groupBy("doc").agg(F.collect_set("number").alias("nominated")))
 
     texts = distinct_texts(docs)
     originals = (
-        chunked(texts.join(nominated, "doc"))
-        .select("doc", F.inline(F.transform("nominated", _numbered_chunk)))
+        texts.join(nominated, "doc")
+        .select("doc", F.inline(chunked(nominated_bytes)))
         .groupBy("chunk")
         .agg(F.min(F.struct("doc", "number")).alias("first"))
         .groupBy("first.doc")
         .agg(F.collect_list("first.number").alias("originals"))
     )
-    repeats = F.array_except("nominated", F.coalesce("originals", F.expr(_NO_CHUNKS)))
+    repeats = F.array_except("nominated", F.coalesce("originals", F.array()))
     removals = nominated.join(originals, "doc", "left").select("doc", repeats.alias("removed"))
-
-    remainder = F.array_join(F.transform(F.array_except(all_numbers, "removed"), _chunk), _LINE_END)
-    removed_lines = F.aggregate("removed", F.lit(0), lambda total, number: total + _line_count(number))
-    results = chunked(texts.join(removals, "doc", "left")).select(
-        "doc",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(remainder).alias("text"),
-        or_else(F.array_size("removed"), 0).alias("removed_chunks"),
-        or_else(removed_lines, 0).alias("removed_lines"),
+    results = (
+        texts.join(removals, "doc", "left")
+        .withColumn("remainder", computed_once(F.when(F.col("removed").isNotNull(), chunked(remainder))))
+        .select(
+            "doc",
+            F.coalesce("remainder.text", "text").alias("text"),
+            or_else(F.array_size("removed"), 0).alias("removed_chunks"),
+            or_else("remainder.lost", 0).alias("removed_lines"),
+        )
     )
     return attach(docs, results)
 
@@ -89,19 +123,5 @@ def chunk_cuts(lines: Column, min_lines: int = 2, window: int = 2) -> Column:
     return let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), minima)
 
 
-def _line_count(number: Column) -> Column:
-    return F.col("cuts")[number + 1] - F.col("cuts")[number]
-
-
-def _chunk(number: Column) -> Column:
-    """The text of a chunk. Inside a lambda, ``slice`` would copy all the lines of the text for every chunk."""
-    lines = F.sequence(F.col("cuts")[number], F.col("cuts")[number + 1] - 1)
-    return F.array_join(F.transform(lines, lambda line: F.col("lines")[line]), _LINE_END)
-
-
-def _numbered_chunk(number: Column) -> Column:
-    return F.struct(number.alias("number"), _chunk(number).cast("binary").alias("chunk"))
-
-
 def _hash_unless_blank(chunk: Column) -> Column:
     return F.when(chunk.rlike(r"\S"), F.xxhash64(chunk))

@@ -119,8 +119,12 @@ def not_covered(candidates: Column, known: Column) -> Column:
 def mask_spans(text: Column | str, spans: Column | str) -> Column:
     """The text with ``<kind>`` in place of each span. Overlapping spans give one mask, and null stays null."""
     text, spans = (F.col(column) if isinstance(column, str) else column for column in (text, spans))
+    replaced = let(F.split(text, ""), lambda characters: let(spans, lambda bound: _masked(characters, bound)))
+    return F.when(text.isNotNull() & (F.size(spans) > 0), replaced).otherwise(text)
+
 
-    def masked(characters: Column, numbers: Column, reach: Column) -> Column:
+def _masked(characters: Column, spans: Column) -> Column:
+    def joined(numbers: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             stretch = F.transform(F.sequence(start, end - 1), lambda place: characters[place])
             return F.when(start < end, F.array_join(stretch, "")).otherwise("")
@@ -132,11 +136,7 @@ def mask_spans(text: Column | str, spans: Column | str) -> Column:
         rest = between(F.element_at(reach, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(numbers, piece), ""), rest)
 
-    replaced = let(
-        F.split(text, ""),
-        lambda characters: _in_text_order(spans, lambda numbers, reach: masked(characters, numbers, reach)),
-    )
-    return F.when(text.isNotNull() & (F.size(spans) > 0), replaced).otherwise(text)
+    return _in_text_order(spans, joined)
 
 
 def list_spans(spans: Column | str) -> Column:

@@ -5,12 +5,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on this much text at a time, or on one longer text, whatever the size of Spark's batches.
 PORTION_BYTES = 1 << 19
 
+# Spark's default of 64 MB is held several times over outside the heap, by the executor and by each Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -40,7 +43,12 @@ def portions(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def map_texts(function: Callable[[list[bytes]], pa.Array], text: Column | str, data_type: str) -> Column:
-    """The column that ``function`` computes from portions of texts, one value for each text."""
+    """The column that ``function`` computes from portions of texts, one value for each text.
+
+    Unless the session has chosen a size for Arrow batches, this gives it a small one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(portion) for portion in portions(texts)])
