@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from clicksieve.functions.emails import RISKY_DOMAINS, TEMPORARY_DOMAINS
 from clicksieve.functions.times import as_utc
-from clicksieve.ml.decision_trees import ForestSettings
+from clicksieve.ml.forest import GREATEST_DEPTH, ROWS_PER_CLASS, ForestSettings
 from clicksieve.ml.training_data import label_signals, training_table
 from clicksieve.operators.ip_features import RiskRules
-from clicksieve.plans import cleaning, detection, features, graphs, layout, loading, modelling, publishing
+from clicksieve.plans import cleaning, detection, features, graphs, layout, loading, modelling, publishing, traffic
 from clicksieve.plans.cleaning import RawTables
 from clicksieve.plans.end_to_end import STEPS, EndToEndRun
 from clicksieve.queries.index import all_queries, run_query
@@ -24,6 +24,7 @@ from clicksieve.session import build_session
 from clicksieve.sources.click_log import read_click_log, stream_click_log
 from clicksieve.sources.database import Database
 from clicksieve.sources.exports import export_csv
+from clicksieve.sources.scratch import scratch_scope
 from clicksieve.sources.stored_queries import run_query_file
 from clicksieve.sources.tables import read_checked_raw_tables, stream_table
 from clicksieve.sources.warehouse import Warehouse
@@ -51,8 +52,9 @@ OPTIONS = {
     "--risky-domains": {"nargs": "+", "default": RISKY_DOMAINS, "help": "mail domains that raise an address's risk"},
     "--temporary-domains": {"nargs": "+", "default": TEMPORARY_DOMAINS, "help": "disposable mail domains"},
     "--trees": {"type": int, "default": modelling.BASELINE_FOREST.trees, "help": "trees in the forest"},
-    "--max-depth": {"type": int, "help": "greatest depth of a tree; unlimited by default"},
+    "--max-depth": {"type": int, "help": f"greatest depth of a tree; {GREATEST_DEPTH} at most and by default"},
     "--min-leaf": {"type": int, "default": 1, "help": "fewest rows in a leaf; more make the model smaller"},
+    "--rows-per-class": {"type": int, "default": ROWS_PER_CLASS, "help": "most rows of a class to fit a forest on"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--file": {"required": True, "help": "file with one Spark SQL query"},
 }
@@ -136,6 +138,13 @@ def _report(warehouse: Warehouse, _: Namespace) -> None:
     detection.report_suspicious_traffic(warehouse, warehouse.read(layout.RAW_CLICKS))
 
 
+@command("filter", "--now", "--risky-domains")
+def _filter(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Store valid and invalid clicks apart, and export the daily statement per advertiser."""
+    rules = RiskRules(risky_domains=args.risky_domains)
+    return traffic.filter_invalid_clicks(warehouse, RawTables.from_warehouse(warehouse), args.now, rules)
+
+
 @command("signals", "--now")
 def _signals(warehouse: Warehouse, args: Namespace) -> None:
     """Upsert the daily fraud signals."""
@@ -177,11 +186,11 @@ def _graph(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return summary.orderBy("community_fraud_rate", ascending=False)
 
 
-@command("train", "--trees", "--max-depth", "--min-leaf")
+@command("train", "--trees", "--max-depth", "--min-leaf", "--rows-per-class")
 def _train(warehouse: Warehouse, args: Namespace) -> None:
     """Train, evaluate and save the baseline forest."""
     settings = ForestSettings(args.trees, args.max_depth, min_leaf=args.min_leaf)
-    modelling.train_baseline(warehouse, _training_table(warehouse), settings)
+    modelling.train_baseline(warehouse, _training_table(warehouse), settings, rows_per_class=args.rows_per_class)
 
 
 @command("train-signals", "--now")
@@ -197,16 +206,16 @@ def _score(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return modelling.score_ad_days(warehouse, _training_table(warehouse))
 
 
-@command("compare")
-def _compare(warehouse: Warehouse, _: Namespace) -> DataFrame:
+@command("compare", "--rows-per-class")
+def _compare(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Train a linear model and a forest, and compare them."""
-    return modelling.compare_models(warehouse, _training_table(warehouse))
+    return modelling.compare_models(warehouse, _training_table(warehouse), rows_per_class=args.rows_per_class)
 
 
-@command("search")
-def _search(warehouse: Warehouse, _: Namespace) -> DataFrame:
+@command("search", "--rows-per-class")
+def _search(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Cross-validate random forest settings and save the best forest."""
-    return modelling.tune_forest(warehouse, _training_table(warehouse))
+    return modelling.tune_forest(warehouse, _training_table(warehouse), rows_per_class=args.rows_per_class)
 
 
 @command("anomalies")
@@ -299,10 +308,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = args.command(Warehouse(build_session(), args.output, args.prefix), args)
+        with scratch_scope():
+            result = args.command(Warehouse(build_session(), args.output, args.prefix), args)
+            if result is not None:
+                result.show(truncate=False)
     except (FileNotFoundError, SchemaMismatch) as problem:
         log.error("%s", problem)
         return 1
-    if result is not None:
-        result.show(truncate=False)
     return 0

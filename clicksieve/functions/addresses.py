@@ -18,6 +18,12 @@ def int_to_ipv4(number: Column) -> Column:
     return F.when(number.isNotNull(), F.concat_ws(".", *octets))
 
 
+def ipv4_to_int(address: Column) -> Column:
+    """The number of a valid address; else null."""
+    octets = F.split(validate_ipv4(address), r"\.").cast("array<long>")
+    return F.aggregate(octets, F.lit(0).cast("long"), lambda high, octet: high * 256 + octet)
+
+
 def is_dotted_quad(address: Column) -> Column:
     """True for exactly four groups of one to three digits, whatever their values."""
     return address.rlike(r"\A\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\z")

@@ -23,7 +23,8 @@ from clicksieve.sources.scratch import materialize
 # The task code travels with the tasks, so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TREE = "tree int, feature array<int>, threshold array<double>, path_length array<double>"
+_ARRAYS = {"feature": "int", "threshold": "double", "path_length": "double", "lowest": "double", "highest": "double"}
+_TREE = ", ".join(["tree int", *(f"{name} array<{element}>" for name, element in _ARRAYS.items())])
 
 
 def _expected_depth(rows: int) -> float:
@@ -50,7 +51,7 @@ def _grow_tree(sample: np.ndarray, height: int, rng: np.random.Generator) -> dic
         threshold[node] = rng.uniform(low[chosen], high[chosen])
         right = rows[:, chosen] > threshold[node]
         pending += [(2 * node + 1, depth + 1, rows[~right]), (2 * node + 2, depth + 1, rows[right])]
-    return {"feature": feature, "threshold": threshold, "path_length": path_length}
+    return dict(zip(_ARRAYS, (feature, threshold, path_length, sample.min(axis=0), sample.max(axis=0))))
 
 
 @dataclass(frozen=True)
@@ -62,20 +63,29 @@ class IsolationForest:
     feature: np.ndarray
     threshold: np.ndarray
     path_length: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
 
-    def score(self) -> Column:
-        """An expression for the isolation score, between 0 and 1 and higher for rows that are isolated sooner."""
+    def score(self, for_new_rows: bool = False) -> Column:
+        """An expression for the isolation score, between 0 and 1 and higher for rows that are isolated sooner.
+
+        No cut lies outside a tree's sample, so a value far beyond it looks no worse than the largest one seen.
+        ``for_new_rows``, a tree isolates at once a row that is further outside its sample than that is wide.
+        """
+        spread = self.highest - self.lowest
+        trees = self.feature, self.threshold, self.path_length, self.lowest - spread, self.highest + spread
 
         @F.pandas_udf("double")
         def isolation_score(rows: pd.DataFrame) -> pd.Series:
             values = np.ascontiguousarray(rows.to_numpy(float))
             row_starts = np.arange(len(rows)) * values.shape[1]
             total = np.zeros(len(rows))
-            for feature, threshold, path_length in zip(self.feature, self.threshold, self.path_length):
+            for feature, threshold, path_length, floor, ceiling in zip(*trees):
                 node = np.zeros(len(rows), np.int64)
                 for _ in range(len(feature).bit_length()):
                     node = 2 * node + 1 + (values.take(row_starts + feature[node]) > threshold[node])
-                total += path_length[node - len(feature)]
+                is_beyond = for_new_rows and ((values < floor) | (values > ceiling)).any(axis=1)
+                total += np.where(is_beyond, 1.0, path_length[node - len(feature)])
             return pd.Series(2 ** (-total / len(self.feature) / max(_expected_depth(self.sample_size), 1.0)))
 
         return isolation_score(F.struct(*self.features))
@@ -112,13 +122,20 @@ def fit_isolation_forest(
         return pd.DataFrame([{"tree": key[0], **tree}])
 
     grown = sorted(samples.groupBy("tree").applyInPandas(grow, _TREE).collect())
-    arrays = (np.array([tree[name] for tree in grown]) for name in ("feature", "threshold", "path_length"))
+    arrays = (np.array([tree[name] for tree in grown]) for name in _ARRAYS)
     return IsolationForest(features, min(sample_size, pool_size), *arrays)
 
 
-def with_anomaly_scores(rows: DataFrame, forest: IsolationForest, contamination: float = 0.02) -> DataFrame:
-    """Add ``anomaly_score``, shifted so that the top ``contamination`` share lies above 0, and ``is_outlier``."""
-    scored = materialize(rows.withColumn("anomaly_score", forest.score()))
-    cutoff = exact_quantile(scored, "anomaly_score", 1 - contamination)
+def with_anomaly_scores(
+    rows: DataFrame, forest: IsolationForest, contamination: float = 0.02, usual: DataFrame | None = None
+) -> DataFrame:
+    """Add ``anomaly_score`` and ``is_outlier``, which is true above 0.
+
+    Scores are shifted so that the top ``contamination`` share of the ``usual`` rows, or else of these, lies above 0.
+    """
+    score = forest.score(for_new_rows=usual is not None)
+    scored = materialize(rows.withColumn("anomaly_score", score))
+    yardstick = scored if usual is None else materialize(usual.select(score.alias("anomaly_score")))
+    cutoff = exact_quantile(yardstick, "anomaly_score", 1 - contamination)
     shifted = scored.withColumn("anomaly_score", F.col("anomaly_score") - F.lit(cutoff))
     return shifted.withColumn("is_outlier", F.col("anomaly_score") > 0)

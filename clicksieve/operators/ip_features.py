@@ -109,8 +109,7 @@ def _score_context(context: DataFrame, rules: RiskRules, *by: str) -> DataFrame:
         F.count_distinct("device_type").alias("unique_devices_per_ip"),
         (F.sum(per_connection * F.col("risky_connections")) / combinations).alias("avg_email_risk_score"),
     )
-    totals = {name: F.col(name).try_cast("long") for name in ("total_clicks", "total_conversions")}
-    features = features.withColumn("click_to_conv_ratio", _clicks_per_conversion()).withColumns(totals)
+    features = features.withColumn("click_to_conv_ratio", _clicks_per_conversion())
     return with_risk_score(features.select(*by, "ip_address", *IP_FEATURES), rules)
 
 
@@ -119,12 +118,22 @@ def ip_features(
 ) -> DataFrame:
     """Score each address over all combinations of one of its clicks with a report and a connection of that ad.
 
-    Busy ads therefore weigh more, and the mean gap shrinks with the number of combinations. A total that does not fit
-    64 bits is shown as null; the ratio, flags and score are still those of its true value.
+    Busy ads therefore weigh more, and the mean gap shrinks with the number of combinations. The totals soon pass 64
+    bits, and are exact decimals.
     """
     return _score_context(click_context(clicks, performance, connections, rules.risky_domains), rules)
 
 
+def with_bigint_totals(features: DataFrame) -> DataFrame:
+    """The features with their totals as ``bigint``, for readers that need it. A total that does not fit is an error."""
+
+    def narrowed(name: str) -> Column:
+        problem = F.format_string(f"{name} of %s exceeds bigint; read the stored decimal totals", "ip_address")
+        return F.coalesce(F.col(name).try_cast("long"), F.raise_error(problem))
+
+    return features.withColumns({name: narrowed(name) for name in ("total_clicks", "total_conversions")})
+
+
 def own_traffic_features(
     clicks: DataFrame, performance: DataFrame, connections: DataFrame, rules: RiskRules = STANDARD_RISK
 ) -> DataFrame:

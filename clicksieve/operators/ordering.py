@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import constant
+from clicksieve.operators.joins import lookup
 from clicksieve.sources.scratch import materialize
 
 
@@ -57,6 +58,16 @@ def exact_quantile(rows: DataFrame, column: str, quantile: float) -> float | Non
     return float(Fraction(below) + (Fraction(above) - Fraction(below)) * (position % 1))
 
 
+def exact_medians(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """Each key's interpolated ``median`` of a column's non-null values. No task holds all the values of a key."""
+    frequencies = rows.where(F.col(column).isNotNull()).groupBy(key, column).count()
+    ranked, _ = running_totals(frequencies, [key, column], {"so_far": F.col("count")})
+    middle = F.min(F.col("so_far") - F.col("count")) + (F.sum("count") - 1) / 2
+    placed = lookup(ranked, ranked.groupBy(key).agg(middle.alias("middle")), [key], match_nulls=True)
+    below, above = (F.min(F.when(F.col("so_far") > end("middle"), F.col(column))) for end in (F.floor, F.ceil))
+    return placed.groupBy(key).agg(((below + above) / 2).alias("median"))
+
+
 def top_rows(rows: DataFrame, column: str, k: int, ties: Sequence[str]) -> DataFrame:
     """The ``k`` rows with the highest value. Ties go to the smaller ``ties`` columns, nulls last."""
     return rows.orderBy(F.col(column).desc_nulls_last(), *(F.col(tie).asc_nulls_last() for tie in ties)).limit(k)

@@ -73,14 +73,19 @@ def _cutoffs(draws: DataFrame, cuts: Sequence[_Cut], deviations: float) -> list[
 
 
 def _part_number(
-    rows: DataFrame, keys: Sequence[str], classes: Column, cut_sizes: Callable[[int], Sequence[int]], seed: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    classes: Column,
+    cut_sizes: Callable[[int], Sequence[int]],
+    seed: int,
+    max_classes: int,
 ) -> Column:
     """An expression for the part that a row falls in when each class is shuffled and cut at ``cut_sizes``."""
     draw = random_draw(seed, *keys)
     draws = rows.select(classes.alias("class"), draw.alias("draw"))
-    found = draws.groupBy("class").agg(F.count("*").alias("size"), F.min("draw"), F.max("draw")).head(MAX_CLASSES + 1)
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"cannot stratify by more than {MAX_CLASSES} classes")
+    found = draws.groupBy("class").agg(F.count("*").alias("size"), F.min("draw"), F.max("draw")).head(max_classes + 1)
+    if len(found) > max_classes:
+        raise ValueError(f"cannot stratify by more than {max_classes} classes")
     cuts = [_Cut(*stratum, before) for stratum in found for before in cut_sizes(stratum.size) if before < stratum.size]
     passed = (
         classes.eqNullSafe(cut.class_value) & (draw >= cutoff)
@@ -106,22 +111,44 @@ def sample_rows(
     if size is not None and size < 0:
         raise ValueError(f"a sample cannot have {size} rows")
     cut_sizes = _at_shares(share) if size is None else lambda _: [size]
-    return rows.where(_part_number(rows, keys, F.lit("all"), cut_sizes, seed) == 0)
+    return rows.where(_part_number(rows, keys, F.lit("all"), cut_sizes, seed, max_classes=1) == 0)
+
+
+def stratified_sample(
+    rows: DataFrame,
+    keys: Sequence[str],
+    per_class: int,
+    label: str = "label",
+    seed: int = 42,
+    max_classes: int = MAX_CLASSES,
+) -> DataFrame:
+    """Draw exactly ``per_class`` rows of each class, or all of a class that has fewer."""
+    return rows.where(_part_number(rows, keys, F.col(label), lambda _: [per_class], seed, max_classes) == 0)
 
 
 def stratified_split(
-    rows: DataFrame, keys: Sequence[str], label: str = "label", test_share: float = 0.25, seed: int = 42
+    rows: DataFrame,
+    keys: Sequence[str],
+    label: str = "label",
+    test_share: float = 0.25,
+    seed: int = 42,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Add ``split``: "test" for exactly ``test_share`` of each class, rounded half up, else "train"."""
-    part = _part_number(rows, keys, F.col(label), _at_shares(test_share), seed)
+    part = _part_number(rows, keys, F.col(label), _at_shares(test_share), seed, max_classes)
     return rows.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN))
 
 
 def stratified_folds(
-    rows: DataFrame, keys: Sequence[str], label: str = "label", folds: int = 3, seed: int = 42
+    rows: DataFrame,
+    keys: Sequence[str],
+    label: str = "label",
+    folds: int = 3,
+    seed: int = 42,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Add ``fold``, from 0, so that the folds' counts of any one class differ by at most 1."""
     if folds < 2:
         raise ValueError(f"at least two folds are needed, not {folds}")
     cut_sizes = _at_shares(*(Fraction(fold, folds) for fold in range(1, folds)))
-    return rows.withColumn("fold", _part_number(rows, keys, F.col(label), cut_sizes, seed))
+    return rows.withColumn("fold", _part_number(rows, keys, F.col(label), cut_sizes, seed, max_classes))

@@ -67,3 +67,14 @@ def quality_kpis(staged: DataFrame, deduplicated: DataFrame) -> DataFrame:
         F.count_if(is_staged).alias("n_clean"),
         F.count_if(~is_staged).alias("n_dedup"),
     ).withColumn("removed_duplicates", F.col("n_clean") - F.col("n_dedup"))
+
+
+def email_kpis(audited: DataFrame) -> DataFrame:
+    """One row: the audited connections whose email is invalid, missing, repaired or unchanged."""
+    return audited.agg(
+        F.count("*").alias("total_connections"),
+        F.count_if("invalid_email_flag").alias("invalid_emails"),
+        F.count_if(F.col("email").isNull()).alias("missing_emails"),
+        F.count_if(F.col("email_clean") != F.col("email")).alias("repaired_emails"),
+        F.count_if(F.col("email_clean") == F.col("email")).alias("unchanged_emails"),
+    )

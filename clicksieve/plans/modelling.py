@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from clicksieve.concurrency import together
 from clicksieve.functions.columns import as_bit
+from clicksieve.functions.times import utc_date
 from clicksieve.ml import metrics
-from clicksieve.ml.classifiers import Classifier, fit_boosted_trees, fit_logistic
+from clicksieve.ml.classifiers import Classifier, fit_boosted_trees, fit_hashed_logistic, fit_logistic
 from clicksieve.ml.cross_validation import random_search
-from clicksieve.ml.decision_trees import ForestSettings
-from clicksieve.ml.forest import Forest, fit_forest
+from clicksieve.ml.forest import ROWS_PER_CLASS, ForestSettings, fit_forest
 from clicksieve.ml.isolation_forest import fit_isolation_forest, with_anomaly_scores
 from clicksieve.ml.training_data import FEATURES, NUMERIC_FEATURES, ensure_two_classes, require_rows, split_by_time
 from clicksieve.operators.ad_days import AD_DAY
-from clicksieve.operators.joins import side_by_side, union_rows
+from clicksieve.operators.downloads import CODES, TRAFFIC, download_examples
+from clicksieve.operators.joins import lookup, side_by_side, union_rows
 from clicksieve.operators.ordering import top_rows
 from clicksieve.operators.sampling import TRAIN, stratified_split
 from clicksieve.operators.signals import SIGNAL_COLUMNS, SIGNAL_KEY
@@ -40,7 +41,12 @@ class Holdout:
 
     @classmethod
     def at_random(cls, training: DataFrame, seed: int = 42) -> "Holdout":
-        """Hold out a random quarter of each class of ad-days, falling back on stand-in labels if all are alike."""
+        """Hold out a random quarter of each class of ad-days."""
+        return cls(stratified_split(materialize(training), AD_DAY, seed=seed))
+
+    @classmethod
+    def for_baseline(cls, training: DataFrame, seed: int = 42) -> "Holdout":
+        """As ``at_random``, but falling back on stand-in labels if all are alike."""
         return cls(stratified_split(ensure_two_classes(materialize(training)), AD_DAY, seed=seed))
 
     @classmethod
@@ -69,18 +75,18 @@ def predicted_label(probability: str = "pred_proba", threshold: float = metrics.
     return as_bit(F.col(probability) >= threshold)
 
 
-def save_model(warehouse: Warehouse, name: str, model: Forest | Classifier) -> None:
+def save_model(warehouse: Warehouse, name: str, model: Classifier) -> None:
     """Save a model with its category encoding. It takes the place of the earlier model of that name."""
     with new_version(warehouse.spark, warehouse.path(layout.MODELS, name)) as path:
         model.save(path)
 
 
-def load_model[Model: (Forest, Classifier)](warehouse: Warehouse, name: str, kind: type[Model]) -> Model:
+def load_model(warehouse: Warehouse, name: str) -> Classifier:
     """Load the model that was last saved under a name."""
-    return kind.load(warehouse.spark, latest_version(warehouse.spark, warehouse.path(layout.MODELS, name)))
+    return Classifier.load(warehouse.spark, latest_version(warehouse.spark, warehouse.path(layout.MODELS, name)))
 
 
-def _save_and_score(warehouse: Warehouse, name: str, model: Forest | Classifier, holdout: Holdout) -> DataFrame:
+def _save_and_score(warehouse: Warehouse, name: str, model: Classifier, holdout: Holdout) -> DataFrame:
     """Save a model, and return the held-out rows with its ``score``."""
     scored, _ = together(
         warehouse.spark,
@@ -107,11 +113,16 @@ def _write_report(warehouse: Warehouse, name: str, figures: DataFrame) -> None:
 
 
 def train_baseline(
-    warehouse: Warehouse, training: DataFrame, settings: ForestSettings = BASELINE_FOREST, seed: int = 42
+    warehouse: Warehouse,
+    training: DataFrame,
+    settings: ForestSettings = BASELINE_FOREST,
+    seed: int = 42,
+    rows_per_class: int = ROWS_PER_CLASS,
 ) -> DataFrame:
     """Train and save the baseline forest, tune its threshold, write its report and publish its held-out predictions."""
-    holdout = Holdout.at_random(training, seed)
-    scored = _save_and_score(warehouse, BASELINE_MODEL, fit_forest(holdout.train, settings, seed=seed), holdout)
+    holdout = Holdout.for_baseline(training, seed)
+    forest = fit_forest(holdout.train, AD_DAY, settings, seed, rows_per_class)
+    scored = _save_and_score(warehouse, BASELINE_MODEL, forest, holdout)
     counts = metrics.threshold_counts(scored)
     tuning = materialize(metrics.tune_threshold(counts))
     threshold = _tuned_threshold(tuning)
@@ -134,21 +145,25 @@ def train_baseline(
 
 def score_ad_days(warehouse: Warehouse, ad_days: DataFrame, model: str = BASELINE_MODEL) -> DataFrame:
     """Score ad-days, which need no labels, with a saved forest and replace the table of scores."""
-    scored = load_model(warehouse, model, Forest).predict(materialize(ad_days.select(*AD_DAY, *FEATURES)))
+    scored = load_model(warehouse, model).predict(ad_days.select(*AD_DAY, *FEATURES))
     warehouse.replace(layout.AD_DAY_SCORES, scored.select(*AD_DAY, "pred_proba", predicted_label().alias("pred_label")))
     return warehouse.read(layout.AD_DAY_SCORES)
 
 
 def compare_models(
-    warehouse: Warehouse, training: DataFrame, settings: ForestSettings = LIGHT_FOREST, seed: int = 42
+    warehouse: Warehouse,
+    training: DataFrame,
+    settings: ForestSettings = LIGHT_FOREST,
+    seed: int = 42,
+    rows_per_class: int = ROWS_PER_CLASS,
 ) -> DataFrame:
     """Train, save and report a linear model and a forest on one split, and publish the forest's predictions."""
     holdout = Holdout.at_random(training, seed)
 
-    def assess(name: str, model: Forest | Classifier) -> DataFrame:
+    def assess(name: str, model: Classifier) -> DataFrame:
         scored = _save_and_score(warehouse, name, model, holdout)
         counts = metrics.threshold_counts(scored)
-        if isinstance(model, Forest):
+        if name == "rf":
             _publish_predictions(warehouse, scored, _tuned_threshold(metrics.tune_threshold(counts)))
         ranking = metrics.ranking_metrics(counts).drop("n_rows").withColumnRenamed("n_positive", "test_positives")
         confusion = metrics.confusion_matrix(scored)
@@ -159,14 +174,17 @@ def compare_models(
     assessed = together(
         warehouse.spark,
         lambda: assess("logreg", fit_logistic(holdout.train)),
-        lambda: assess("rf", fit_forest(holdout.train, settings, seed=seed)),
+        lambda: assess("rf", fit_forest(holdout.train, AD_DAY, settings, seed, rows_per_class)),
     )
     return union_rows(assessed)
 
 
-def tune_forest(warehouse: Warehouse, training: DataFrame, seed: int = 42) -> DataFrame:
+def tune_forest(
+    warehouse: Warehouse, training: DataFrame, seed: int = 42, rows_per_class: int = ROWS_PER_CLASS
+) -> DataFrame:
     """Search forest settings without touching the held-out rows, save the refitted best, and return the trials."""
-    trials, best = random_search(Holdout.at_random(training, seed).train, AD_DAY, seed=seed)
+    searched = Holdout.at_random(training, seed).train
+    trials, best = random_search(searched, AD_DAY, seed=seed, rows_per_class=rows_per_class)
     save_model(warehouse, "tuned_forest", best)
     return trials
 
@@ -182,6 +200,16 @@ def train_on_signals(warehouse: Warehouse, labelled_signals: DataFrame, now: dat
     return predictions
 
 
+def train_on_downloads(warehouse: Warehouse, log: DataFrame, now: datetime) -> DataFrame:
+    """Learn from earlier days which clicks lead to a download, save and report the model, and score the latest week."""
+    holdout = Holdout.by_time(download_examples(log).withColumn("as_of_date", utc_date(F.col("click_time"))), now)
+    model = fit_hashed_logistic(holdout.train, CODES, TRAFFIC)
+    save_model(warehouse, "downloads", model)
+    scored = materialize(model.predict(holdout.test, "score").select("ip", *CODES, "click_time", "label", "score"))
+    export_json(metrics.ranking_metrics(metrics.threshold_counts(scored)), warehouse.path(layout.REPORTS, "downloads"))
+    return scored.withColumnRenamed("score", "pred_proba").withColumn("pred_label", predicted_label())
+
+
 def find_anomalies(warehouse: Warehouse, ad_days: DataFrame, seed: int = 42) -> DataFrame:
     """Score every ad-day for how unusual it is, and publish the most unusual ones. Returns all scores."""
     rows = materialize(ad_days.select(*AD_DAY, *NUMERIC_FEATURES))
@@ -191,8 +219,15 @@ def find_anomalies(warehouse: Warehouse, ad_days: DataFrame, seed: int = 42) ->
 
 
 def find_signal_anomalies(signals: DataFrame, now: datetime, seed: int = 42) -> DataFrame:
-    """Learn from earlier days what an address usually does on an ad, and score the latest week's signals against it."""
+    """Learn from earlier days what an address usually does on an ad, and score the latest week's signals against it.
+
+    The stored signals count an address's ads for the last 24 hours only, so here they are counted for every day. The
+    earlier days also set the bar for an outlier, so that a week under attack has more outliers than a calm one.
+    """
+    signals, address_day = materialize(signals), ["as_of_date", "ip_address"]
+    daily_ads = signals.groupBy(*address_day).agg(F.count("*").alias("uniq_ads_ip_24h"))
+    signals = lookup(signals.drop("uniq_ads_ip_24h"), daily_ads, address_day).select(*signals.columns)
     holdout = Holdout.by_time(signals.withColumns({name: F.col(name).cast("double") for name in SIGNAL_COLUMNS}), now)
     require_rows(holdout.train)
     forest = fit_isolation_forest(holdout.train, SIGNAL_KEY, SIGNAL_COLUMNS, seed=seed)
-    return with_anomaly_scores(holdout.test.drop("split"), forest)
+    return with_anomaly_scores(holdout.test.drop("split"), forest, usual=holdout.train)

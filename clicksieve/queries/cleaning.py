@@ -3,14 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicksieve.operators import cleaning, staging
 from clicksieve.operators.categories import fuzzy_categories
+from clicksieve.operators.numbers import coerce_numbers, numbers_held_as_text
 from clicksieve.plans import cleaning as cleaning_jobs
 from clicksieve.plans import layout
 from clicksieve.plans.cleaning import RawTables
 from clicksieve.queries.defaults import NOW, NOW_SQL
-from clicksieve.sources.click_log import parse_lines
+from clicksieve.schemas import LOG_FIELDS
+from clicksieve.sources.click_log import HEADER, parse_lines
 from clicksieve.sources.tables import read_table
 from clicksieve.sources.warehouse import Warehouse
 
@@ -70,6 +73,21 @@ SELECT *, {_CLEAN_EMAIL_SQL} AS email_clean, email_clean IS NULL AS invalid_emai
 """
 
 
+def invalid_email_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the audited connections, and export how many emails are invalid, repaired or unchanged."""
+    warehouse = Warehouse.fresh(spark)
+    warehouse.replace(layout.STAGED_CONNECTIONS, clean_connection_emails(spark, data_dir))
+    return cleaning_jobs.report_emails(warehouse)
+
+
+EMAIL_COUNTS_SQL = f"""
+SELECT count(*) AS total_connections, count(*) - count(email_clean) AS invalid_emails,
+       count(*) - count(email) AS missing_emails, count(*) FILTER (email <> email_clean) AS repaired_emails,
+       count(*) FILTER (email = email_clean) AS unchanged_emails
+FROM ({AUDITED_EMAILS_SQL})
+"""
+
+
 def standardize_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads with one spelling for each advertiser, campaign and category."""
     return cleaning.standardize_ads(read_table(spark, data_dir, "ads"))
@@ -200,6 +218,27 @@ WHERE written IN (strftime(click_time, '%Y-%m-%d %H:%M:%S'), strftime(click_time
 """
 
 
+def coerce_text_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of every archived log line with all its fields, and the names of those that cannot be read."""
+    lines = read_table(spark, data_dir, "click_log").withColumn("fields", F.split("line_text", ","))
+    whole = lines.where((F.size("fields") == len(LOG_FIELDS)) & (F.col("line_text") != HEADER))
+    texts = whole.withColumns({name: F.get("fields", place) for place, name in enumerate(LOG_FIELDS.names)})
+    types = numbers_held_as_text(texts, LOG_FIELDS)
+    return coerce_numbers(texts.select("file_name", "line_no", *types), types)
+
+
+LOG_NUMBERS_SQL = rf"""
+SELECT file_name, line_no, numbers[1] AS ip, numbers[2] AS app, numbers[3] AS device, numbers[4] AS os,
+       numbers[5] AS channel, numbers[8] AS is_attributed,
+       coalesce(array_to_string([string_split('{HEADER}', ',')[place] FOR place IN [1, 2, 3, 4, 5, 8]
+                                 IF numbers[place] IS NULL AND trim(fields[place], ' ') <> ''], ','), '') AS bad_fields
+FROM (SELECT *, string_split(line_text, ',') AS fields,
+             [try_cast(regexp_extract(field, '^ *([+-]?[0-9]+)(\.0+)? *$', 1) AS BIGINT) FOR field IN fields] AS numbers
+      FROM click_log)
+WHERE len(fields) = 8 AND line_text <> '{HEADER}'
+"""
+
+
 def strip_tracking_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click's referrer without its tracking parameters, and how many there were."""
     clicks = cleaning.with_clean_referrer(read_table(spark, data_dir, "raw_clicks"))

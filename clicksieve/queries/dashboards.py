@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicksieve.functions.times import as_utc
 from clicksieve.operators import dashboards
 from clicksieve.operators.cleaning import standardize_names
-from clicksieve.operators.ip_features import RiskRules, ip_features
+from clicksieve.operators.ip_features import RiskRules, ip_features, with_bigint_totals
 from clicksieve.plans import layout
 from clicksieve.plans.features import snapshot_ip_features
 from clicksieve.plans.publishing import dashboard_name, publish_dashboards
@@ -48,7 +48,7 @@ FROM ({IP_FEATURES_SQL})
 
 def high_risk_ips(spark: SparkSession, data_dir: str, risk: RiskRules = RISK) -> DataFrame:
     """The suspected addresses with the figures behind their score, riskiest first."""
-    return dashboards.evaluate(dashboards.HIGH_RISK_IPS, features=_features(spark, data_dir, risk))
+    return with_bigint_totals(dashboards.evaluate(dashboards.HIGH_RISK_IPS, features=_features(spark, data_dir, risk)))
 
 
 HIGH_RISK_IPS_SQL = f"SELECT * NOT LIKE 'flag%' FROM ({IP_FEATURES_SQL}) WHERE fraud_suspected"

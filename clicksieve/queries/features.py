@@ -114,7 +114,8 @@ GROUP BY ALL
 
 def build_ip_features(spark: SparkSession, data_dir: str, risk: RiskRules = RISK) -> DataFrame:
     """Build and store the features, four risk flags and risk score of each address."""
-    return features.store_ip_features(Warehouse.fresh(spark), *cleaned_risk_inputs(spark, data_dir), risk)
+    stored = features.store_ip_features(Warehouse.fresh(spark), *cleaned_risk_inputs(spark, data_dir), risk)
+    return ip_features.with_bigint_totals(stored)
 
 
 def _scored_sql(measured: str) -> str:

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from clicksieve.operators.numbers import coerce_numbers, numbers_held_as_text
+
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
@@ -103,7 +105,11 @@ class SchemaMismatch(ValueError):
 
 
 def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
-    """Return the declared columns of ``rows`` in declared order, or say what is wrong with them."""
+    """Return the declared columns of ``rows`` in declared order, or say what is wrong with them.
+
+    Numbers that are held as text get their declared types. Those that cannot be read become null.
+    """
+    rows = coerce_numbers(rows, numbers_held_as_text(rows, schema))
     found = dict(rows.dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"

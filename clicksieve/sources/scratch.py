@@ -32,7 +32,8 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clicksieve/{purpose}-{uuid.uuid4().hex}"
 
 
-def _new_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which lasts until its scope or the application ends."""
     folder = TemporaryFolder(spark, fresh_path(spark, "intermediate"))
     _folders_in_scope.get([]).append(folder)
     return folder.path
@@ -49,12 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table cuts the lineage as a checkpoint does, and also gives later steps column pruning and
     its true size, so that Spark broadcasts it only if it really is small.
     """
-    return _write_and_read(rows, _new_folder(rows.sparkSession))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``job`` returns, and free all that it has materialized on the way."""
-    path = _new_folder(spark)
+    path = scratch_folder(spark)
     with scratch_scope():
         return _write_and_read(job(), path)
 

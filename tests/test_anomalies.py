@@ -66,6 +66,23 @@ def test_a_planted_night_burst_stands_out_among_the_latest_signals(spark, tmp_pa
     assert_rows(scored.where("ip_address = 'bot'").select("is_outlier"), [(True,)])
 
 
+def test_an_address_on_many_ads_and_a_week_of_bots_are_outliers(spark, tmp_path):
+    rng = random.Random(3)
+
+    def click(address, ad, time):
+        return {"ad_id": str(ad), "ip_address": str(address), "device_type": "Mobile", "click_time": time}
+
+    noons = [at(f"2024-01-{day} 12:00") for day in range(10, 30)]
+    times = (rng.choice(noons) + timedelta(hours=rng.uniform(-6, 12)) for _ in range(3000))
+    usual = [click(address := rng.randrange(400), address % 90 + rng.randrange(6), time) for time in times]
+    sweep = [click("sweeper", ad, noons[-1]) for ad in range(200)]
+    bots = [click(f"bot {bot}", 0, noons[-2] + timedelta(seconds=n)) for bot in range(100) for n in range(30)]
+    scored = models.signal_anomalies(spark, write_tables(tmp_path, raw_clicks=[*usual, *sweep, *bots])).toPandas()
+    assert scored.is_outlier[scored.ip_address == "sweeper"].all()
+    assert scored.is_outlier[scored.ip_address.str.startswith("bot")].all()
+    assert scored.is_outlier[scored.ip_address.str.isdigit()].mean() < 0.04
+
+
 @pytest.mark.parametrize("query", [models.isolation_forest_anomalies, models.density_clusters])
 def test_no_rows_give_no_anomalies(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0

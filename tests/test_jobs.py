@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.cli import main
-from clicksieve.ml.decision_trees import ForestSettings
-from clicksieve.ml.forest import Forest
+from clicksieve.operators.ip_features import with_bigint_totals
 from clicksieve.plans import cleaning, features, layout, publishing
 from clicksieve.plans.cleaning import RawTables
 from clicksieve.plans.end_to_end import EndToEndRun
@@ -73,19 +72,19 @@ def test_views_show_the_current_rows_of_the_stored_tables(spark, warehouse, smal
         features.snapshot_ip_features(warehouse, clicks, *others, [date(2024, 1, day) for day in days], RISK)
     expected = {
         "daily_fraud_summary": dashboards.DAILY_SUMMARY_SQL,
-        "high_risk_ips": dashboards.HIGH_RISK_IPS_SQL,
         "high_risk_device_distribution": dashboards.HIGH_RISK_DEVICES_SQL,
         "fraud_trend": dashboards.FRAUD_TREND_SQL,
         "campaign_fraud_impact": dashboards.CAMPAIGN_IMPACT_SQL,
     }
     for name, sql in expected.items():
         assert_matches_sql(view(name), sql, small_dir)
+    assert_matches_sql(with_bigint_totals(view("high_risk_ips")), dashboards.HIGH_RISK_IPS_SQL, small_dir)
     ranks = rows_of(view("high_risk_ips").select("fraud_risk_score", "total_clicks"))
     assert ranks and ranks == sorted(ranks, reverse=True)
 
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_")
     publishing.restore_catalog(reopened)
-    assert publishing.published_dashboards(reopened) == list(expected)
+    assert sorted(publishing.published_dashboards(reopened)) == sorted([*expected, "high_risk_ips"])
 
 
 def test_a_failed_run_resumes_without_loading_a_line_twice(spark, warehouse, clicksieve, small_dir, logs, monkeypatch):
@@ -137,6 +136,7 @@ def test_single_jobs_build_on_what_earlier_ones_stored(spark, warehouse, clicksi
         ["stage", "--now", NOW],
         ["detect", "--now", "2024-01-31T01:00+01:00"],
         ["report"],
+        ["filter", "--now", NOW],
         ["signals", "--now", "2024-01-31"],
         ["ad-features", "--temporary-domains", *TEMPORARY_DOMAINS],
         ["ip-features", "--risky-domains", *RISK.risky_domains],
@@ -154,10 +154,10 @@ def test_single_jobs_build_on_what_earlier_ones_stored(spark, warehouse, clicksi
         layout.CLEAN_CONNECTIONS: CLEAN_CONNECTIONS_SQL,
         layout.FRAUD_SIGNALS: FRAUD_SIGNALS_SQL,
         layout.AD_FEATURES: AD_FEATURES_SQL,
-        layout.IP_FEATURES: IP_FEATURES_SQL,
     }
     for table, sql in tables.items():
         assert_matches_sql(warehouse.read(table), sql, small_dir)
+    assert_matches_sql(with_bigint_totals(warehouse.read(layout.IP_FEATURES)), IP_FEATURES_SQL, small_dir)
     exports = {
         "top_suspicious_ips": detection.TOP_SUSPICIOUS_IPS_SQL,
         "top_suspicious_ads": detection.TOP_SUSPICIOUS_ADS_SQL,
@@ -188,7 +188,8 @@ def test_logs_models_and_streams_can_be_run_one_by_one(spark, warehouse, clicksi
 
     assert warehouse.read(layout.RAW_CLICKS).count() == read_table(spark, small_dir, "raw_clicks").count() + 300
     assert read_csv_export(spark, warehouse.path(layout.EXPORTS, "enriched_click_log")).count() == 300
-    assert load_model(warehouse, BASELINE_MODEL, Forest).variants == [ForestSettings(7, 3, min_leaf=5)]
+    forest = load_model(warehouse, BASELINE_MODEL).pipeline.stages[-1]
+    assert (len(forest.trees), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (7, 3, 5)
     held_out, scores = warehouse.read_all(layout.PREDICTIONS, layout.AD_DAY_SCORES)
     assert set(rows_of(held_out.select(scores.columns[:3]))) < set(rows_of(scores.drop("pred_label")))
     assert_matches_sql(warehouse.read(layout.RAPID_IP_ALERTS), RAPID_IPS_SQL, small_dir)

@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.ml import metrics
-from clicksieve.ml.classifiers import Classifier
 from clicksieve.ml.cross_validation import SEARCH_SPACE
-from clicksieve.ml.decision_trees import ForestSettings
+from clicksieve.ml.forest import ForestSettings
 from clicksieve.ml.training_data import (
     FEATURES,
     NUMERIC_FEATURES,
@@ -90,6 +89,13 @@ def test_the_top_scores_become_fraud_when_all_labels_are_alike(spark):
     assert_rows(ensure_two_classes(alike).where("label = 1").select("clicks_day"), [(98,), (99,), (100,)])
 
 
+def test_only_the_baseline_invents_positives(spark):
+    columns = "id AS clicks_day", "0 AS conversions", "0 AS label", "id AS ad_id", "DATE '2024-01-01' AS as_of_date"
+    alike = spark.range(101).selectExpr(*columns)
+    splits = modelling.Holdout.at_random(alike), modelling.Holdout.for_baseline(alike)
+    assert [split.rows.where("label = 1").count() for split in splits] == [0, 3]
+
+
 def test_the_baseline_is_accurate_tuned_reported_and_reusable(spark, warehouse, medium_dir, ad_days):
     training = training_table(spark, medium_dir)
     scored = modelling.train_baseline(warehouse, training).toPandas()
@@ -120,7 +126,7 @@ def test_both_compared_models_are_accurate_saved_and_reported(spark, warehouse,
         assert row.tn + row.fp + row.fn + row.tp == row.n_test == len(ad_days) - row.n_train
         assert row.fn + row.tp == row.test_positives
     assert_is_a_quarter_of_each_class(warehouse.read(layout.PREDICTIONS).toPandas(), ad_days)
-    reloaded = modelling.load_model(warehouse, "logreg", Classifier).predict(training).toPandas()
+    reloaded = modelling.load_model(warehouse, "logreg").predict(training).toPandas()
     assert roc_auc(reloaded.label, reloaded.pred_proba) > 0.85
 
 
@@ -185,6 +191,17 @@ def test_boosted_trees_rank_the_latest_week_better_than_chance(spark, large_dir)
     assert roc_auc(scored.label, scored.pred_proba) > 0.6
 
 
+def test_downloads_of_the_latest_week_are_ranked_better_than_chance(spark, large_dir):
+    predictions = models.download_classifier(spark, large_dir)
+    latest = """
+        SELECT ip, app, device, os, channel, click_time, is_attributed AS label FROM enriched_log
+        WHERE click_time >= '2024-01-24' AND is_attributed IN (0, 1)
+    """
+    assert_matches_sql(predictions.drop("pred_proba", "pred_label"), latest, large_dir)
+    scored = predictions.toPandas()
+    assert roc_auc(scored.label, scored.pred_proba) > 0.56
+
+
 def test_ring_addresses_are_recognized(spark, medium_dir):
     predictions = identities.ring_ip_classifier(spark, medium_dir)
     labels = "SELECT ip, max(is_synthetic_fraud)::INTEGER AS label FROM enriched_log WHERE ip IS NOT NULL GROUP BY ip"

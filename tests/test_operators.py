@@ -6,11 +6,19 @@ from decimal import Decimal
 from difflib import SequenceMatcher
 
 import pytest
+from pyspark.errors import PySparkException
 
 from clicksieve.operators import ad_days, quality, reports, rules, signals, staging, windows
 from clicksieve.operators.categories import CANONICAL_CATEGORIES, fuzzy_categories
 from clicksieve.operators.cleaning import clean_clicks, clean_connections
-from clicksieve.operators.ip_features import RiskRules, ip_features, own_traffic_features
+from clicksieve.operators.dashboards import HIGH_RISK_IPS, evaluate
+from clicksieve.operators.ip_features import (
+    RiskRules,
+    ip_features,
+    own_traffic_features,
+    with_bigint_totals,
+)
+from clicksieve.plans.features import store_ip_features
 from clicksieve.queries.cleaning import CLEAN_CLICKS_SQL, CLEAN_CONNECTIONS_SQL, fuzzy_ad_categories
 from clicksieve.queries.defaults import NOW
 from clicksieve.queries.detection import SUSPICIOUS_CLICKS_SQL
@@ -104,8 +112,8 @@ def test_address_features_equal_those_of_the_literal_three_way_join(spark, awkwa
         )
         WHERE ip_address IS NOT NULL GROUP BY ALL
     """
-    compared = features.select("ip_address", "total_clicks", "avg_time_between_clicks_sec", "avg_email_risk_score")
-    assert_matches_sql(compared, every_combination, awkward_dir)
+    compared = ["ip_address", "total_clicks", "avg_time_between_clicks_sec", "avg_email_risk_score"]
+    assert_matches_sql(with_bigint_totals(features).select(compared), every_combination, awkward_dir)
 
 
 def test_combinations_shorten_the_gap_but_own_traffic_does_not(spark):
@@ -117,15 +125,18 @@ def test_combinations_shorten_the_gap_but_own_traffic_does_not(spark):
     assert_rows(own_traffic_features(*inputs, strict).select(shown), [(math.inf, 110.0, False)])
 
 
-def test_totals_beyond_64_bits_still_give_the_ratio_and_its_flag(spark):
+def test_totals_beyond_64_bits_are_stored_exactly_and_rank_first(spark, warehouse):
     def on_one_ad(rows, *columns):
         return spark.range(rows).selectExpr("'AD1' AS ad_id", *columns)
 
     clicks = on_one_ad(10_000, "'a' AS ip_address", "'Mobile' AS device_type", "timestamp_seconds(id) AS click_time")
     performance = on_one_ad(1_000, "2000000000 AS clicks", "4 AS conversions")
-    features = ip_features(clicks, performance, on_one_ad(1_000, "'' AS email"))
-    shown = features.select("total_clicks", "total_conversions", "click_to_conv_ratio", "flag_high_click_to_conv_ratio")
-    assert_rows(shown, [(None, 4 * 10**10, 5e8, True)])
+    clicks = clicks.unionByName(clicks.limit(1).replace("a", "0"))
+    stored = store_ip_features(warehouse, clicks, performance, on_one_ad(1_000, "'' AS email"))
+    ranked = evaluate(HIGH_RISK_IPS, features=stored).select("total_clicks", "total_conversions", "click_to_conv_ratio")
+    assert rows_of(ranked) == [(2 * 10**19, 4 * 10**10, 5e8), (2 * 10**15, 4 * 10**6, 5e8)]
+    with pytest.raises(PySparkException, match="total_clicks of a exceeds bigint"):
+        with_bigint_totals(stored).collect()
 
 
 def test_rapid_means_over_three_ads_in_under_ten_minutes(spark):
