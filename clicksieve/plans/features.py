@@ -19,12 +19,8 @@ from clicksieve.sources.warehouse import Warehouse
 
 
 def store_signals(warehouse: Warehouse, signals: DataFrame, label: str | None = None) -> None:
-    """Upsert signals on day, ad and address.
-
-    The table is partitioned by week. Late clicks make an update touch the last several days in any case, and clicks
-    with stray dates would leave a tiny file in each of many daily partitions.
-    """
-    upsert(warehouse, layout.FRAUD_SIGNALS, signals, SIGNAL_KEY, week_of("as_of_date"), label)
+    """Upsert what ``fraud_signals`` gives on day, ad and address. Only the days that it touches are rewritten."""
+    upsert(warehouse, layout.FRAUD_SIGNALS, signals, SIGNAL_KEY, F.col("as_of_date"), label, keys_are_unique=True)
 
 
 def update_fraud_signals(warehouse: Warehouse, clicks: DataFrame, performance: DataFrame, now: datetime) -> DataFrame:

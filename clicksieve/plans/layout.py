@@ -8,6 +8,9 @@ RAW_CONNECTIONS = "raw.ad_connections"
 REJECTED_LINES = "raw.rejected_lines"
 UNENRICHED_LINES = "raw.unenriched_lines"
 
+# Copies of the raw tables of an external database.
+SYNCED_LAYER = "synced"
+
 # Repaired, for features and models.
 CLEAN_ADS = "clean.ads"
 CLEAN_CLICKS = "clean.clicks"
@@ -26,6 +29,11 @@ STAGED_CLICKS = "staging.clicks"
 DEDUPLICATED_CLICKS = "staging.deduplicated_clicks"
 STAGED_CONNECTIONS = "staging.connections"
 
+# Judged, for billing.
+ACCEPTED_CLICKS = "traffic.accepted_clicks"
+QUARANTINED_CLICKS = "traffic.quarantined_clicks"
+
+COUNTRY_LOOKUP = "features.country_lookup"
 FRAUD_SIGNALS = "features.fraud_signals"
 AD_FEATURES = "features.ad_features"
 IP_FEATURES = "features.ip_features"
@@ -51,7 +59,6 @@ LIVE_REJECTED_LINES = "live.rejected_lines"
 UNIQUE_CLICKS = "live.unique_clicks"
 BURST_ALERTS = "live.burst_alerts"
 HOURLY_QUALITY = "live.hourly_quality"
-IP_TOTALS = "live.ip_totals"
 IP_WATCHLIST = "live.ip_watchlist"
 RAPID_IP_ALERTS = "live.rapid_ip_alerts"
 SIGNAL_CLICKS = "live.signal_clicks"

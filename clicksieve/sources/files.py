@@ -1,12 +1,13 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -50,6 +51,29 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, failing if one is already there."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
 class TemporaryFolder:
     """A newly made folder that lasts until the application ends at most. Nothing else is ever removed."""
 

@@ -40,12 +40,17 @@ def upsert(
     keys: Sequence[str],
     partition: Column,
     label: str | None = None,
+    keys_are_unique: bool = False,
 ) -> None:
     """Insert new keys, replace the rows of known ones and keep the rest, creating the table if needed.
 
     ``partition`` must depend on the key columns alone. Only the partitions that hold an updated key are read
-    and written again, so the cost follows the update and not the history.
+    and written again, so the cost follows the update and not the history. If the caller knows that the
+    ``keys_are_unique``, as after a ``groupBy`` on them, a new table is written in one pass.
     """
+    if keys_are_unique and not warehouse.exists(table):
+        warehouse.replace_partitions(table, updates, partition, label=label)
+        return
     updates = materialize(updates)
     touched = _partitions_of_unique_keys(updates, keys, partition)
     warehouse.create_table(table, updates.schema)

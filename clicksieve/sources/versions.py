@@ -41,11 +41,11 @@ def latest_version(spark: SparkSession, folder: str) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, *tags: str) -> Iterator[str]:
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield the path of the next version, and mark it as finished if the block ends without an error."""
     existing = all_versions(spark, folder)
     number = int(existing[-1][:_NUMBER_DIGITS]) + 1 if existing else 1
-    path = f"{folder}/" + "-".join([f"{number:0{_NUMBER_DIGITS}d}", *tags])
+    path = f"{folder}/{number:0{_NUMBER_DIGITS}d}"
     yield path
     files.touch(spark, f"{path}/{FINISHED_MARKER}")
     log.info("wrote %s", path)

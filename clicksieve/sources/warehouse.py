@@ -1,56 +1,49 @@
 """The folder in which jobs keep their tables, exports and models.
 
-Tables are plain Parquet, named ``layer.table``, and written through ``versions``: a write becomes visible
-all at once or not at all, and stored files are never changed or removed. After each write the table's entry
-in the Spark catalog is switched to the current folders, so SQL users and BI tools see the same rows.
+Tables are plain Parquet, named ``layer.table``. A write goes to a new folder and then publishes a commit that names the
+table's current folders. So it becomes visible all at once or not at all, stored files are never changed or removed, and
+a read needs one commit however many came before. After each write the table's entry in the Spark catalog is switched to
+the current folders, so SQL users and BI tools see the same rows.
 """
 
+import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.concurrency import for_each
-from clicksieve.sources import files, versions
+from clicksieve.sources import files
+from clicksieve.sources.commits import Commit, commit_path, latest_commit, publish
 from clicksieve.sources.scratch import fresh_path
 
-# The kinds of write, which are part of each version's name.
-_CREATE = "create"
-_REPLACE = "replace"
-_APPEND = "append"
-_REPLACE_PARTITIONS = "replace_partitions"
-_APPEND_PARTITIONS = "append_partitions"
+log = logging.getLogger(__name__)
 
-_PARTITION = "part"
-
-
-class _Folder(NamedTuple):
-    """A folder with rows of a table: a whole version, or one partition of a version."""
+# This many appends are rewritten as one, as are this many of those, so a stream's table keeps few folders.
+APPENDS_PER_MERGE = 32
 
-    version: str
-    partition: str | None = None
-
-    def __str__(self) -> str:
-        return self.version if self.partition is None else f"{self.version}/{_PARTITION}={self.partition}"
+_PARTITION = "part"
+_IN_PARTITION = f"/{_PARTITION}="
+# The end of the name of a version without rows, which gives a table its schema even if no partition has any.
+_SCHEMA_ONLY = "-schema"
 
 
-def _kind(version: str) -> str:
-    return version.split("-")[1]
+def _version(folder: str) -> str:
+    return folder.partition(_IN_PARTITION)[0]
 
 
-def _label(version: str) -> str:
-    return "-".join(version.split("-")[2:])
+def _partition(folder: str) -> str | None:
+    return folder.partition(_IN_PARTITION)[2] or None
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """Stored results under ``root``. Catalog databases are named ``prefix`` plus the layer.
 
-    A write may carry a ``label`` such as "batch_17". A table takes each label once, so a job or a
+    A write may carry a ``label`` such as "batch_17". A write with the table's last label is skipped, so a
     micro-batch that is run again does not store its rows again. A ``partition`` is an expression such as
     the day of a row; its values must be plain, non-null and few enough to be folder names.
     """
@@ -74,12 +67,12 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of all stored tables."""
-        markers = files.find(self.spark, self.path(), f"*/*/*-*/{versions.FINISHED_MARKER}")
+        markers = files.find(self.spark, self.path(), commit_path("*/*", 1))
         return sorted({".".join(marker.split("/")[:2]) for marker in markers})
 
     def exists(self, table: str) -> bool:
         """Whether the table has been created."""
-        return bool(self._versions(table))
+        return files.exists(self.spark, commit_path(self._folder(table), 1))
 
     def require(self, *tables: str) -> None:
         """Fail with the names of all the tables that have not been created."""
@@ -87,18 +80,18 @@ class Warehouse:
         if missing:
             raise FileNotFoundError(f"missing in {self.root}: " + ", ".join(missing))
 
-    def has_label(self, table: str, label: str | None) -> bool:
-        """Whether a write with this label has finished."""
-        return bool(label) and label in map(_label, self._versions(table))
+    def last_label(self, table: str) -> str | None:
+        """The label of the last finished write that had one."""
+        return self._latest(table).label
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """The current rows of a table, or only those of some of its partitions."""
         self.require(table)
-        folders = self._current_folders(table)
+        folders = self._latest(table).folders
         if partitions is not None:
             wanted = {None, *map(str, partitions)}
-            folders = [folder for folder in folders if folder.partition in wanted]
-        return self.spark.read.parquet(*(f"{self._folder(table)}/{folder}" for folder in folders))
+            folders = [folder for folder in folders if _partition(folder) in wanted]
+        return self._read(table, folders)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """The current rows of several tables, in the order given."""
@@ -112,8 +105,7 @@ class Warehouse:
     def create_table(self, table: str, schema: StructType) -> None:
         """Create an empty typed table unless it exists."""
         if not self.exists(table):
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            self._write(table, self.spark.range(0).select(*columns), _CREATE)
+            self._commit(table, Commit(), self._stage_schema(table, schema))
 
     def create_view(self, view: str, query: str) -> None:
         """Create or replace a named view, and its layer if that is missing."""
@@ -123,13 +115,15 @@ class Warehouse:
     def register(self, table: str) -> None:
         """Point the table's catalog entry at its current folders. Needed after a write or in a new catalog."""
         base = files.absolute(self.spark, self._folder(table))
-        folders = [str(folder) for folder in self._current_folders(table)]
+        folders = self._latest(table).folders
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
         self.create_view(table, f"SELECT * FROM parquet.`{base}/{pattern}`")
 
     def replace(self, table: str, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the content of the table, which they may be computed from."""
-        self._write(table, rows, _REPLACE, label)
+        base = self._latest(table)
+        if not label or label != base.label:
+            self._commit(table, base, self._stage(table, rows), label)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables at the same time."""
@@ -137,91 +131,87 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, label: str | None = None, partition: Column | None = None) -> int:
         """Add ``rows`` to the table. Returns the number added, counted from the written files."""
-        written = self._write(table, rows, _APPEND if partition is None else _APPEND_PARTITIONS, label, partition)
-        return self.spark.read.schema(rows.schema).parquet(written).count() if written else 0
+        base = self._latest(table)
+        if label and label == base.label:
+            return 0
+        kept = base.folders if partition is None else self._partitioned(table, base, rows.schema)
+        added, appends = self._stage(table, rows, partition), base.appends + 1
+        self._commit(table, base, [*kept, *added], label, appends)
+        while appends % APPENDS_PER_MERGE == 0:
+            self.compact(table, newest=APPENDS_PER_MERGE)
+            appends //= APPENDS_PER_MERGE
+        return self._read(table, added).count() if added else 0
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, values: Collection, label: str | None = None
+        self, table: str, rows: DataFrame, partition: Column, values: Collection = (), label: str | None = None
     ) -> None:
-        """Make ``rows`` the content of the partitions in ``values``, and keep all others."""
-        self._write(table, rows, _REPLACE_PARTITIONS, label, partition, values)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many writes have scattered as a single version, with the same partitions."""
-        rows = self.read(table)
-        folders = [folder for folder in self._current_folders(table) if _kind(folder.version) != _CREATE]
-        if len({folder.version for folder in folders}) < 2:
+        """Make ``rows`` the content of the partitions that they fall in or ``values`` names, and keep all others."""
+        base = self._latest(table)
+        if not label or label != base.label:
+            stored, added = self._partitioned(table, base, rows.schema), self._stage(table, rows, partition)
+            replaced = {*map(str, values), *map(_partition, added)}
+            kept = [folder for folder in stored if _partition(folder) not in replaced]
+            self._commit(table, base, [*kept, *added], label)
+
+    def compact(self, table: str, newest: int = 0) -> None:
+        """Rewrite the ``newest`` versions of a table, by default all of them, as one with the same partitions."""
+        self.require(table)
+        base = self._latest(table)
+        versions = sorted({_version(folder) for folder in base.folders if not folder.endswith(_SCHEMA_ONLY)})[-newest:]
+        if len(versions) < 2:
             return
-        partitions = {folder.partition for folder in folders}
-        if None in partitions:
-            self.replace(table, rows)
-        else:
-            own_partition = F.regexp_extract("_metadata.file_path", f"/{_PARTITION}=([^/]+)/[^/]+$", 1)
-            self.replace_partitions(table, rows, own_partition, partitions)
+        merged = [folder for folder in base.folders if _version(folder) in versions]
+        kept = [folder for folder in base.folders if _version(folder) not in versions]
+        own_partition = F.regexp_extract("_metadata.file_path", f"{_IN_PARTITION}([^/]+)/[^/]+$", 1)
+        added = self._stage(table, self._read(table, merged), own_partition if all(map(_partition, merged)) else None)
+        self._commit(table, base, [*kept, *added], appends=base.appends if newest else 0)
 
     def superseded_folders(self, table: str) -> list[str]:
-        """Versions that no longer hold current rows, for the retention job that frees their space.
+        """Versions that hold no current rows, for the retention job that frees their space.
 
-        The last labelled version is not listed, as a stream may still repeat its batch. Nor is anything newer than
-        the last finished version, as it may be a write in progress.
+        Nothing newer than the last commit is listed, as it may be a write in progress.
         """
-        finished = self._versions(table)
-        needed = {folder.version for folder in self._current_folders(table)}
-        needed.update([version for version in finished if _label(version)][-1:])
+        latest = self._latest(table)
+        needed = set(map(_version, latest.folders))
         return [
             f"{self._folder(table)}/{version}"
-            for version in versions.all_versions(self.spark, self._folder(table))
-            if finished and version < finished[-1] and version not in needed
+            for version in files.find(self.spark, self._folder(table), "[0-9]*-*")
+            if int(version.split("-")[0]) <= latest.number and version not in needed
         ]
 
     def _folder(self, table: str) -> str:
         return self.path(*table.split("."))
 
-    def _versions(self, table: str) -> list[str]:
-        return versions.finished_versions(self.spark, self._folder(table))
-
-    def _current_folders(self, table: str) -> list[_Folder]:
-        """The folders that hold the table's rows, newest first."""
-        current: list[_Folder] = []
-        replaced: set[str] = set()
-        for version in reversed(self._versions(table)):
-            if _kind(version) in (_CREATE, _REPLACE):
-                return [*current, _Folder(version)]
-            if _kind(version) == _APPEND:
-                current.append(_Folder(version))
-                continue
-            names = files.find(self.spark, f"{self._folder(table)}/{version}", f"{_PARTITION}=*")
-            partitions = [name.removeprefix(f"{_PARTITION}=") for name in names]
-            current += [_Folder(version, partition) for partition in partitions if partition not in replaced]
-            if _kind(version) == _REPLACE_PARTITIONS:
-                replaced.update(partitions)
-        return current
-
-    def _partitioned_writer(self, table: str, rows: DataFrame, partition: Column) -> DataFrameWriter:
-        if any(_kind(folder.version) in (_REPLACE, _APPEND) for folder in self._current_folders(table)):
+    def _latest(self, table: str) -> Commit:
+        return latest_commit(self.spark, self._folder(table))
+
+    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self._folder(table)}/{folder}" for folder in folders))
+
+    def _partitioned(self, table: str, base: Commit, schema: StructType) -> Sequence[str]:
+        """The folders of a table that is about to get partitions."""
+        if not all(_partition(folder) or folder.endswith(_SCHEMA_ONLY) for folder in base.folders):
             raise ValueError(f"table {table} was written without partitions")
-        # An empty first version gives the table its schema even if no partition has rows.
-        self.create_table(table, rows.schema)
+        return base.folders or self._stage_schema(table, schema)
+
+    def _stage_schema(self, table: str, schema: StructType) -> list[str]:
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return self._stage(table, self.spark.range(0).select(*columns), suffix=_SCHEMA_ONLY)
+
+    def _stage(self, table: str, rows: DataFrame, partition: Column | None = None, suffix: str = "") -> list[str]:
+        """Write a new version that no reader sees yet, and return its folders."""
+        version = f"{self._latest(table).number + 1:08d}-{uuid.uuid4().hex[:8]}{suffix}"
+        path = f"{self._folder(table)}/{version}"
+        if partition is None:
+            rows.write.parquet(path)
+            return [version]
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        return rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        kind: str,
-        label: str | None = None,
-        partition: Column | None = None,
-        values: Collection = (),
-    ) -> str | None:
-        """Write a new version and return its path, unless the label has been used."""
-        if self.has_label(table, label):
-            return None
-        writer = rows.write if partition is None else self._partitioned_writer(table, rows, partition)
-        tags = [kind, label] if label else [kind]
-        with versions.new_version(self.spark, self._folder(table), *tags) as path:
-            writer.parquet(path)
-            for value in values:
-                files.make_folder(self.spark, f"{path}/{_PARTITION}={value}")
+        rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        return [f"{version}/{name}" for name in files.find(self.spark, path, f"{_PARTITION}=*")]
+
+    def _commit(
+        self, table: str, base: Commit, folders: Sequence[str], label: str | None = None, appends: int = 0
+    ) -> None:
+        publish(self.spark, self._folder(table), Commit(base.number + 1, tuple(folders), label or base.label, appends))
+        log.info("wrote version %d of %s", base.number + 1, table)
         self.register(table)
-        return path

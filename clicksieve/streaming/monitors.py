@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.functions.columns import present
-from clicksieve.functions.times import HOUR, MINUTE, floor_time, utc_date, week_of
+from clicksieve.functions.times import HOUR, MINUTE, floor_time, utc_date
 from clicksieve.operators.rules import STANDARD_RULES
 from clicksieve.operators.staging import content_problems
 from clicksieve.plans import layout
@@ -29,8 +29,8 @@ def start_burst_alerts(
         .agg(F.count("*").alias("clicks_in_minute"))
         .where(F.col("clicks_in_minute") > max_clicks)
     )
-    keys, week = ["ad_id", "ip_address", "minute_start"], week_of(utc_date(F.col("minute_start")))
-    return _keep_current(warehouse, layout.BURST_ALERTS, bursts, keys, week, interval)
+    keys, day = ["ad_id", "ip_address", "minute_start"], utc_date(F.col("minute_start"))
+    return _keep_current(warehouse, layout.BURST_ALERTS, bursts, keys, day, interval)
 
 
 def start_quality_monitor(warehouse: Warehouse, clicks: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -1,13 +1,14 @@
 """Starting a stream that writes to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.plans import layout
-from clicksieve.session import is_local
+from clicksieve.session import session_settings
+from clicksieve.sources import files
 from clicksieve.sources.scratch import scratch_scope
 from clicksieve.sources.warehouse import Warehouse
 
@@ -22,21 +23,8 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that starts in the block the settings for its state, unless the session has chosen others."""
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Each partition keeps a store of its own and is never coalesced, so one machine should not have 200.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+class CheckpointChanged(RuntimeError):
+    """A table was filled by a stream whose checkpoint is gone, so it is unknown which input it already holds."""
 
 
 def start_stream(
@@ -51,19 +39,26 @@ def start_stream(
     ``table`` is the one that ``store`` writes last. After a stop Spark repeats the unfinished batch with the same rows
     and the same label, and the warehouse skips the writes that had finished. With an ``interval`` such as "1 minute"
     the stream runs until it is stopped. Without one it handles what has arrived and ends.
+
+    A label also names the stream. A new checkpoint starts a new stream, which would read old input again, so it is
+    refused if the table holds another stream's batches.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    spark, checkpoint = changes.sparkSession, warehouse.path(layout.CHECKPOINTS, table)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        label = f"batch_{number}"
-        if warehouse.has_label(table, label):
+        stream = "stream " + json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
+        label, last_label = f"{stream} batch {number}", warehouse.last_label(table) or ""
+        if last_label.startswith("stream ") and not last_label.startswith(stream):
+            raise CheckpointChanged(f"{table} holds {last_label}; restore {checkpoint} or use another warehouse")
+        if label == last_label:
             # The rows are stored, but Spark updates the stream's state only by computing them.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
             store(batch, label)
 
-    with _state_settings(changes.sparkSession):
+    with session_settings(spark, {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}):
         return (
             changes.writeStream.outputMode("update")
             .foreachBatch(store_batch)

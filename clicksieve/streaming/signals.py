@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicksieve.functions.times import utc_date, week_of
+from clicksieve.functions.times import utc_date
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.signals import fraud_signals, signal_clicks
 from clicksieve.operators.windows import BURST_SPAN
@@ -46,14 +46,14 @@ def start_signal_updates(
     """Upsert the signals that each batch of clicks changes, correcting earlier days when clicks come late.
 
     Exact distinct counts and sliding bursts cannot be updated from totals. So clicks are kept in a table partitioned by
-    week, and the batch computation is repeated for just the days and addresses that a batch touches.
+    day, and the batch computation is repeated for just the days and addresses that a batch touches.
     """
 
     def store(arrived: DataFrame, label: str) -> None:
-        warehouse.append(layout.SIGNAL_CLICKS, arrived, label, partition=week_of("as_of_date"))
+        warehouse.append(layout.SIGNAL_CLICKS, arrived, label, partition=F.col("as_of_date"))
         affected = materialize(_affected_days(arrived))
         days_needed = affected.select(F.explode(F.array("as_of_date", F.date_sub("as_of_date", 1))).alias("day"))
-        history = warehouse.read(layout.SIGNAL_CLICKS, partitions_of(days_needed, week_of("day")))
+        history = warehouse.read(layout.SIGNAL_CLICKS, partitions_of(days_needed, F.col("day")))
         signals = fraud_signals(materialize(_clicks_behind(history, affected)), performance, now)
         store_signals(warehouse, lookup(signals, affected, _ADDRESS_DAY, "left_semi"), label)
 

@@ -1,8 +1,14 @@
 """Live lists of addresses, judged on their whole history."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from clicksieve.functions.columns import present
 from clicksieve.functions.identifiers import salt
@@ -11,30 +17,50 @@ from clicksieve.operators.reports import connection_span, is_rapid
 from clicksieve.operators.rules import STANDARD_RULES
 from clicksieve.plans import layout
 from clicksieve.sources.scratch import materialize
-from clicksieve.sources.upsert import partitions_of, upsert
+from clicksieve.sources.upsert import upsert
 from clicksieve.sources.warehouse import Warehouse
 from clicksieve.streaming.runner import start_stream
 
 ADDRESS_BUCKETS = 16
 
+_TOTALS = "total_clicks long, latest long, earliest array<long>"
+
 
-def _click_totals(clicks: DataFrame, kept_times: int) -> DataFrame:
-    """Per address: its clicks, its latest time and its ``kept_times`` earliest ones.
+def _busy_addresses(clicks: DataFrame, max_clicks: int) -> DataFrame:
+    """The changed addresses with over ``max_clicks`` clicks, with their latest and earliest times in microseconds.
 
-    The rank filter also runs before the shuffle, so a hot address sends only a few times per task.
+    Clicks are totalled where they are read, so a hot address sends one row per batch of rows to the state store.
     """
-    clicks = clicks.where(present("ip_address"))
-    totals = clicks.groupBy("ip_address").agg(
-        F.count("*").alias("total_clicks"), F.max("click_time").alias("last_seen")
-    )
-    in_time_order = Window.partitionBy("ip_address").orderBy(F.col("click_time").asc_nulls_last())
-    earliest = (
-        clicks.withColumn("rank", F.row_number().over(in_time_order))
-        .where(F.col("rank") <= kept_times)
+    kept, columns = max_clicks + 1, ["ip_address", "total_clicks", "latest", "earliest"]
+
+    def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            addresses = pa.table(batch).sort_by("instant").group_by("ip_address", use_threads=False)
+            found = addresses.aggregate([([], "count_all"), ("instant", "max"), ("instant", "list")])
+            totals = [found[name] for name in ("ip_address", "count_all", "instant_max")]
+            yield from pa.table([*totals, pc.list_slice(found["instant_list"], 0, kept)], columns).to_batches()
+
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total, times = state.get if state.exists else (0, [])
+        for part in parts:
+            total += int(part["total_clicks"].sum())
+            times = sorted([*times, *(int(time) for own in part["times"] for time in own)])
+            times = times[:kept] + times[kept:][-1:]
+        state.update((total, times))
+        if total > max_clicks:
+            yield pd.DataFrame({"ip_address": key, "total_clicks": [total], "times": [times]})
+
+    known = F.array_compact("earliest")
+    times = F.when(F.size(known) == kept, F.array_append(known, F.col("latest"))).otherwise(known)
+    state = "total_clicks long, times array<long>"
+    return (
+        clicks.where(present("ip_address"))
+        .select("ip_address", F.unix_micros("click_time").alias("instant"))
+        .mapInArrow(subtotals, f"ip_address string, {_TOTALS}")
+        .select("ip_address", "total_clicks", times.alias("times"))
         .groupBy("ip_address")
-        .agg(F.collect_list("click_time").alias("earliest"))
+        .applyInPandasWithState(update, f"ip_address string, {state}", state, "update", "NoTimeout")
     )
-    return totals.join(earliest, "ip_address")
 
 
 def start_ip_watchlist(
@@ -42,40 +68,22 @@ def start_ip_watchlist(
     clicks: DataFrame,
     interval: str | None = None,
     max_clicks: int = STANDARD_RULES.max_ip_clicks,
+    buckets: int = ADDRESS_BUCKETS,
 ) -> StreamingQuery:
     """Keep a list of the addresses with more than ``max_clicks`` clicks, and the click time at which they got there.
 
-    A late click can make that time earlier, so each address's earliest times must be remembered. No streaming
-    aggregate keeps a bounded list; the running totals are a table instead, with a row of fixed size per address.
+    A late click can make that time earlier, so the state of an address holds its earliest times as well as its total.
+    A batch rewrites only those of the list's ``buckets`` in which a listed address has changed; keep their number.
     """
-    kept_times = max_clicks + 1
-    bucket = F.pmod(F.xxhash64("ip_address"), F.lit(ADDRESS_BUCKETS))
+    bucket = F.pmod(F.xxhash64("ip_address"), F.lit(buckets))
+    places = {"first_seen": 1, "last_seen": -1, "crossed_at": max_clicks + 1}
+    times = (F.timestamp_micros(F.try_element_at("times", F.lit(place))).alias(name) for name, place in places.items())
+    listed = _busy_addresses(clicks, max_clicks).select("ip_address", "total_clicks", *times)
 
-    def store(batch: DataFrame, label: str) -> None:
-        arrived = materialize(_click_totals(batch, kept_times))
-        warehouse.create_table(layout.IP_TOTALS, arrived.schema)
-        totals = materialize(
-            warehouse.read(layout.IP_TOTALS, partitions_of(arrived, bucket))
-            .join(arrived, "ip_address", "left_semi")
-            .unionByName(arrived)
-            .groupBy("ip_address")
-            .agg(
-                F.sum("total_clicks").alias("total_clicks"),
-                F.max("last_seen").alias("last_seen"),
-                F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, kept_times).alias("earliest"),
-            )
-        )
-        listed = totals.where(F.col("total_clicks") > max_clicks).select(
-            "ip_address",
-            "total_clicks",
-            F.get("earliest", 0).alias("first_seen"),
-            "last_seen",
-            F.get("earliest", max_clicks).alias("crossed_at"),
-        )
-        upsert(warehouse, layout.IP_WATCHLIST, listed, ["ip_address"], bucket, label)
-        upsert(warehouse, layout.IP_TOTALS, totals, ["ip_address"], bucket, label)
-
-    return start_stream(warehouse, layout.IP_TOTALS, clicks.select("ip_address", "click_time"), store, interval)
+    def store(changed: DataFrame, label: str) -> None:
+        upsert(warehouse, layout.IP_WATCHLIST, changed, ["ip_address"], bucket, label)
+
+    return start_stream(warehouse, layout.IP_WATCHLIST, listed, store, interval)
 
 
 def start_rapid_ip_alerts(warehouse: Warehouse, connections: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -101,10 +101,18 @@ def test_missing_inputs_are_named(spark, tmp_path):
         read_checked_raw_tables(spark, str(tmp_path))
 
 
+def test_bootstrap_accepts_numbers_that_arrive_as_text(spark, warehouse):
+    inputs = {table: input_frame(spark, table, [{}]) for table in RAW_TABLES}
+    as_text = {"clicks": F.lit(" 7"), "ctr": F.lit("0.25"), "impressions": F.lit("n/a")}
+    inputs["ad_performance"] = inputs["ad_performance"].withColumns(as_text)
+    loading.bootstrap_raw_layer(warehouse, inputs)
+    assert_rows(warehouse.read("raw.ad_performance").select(*as_text), [(7, 0.25, None)])
+
+
 def test_bootstrap_checks_every_schema_before_it_writes(spark, warehouse):
     inputs = {table: input_frame(spark, table) for table in RAW_TABLES}
-    inputs["ad_connections"] = inputs["ad_connections"].withColumn("conn_id", F.lit("1")).drop("email")
-    with pytest.raises(SchemaMismatch, match="conn_id should be bigint but is string; email .* is missing"):
+    inputs["ad_connections"] = inputs["ad_connections"].withColumn("conn_id", F.lit(1.5)).drop("email")
+    with pytest.raises(SchemaMismatch, match="conn_id should be bigint but is double; email .* is missing"):
         loading.bootstrap_raw_layer(warehouse, inputs)
     assert not Path(warehouse.root).exists()
 
@@ -122,9 +130,11 @@ def test_sync_copies_the_raw_tables_exactly_and_writes_results_back(spark, wareh
         database.write(read_table(spark, awkward_dir, table), table)
     assert database.read(spark, "raw_clicks", RAW_CLICKS).select(F.spark_partition_id()).distinct().count() == 3
 
+    warehouse.append("raw.raw_clicks", input_frame(spark, "raw_clicks", [{"ad_id": "from a log"}]))
     sync_database(warehouse, database, NOW)
     written = sync_database(warehouse, database, NOW)
+    assert_rows(warehouse.read("raw.raw_clicks").select("ad_id"), [("from a log",)])
     for table in RAW_TABLES:
-        assert_matches_sql(warehouse.read(f"raw.{table}"), f"FROM {table}", awkward_dir)
+        assert_matches_sql(warehouse.read(f"synced.{table}"), f"FROM {table}", awkward_dir)
     for table, sql in {"fraud_findings": TRUE_COUNT_FINDINGS_SQL, "conversion_funnel": CONVERSION_FUNNEL_SQL}.items():
         assert_matches_sql(database.read(spark, table, written[table]), sql, awkward_dir)

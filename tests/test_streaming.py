@@ -126,6 +126,16 @@ def test_a_load_whose_quarantine_fails_is_repeated_whole(spark, warehouse, inbox
     assert_rows(warehouse.read(layout.REJECTED_LINES).select("line_text"), [("1,1,7",)])
 
 
+def test_a_stream_with_a_new_checkpoint_is_refused(warehouse, deliver, monkeypatch):
+    deliver(start_quality_monitor, "raw_clicks", [{"click_time": NOW}])
+    monkeypatch.setattr(layout, "CHECKPOINTS", "other_checkpoints")
+    with pytest.raises(StreamingQueryException, match="CheckpointChanged"):
+        deliver(start_quality_monitor, "raw_clicks", [{"click_time": NOW}])
+    monkeypatch.undo()
+    deliver(start_quality_monitor, "raw_clicks", [{"click_time": NOW}])
+    assert_rows(warehouse.read(layout.HOURLY_QUALITY).select("total"), [(3,)])
+
+
 def test_one_click_is_kept_per_ad_address_and_second(replay, awkward_dir):
     kept = replay(start_click_deduplication, "raw_clicks", layout.UNIQUE_CLICKS)
     sql = f"SELECT DISTINCT ad_id, ip_inet, date_trunc('second', click_ts) AS click_second FROM ({STAGED_CLICKS_SQL})"
@@ -153,8 +163,7 @@ def test_hourly_quality_includes_late_ancient_and_future_clicks(replay, awkward_
     assert_matches_sql(replay(start_quality_monitor, "raw_clicks", layout.HOURLY_QUALITY), sql, awkward_dir)
 
 
-@pytest.mark.parametrize("crash_after", [layout.IP_WATCHLIST, layout.IP_TOTALS])
-def test_the_watchlist_goes_by_click_time_and_not_by_arrival(replay, crash_after):
+def test_the_watchlist_goes_by_click_time_and_not_by_arrival(replay):
     clicks_of = defaultdict(list)
     for click in CLICKS:
         clicks_of[click["ip_address"]].append(click["click_time"])
@@ -163,7 +172,7 @@ def test_the_watchlist_goes_by_click_time_and_not_by_arrival(replay, crash_after
         times = sorted(filter(None, clicks))
         if address is not None and len(clicks) > 10:
             expected.append((address, len(clicks), times[0], times[-1], times[10] if len(times) > 10 else None))
-    assert_rows(replay(start_ip_watchlist, "raw_clicks", layout.IP_WATCHLIST, crash_after), expected)
+    assert_rows(replay(start_ip_watchlist, "raw_clicks", layout.IP_WATCHLIST), expected)
 
 
 def test_clicks_without_a_time_count_towards_the_watchlist(warehouse, deliver):
@@ -200,8 +209,11 @@ def test_a_late_click_corrects_the_next_day_and_the_other_ads_of_its_address(spa
     now, performance = at("2024-01-29 12:00"), input_frame(spark, "ad_performance")
     arrivals = [("A", "2024-01-29 00:01"), ("A", "2024-01-28 23:58"), ("B", "2024-01-29 09:00")]
     clicks = [{"ad_id": ad, "ip_address": "a", "click_time": at(time)} for ad, time in arrivals]
+    files_of_the_day_before = []
     for click in clicks:
         deliver(partial(start_signal_updates, performance=performance, now=now), "raw_clicks", [click])
+        files_of_the_day_before.append(sorted(warehouse.read(layout.FRAUD_SIGNALS, ["2024-01-28"]).inputFiles()))
+    assert files_of_the_day_before[0] != files_of_the_day_before[1] == files_of_the_day_before[2]
     stored = warehouse.read(layout.FRAUD_SIGNALS)
     assert_rows(stored.select("ad_id", "burst_max_5min", "uniq_ads_ip_24h"), [("A", 1, 1), ("A", 2, 2), ("B", 1, 2)])
     assert_rows(stored, rows_of(fraud_signals(input_frame(spark, "raw_clicks", clicks), performance, now)))

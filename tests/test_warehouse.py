@@ -1,14 +1,16 @@
 """Stored tables, upserts and intermediate results."""
 
+import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clicksieve.concurrency import together
-from clicksieve.sources import files
+from clicksieve.sources import commits, files
 from clicksieve.sources.scratch import materialize, scratch_scope, shared_folder
 from clicksieve.sources.upsert import RepeatedKey, upsert
 from clicksieve.sources.warehouse import Warehouse
@@ -94,7 +96,7 @@ def test_an_upsert_that_stops_after_writing_its_files_loses_nothing(warehouse, m
 
     upsert_amounts(warehouse, STORED)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(files, "touch", stop)
+        patch.setattr(files, "write_text", stop)
         upsert_amounts(warehouse, [(MONDAY, "a", 9)])
     assert_table(warehouse, STORED)
     upsert_amounts(warehouse, [(MONDAY, "a", 9)])
@@ -129,11 +131,36 @@ def test_compacting_keeps_the_rows_the_partitions_and_the_last_label(spark, ware
     for _ in range(2):
         warehouse.compact(TABLE)
     assert_table(warehouse, STORED)
-    assert [folder.split("-")[-1] for folder in warehouse.superseded_folders(TABLE)] == ["batch_0", "batch_1"]
+    assert (len(warehouse.superseded_folders(TABLE)), warehouse.last_label(TABLE)) == (3, "batch_2")
     if partitioned:
         assert_rows(warehouse.read(TABLE, [MONDAY]), STORED[:2])
 
 
+def test_an_upsert_lists_as_much_after_a_thousand_commits_as_after_two(spark, warehouse, monkeypatch):
+    def listings_of_an_upsert():
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "find", find := Mock(wraps=files.find))
+            upsert_amounts(warehouse, STORED[:1])
+        return find.call_count
+
+    upsert_amounts(warehouse, STORED)
+    at_first, folder = listings_of_an_upsert(), warehouse.path(*TABLE.split("."))
+    latest = commits.latest_commit(spark, folder)
+    for number in range(latest.number + 1, 1001):
+        Path(commits.commit_path(folder, number)).write_text(json.dumps(latest._replace(number=number)._asdict()))
+    assert listings_of_an_upsert() == at_first == 1
+    assert commits.latest_commit(spark, folder).number == 1001
+    assert_table(warehouse, STORED)
+
+
+def test_appends_are_merged_so_that_few_folders_remain(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("clicksieve.sources.warehouse.APPENDS_PER_MERGE", 2)
+    for _ in range(5):
+        assert warehouse.append(TABLE, frame(spark, SCHEMA, STORED)) == 3
+    assert len({Path(file).parent for file in warehouse.read(TABLE).inputFiles()}) == 2
+    assert_table(warehouse, STORED * 5)
+
+
 def test_tables_can_be_registered_in_another_catalog(spark, warehouse):
     upsert_amounts(warehouse, STORED)
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_")
