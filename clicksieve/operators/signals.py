@@ -50,25 +50,21 @@ def signal_clicks(clicks: DataFrame) -> DataFrame:
 
 def daily_click_signals(clicks: DataFrame) -> DataFrame:
     """Per signal key: clicks, distinct devices and referrers, the night share and the largest burst."""
-    keyed = signal_clicks(clicks)
-    variety = keyed.groupBy(*SIGNAL_KEY).agg(
-        F.count_distinct("device_type").alias("uniq_devices_day"),
-        F.count_distinct("referrer_url").alias("uniq_referrers_day"),
-    )
-    # Beside two distinct counts, plain ones would cost a third copy of each click. They go with the bursts instead.
+    instants = clicks_per_instant(signal_clicks(clicks), [*BURST_KEY, "device_type", "referrer_url"])
     time = F.timestamp_micros("instant")
     night_clicks = F.sum(F.col("clicks") * as_bit(utc_hour(time) < NIGHT_ENDS_AT_HOUR))
-    volumes = (
-        trailing_counts(clicks_per_instant(keyed, BURST_KEY), BURST_KEY)
+    return (
+        trailing_counts(instants, BURST_KEY)
         .withColumn("as_of_date", utc_date(time))
         .groupBy(*SIGNAL_KEY)
         .agg(
             F.sum("clicks").alias("clicks_day"),
+            F.count_distinct("device_type").alias("uniq_devices_day"),
+            F.count_distinct("referrer_url").alias("uniq_referrers_day"),
             F.max("trailing_clicks").alias("burst_max_5min"),
             decimal_ratio(night_clicks, F.sum("clicks"), SIGNAL_RATE).alias("night_click_rate"),
         )
     )
-    return volumes.join(variety, list(SIGNAL_KEY))
 
 
 def recent_ads_per_ip(clicks: DataFrame, now: datetime) -> DataFrame:

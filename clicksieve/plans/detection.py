@@ -9,6 +9,7 @@ from clicksieve.concurrency import together
 from clicksieve.operators import rules
 from clicksieve.plans import layout
 from clicksieve.sources.exports import export_csv, read_csv, read_csv_export
+from clicksieve.sources.scratch import materialize
 from clicksieve.sources.warehouse import Warehouse
 
 FINDINGS_EXPORT = "fraud_findings"
@@ -30,7 +31,7 @@ def saved_findings(warehouse: Warehouse) -> DataFrame:
 
 def report_suspicious_traffic(warehouse: Warehouse, clicks: DataFrame) -> DataFrame:
     """Export the top addresses, the top ads and the hourly clicks behind the saved findings. Returns the hours."""
-    findings = saved_findings(warehouse)
+    findings = materialize(saved_findings(warehouse).select("ad_id", "ip_address", "total_clicks_ip"))
 
     def export(name: str, report: DataFrame) -> DataFrame:
         return read_csv(warehouse.spark, export_csv(report, warehouse.path(layout.EXPORTS, name)), report.schema)

@@ -96,6 +96,13 @@ def test_long_texts_are_read_only_where_they_are_needed(spark, small_dir, query)
     assert not re.search("referrer_url|user_agent", plan_of(query(spark, small_dir)))
 
 
+@pytest.mark.parametrize("query", [detection.detect_fraud, features.build_fraud_signals])
+def test_all_clicks_are_scanned_once(spark, small_dir, written_plans, query):
+    query(spark, small_dir)
+    scans = re.findall("FileScan .*raw_clicks.*", "".join(written_plans))
+    assert len([scan for scan in scans if "GreaterThanOrEqual(click_time," not in scan]) == 1
+
+
 def test_recency_filters_reach_the_scans(spark, small_dir):
     pushed = " ".join(re.findall("PushedFilters: .*", plan_of(training_data.labelled_signals(spark, small_dir))))
     assert "GreaterThanOrEqual(click_time," in pushed and "GreaterThanOrEqual(date," in pushed
