@@ -9,6 +9,7 @@ the weight of all edges.
 """
 
 import logging
+import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,12 +25,13 @@ log = logging.getLogger(__name__)
 
 NODE = ("node_type", "node")
 
-# Merging ends with the first level that adds less than this share to the gain so far.
-MIN_IMPROVEMENT = 0.01
 # The share of a move's gain that other moves to or from the same community may use up.
 CROWDING_TOLERANCE = 0.5
-# The moves to or from a community are ranked in one queue, and so in one task, per this much of its volume.
-VOLUME_PER_QUEUE = 10_000
+
+# The moves to or from a community queue in bands of their gain per volume, and within a band in random lots. So no
+# task ranks more than one lot, or more than the totals of a community's lots.
+_BANDS_PER_DOUBLING = 8
+_LOTS_PER_BAND = 1024
 
 
 def typed_nodes(edges: DataFrame) -> DataFrame:
@@ -41,11 +43,16 @@ def typed_nodes(edges: DataFrame) -> DataFrame:
     return ends.groupBy(*NODE).agg(F.sum("weight").alias("volume"))
 
 
-def find_communities(edges: DataFrame, source_types: Collection[str], seed: int = 42) -> DataFrame:
+def find_communities(
+    edges: DataFrame, source_types: Collection[str], seed: int = 42, tolerance: float = 0.005
+) -> DataFrame:
     """Each node of a typed graph with its ``volume``, ``community`` and ``community_size``.
 
     ``source_types`` are the node types on one side of the graph. Communities are numbered from 0, largest first.
     The result depends on the graph and the seed alone, and no community spans two connected components.
+
+    Nodes are moved again and again while a round of moves raises modularity by more than ``tolerance``. Merging, before
+    and after that, goes on until no two communities would gain by it.
     """
     edges = materialize(edges)
     total_volume = 2.0 * (edges.agg(F.sum("weight")).first()[0] or 1)
@@ -56,8 +63,14 @@ def find_communities(edges: DataFrame, source_types: Collection[str], seed: int
         "id", "volume", F.col("node_type").isin(*source_types).alias("is_source"), F.col("id").alias("community")
     )
     members = materialize(follow_all(members, "community", _merge_levels(links, total_volume, seed)))
-    for side in (F.col("is_source"), ~F.col("is_source")):
-        members = materialize(_move_nodes(links, members, side, total_volume, seed))
+    rise = math.inf
+    while rise > tolerance:
+        rise = 0.0
+        for side in (F.col("is_source"), ~F.col("is_source")):
+            moved, gain = _with_total_gain(_move_nodes(links, members, side, total_volume, seed))
+            members, rise = moved.drop("gain"), rise + 2 * gain / total_volume
+    between = _contracted(links, members.select(F.col("id").alias("node"), F.col("community").alias("parent")))
+    members = materialize(follow_all(members, "community", _merge_levels(between, total_volume, seed)))
 
     sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
     ranks, _ = number_rows(sizes, [F.col("community_size").desc(), "community"], "rank")
@@ -72,19 +85,25 @@ def _with_node_ids(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
+def _with_total_gain(moves: DataFrame) -> tuple[DataFrame, float]:
+    stored = materialize(moves)
+    return stored, stored.agg(F.sum("gain")).first()[0] or 0.0
+
+
+def _contracted(links: DataFrame, step: DataFrame) -> DataFrame:
+    return materialize(contract(links, step).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+
+
 def _merge_levels(links: DataFrame, total_volume: float, seed: int) -> list[DataFrame]:
-    """The merge step of each level. Every merge raises modularity."""
+    """The merge step of each level. Every merge raises modularity, and a level has one as long as any merge would."""
     steps = []
-    gained = 0.0
     while True:
-        step = materialize(_merges(links, total_volume, seed + len(steps)))
-        steps.append(step)
-        merges, gain = step.agg(F.count("*"), or_else(F.sum("gain"), 0.0)).first()
-        gained += gain
-        log.info("level %d: %d merges, modularity about %.4f", len(steps), merges, 2 * gained / total_volume)
-        if gain <= MIN_IMPROVEMENT * gained:
+        step, gain = _with_total_gain(_merges(links, total_volume, seed + len(steps)))
+        if not gain:
             return steps
-        links = materialize(contract(links, step).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        steps.append(step)
+        log.info("level %d raises modularity by about %.5f", len(steps), 2 * gain / total_volume)
+        links = _contracted(links, step)
 
 
 def _merges(links: DataFrame, total_volume: float, seed: int) -> DataFrame:
@@ -104,7 +123,7 @@ def _merges(links: DataFrame, total_volume: float, seed: int) -> DataFrame:
         .where((lead > 0) | ((lead == 0) & (target_draw > own_draw)))
     )
     feasible = lookup(wishes, wishes.select(F.col("source").alias("target")), ["target"], "left_anti", match_nulls=True)
-    admitted = _uncrowded(feasible, "target", "target_volume", total_volume)
+    admitted = _uncrowded(feasible, "target", total_volume)
     return admitted.select(F.col("source").alias("node"), F.col("target").alias("parent"), "gain")
 
 
@@ -129,7 +148,6 @@ def _move_nodes(links: DataFrame, members: DataFrame, side: Column, total_volume
         _attraction(F.col("community_volume"), total_volume).alias("attraction"),
         F.xxhash64(F.lit(seed), "community").alias("draw"),
         F.col("community").alias("target"),
-        F.col("community_volume").alias("target_volume"),
     )
     wishes = (
         lookup(lookup(ties, volumes, ["community"]), movers, ["source"], "inner")
@@ -139,8 +157,8 @@ def _move_nodes(links: DataFrame, members: DataFrame, side: Column, total_volume
         .withColumn("gain", F.col("attraction") - _attraction(F.col("home_volume") - F.col("volume"), total_volume))
         .where(F.col("gain") > 0)
     )
-    moves = _uncrowded(_uncrowded(wishes, "target", "target_volume", total_volume), "home", "home_volume", total_volume)
-    moved = members.join(moves.select(F.col("source").alias("id"), "target"), "id", "left")
+    moves = _uncrowded(_uncrowded(wishes, "target", total_volume), "home", total_volume)
+    moved = members.join(moves.select(F.col("source").alias("id"), "target", "gain"), "id", "left")
     return moved.withColumn("community", F.coalesce("target", "community")).drop("target")
 
 
@@ -149,17 +167,23 @@ def _attraction(other_volume: Column, total_volume: float) -> Column:
     return F.col("weight") - F.col("volume") * (other_volume / total_volume)
 
 
-def _uncrowded(moves: DataFrame, community: str, community_volume: str, total_volume: float) -> DataFrame:
+def _uncrowded(moves: DataFrame, community: str, total_volume: float) -> DataFrame:
     """The moves that still pay once the better moves to (or from) the same community have been made.
 
-    Each gain assumes that nobody else moves, so without this check a hub would swallow all of its neighbours. The
-    moves of a large community wait in several queues, each of which stands for an equal part of the crowd.
+    Each gain assumes that nobody else moves, so without this check a hub would swallow all of its neighbours.
     """
-    queues = F.ceil(F.col(community_volume) / VOLUME_PER_QUEUE)
-    queue = Window.partitionBy(community, F.pmod(F.xxhash64("source"), queues)).orderBy(F.col("gain").desc(), "source")
-    volume_ahead = (F.sum("volume").over(queue) - F.col("volume")) * queues
+    band = F.floor(F.log2(F.col("volume") / F.col("gain")) * _BANDS_PER_DOUBLING)
+    lot = band * _LOTS_PER_BAND + F.pmod(F.xxhash64("source"), F.lit(_LOTS_PER_BAND))
+    queued = materialize(moves.withColumn("_lot", lot))
+
+    def volume_before(group: list[str], order: str) -> Column:
+        return F.sum("volume").over(Window.partitionBy(*group).orderBy(order)) - F.col("volume")
+
+    lots = queued.groupBy(community, "_lot").agg(F.sum("volume").alias("volume"))
+    starts = lots.select(community, "_lot", volume_before([community], "_lot").alias("_ahead"))
     return (
-        moves.withColumn("_loss", F.col("volume") * (volume_ahead / total_volume))
-        .where(F.col("_loss") < CROWDING_TOLERANCE * F.col("gain"))
-        .drop("_loss")
+        queued.join(starts, [community, "_lot"])
+        .withColumn("_ahead", F.col("_ahead") + volume_before([community, "_lot"], "source"))
+        .where(F.col("volume") * (F.col("_ahead") / total_volume) < CROWDING_TOLERANCE * F.col("gain"))
+        .select(*moves.columns)
     )
