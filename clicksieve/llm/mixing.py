@@ -70,8 +70,10 @@ def plan_mix(
         F.pmod(draw, F.lit(BUCKETS_PER_CLASS)).alias("bucket"),
     )
     results = ["size", "source_size", "target", "copies"]
+    # The caller's columns travel under numbers: none can clash, and Spark still leaves out those that nobody reads.
+    carried = {number: name for number, name in enumerate(docs.columns) if name.lower() not in results}
     rows = docs.select(
-        F.struct("*").dropFields(*results).alias("row"),
+        *(F.col(f"`{name.replace('`', '``')}`").alias(f"_{number}") for number, name in carried.items()),
         "source",
         word_count("text").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
@@ -86,7 +88,7 @@ def plan_mix(
         rows.join(_bucket_starts(buckets, targets, seed), "place")
         .withColumn("start", start)
         .withColumn("copies", (F.floor(F.col("start") + expected) - F.floor("start")).cast("long"))
-        .select("row.*", *results)
+        .select(*(F.col(f"_{number}").alias(name) for number, name in carried.items()), *results)
     )
 
 
