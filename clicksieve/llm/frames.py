@@ -64,13 +64,22 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return _unpack(rows.withColumn(packed, result), packed)
 
 
-def attach(rows: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
-    """``rows`` with the columns of ``results``, whose first column is a unique key: ``doc``, or else ``key``."""
+def attach(
+    rows: DataFrame,
+    results: DataFrame,
+    key: Column | None = None,
+    finish: Callable[[Column], Column] = lambda result: result,
+) -> DataFrame:
+    """``rows`` with the columns of ``results``, whose first column is a unique key: ``doc``, or else ``key``.
+
+    ``finish`` turns the struct of those columns into the one to add. It is the place for a last step in Python, after
+    which Spark would no longer know how the results are partitioned, and would shuffle them again for this join.
+    """
     key_name = _spare_name(rows)
     packed = f"{key_name}_"
     table = results.select(results[0].alias(key_name), F.struct(*results.columns[1:]).alias(packed))
     joined = rows.withColumn(key_name, document_key() if key is None else key).join(table, key_name, "left")
-    return _unpack(joined.drop(key_name), packed)
+    return _unpack(joined.drop(key_name).withColumn(packed, finish(F.col(packed))), packed)
 
 
 def pick(docs: DataFrame, chosen: DataFrame) -> DataFrame:

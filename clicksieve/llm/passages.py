@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import or_else
@@ -20,11 +20,8 @@ from clicksieve.llm.frames import colliding
 from clicksieve.llm.words import AT_WHITESPACE, Words, map_texts, shingle_hashes, struct_lists
 
 
-def remove_passages(texts: DataFrame, passage_words: int) -> DataFrame:
-    """``texts`` without the words of any window that has occurred before, by ``doc`` and position.
-
-    Adds ``passage_words_removed``, and ``shares_passage``, which is true for the first occurrence too.
-    """
+def mark_passages(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Add to ``doc`` and ``text`` what ``without_passages`` needs to know about the other texts."""
     windows = _Windows(passage_words)
     minima = map_texts(windows.minima, "text", "array<struct<position: long, minimum: long>>")
     nominees = colliding(texts.select("doc", F.inline(minima)), "minimum")
@@ -39,20 +36,19 @@ def remove_passages(texts: DataFrame, passage_words: int) -> DataFrame:
         .groupBy("first.doc")
         .agg(F.collect_list("first.start").alias("originals"), F.bool_or("is_shared").alias("is_shared"))
     )
+    return texts.join(nominated, "doc", "left").join(originals, "doc", "left")
 
-    cut = F.arrow_udf(windows.cut, "struct<text: binary, words: long>")
-    if_nominated = F.when(F.col("nominated").isNotNull(), F.col("text").cast("binary"))
-    return (
-        texts.join(nominated, "doc", "left")
-        .join(originals, "doc", "left")
-        .withColumn("cut", cut(if_nominated, "nominated", "originals"))
-        .withColumn("text", F.coalesce(F.col("cut.text").cast("string"), "text"))
-        .select(
-            *texts.columns,
-            F.col("cut.words").alias("passage_words_removed"),
-            (or_else("is_shared", False) | (F.col("cut.words") > 0)).alias("shares_passage"),
-        )
-    )
+
+def without_passages(marked: Column, passage_words: int) -> tuple[Column, Column, Column]:
+    """For a marked row as a struct: its text without the windows that occurred before, by ``doc`` and position.
+
+    Also gives the number of words removed, and whether the text shares a window, even as its first occurrence.
+    """
+    cutter = F.arrow_udf(_Windows(passage_words).cut, "struct<text: binary, words: long>")
+    if_nominated = F.when(marked["nominated"].isNotNull(), marked["text"].cast("binary"))
+    cut = cutter(if_nominated, marked["nominated"], marked["originals"])
+    shares = or_else(marked["is_shared"], False) | (cut["words"] > 0)
+    return F.coalesce(cut["text"].cast("string"), marked["text"]), cut["words"], shares
 
 
 def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

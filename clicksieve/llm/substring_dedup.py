@@ -11,8 +11,9 @@ from clicksieve.functions.columns import let, or_else
 from clicksieve.llm.frames import attach, colliding, distinct_texts, keyed_texts, store
 from clicksieve.llm.minhash import MinHash, cluster_paragraphs
 from clicksieve.llm.mixing import word_count
-from clicksieve.llm.passages import remove_passages
+from clicksieve.llm.passages import mark_passages, without_passages
 from clicksieve.operators.joins import lookup
+from clicksieve.sources.scratch import materialize_job
 
 _PARAGRAPH_END = "\n"
 
@@ -34,16 +35,7 @@ def remove_repeated_substrings(
     """
     if not 1 <= minhash.shingle_words <= paragraph_words or passage_words < 1:
         raise ValueError("a paragraph must hold a whole shingle, and shingles and passages at least one word")
-    paragraphs = _paragraphs(docs, paragraph_words)
-    keepers = store(_keepers(docs, paragraphs, minhash))
-
-    is_repeat = F.struct("doc", "line") != F.col("keeper")
-    removal = F.struct("line", F.col("keeper.doc.id").alias("kept_doc_id"), F.col("keeper.line").alias("kept_line"))
-    shared = store(
-        lookup(paragraphs.drop("paragraph"), keepers, ["digest"], "inner")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(F.when(is_repeat, removal))).alias("removals"))
-    )
+    shared = materialize_job(docs.sparkSession, lambda: _shared_paragraphs(docs, paragraph_words, minhash))
 
     def without_removals(lines: Column) -> Column:
         removed = F.col("removals.line")
@@ -56,14 +48,29 @@ def remove_repeated_substrings(
         .withColumn("trimmed", F.when(F.col("removals").isNotNull(), let(_lines(), without_removals)))
         .select("doc", F.coalesce("trimmed.text", "text").alias("text"), "removals", "trimmed.words")
     )
-    results = remove_passages(trimmed, passage_words).select(
-        "doc",
-        "text",
-        F.coalesce("removals", F.array()).alias("removals"),
-        (or_else("words", 0) + F.col("passage_words_removed")).alias("removed_words"),
-        (F.col("removals").isNotNull() | F.col("shares_passage")).alias("shares_text"),
+
+    def finish(marked: Column) -> Column:
+        text, cut_words, shares_passage = without_passages(marked, passage_words)
+        return F.struct(
+            text.alias("text"),
+            F.coalesce(marked["removals"], F.array()).alias("removals"),
+            (or_else(marked["words"], 0) + cut_words).alias("removed_words"),
+            (marked["removals"].isNotNull() | shares_passage).alias("shares_text"),
+        )
+
+    return attach(docs, mark_passages(trimmed, passage_words), finish=finish)
+
+
+def _shared_paragraphs(docs: DataFrame, paragraph_words: int, minhash: MinHash) -> DataFrame:
+    """The ``removals``, perhaps none, of each ``doc`` that has a paragraph in a cluster."""
+    paragraphs = _paragraphs(docs, paragraph_words)
+    is_repeat = F.struct("doc", "line") != F.col("keeper")
+    removal = F.struct("line", F.col("keeper.doc.id").alias("kept_doc_id"), F.col("keeper.line").alias("kept_line"))
+    return store(
+        lookup(paragraphs.drop("paragraph"), store(_keepers(docs, paragraphs, minhash)), ["digest"], "inner")
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_set(F.when(is_repeat, removal))).alias("removals"))
     )
-    return attach(docs, results)
 
 
 def _lines() -> Column:

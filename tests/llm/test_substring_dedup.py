@@ -3,10 +3,11 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicksieve.llm.frames import distinct_texts
 from clicksieve.llm.minhash import MinHash
-from clicksieve.llm.passages import remove_passages
+from clicksieve.llm.passages import mark_passages, without_passages
 from clicksieve.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpora import (
     Prose,
@@ -72,7 +73,8 @@ def test_passages_match_brute_force(spark, size):
             seen.add(window)
         expected.append([word for place, word in enumerate(words) if place not in cut])
 
-    cleaned = remove_passages(distinct_texts(documents(spark, texts)), size).selectExpr("doc.id AS doc_id", "text")
+    marked = mark_passages(distinct_texts(documents(spark, texts)), size)
+    cleaned = marked.select("doc.id", without_passages(F.struct(*marked.columns), size)[0]).toDF("doc_id", "text")
     assert [(text or "").split() for text in by_id(cleaned, "text")] == expected
 
 
