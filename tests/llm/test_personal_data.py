@@ -60,7 +60,8 @@ def test_patterns_discover_values_that_vouch_for_further_patterns(spark):
     local = [f"555-02{number:02}" for number in range(12)]
     first_hop = [f"please call {number}" for number in local]
     second_hop = [f"my fax: {number}" for number in local]
-    probes = ["please call 555-0300 now", "my fax: 555-0400", "order 555-0500 shipped", "please call me", "see 555-0200"]
+    probes = ["please call 555-0300 now", "my fax: 555-0400", "order 555-0500 shipped", "please call me"]
+    probes.append("see 555-0200")
     texts = [*probes, *seeds, *first_hop, *second_hop]
     assert masked(spark, texts)[:5] == ["please call <phone> now", "my fax: <phone>", *probes[2:4], "see <phone>"]
     assert masked(spark, texts, rounds=1)[:2] == ["please call <phone> now", probes[1]]

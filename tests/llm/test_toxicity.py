@@ -48,7 +48,8 @@ def model(spark):
 
 
 def test_disguised_insults_are_found(spark, model):
-    disguised = ["GRUMBLEWIT", "grum.ble-wit", "s n o r f h e a d", "snorxfhead", "dweeezil", "grumb1lewit", "a,dweezil"]
+    disguised = ["GRUMBLEWIT", "grum.ble-wit", "s n o r f h e a d", "snorxfhead", "dweeezil", "grumb1lewit"]
+    disguised.append("so,dweezil")
     prose = Prose(seed=1)
     texts = [f"{prose.words(20)} {word} {prose.words(20)}" for word in [*disguised, *[""] * 50]]
     assert by_id(model.predict(documents(spark, texts)), "predicted") == [1] * len(disguised) + [0] * 50
