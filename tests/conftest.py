@@ -8,12 +8,19 @@ from clicksieve.session import build_session, session_settings
 from clicksieve.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.builders import write_tables
+from tests.plan_checks import UNSCALABLE, plan_of
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.sql.maxMetadataStringLength": "10000",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A local session that, like a cluster, tries a failed task again."""
-    session = build_session("local[*, 2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*, 2]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -61,3 +68,24 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), Warehouse.fresh(spark).prefix)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of everything that gets written, intermediate results included."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(record))
+    return plans
+
+
+@pytest.fixture
+def only_scalable_plans(written_plans):
+    """Fail a test that has written anything by pairing all rows, in one window, or through row-wise Python."""
+    yield
+    assert not [match[0] for match in map(UNSCALABLE.search, written_plans) if match]

@@ -20,6 +20,8 @@ from tests import brute_force
 from tests.builders import at, frame, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 
 def test_planted_outliers_get_the_highest_scores(spark):
     crowd = np.random.default_rng(0).normal(size=(990, 2)).tolist()

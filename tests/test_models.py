@@ -27,6 +27,8 @@ from tests.brute_force import logistic_coefficients, roc_auc, sigmoid
 from tests.builders import at, frame, input_frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 
 @pytest.fixture(scope="module")
 def ad_days(medium_dir):

@@ -18,6 +18,8 @@ from clicksieve.session import session_settings
 from tests.builders import at, frame, input_frame
 from tests.comparison import assert_rows, rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 
 @pytest.fixture
 def many_ranges(spark):

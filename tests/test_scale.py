@@ -1,8 +1,6 @@
 """What must hold on a cluster: lean scans, no plan that ends in one task, split hot keys and safe retries."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark import TaskContext
@@ -17,19 +15,10 @@ from clicksieve.session import session_settings
 from clicksieve.sources.scratch import materialize
 from tests.builders import input_frame
 from tests.comparison import assert_rows
+from tests.plan_checks import UNSCALABLE, plan_of
 from tests.test_queries_against_sql import EXPECTED
 
 ROWS = 300_000
-UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
-)
-
-
-def plan_of(rows):
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
-        with redirect_stdout(io.StringIO()) as printed:
-            rows.explain()
-    return printed.getvalue()
 
 
 def largest_partition(rows):
@@ -38,20 +27,6 @@ def largest_partition(rows):
     return tasks.groupBy("task").count().agg(F.max("count")).first()[0]
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of everything that gets written, intermediate results included."""
-    plans, frame_type = [], type(spark.range(0))
-    writer_of = frame_type.write.fget
-
-    def record(rows):
-        plans.append(plan_of(rows))
-        return writer_of(rows)
-
-    monkeypatch.setattr(frame_type, "write", property(record))
-    return plans
-
-
 @pytest.fixture
 def nothing_is_small(spark):
     settings = {

@@ -28,6 +28,8 @@ from tests import awkward_tables
 from tests.builders import arrow_table, at, input_frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 TABLES = awkward_tables.build()
 CLICKS = TABLES["raw_clicks"]
 
