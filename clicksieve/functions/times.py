@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -33,7 +34,7 @@ def as_utc(moment: datetime) -> datetime:
 
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def period_number(epoch_micros: Column, period: timedelta) -> Column:

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import any_of, present
 from clicksieve.functions.emails import mailbox_of
 from clicksieve.functions.text import lower_trimmed, null_if_empty
-from clicksieve.functions.times import micros
-from clicksieve.operators.windows import clicks_per_instant, with_neighbours
+from clicksieve.functions.times import MICROSECOND, micros, period_number
+from clicksieve.operators.joins import lookup
+from clicksieve.operators.windows import with_instant, with_neighbours
 
 IMPOSSIBLE_TRAVEL = timedelta(minutes=10)
 
@@ -62,34 +63,53 @@ def identity_hubs(log: DataFrame, rules: Sequence[HubRule] = HUB_RULES) -> DataF
 def multi_country_emails(log: DataFrame, span: timedelta = IMPOSSIBLE_TRAVEL) -> DataFrame:
     """Emails that clicked from two countries within ``span``, with the clicks that are in such a conflict.
 
-    No pairs of clicks are formed. In time order, the nearest click from another country is the one just across the
-    last change of country, so one pass in each direction over slices of the email's timeline finds it.
+    No pairs of clicks are formed, and no window holds clicks. They are folded into *stays*, one per email, country and
+    period of one ``span``. Only the clicks of stays that come near another country's are looked at again.
     """
+    instant = F.col("instant")
     located = with_normal_email(log).withColumn("country", F.upper(null_if_empty(F.trim("country"))))
-    instants = clicks_per_instant(located.where(present("email", "country")), ["email", "country"])
-    sliced = with_neighbours(instants, back=span, ahead=span)
+    clicks = with_instant(located.where(present("email", "country"))).select(
+        "email", "country", instant, period_number(instant, max(span, MICROSECOND)).alias("period")
+    )
+    stay = ["email", "country", "period"]
+    stays = clicks.groupBy(*stay).agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
 
-    def distance_to_other_country(*order: Column) -> Column:
-        timeline = Window.partitionBy("email", "slice").orderBy(*order)
-        across_change = F.when(F.lag("country").over(timeline) != F.col("country"), F.lag("instant").over(timeline))
-        return F.abs(F.col("instant") - F.last(across_change, ignorenulls=True).over(timeline))
+    def in_conflict(start: Column, end: Column) -> Column:
+        return F.col("shares_period") | (F.least(start - F.col("before"), F.col("after") - end) <= micros(span))
 
-    nearest = F.least(
-        distance_to_other_country(F.asc("instant"), F.asc("country")),
-        distance_to_other_country(F.desc("instant"), F.desc("country")),
-    )
+    suspect = _with_other_countries(stays, span).where(in_conflict(F.col("first"), F.col("last")))
     return (
-        sliced.withColumn("nearest", nearest)
-        .where(F.col("is_own") & (F.col("nearest") <= micros(span)))
+        lookup(clicks, suspect, stay, "inner")
+        .where(in_conflict(instant, instant))
         .groupBy("email")
         .agg(
-            F.sum("clicks").alias("conflict_clicks"),
+            F.count("*").alias("conflict_clicks"),
             F.count_distinct("country").alias("countries"),
-            F.timestamp_micros(F.min("instant")).alias("first_conflict"),
+            F.timestamp_micros(F.min(instant)).alias("first_conflict"),
         )
     )
 
 
+def _with_other_countries(stays: DataFrame, span: timedelta) -> DataFrame:
+    """Add whether a stay ``shares_period`` with another, and the nearest click from abroad ``before`` and ``after``.
+
+    In time order, the nearest stay in another country is the one just across the last change of country.
+    """
+    nearby = Window.partitionBy("email", "slice")
+
+    def across_change(edge: str, timeline: WindowSpec) -> Column:
+        crossed = F.when(F.lag("country").over(timeline) != F.col("country"), F.lag(edge).over(timeline))
+        return F.last(crossed, ignorenulls=True).over(timeline)
+
+    others = {
+        "shares_period": F.count("*").over(nearby.orderBy("period").rangeBetween(0, 0)) > 1,
+        "before": across_change("last", nearby.orderBy("period", "last", "country")),
+        "after": across_change("first", nearby.orderBy(F.desc("first"), "country")),
+    }
+    sliced = with_neighbours(stays.withColumn("instant", F.col("first")), back=span, ahead=span)
+    return sliced.withColumns(others).where("is_own").select(*stays.columns, *others)
+
+
 def email_variant_groups(log: DataFrame) -> DataFrame:
     """Mailboxes that pose as several emails through plus tags, dots and underscores."""
     return (

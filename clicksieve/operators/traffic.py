@@ -1,17 +1,18 @@
 """Which clicks are valid, where they come from, and which sign-ins they explain."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.addresses import BROADCAST_IP, ipv4_to_int, validate_ipv4
 from clicksieve.functions.columns import or_else, present
 from clicksieve.functions.text import null_if_empty
-from clicksieve.functions.times import MINUTE, SECOND, floor_time, is_ancient, is_future, period_number, utc_date
+from clicksieve.functions.times import SECOND, floor_time, is_ancient, is_future, micros, period_number, utc_date
 from clicksieve.functions.web import is_bot_user_agent
 from clicksieve.operators.joins import attach_ad_attributes, lookup
-from clicksieve.operators.windows import BURST_KEY
+from clicksieve.operators.windows import BURST_KEY, GAP_SLICES
 
 VALID = "valid"
 VERDICTS = ("bad_time", "bad_address", "robot", "duplicate", "suspected", VALID)
@@ -57,32 +58,20 @@ def traffic_statement(judged: DataFrame, ads: DataFrame) -> DataFrame:
 def attribute_sign_ins(connections: DataFrame, clicks: DataFrame) -> DataFrame:
     """Credit each connection to the latest click of its ad and address up to then, the lower ``click_id`` on ties.
 
-    Clicks and connections are folded into one timeline, which is searched minute by minute. A second window, with one
-    row per minute, supplies the last click before each minute, so no task sorts all the clicks of a busy pair.
+    Clicks and connections are folded into one timeline, of which no task sorts more than a short slice.
     """
     instant, place = F.col("instant"), [*BURST_KEY, "instant"]
     asked = connections.withColumn("instant", F.unix_micros("connection_datetime"))
     events = clicks.select(*BURST_KEY, F.unix_micros("click_time").alias("instant"), "click_id")
+    click = F.when(present("click_id"), F.struct(instant, F.bitwise_not("click_id").alias("inverse_id")))
     timeline = (
         events.unionByName(asked.select(*place, "conn_id"), allowMissingColumns=True)
         .where(present(*place))
-        .withColumn("minute", period_number(instant, MINUTE))
-    )
-    click = F.when(present("click_id"), F.struct(instant, F.bitwise_not("click_id").alias("inverse_id")))
-    earlier_minutes = Window.partitionBy(*BURST_KEY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(*BURST_KEY, "minute")
-        .agg(F.max(click).alias("carried"), F.count("conn_id").alias("asked_in_minute"))
-        .withColumn("carried", F.max("carried").over(earlier_minutes))
-        .where(F.col("asked_in_minute") > 0)
+        .groupBy(*place)
+        .agg(F.min("click_id").alias("click_id"), (F.count("conn_id") > 0).alias("is_asked"))
+        .withColumn("click", click)
     )
-    nearby = (
-        timeline.groupBy(*place, "minute")
-        .agg(F.min("click_id").alias("click_id"), F.count("conn_id").alias("asked"))
-        .withColumn("nearby", F.max(click).over(Window.partitionBy(*BURST_KEY, "minute").orderBy(instant)))
-        .where(F.col("asked") > 0)
-    )
-    answers = nearby.join(carried, [*BURST_KEY, "minute"]).select(*place, F.coalesce("nearby", "carried").alias("last"))
+    answers = _with_click_before(timeline, GAP_SLICES).select(*place, F.coalesce("click", "before").alias("last"))
     status = F.when(~present(*place), "incomplete").when(present("last"), "attributed").otherwise("no_click")
     return lookup(asked, answers, place).select(
         "conn_id",
@@ -92,6 +81,28 @@ def attribute_sign_ins(connections: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
+def _with_click_before(timeline: DataFrame, slices: Sequence[timedelta]) -> DataFrame:
+    """The rows with ``is_asked``, and the last ``click`` of their pair ``before`` them.
+
+    A window searches a row's own slice. The last click before that slice comes from a timeline with a row per slice.
+    """
+
+    def earlier(*partition: str) -> Column:
+        in_time_order = Window.partitionBy(*BURST_KEY, *partition).orderBy("instant")
+        return F.max("click").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    if not slices:
+        return timeline.withColumn("before", earlier()).where("is_asked")
+    sliced = timeline.withColumn("slice", period_number(F.col("instant"), slices[0]) * micros(slices[0]))
+    coarser = sliced.groupBy(*BURST_KEY, F.col("slice").alias("instant")).agg(
+        F.max("click").alias("click"), F.bool_or("is_asked").alias("is_asked")
+    )
+    carried = _with_click_before(coarser, slices[1:]).select(*BURST_KEY, "instant", "before")
+    nearby = sliced.withColumn("nearby", earlier("slice")).where("is_asked")
+    found = lookup(nearby, carried.withColumnRenamed("instant", "slice"), [*BURST_KEY, "slice"])
+    return found.select(*timeline.columns, F.coalesce("nearby", "before").alias("before"))
+
+
 def country_lookup(log: DataFrame) -> DataFrame:
     """For each address and block of 256 in the account log: its commonest ``country`` and that country's share."""
     sightings = (

@@ -1,28 +1,29 @@
 """Time windows per ad or address that stay parallel when one ad or address holds most of the clicks.
 
 A window partitioned by the key alone would sort all of a hot key's clicks in one task. Here clicks are first
-counted per key and instant, which folds any number of copies into one row, and windows are partitioned by the
-key and a slice of time. The size of a partition is thus bounded by the length of its slice, whatever the size
-of the table.
+counted per key and instant, which folds any number of copies into one row. Windows over instants then see only short
+ticks of a key's timeline, and what lies further away comes from windows that hold one row per tick. So the size of a
+partition has a bound whatever the size of the table, and even a flood that lasts a few seconds is spread out.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import or_else, present
 from clicksieve.functions.identifiers import salt
-from clicksieve.functions.times import MINUTE, SECOND, micros, period_number
+from clicksieve.functions.times import HOUR, MICROSECOND, SECOND, micros, period_number
 from clicksieve.operators.joins import lookup
 
 BURST_KEY = ("ad_id", "ip_address")
 BURST_SPAN = timedelta(minutes=5)
 
 # Longer slices copy fewer rows as context, and shorter ones cut a hot key into more tasks.
-SPANS_PER_SLICE = 3
-GAP_SLICE = MINUTE
+SPANS_PER_SLICE = 12
+TICKS_PER_SPAN = 3000
+GAP_SLICES = (SECOND / 10, HOUR)
 
 
 def with_instant(clicks: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def with_neighbours(instants: DataFrame, back: timedelta, ahead: timedelta = tim
 
     A row looks ``back`` and ``ahead`` in time. ``is_own`` is false on the copies, which serve only as context.
     """
-    instant, length = F.col("instant"), SPANS_PER_SLICE * max(back, ahead, SECOND)
+    instant, length = F.col("instant"), SPANS_PER_SLICE * max(back, ahead, MICROSECOND)
     slices = F.sequence(period_number(instant - micros(ahead), length), period_number(instant + micros(back), length))
     return instants.withColumn("slice", F.explode(slices)).withColumn(
         "is_own", F.col("slice") == period_number(instant, length)
@@ -48,17 +49,43 @@ def with_neighbours(instants: DataFrame, back: timedelta, ahead: timedelta = tim
 
 
 def trailing_counts(instants: DataFrame, keys: Sequence[str], span: timedelta = BURST_SPAN) -> DataFrame:
-    """Add to ``clicks_per_instant`` the key's ``trailing_clicks`` from ``span`` earlier up to then, ends included."""
-    in_time_order = Window.partitionBy(*keys, "slice").orderBy("instant")
+    """Add to ``clicks_per_instant`` the key's ``trailing_clicks`` from ``span`` earlier up to then, ends included.
+
+    Ticks that lie whole spans apart form a *lane*. A row's span starts and ends in its own lane, where instants are
+    counted one by one. All ticks in between count whole, so their total is carried into the lane as one further row.
+    """
+    if span <= timedelta(0):
+        raise ValueError(f"a trailing span must be positive, not {span}")
+    instant, tick_length = F.col("instant"), max(span // TICKS_PER_SPAN, MICROSECOND)
+    phase = F.pmod(instant, F.lit(micros(span)))
+    tick = instant - phase % micros(tick_length)
+
+    ticks = instants.groupBy(*keys, tick.alias("instant")).agg(F.sum("clicks").alias("clicks"))
+    all_lanes = Window.partitionBy(*keys, "slice").orderBy(instant)
+    carries = (
+        with_neighbours(ticks, back=span)
+        .withColumn("between", _clicks_back(span - MICROSECOND, all_lanes) - F.col("clicks"))
+        .where(F.col("is_own") & (F.col("between") > 0))
+        .select(*keys, instant, F.struct(instant, "between").alias("carry"))
+    )
+
+    own_lane = Window.partitionBy(*keys, "slice", "lane").orderBy(instant)
+    carry = F.last("carry", ignorenulls=True).over(own_lane.rangeBetween(Window.unboundedPreceding, 0))
+    carried = F.when(carry["instant"] == tick, carry["between"]).otherwise(0)
+    return (
+        with_neighbours(instants.unionByName(carries, allowMissingColumns=True), back=span)
+        .withColumn("lane", period_number(phase, tick_length))
+        .withColumn("trailing_clicks", _clicks_back(span, own_lane) + carried)
+        .where(F.col("is_own") & F.col("carry").isNull())
+        .select(*instants.columns, "trailing_clicks")
+    )
+
+
+def _clicks_back(span: timedelta, in_time_order: WindowSpec) -> Column:
     # Spark adds up a sliding frame anew for every row, which is quadratic in a burst. Running sums are linear.
     up_to_now = F.sum("clicks").over(in_time_order.rangeBetween(Window.unboundedPreceding, 0))
     too_early = F.sum("clicks").over(in_time_order.rangeBetween(Window.unboundedPreceding, -micros(span) - 1))
-    return (
-        with_neighbours(instants, back=span)
-        .withColumn("trailing_clicks", up_to_now - or_else(too_early, 0))
-        .where("is_own")
-        .drop("slice", "is_own")
-    )
+    return up_to_now - or_else(too_early, 0)
 
 
 def with_trailing_count(clicks: DataFrame, keys: Sequence[str] = BURST_KEY, span: timedelta = BURST_SPAN) -> DataFrame:
@@ -71,23 +98,23 @@ def with_trailing_count(clicks: DataFrame, keys: Sequence[str] = BURST_KEY, span
     return lookup(with_instant(salted), counts, [*salted_keys, "instant"], match_nulls=True).drop("salt", "instant")
 
 
-def with_gap(instants: DataFrame, key: str) -> DataFrame:
+def with_gap(instants: DataFrame, *keys: str) -> DataFrame:
     """Add ``gap_micros``, the time since the key's previous instant; null for its first.
 
-    Most rows find their predecessor in their own slice. The row that opens a slice takes the end of the key's
-    previous slice, however long ago that was, from a second window that holds one row per slice.
+    A row looks for its predecessor in its own short slice. The row that opens a slice stands for it in the next longer
+    one, where it takes the end of the slice before, and so on up to the key's whole timeline.
     """
     instant = F.col("instant")
-    in_slice = Window.partitionBy(key, "_slice").orderBy("instant")
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The other rows pass through the second window in the partitions of their own slices.
-    among_openers = Window.partitionBy(key, F.when(present("_previous"), F.col("_slice"))).orderBy("instant")
-    return (
-        instants.withColumn("_slice", period_number(instant, GAP_SLICE))
-        .withColumns({"_previous": F.lag(instant).over(in_slice), "_slice_end": F.max(instant).over(whole_slice)})
-        .withColumn("gap_micros", instant - F.coalesce("_previous", F.lag("_slice_end").over(among_openers)))
-        .drop("_slice", "_previous", "_slice_end")
-    )
+    slices = [*(period_number(instant, length) for length in GAP_SLICES), F.lit(0)]
+    rows = instants.withColumns({"_previous": F.lit(None).cast("long"), "_end": instant})
+    for own_slice in slices:
+        # Rows that have found their predecessor pass through in the partitions of their shortest slices.
+        is_found = present("_previous")
+        rows = rows.withColumns({"_found": is_found, "_slice": F.when(is_found, slices[0]).otherwise(own_slice)})
+        in_slice = Window.partitionBy(*keys, "_found", "_slice").orderBy(instant)
+        end = F.max("_end").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        rows = rows.withColumns({"_previous": F.coalesce("_previous", F.lag("_end").over(in_slice)), "_end": end})
+    return rows.select(*instants.columns, (instant - F.col("_previous")).alias("gap_micros"))
 
 
 def with_click_gaps(clicks: DataFrame, gap_columns: Mapping[str, str]) -> DataFrame:
@@ -96,13 +123,18 @@ def with_click_gaps(clicks: DataFrame, gap_columns: Mapping[str, str]) -> DataFr
     ``gap_columns`` maps each new column to its key. A gap is null for a key's first click and for a null key.
     Among tied clicks the lowest ``click_id`` comes first, and the others have a gap of 0.
     """
-    result = clicks.where(present("click_time"))
-    for name, key in gap_columns.items():
-        instants = clicks_per_instant(clicks.where(present(key)), [key], F.min("click_id").alias("click_id"))
-        leaders = with_gap(instants, key).select("click_id", "gap_micros", F.lit(True).alias("_leads"))
-        gap = F.when(F.col("_leads"), F.col("gap_micros") / micros(SECOND)).when(present(key), 0.0)
-        result = result.join(leaders, "click_id", "left").withColumn(name, gap).drop("gap_micros", "_leads")
-    return result
+    values = F.posexplode(F.array(*(F.col(key).cast("string") for key in gap_columns.values())))
+    keyed = clicks.select("click_id", "click_time", values.alias("number", "value")).where(present("value"))
+    instants = clicks_per_instant(keyed, ["number", "value"], F.min("click_id").alias("click_id"))
+    # Different instants are never 0 apart, so 0 can mark a key's first click.
+    led = (F.max(F.when(F.col("number") == number, or_else("gap_micros", 0))) for number in range(len(gap_columns)))
+    leaders = with_gap(instants, "number", "value").groupBy("click_id").agg(F.array(*led).alias("_led"))
+
+    def gap(lead: Column, key: str) -> Column:
+        return F.when(lead > 0, lead / micros(SECOND)).when(lead.isNull() & present(key), 0.0)
+
+    gaps = {name: gap(F.col("_led")[number], key) for number, (name, key) in enumerate(gap_columns.items())}
+    return clicks.where(present("click_time")).join(leaders, "click_id", "left").withColumns(gaps).drop("_led")
 
 
 def gap_frequencies(clicks: DataFrame, key: str) -> DataFrame:

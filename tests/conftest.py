@@ -71,17 +71,27 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of everything that gets written, intermediate results included."""
-    plans, frame_type = [], type(spark.range(0))
-    writer_of = frame_type.write.fget
+def watch_writes(spark, monkeypatch):
+    """A function that gives the growing list of what ``describe`` says about each frame that gets written."""
+
+    def watch(describe):
+        descriptions, frame_type = [], type(spark.range(0))
+        writer_of = frame_type.write.fget
+
+        def record(rows):
+            descriptions.append(describe(rows))
+            return writer_of(rows)
+
+        monkeypatch.setattr(frame_type, "write", property(record))
+        return descriptions
 
-    def record(rows):
-        plans.append(plan_of(rows))
-        return writer_of(rows)
+    return watch
 
-    monkeypatch.setattr(frame_type, "write", property(record))
-    return plans
+
+@pytest.fixture
+def written_plans(watch_writes):
+    """The plans of everything that gets written, intermediate results included."""
+    return watch_writes(plan_of)
 
 
 @pytest.fixture

@@ -12,3 +12,9 @@ UNSCALABLE = re.compile(
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_that_ran(rows: DataFrame) -> str:
+    """Compute the rows and give their final plan, in which a shuffle that two branches share appears once."""
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]

@@ -15,7 +15,7 @@ from clicksieve.session import session_settings
 from clicksieve.sources.scratch import materialize
 from tests.builders import input_frame
 from tests.comparison import assert_rows
-from tests.plan_checks import UNSCALABLE, plan_of
+from tests.plan_checks import UNSCALABLE, plan_of, plan_that_ran
 from tests.test_queries_against_sql import EXPECTED
 
 ROWS = 300_000
@@ -72,9 +72,10 @@ def test_long_texts_are_read_only_where_they_are_needed(spark, small_dir, query)
 
 
 @pytest.mark.parametrize("query", [detection.detect_fraud, features.build_fraud_signals])
-def test_all_clicks_are_scanned_once(spark, small_dir, written_plans, query):
+def test_all_clicks_are_scanned_once(spark, small_dir, watch_writes, query):
+    plans = watch_writes(plan_that_ran)
     query(spark, small_dir)
-    scans = re.findall("FileScan .*raw_clicks.*", "".join(written_plans))
+    scans = re.findall("FileScan .*raw_clicks.*", "".join(plans))
     assert len([scan for scan in scans if "GreaterThanOrEqual(click_time," not in scan]) == 1
 
 
@@ -106,6 +107,25 @@ def test_gaps_spread_a_hot_ad_and_a_flood_of_copies(skewed_clicks, nothing_is_sm
     assert largest_partition(windows.with_click_gaps(skewed_clicks, {"gap": "ad_id"})) < ROWS / 10
 
 
+@pytest.fixture(scope="module")
+def flood(spark):
+    """One address clicks one ad every 200 microseconds for a minute."""
+    columns = "id AS click_id", "'ad' AS ad_id", "'ip' AS ip_address", "timestamp_micros(id * 200) AS click_time"
+    return spark.range(ROWS, numPartitions=16).selectExpr(*columns)
+
+
+def test_trailing_counts_spread_a_flood_within_one_minute(flood, nothing_is_small):
+    counts = windows.trailing_counts(windows.clicks_per_instant(flood, windows.BURST_KEY), windows.BURST_KEY)
+    assert largest_partition(counts) < ROWS / 10
+    assert counts.where("trailing_clicks = instant / 200 + 1").count() == ROWS
+
+
+def test_gaps_spread_a_flood_within_one_minute(flood, nothing_is_small):
+    gaps = windows.with_gap(windows.clicks_per_instant(flood, ["ad_id"]), "ad_id")
+    assert largest_partition(gaps) < ROWS / 10
+    assert_rows(gaps.groupBy("gap_micros").count(), [(None, 1), (200, ROWS - 1)])
+
+
 def test_the_clicks_of_a_hot_suspect_stay_spread(spark, skewed_clicks, nothing_is_small):
     findings = rules.detect_fraud(skewed_clicks, input_frame(spark, "ad_performance"), NOW)
     suspicious = rules.suspicious_clicks(skewed_clicks, findings)
