@@ -10,6 +10,7 @@ from clicksieve.functions.identifiers import derive_user_id, device_fingerprint
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.ordering import number_rows
 from clicksieve.schemas import LOG_FIELDS, RAW_CLICKS, TEXT, schema_of
+from clicksieve.sources.scratch import materialize
 
 # The fields that must be readable for a line to be loaded, and to be enriched.
 NEEDED_TO_LOAD = ("ip",)
@@ -55,6 +56,15 @@ def logged_clicks(lines: DataFrame) -> DataFrame:
     )
 
 
+def clicks_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``logged_clicks`` and the rejected lines of a log. Both read one stored pass, so no line is parsed twice."""
+    reason = _rejection_reason(NEEDED_TO_LOAD).alias("reason")
+    reject = F.when(reason.isNotNull(), F.struct("file_name", "line_text", reason)).alias("reject")
+    needed = F.struct("fields.ip", "fields.click_time").alias("fields"), F.struct("written.device").alias("written")
+    screened, is_usable = materialize(lines.select(reject, *needed)), F.col("reject.reason").isNull()
+    return logged_clicks(screened.where(is_usable)), screened.where(~is_usable).select("reject.*")
+
+
 def as_raw_clicks(clicks: DataFrame, ads: DataFrame, first_id: int) -> DataFrame:
     """Give logged clicks the shape of the raw click table.
 

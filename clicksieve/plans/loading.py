@@ -38,20 +38,21 @@ def bootstrap_raw_layer(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -
 def load_click_log(warehouse: Warehouse, lines: DataFrame, label: str | None = None) -> int:
     """Append the usable lines of a parsed log to the raw clicks and quarantine the rest. Returns the rows added.
 
-    A load with a ``label`` can be repeated after a failure without storing any line twice.
+    A load with a ``label`` can be repeated after a failure without storing any line twice. The lines are parsed once,
+    and a load that follows another reads none of the stored clicks.
     """
-    usable, rejected = ingest.screen_lines(lines, ingest.NEEDED_TO_LOAD)
+    warehouse.require(layout.RAW_CLICKS, layout.RAW_ADS)
+    usable, rejected = ingest.clicks_and_rejects(lines)
 
     def new_clicks() -> DataFrame:
-        stored, ads = warehouse.read_all(layout.RAW_CLICKS, layout.RAW_ADS)
-        highest_id = stored.agg(F.max("click_id")).first()[0] or 0
-        return ingest.as_raw_clicks(ingest.logged_clicks(usable), ads, highest_id + 1)
+        first_id = warehouse.last_id(layout.RAW_CLICKS, "click_id") + 1
+        return ingest.as_raw_clicks(usable, warehouse.read(layout.RAW_ADS), first_id)
 
     clicks, quarantined = together(
         warehouse.spark, new_clicks, lambda: warehouse.append(layout.REJECTED_LINES, rejected, label)
     )
     # The clicks go last, because a stream takes their label as the sign that the whole batch is stored.
-    added = warehouse.append(layout.RAW_CLICKS, clicks, label)
+    added = warehouse.append(layout.RAW_CLICKS, clicks, label, id_column="click_id")
     log.info("added %d clicks and quarantined %d lines", added, quarantined)
     return added
 

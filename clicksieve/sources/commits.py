@@ -9,12 +9,16 @@ from clicksieve.sources import files
 
 
 class Commit(NamedTuple):
-    """The ``folders`` with the rows, oldest first; the last ``label`` used; and the ``appends`` in a row so far."""
+    """The ``folders`` with the rows, oldest first; the last ``label`` used; and the ``appends`` in a row so far.
+
+    ``last_id`` is the highest id in the table, if the last write has noted it.
+    """
 
     number: int = 0
     folders: tuple[str, ...] = ()
     label: str | None = None
     appends: int = 0
+    last_id: int | None = None
 
 
 def commit_path(table_folder: str, number: int) -> str:

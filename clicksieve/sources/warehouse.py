@@ -39,6 +39,11 @@ def _partition(folder: str) -> str | None:
     return folder.partition(_IN_PARTITION)[2] or None
 
 
+def _highest(rows: DataFrame, column: str, default: int | None) -> int | None:
+    highest = rows.agg(F.max(column)).first()[0]
+    return default if highest is None else highest
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Stored results under ``root``. Catalog databases are named ``prefix`` plus the layer.
@@ -84,6 +89,11 @@ class Warehouse:
         """The label of the last finished write that had one."""
         return self._latest(table).label
 
+    def last_id(self, table: str, id_column: str) -> int:
+        """The highest id in the table, or 0. The rows are scanned only if the last write has not noted it."""
+        noted = self._latest(table).last_id
+        return _highest(self.read(table), id_column, default=0) if noted is None else noted
+
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """The current rows of a table, or only those of some of its partitions."""
         self.require(table)
@@ -129,14 +139,25 @@ class Warehouse:
         """Replace several tables at the same time."""
         for_each(self.spark, tables.items(), lambda item: self.replace(*item))
 
-    def append(self, table: str, rows: DataFrame, label: str | None = None, partition: Column | None = None) -> int:
-        """Add ``rows`` to the table. Returns the number added, counted from the written files."""
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        label: str | None = None,
+        partition: Column | None = None,
+        id_column: str | None = None,
+    ) -> int:
+        """Add ``rows`` to the table. Returns the number added, counted from the written files.
+
+        Name the ``id_column`` if the rows are numbered from above ``last_id``, which then needs no scan next time.
+        """
         base = self._latest(table)
         if label and label == base.label:
             return 0
         kept = base.folders if partition is None else self._partitioned(table, base, rows.schema)
         added, appends = self._stage(table, rows, partition), base.appends + 1
-        self._commit(table, base, [*kept, *added], label, appends)
+        last_id = _highest(self._read(table, added), id_column, base.last_id) if id_column and added else None
+        self._commit(table, base, [*kept, *added], label, appends=appends, last_id=last_id)
         while appends % APPENDS_PER_MERGE == 0:
             self.compact(table, newest=APPENDS_PER_MERGE)
             appends //= APPENDS_PER_MERGE
@@ -164,7 +185,7 @@ class Warehouse:
         kept = [folder for folder in base.folders if _version(folder) not in versions]
         own_partition = F.regexp_extract("_metadata.file_path", f"{_IN_PARTITION}([^/]+)/[^/]+$", 1)
         added = self._stage(table, self._read(table, merged), own_partition if all(map(_partition, merged)) else None)
-        self._commit(table, base, [*kept, *added], appends=base.appends if newest else 0)
+        self._commit(table, base, [*kept, *added], appends=base.appends if newest else 0, last_id=base.last_id)
 
     def superseded_folders(self, table: str) -> list[str]:
         """Versions that hold no current rows, for the retention job that frees their space.
@@ -210,8 +231,8 @@ class Warehouse:
         return [f"{version}/{name}" for name in files.find(self.spark, path, f"{_PARTITION}=*")]
 
     def _commit(
-        self, table: str, base: Commit, folders: Sequence[str], label: str | None = None, appends: int = 0
+        self, table: str, base: Commit, folders: Sequence[str], label: str | None = None, **notes: int | None
     ) -> None:
-        publish(self.spark, self._folder(table), Commit(base.number + 1, tuple(folders), label or base.label, appends))
+        publish(self.spark, self._folder(table), Commit(base.number + 1, tuple(folders), label or base.label, **notes))
         log.info("wrote version %d of %s", base.number + 1, table)
         self.register(table)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clicksieve.operators.ingest import NEEDED_TO_LOAD, REJECTED_LINE, logged_clicks, screen_lines
+from clicksieve.operators.ingest import REJECTED_LINE, clicks_and_rejects, logged_clicks
 from clicksieve.plans import layout
 from clicksieve.plans.loading import load_click_log
 from clicksieve.sources.warehouse import Warehouse
@@ -16,9 +16,9 @@ def start_log_loader(warehouse: Warehouse, lines: DataFrame, interval: str | Non
     """Append the address, device and time of usable lines to the live clicks, and quarantine the other lines."""
 
     def store(batch: DataFrame, label: str) -> None:
-        usable, rejected = screen_lines(batch, NEEDED_TO_LOAD)
+        clicks, rejected = clicks_and_rejects(batch)
         warehouse.append(layout.LIVE_REJECTED_LINES, rejected, label)
-        warehouse.append(layout.LIVE_CLICKS, logged_clicks(usable), label)
+        warehouse.append(layout.LIVE_CLICKS, clicks, label)
 
     warehouse.create_table(layout.LIVE_CLICKS, logged_clicks(lines).schema)
     return start_stream(warehouse, layout.LIVE_CLICKS, lines, store, interval)

@@ -19,6 +19,7 @@ from clicksieve.sources.database import Database
 from clicksieve.sources.exports import export_csv, read_csv, read_csv_export
 from clicksieve.sources.stored_queries import run_query_file
 from clicksieve.sources.tables import read_checked_raw_tables, read_table
+from clicksieve.sources.warehouse import Warehouse
 from tests.builders import at, frame, input_frame
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -80,6 +81,27 @@ def test_loading_appends_good_lines_with_new_ids_and_quarantines_the_rest(spark,
     assert_rows(warehouse.read(layout.REJECTED_LINES).select("line_text", "reason"), zip(BAD_LINES, reasons))
 
 
+def test_a_load_parses_once_and_scans_stored_ids_only_after_other_writes(
+    spark, warehouse, log_lines, written_plans, monkeypatch
+):
+    tables_read, read = [], Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda self, table: tables_read.append(table) or read(self, table))
+    warehouse.replace(layout.RAW_ADS, input_frame(spark, "ads"))
+    warehouse.replace(layout.RAW_CLICKS, input_frame(spark, "raw_clicks", [{"click_id": 41}]))
+
+    loading.load_click_log(warehouse, log_lines)
+    assert "".join(written_plans).count("FileScan text") == 1
+    loading.load_click_log(warehouse, log_lines.limit(0))
+    warehouse.compact(layout.RAW_CLICKS)
+    loading.load_click_log(warehouse, log_lines)
+    assert tables_read.count(layout.RAW_CLICKS) == 1
+
+    warehouse.append(layout.RAW_CLICKS, input_frame(spark, "raw_clicks", [{"click_id": 10**15}]))
+    loading.load_click_log(warehouse, log_lines)
+    ids = sorted(click_id for (click_id,) in warehouse.read(layout.RAW_CLICKS).select("click_id").collect())
+    assert len(set(ids)) == 14 and (ids[0], ids[9]) == (41, 10**15)
+
+
 def test_enriching_needs_all_five_numbers(warehouse, log_lines):
     enriched = loading.enrich_click_log(warehouse, log_lines)
     assert enriched.columns == [*HEADER.split(","), "user_id", "device_fingerprint"]
