@@ -12,12 +12,13 @@ from pyspark.sql.streaming.state import GroupState
 
 from clicksieve.functions.columns import present
 from clicksieve.functions.identifiers import salt
+from clicksieve.functions.times import utc_date
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.reports import connection_span, is_rapid
 from clicksieve.operators.rules import STANDARD_RULES
 from clicksieve.plans import layout
 from clicksieve.sources.scratch import materialize
-from clicksieve.sources.upsert import upsert
+from clicksieve.sources.upsert import partitions_of, upsert
 from clicksieve.sources.warehouse import Warehouse
 from clicksieve.streaming.runner import start_stream
 
@@ -90,7 +91,8 @@ def start_rapid_ip_alerts(warehouse: Warehouse, connections: DataFrame, interval
     """Alert on addresses that run through several ads within minutes, and withdraw alerts that later rows disprove.
 
     A stream cannot count distinct values, so each address's ads are deduplicated and then counted. The first, salted
-    deduplication spreads the copies of one hot pair over many tasks.
+    deduplication spreads the copies of one hot pair over many tasks. Alerts are stored by the day on which their
+    address appeared, and a batch rewrites only the days in which it raises, changes or withdraws one.
     """
     new_ads = (
         connections.select("ip_address", "ad_id", salt("conn_id").alias("salt"))
@@ -106,10 +108,12 @@ def start_rapid_ip_alerts(warehouse: Warehouse, connections: DataFrame, interval
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        changed = materialize(batch)
-        alerts = warehouse.read(layout.RAPID_IP_ALERTS)
-        untouched = lookup(alerts, changed.select("ip_address"), ["ip_address"], "left_anti", match_nulls=True)
-        warehouse.replace(layout.RAPID_IP_ALERTS, untouched.unionByName(changed.where(is_rapid())), label)
+        table, day, changed = layout.RAPID_IP_ALERTS, utc_date(F.col("first_seen")), materialize(batch)
+        addresses, raised = changed.select("ip_address"), changed.where(is_rapid())
+        outdated = lookup(warehouse.read(table), addresses, ["ip_address"], "left_semi", match_nulls=True)
+        days = partitions_of(outdated.unionByName(raised), day)
+        untouched = lookup(warehouse.read(table, days), addresses, ["ip_address"], "left_anti", match_nulls=True)
+        warehouse.replace_partitions(table, untouched.unionByName(raised), day, days, label)
 
     warehouse.create_table(layout.RAPID_IP_ALERTS, histories.schema)
     return start_stream(warehouse, layout.RAPID_IP_ALERTS, histories, store, interval)

@@ -201,6 +201,20 @@ def test_a_rapid_alert_is_raised_updated_and_withdrawn(warehouse, deliver):
     assert connect("A", -1) == []
 
 
+def test_rapid_alerts_are_rewritten_only_on_the_days_that_change(warehouse, deliver):
+    def connect(address, time):
+        rows = [{"ad_id": ad, "ip_address": address, "connection_datetime": time} for ad in "ABCD"]
+        deliver(start_rapid_ip_alerts, "ad_connections", rows)
+        return warehouse.read(layout.RAPID_IP_ALERTS)
+
+    last_week, before_midnight = NOW - timedelta(days=7), NOW - timedelta(minutes=1)
+    old_files = set(connect("old", last_week).inputFiles())
+    connect("new", NOW)
+    alerts = connect("new", before_midnight)
+    assert old_files < set(alerts.inputFiles())
+    assert_rows(alerts.select("ip_address", "first_seen"), [("old", last_week), ("new", before_midnight)])
+
+
 def test_streamed_signals_equal_the_batch_signals(spark, replay, awkward_dir):
     start = partial(start_signal_updates, performance=read_table(spark, awkward_dir, "ad_performance"), now=NOW)
     signals = replay(start, "raw_clicks", layout.FRAUD_SIGNALS, crash_after=layout.SIGNAL_CLICKS)
