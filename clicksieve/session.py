@@ -16,6 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows the iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass of an iterative job generates more classes than the 100 that Spark keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # There is one session and it adds no classes, so a class loader of its own would only slow compiling down.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
