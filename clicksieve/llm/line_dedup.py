@@ -41,6 +41,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2)
     A chunk has at least ``min_lines`` lines, and about twice as many less one on average; the rolling hash spans
     ``window`` lines. Of all chunks with the same bytes, the first by ``doc_id`` and position stays. Hashes only
     nominate chunks for that comparison, so the texts are shuffled once, and the nominated chunks a second time.
+    Lines at the edge of a repeated run stay if they share a chunk with the text's own lines, as does a single
+    repeated line.
 
     A null text stays null. Empty texts, texts of fewer than ``min_lines`` lines and chunks of white space stay as they
     are, and a text that loses all its chunks becomes empty. Long texts are read whole. A null ``doc_id`` ranks last,
