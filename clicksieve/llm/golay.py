@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 
 WORD_BITS, INDEX_BITS, CHECK_BITS = 23, 12, 11
-MOST_KEYS = 6
+KEY_RADIUS, MOST_KEYS = 4, 6
 
 # The code's generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _GENERATOR = 0b110001110101
@@ -24,7 +24,7 @@ def syndromes(words: np.ndarray) -> np.ndarray:
 
 
 def _errors_by_syndrome() -> np.ndarray:
-    flips = (bits for count in range(5) for bits in combinations(range(WORD_BITS), count))
+    flips = (bits for count in range(KEY_RADIUS + 1) for bits in combinations(range(WORD_BITS), count))
     errors = np.array([sum(1 << bit for bit in bits) for bits in flips])
     table = np.full((1 << CHECK_BITS, MOST_KEYS), -1, np.int32)
     filled = np.zeros(len(table), int)

@@ -10,6 +10,7 @@ That makes join keys of 33 to 36 bits. Spark shuffles on their first part, the *
 bits, which saves four fifths of the shuffle.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import permutations, repeat
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.graph.components import connected_components
 from clicksieve.llm.frames import attach, document_key, pick, store
-from clicksieve.llm.golay import INDEX_BITS, nearby_codewords
+from clicksieve.llm.golay import CHECK_BITS, INDEX_BITS, KEY_RADIUS, nearby_codewords
 from clicksieve.llm.tiles import LINKS, spanning_links, tiles_of
 from clicksieve.llm.words import map_texts
 from clicksieve.operators.joins import lookup
@@ -36,6 +37,8 @@ _EQUAL_SEGMENT, _KEYED_SEGMENT = np.array(list(permutations(range(3), 2))).T
 _LAST_SEGMENT = np.array([2, *_KEYED_SEGMENT])
 _CASE_SHIFT = 2 * INDEX_BITS
 _CELL_BITS = _CASE_SHIFT + 3
+# Common shingles tilt the bits a little, so unrelated texts can fill a cell somewhat more than random bits would.
+_CHANCE_MARGIN = 1.5
 
 
 def near_duplicates(
@@ -45,7 +48,7 @@ def near_duplicates(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and no such link is missed.
     ``component_id`` is the smallest ``doc_id`` that links reach, and that document represents the group. A cell with
-    more than ``block_size`` distinct fingerprints is spread over several tasks.
+    over ``block_size`` more distinct fingerprints than chance would put there is spread over several tasks.
 
     Null and empty texts have fingerprint 0 and link like any other; long texts are read whole. A null ``doc_id`` ranks
     after all others, so ``component_id`` is null only if no member has an id. Different texts under one id are ranked
@@ -102,9 +105,14 @@ def _fingerprint(words: list[bytes], shingle_words: int) -> int:
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Links between values of ``fingerprint`` that connect exactly what all pairs within ``max_distance`` connect."""
+    """Links between values of ``fingerprint`` that connect exactly what all pairs within ``max_distance`` connect.
+
+    Unrelated fingerprints differ in their last key and cost a task little, so they do not make a cell crowded. If they
+    did, a billion texts would crowd most cells, whose tiles would make the shuffle grow with the square of the corpus.
+    """
     entries = distinct.select("fingerprint", F.explode(F.arrow_udf(_cells, "array<long>")("fingerprint")).alias("cell"))
-    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowd = F.count("*") - F.floor(chance_share(F.col("cell")) * (_CHANCE_MARGIN * distinct.count()))
+    sizes = entries.groupBy("cell").agg(F.ceil(crowd / block_size).alias("blocks"))
     crowded = store(sizes.where(F.col("blocks") > 1))
 
     blocks = F.col("blocks")
@@ -120,6 +128,20 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, block_size: int) -
     )
 
 
+def chance_share(cell: Column) -> Column:
+    """The share of all possible fingerprints that fall in a cell."""
+
+    def key_share(key: Column, bits: int) -> Column:
+        # A segment is padded with zeros, so each 1 that a codeword has up there uses one bit of its radius.
+        reached = [sum(math.comb(bits, errors) for errors in range(KEY_RADIUS + 1 - used)) for used in range(3)]
+        return F.lit(reached)[F.bit_count(F.shiftright(key, bits - CHECK_BITS))] / 2**bits
+
+    keys = F.shiftright(cell, INDEX_BITS), cell % (1 << INDEX_BITS)
+    first, second = map(key_share, keys, _SEGMENT_BITS.tolist())
+    case, one_equal = F.shiftright(cell, _CASE_SHIFT), F.lit((0.5 ** _SEGMENT_BITS[_EQUAL_SEGMENT]).tolist())
+    return F.when(case == 0, first * second).otherwise(one_equal[case - 1])
+
+
 def _segment(fingerprints: np.ndarray, number: np.ndarray | int) -> np.ndarray:
     return fingerprints >> _SEGMENT_STARTS[number] & (1 << _SEGMENT_BITS[number]) - 1
 

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from clicksieve.llm.golay import nearby_codewords, syndromes
-from clicksieve.llm.simhash import fingerprint_links, keep_representatives, near_duplicates
+from clicksieve.llm.simhash import chance_share, fingerprint_links, keep_representatives, near_duplicates
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import Prose, checked_rows, document_rows, documents, in_order, smallest_reachable, with_clashes
@@ -34,6 +34,16 @@ def test_keys_are_the_codewords_within_four_bits():
         assert sorted(keys[keys >= 0]) == np.flatnonzero(np.bitwise_count(codewords ^ word) <= 4).tolist()
 
 
+def test_the_chance_share_of_a_cell_matches_a_count_of_all_segments(spark):
+    keys = (nearby_codewords(np.arange(1 << bits, dtype=np.int32)) for bits in (22, 21))
+    first, second = (np.bincount(own[own >= 0]) / len(own) for own in keys)
+    drawn = random.Random(0).sample(range(1 << 24), 200)
+    expected = {cell: first[cell >> 12] * second[cell & 4095] for cell in drawn}
+    expected |= {case << 24 | 12345: 0.5**bits for case, bits in enumerate([22, 22, 21, 21, 21, 21], start=1)}
+    cells = frame(spark, "cell long", [(cell,) for cell in expected])
+    assert dict(rows_of(cells.withColumn("share", chance_share(cells["cell"])))) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(("max_distance", "block_size"), [(4, 2048), (4, 7), (2, 2048)])
 def test_links_connect_what_all_pairs_connect(spark, max_distance, block_size):
     draw, values = random.Random(1), set()
