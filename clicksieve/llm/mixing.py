@@ -17,10 +17,11 @@ from clicksieve.operators.ordering import number_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The prefix sums run over a source's size classes, a class's buckets and a bucket's documents. So no task sees a whole
-# source, even if all its documents have one size.
+# The prefix sums run over a source's size classes, a class's shelves, a shelf's buckets and a bucket's documents. So no
+# task sees more than a small part of a source, even if all its documents have one size.
 SIZE_CLASSES_PER_DOUBLING = 32
 BUCKETS_PER_CLASS = 4096
+BUCKETS_PER_SHELF = 64
 
 # Expected copies are summed as decimals, so that the order of the additions cannot change the sample.
 _COPIES = "decimal(24,12)"
@@ -118,16 +119,21 @@ def _bucket_starts(buckets: DataFrame, targets: DataFrame, seed: int) -> DataFra
     rate = or_else(F.try_divide("target", "source_size"), 0).cast(_COPIES)
     rated = lookup(buckets.select("*", "place.*"), targets.withColumn("rate", rate), ["source"], match_nulls=True)
     expected = (F.col("rate") * F.col("documents").cast("decimal(12,0)")).cast(_COPIES)
-
-    size_class = ["source", "size_class"]
+    shelved = rated.withColumns({"expected": expected, "shelf": F.floor(F.col("bucket") / BUCKETS_PER_SHELF)})
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**9)) / 10**9).cast(_COPIES)
-    class_start = offset + _sum_before(F.col("expected"), ["source"], ["size_class"])
-    classes = rated.groupBy(*size_class).agg(F.sum(expected).cast(_COPIES).alias("expected"))
-    class_starts = classes.select(*size_class, class_start.alias("class_start"))
-
-    start = F.col("class_start") + _sum_before(expected, size_class, ["bucket"])
-    started = lookup(rated, class_starts, size_class, match_nulls=True)
-    return started.select("place", "source_size", "target", "rate", start.alias("start"))
+    started = _with_start(shelved, ["source", "size_class", "shelf", "bucket"], offset)
+    return started.select("place", "source_size", "target", "rate", "start")
+
+
+def _with_start(parts: DataFrame, path: Sequence[str], offset: Column) -> DataFrame:
+    """Add the ``start`` of each part: that of the part above it, plus the ``expected`` of its earlier siblings."""
+    *parent, own = path
+    before = _sum_before(F.col("expected"), parent, [own])
+    if len(parent) == 1:
+        return parts.withColumn("start", offset + before)
+    parents = parts.groupBy(*parent).agg(F.sum("expected").cast(_COPIES).alias("expected"))
+    starts = _with_start(parents, parent, offset).select(*parent, "start")
+    return lookup(parts, starts, parent, match_nulls=True).withColumn("start", F.col("start") + before)
 
 
 def _sum_before(value: Column, group: Sequence[str], order: Sequence[Column | str]) -> Column:

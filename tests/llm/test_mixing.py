@@ -50,6 +50,11 @@ def test_documents_and_words_come_close_to_the_targets(spark):
     assert Counter(rows_of(again.select("doc_id"))) == Counter({(row.doc_id,): row.copies for row in rows})
 
 
+def test_a_source_of_copies_meets_its_target_exactly(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'the same words' AS text", "'hot' AS source")
+    assert_rows(plan_mix(docs, {"hot": 1}, budget_share=1.3).groupBy("copies").count(), [(1, 14_000), (2, 6_000)])
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " \t", "b"), *[(None, "x\xa0y\x0bz", None)] * 4, (3, "w " * 100_000, "c")]
     docs = with_clashes(frame(spark, DOCS, rows), "size", "COPIES")
