@@ -1,7 +1,8 @@
 """Clustering similar paragraphs: MinHash bands nominate them, and their exact Jaccard similarity links them.
 
 Paragraphs that agree in a band share a bucket. Each is first compared with the bucket's most copied member, which
-settles a crowd of near copies in linear time. Members that this leaves in different clusters are then all compared in
+settles a crowd of near copies in linear time. A crowd that merely has a passage in common is settled in linear time
+too, by the shingles that each member has alone. Members that remain in different clusters are then all compared in
 tiles, so no link between colliding paragraphs is lost however large their bucket is.
 """
 
@@ -12,6 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,14 @@ from clicksieve.graph.components import connected_components
 from clicksieve.graph.contraction import follow
 from clicksieve.llm.frames import store
 from clicksieve.llm.tiles import LINKS, spanning_links, tiles_of
-from clicksieve.llm.words import AT_WHITESPACE, Words, map_texts, scramble, shingle_hashes
+from clicksieve.llm.words import AT_WHITESPACE, Words, map_texts, scramble, shingle_hashes, struct_lists
 from clicksieve.operators.joins import lookup
 
 # A paragraph takes up at least this much of a block, which bounds the number of paragraphs in a tile.
 _LEAST_BYTES = 512
 _SHINGLES_PER_PRODUCT = 1024
+# Comparing up to this many members of a bucket costs less than counting their shingles.
+_FEW_MEMBERS = 128
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,14 @@ class MinHash:
 
         return map_texts(band_hashes, paragraph, "array<long>")
 
+    def shingle_sets(self, texts: list[bytes]) -> pa.Array:
+        """For each distinct shingle of each paragraph: its hash as ``shingle``, and the paragraph's ``set_size``."""
+        joined = (map(b" ".join, self._shingles(text)) for text in texts)
+        sets = [np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64) for own in joined]
+        sizes = np.array([len(shingle_set) for shingle_set in sets], np.int32)
+        shingles = np.concatenate(sets).view(np.int64)
+        return struct_lists(np.r_[0, np.cumsum(sizes)], shingle=shingles, set_size=np.repeat(sizes, sizes))
+
     def jaccard(self, left: pa.Array, right: pa.Array) -> pa.Array:
         """The exact similarity of each pair of paragraphs."""
         pairs = zip(map(self._shingles, left.to_pylist()), map(self._shingles, right.to_pylist()))
@@ -119,10 +131,34 @@ def _pivot_links(others: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
     return pairs.where(similarity >= minhash.threshold).select("id", "pivot").toDF("source", "target")
 
 
+def without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """``members`` without those of crowded buckets that have too many shingles of their own to resemble another.
+
+    No similarity exceeds the share of a paragraph's shingles that others hold too, so this loses no link. A collision
+    of hashes only makes a shingle look shared.
+    """
+    is_crowded = (F.count("*") > _FEW_MEMBERS) & (F.min("cluster") != F.max("cluster"))
+    crowded = store(members.groupBy("bucket").agg(is_crowded.alias("in_crowd")).where("in_crowd"))
+    crowds = lookup(members, crowded, ["bucket"], "left_semi").select("id").distinct()
+    shingles = map_texts(minhash.shingle_sets, "paragraph", "array<struct<shingle: long, set_size: int>>")
+    loners = store(
+        texts.join(crowds, "id")
+        .select("id", F.inline(shingles))
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.min("set_size").alias("set_size"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("id", "set_size")
+        .count()
+        .where((F.col("set_size") - F.col("count")) / F.col("set_size") < minhash.threshold)
+        .select("id", F.lit(True).alias("in_crowd"))
+    )
+    return lookup(members, crowded, ["bucket"]).join(loners, ["id", "in_crowd"], "left_anti").select(*members.columns)
+
+
 def _remaining_links(others: DataFrame, clustered: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between the clusters that share a bucket. Blocks of its largest cluster need not meet each other."""
     weighed = clustered.select("id", "cluster", F.greatest(F.length("paragraph"), F.lit(_LEAST_BYTES)).alias("size"))
-    members = store(others.select("bucket", "id").join(weighed, "id"))
+    members = store(without_loners(store(others.select("bucket", "id").join(weighed, "id")), clustered, minhash))
     unsettled = (
         members.groupBy("bucket", "cluster")
         .agg(F.sum("size").alias("size"))
