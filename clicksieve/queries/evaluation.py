@@ -73,7 +73,7 @@ def thresholds_for_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRECISION_THRESHOLDS_SQL = f"""
 SELECT DISTINCT ON (target_precision) target_precision, threshold, precision, recall
-FROM ({PR_CURVE_SQL}) JOIN (SELECT unnest([0.5, 0.8, 0.9, 0.95]::DOUBLE[]) AS target_precision)
+FROM ({PR_CURVE_SQL}) RIGHT JOIN (SELECT unnest([0.5, 0.8, 0.9, 0.95]::DOUBLE[]) AS target_precision)
   ON precision >= target_precision
 ORDER BY tp DESC, fp
 """

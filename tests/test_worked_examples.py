@@ -81,6 +81,17 @@ def test_review_sizes_and_precision_targets(spark):
     assert_rows(thresholds, [(0.5, 0.8, 2 / 3, 1.0), (1.0, 0.9, 1.0, 0.5)])
 
 
+def test_a_review_may_end_among_tied_scores(spark):
+    rows = [(9, 0.9, 0), (4, 0.5, 0), (2, 0.5, 1), (3, 0.5, 1), (5, 0.5, 1), (1, 0.1, 1)]
+    scored = frame(spark, "id long, score double, label int", rows)
+    assert_rows(metrics.precision_at_k(scored, "id", (1, 3)), [(1, 1, 0, 0.0, 0.0), (3, 3, 2, 2 / 3, 0.5)])
+
+
+def test_a_precision_target_out_of_reach_has_null_figures(spark):
+    counts = metrics.threshold_counts(frame(spark, "score double, label int", [(0.9, 0), (0.8, 1)]))
+    assert_rows(metrics.thresholds_for_precision(counts, (0.5, 0.6)), [(0.5, 0.8, 0.5, 1.0), (0.6, None, None, None)])
+
+
 def test_a_confusion_matrix_gives_its_known_report(spark):
     report = metrics.nested_report(frame(spark, "tn long, fp long, fn long, tp long", [(33, 11, 2, 14)])).first().report
     assert report["0"] == pytest.approx((0.9429, 0.75, 0.8354, 44), abs=1e-4)
