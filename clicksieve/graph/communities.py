@@ -11,6 +11,7 @@ the weight of all edges.
 import logging
 import math
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from clicksieve.functions.columns import or_else
 from clicksieve.graph.contraction import both_directions, contract, follow_all
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.ordering import number_rows
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import LoopState, materialize, materialize_job
 
 log = logging.getLogger(__name__)
 
@@ -59,22 +60,26 @@ def find_communities(
     nodes = materialize(number_rows(typed_nodes(edges), NODE, "id")[0])
     links = materialize(_with_node_ids(edges, nodes))
 
-    members = nodes.select(
-        "id", "volume", F.col("node_type").isin(*source_types).alias("is_source"), F.col("id").alias("community")
-    )
-    members = materialize(follow_all(members, "community", _merge_levels(links, total_volume, seed)))
+    def merged(rows: DataFrame, between: DataFrame) -> DataFrame:
+        return follow_all(rows, "community", _merge_levels(between, total_volume, seed))
+
+    def merged_again(rows: DataFrame) -> DataFrame:
+        return merged(rows, materialize(_contracted(links, rows.select("id", "community").toDF("node", "parent"))))
+
+    is_source = F.col("node_type").isin(*source_types).alias("is_source")
+    members = LoopState(nodes.select("id", "volume", is_source, F.col("id").alias("community")))
+    members.advance(partial(merged, between=links))
     rise = math.inf
     while rise > tolerance:
         rise = 0.0
         for side in (F.col("is_source"), ~F.col("is_source")):
-            moved, gain = _with_total_gain(_move_nodes(links, members, side, total_volume, seed))
-            members, rise = moved.drop("gain"), rise + 2 * gain / total_volume
-    between = _contracted(links, members.select(F.col("id").alias("node"), F.col("community").alias("parent")))
-    members = materialize(follow_all(members, "community", _merge_levels(between, total_volume, seed)))
+            members.advance(partial(_move_nodes, links, side=side, total_volume=total_volume, seed=seed))
+            rise += 2 * _total_gain(members.rows) / total_volume
+    members.advance(merged_again)
 
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
+    sizes = members.rows.groupBy("community").agg(F.count("*").alias("community_size"))
     ranks, _ = number_rows(sizes, [F.col("community_size").desc(), "community"], "rank")
-    placed = lookup(nodes.join(members.select("id", "community"), "id"), ranks, ["community"], "inner")
+    placed = lookup(nodes.join(members.rows.select("id", "community"), "id"), ranks, ["community"], "inner")
     return placed.select(*NODE, "volume", F.col("rank").alias("community"), "community_size")
 
 
@@ -85,25 +90,25 @@ def _with_node_ids(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
-def _with_total_gain(moves: DataFrame) -> tuple[DataFrame, float]:
-    stored = materialize(moves)
-    return stored, stored.agg(F.sum("gain")).first()[0] or 0.0
+def _total_gain(moves: DataFrame) -> float:
+    return moves.agg(F.sum("gain")).first()[0] or 0.0
 
 
 def _contracted(links: DataFrame, step: DataFrame) -> DataFrame:
-    return materialize(contract(links, step).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    return contract(links, step).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def _merge_levels(links: DataFrame, total_volume: float, seed: int) -> list[DataFrame]:
     """The merge step of each level. Every merge raises modularity, and a level has one as long as any merge would."""
-    steps = []
+    level, steps = LoopState(links), []
     while True:
-        step, gain = _with_total_gain(_merges(links, total_volume, seed + len(steps)))
+        step = materialize_job(links.sparkSession, partial(_merges, level.rows, total_volume, seed + len(steps)))
+        gain = _total_gain(step)
         if not gain:
             return steps
         steps.append(step)
         log.info("level %d raises modularity by about %.5f", len(steps), 2 * gain / total_volume)
-        links = _contracted(links, step)
+        level.advance(partial(_contracted, step=step))
 
 
 def _merges(links: DataFrame, total_volume: float, seed: int) -> DataFrame:
@@ -158,7 +163,7 @@ def _move_nodes(links: DataFrame, members: DataFrame, side: Column, total_volume
         .where(F.col("gain") > 0)
     )
     moves = _uncrowded(_uncrowded(wishes, "target", total_volume), "home", total_volume)
-    moved = members.join(moves.select(F.col("source").alias("id"), "target", "gain"), "id", "left")
+    moved = members.drop("gain").join(moves.select(F.col("source").alias("id"), "target", "gain"), "id", "left")
     return moved.withColumn("community", F.coalesce("target", "community")).drop("target")
 
 

@@ -32,11 +32,15 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clicksieve/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared one, which lasts until its scope or the application ends."""
+def _scoped_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, fresh_path(spark, "intermediate"))
     _folders_in_scope.get([]).append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which lasts until its scope or the application ends."""
+    return _scoped_folder(spark).path
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -60,6 +64,23 @@ def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFr
         return _write_and_read(job(), path)
 
 
+class LoopState:
+    """The ``rows`` that a loop replaces in every pass. Of the versions that it writes, only the latest is kept."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Materialize what ``step`` makes of the rows, and free all that it has materialized on the way."""
+        folder = _scoped_folder(self.rows.sparkSession)
+        with scratch_scope():
+            self.rows = _write_and_read(step(self.rows), folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free what the block has materialized when it ends, so that a stream or a long run does not fill the folder."""

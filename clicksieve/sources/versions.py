@@ -27,17 +27,12 @@ def all_versions(spark: SparkSession, folder: str) -> list[str]:
     return files.find(spark, folder, _VERSION_PATTERN)
 
 
-def finished_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the finished versions in ``folder``, oldest first."""
-    return [marker.split("/")[0] for marker in files.find(spark, folder, f"{_VERSION_PATTERN}/{FINISHED_MARKER}")]
-
-
 def latest_version(spark: SparkSession, folder: str) -> str:
-    """The path of the newest finished version."""
-    finished = finished_versions(spark, folder)
-    if not finished:
-        raise FileNotFoundError(f"nothing has been written to {folder}")
-    return f"{folder}/{finished[-1]}"
+    """The path of the newest finished version. No older one is looked into."""
+    for name in reversed(all_versions(spark, folder)):
+        if files.exists(spark, f"{folder}/{name}/{FINISHED_MARKER}"):
+            return f"{folder}/{name}"
+    raise FileNotFoundError(f"nothing has been written to {folder}")
 
 
 @contextmanager
