@@ -1,8 +1,7 @@
 """Removing runs of lines that repeat anywhere in a corpus, such as menus, footers and copied sections.
 
-Texts are cut into chunks of several lines where a rolling hash over the lines' hashes has a local minimum (Bjørner,
-Blass and Gurevich, 2010). A cut depends only on the few lines around it, so a shared run is cut at the same places
-whatever comes before it.
+A chunk of a few lines starts at every line. Chunks overlap, so a shared run is covered by equal chunks from its first
+line to its last, however short it is and whatever stands around it.
 """
 
 from collections.abc import Callable
@@ -11,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import all_of, let, or_else
+from clicksieve.functions.columns import let, or_else
 from clicksieve.llm.frames import attach, colliding, computed_once, distinct_texts, keyed_texts, store
 
 _LINE_END = "\n"
@@ -21,40 +20,41 @@ class _Chunks(NamedTuple):
     """Expressions for the chunks of one text, which are numbered from 0."""
 
     lines: Column
-    cuts: Column
+    spans: Column
 
     def numbers(self) -> Column:
-        return F.sequence(F.lit(0), F.size(self.cuts) - 2)
+        return F.sequence(F.lit(0), F.size(self.spans) - 1)
 
-    def line_count(self, number: Column) -> Column:
-        return self.cuts[number + 1] - self.cuts[number]
+    def line_numbers(self, number: Column) -> Column:
+        return F.sequence(self.spans[number]["first"], self.spans[number]["last"])
 
     def text(self, number: Column) -> Column:
+        return self.joined(self.line_numbers(number))
+
+    def joined(self, line_numbers: Column) -> Column:
         # ``slice`` would copy all the lines of the text for every chunk.
-        own_lines = F.sequence(self.cuts[number], self.cuts[number + 1] - 1)
-        return F.array_join(F.transform(own_lines, lambda line: self.lines[line]), _LINE_END)
+        return F.array_join(F.transform(line_numbers, lambda line: self.lines[line]), _LINE_END)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """``docs`` with repeated chunks taken out of ``text``, and the counts ``removed_chunks`` and ``removed_lines``.
 
-    A chunk has at least ``min_lines`` lines, and about twice as many less one on average; the rolling hash spans
-    ``window`` lines. Of all chunks with the same bytes, the first by ``doc_id`` and position stays. Hashes only
-    nominate chunks for that comparison, so the texts are shuffled once, and the nominated chunks a second time.
-    Lines at the edge of a repeated run stay if they share a chunk with the text's own lines, as does a single
-    repeated line.
+    Any ``min_lines`` lines in a row are a chunk. Its lines go if a chunk with the same bytes starts earlier, by
+    ``doc_id`` and position, so every repeated run of at least that length goes whole, and the first occurrence of a
+    line never does. A line counts once in ``removed_lines``, however many of the ``removed_chunks`` hold it. Hashes
+    only nominate chunks for the comparison, so the texts are shuffled once, and the nominated chunks a second time.
 
     A null text stays null. Empty texts, texts of fewer than ``min_lines`` lines and chunks of white space stay as they
     are, and a text that loses all its chunks becomes empty. Long texts are read whole. A null ``doc_id`` ranks last,
     and different texts under one id are ranked by their hash. Rows with the same id and text are one document and
     all get its result. An empty table gives an empty result.
     """
-    if min_lines < 2 or window < 1:
-        raise ValueError("a chunk needs at least two lines, and the rolling hash at least one")
+    if min_lines < 2:
+        raise ValueError("a chunk needs at least two lines")
 
     def chunked(body: Callable[[_Chunks], Column]) -> Column:
         def of_lines(lines: Column) -> Column:
-            return let(chunk_cuts(lines, min_lines, window), lambda cuts: body(_Chunks(lines, cuts)))
+            return let(_chunk_spans(lines, min_lines), lambda spans: body(_Chunks(lines, spans)))
 
         return let(F.split("text", _LINE_END), of_lines)
 
@@ -69,9 +69,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2)
         return F.transform("nominated", numbered)
 
     def remainder(chunks: _Chunks) -> Column:
-        kept = F.transform(F.array_except(chunks.numbers(), "removed"), chunks.text)
-        lost = F.aggregate("removed", F.lit(0), lambda total, number: total + chunks.line_count(number))
-        return F.struct(F.array_join(kept, _LINE_END).alias("text"), lost.alias("lost"))
+        def of_kept(kept: Column) -> Column:
+            return F.struct(chunks.joined(kept).alias("text"), (F.size(chunks.lines) - F.size(kept)).alias("lost"))
+
+        covered = F.flatten(F.transform("removed", chunks.line_numbers))
+        return let(F.array_except(F.sequence(F.lit(0), F.size(chunks.lines) - 1), covered), of_kept)
 
     hashed = keyed_texts(docs).select("doc", F.posexplode(chunked(hashes)).alias("number", "hash"))
     nominees = colliding(store(hashed.where(F.col("hash").isNotNull())), "hash")
@@ -101,28 +103,28 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2)
     return attach(docs, results)
 
 
-def chunk_cuts(lines: Column, min_lines: int = 2, window: int = 2) -> Column:
-    """The number of lines before each chunk, and at the end the number of all lines."""
-    count = F.size(lines)
+def _chunk_spans(lines: Column, min_lines: int) -> Column:
+    """The ``first`` and ``last`` line of each chunk of a text that has at least ``min_lines`` lines.
 
-    def rolling(hashes: Column) -> Column:
-        def ending_at(value: Column, line: Column) -> Column:
-            for age in range(1, window):
-                older = or_else(F.get(hashes, line - age), 0)
-                value = value.bitwiseXOR(F.shiftleft(older, age).bitwiseOR(F.shiftrightunsigned(older, 64 - age)))
-            return value
+    White space alone is no repeat. So that a gap of ``min_lines`` or more blank lines still goes with the run that
+    holds it, the whole gap also forms a chunk with the line before it, and one with the line after it.
+    """
+    count = F.size(lines)
 
-        return F.transform(hashes, ending_at)
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(F.greatest(first, F.lit(0)).alias("first"), F.least(last, count - 1).alias("last"))
 
-    def minima(rolled: Column) -> Column:
-        def is_cut(line: Column) -> Column:
-            nearby = (F.get(rolled, line + shift) for shift in range(1 - min_lines, min_lines) if shift)
-            is_lowest = all_of(F.get(rolled, line) < other for other in nearby)
-            return (line == 0) | (line == count) | (line.between(min_lines, count - min_lines) & is_lowest)
+    def around_gaps(borders: Column) -> Column:
+        def with_each_border(gap: Column) -> Column:
+            return F.array(span(borders[gap], borders[gap + 1] - 1), span(borders[gap] + 1, borders[gap + 1]))
 
-        return F.filter(F.sequence(F.lit(0), count), is_cut)
+        gaps = F.sequence(F.lit(0), F.size(borders) - 2)
+        wide = F.filter(gaps, lambda gap: borders[gap + 1] - borders[gap] > min_lines)
+        return F.flatten(F.transform(wide, with_each_border))
 
-    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), minima)
+    sliding = F.transform(F.sequence(F.lit(0), count - min_lines), lambda line: span(line, line + min_lines - 1))
+    borders = F.filter(F.sequence(F.lit(-1), count), lambda line: or_else(F.get(lines, line).rlike(r"\S"), True))
+    return F.concat(sliding, let(borders, around_gaps))
 
 
 def _hash_unless_blank(chunk: Column) -> Column:

@@ -1,20 +1,13 @@
-"""Content-defined chunks of lines and their removal."""
-
-from itertools import pairwise
+"""Repeated runs of lines, against brute force."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.llm import line_dedup
-from clicksieve.llm.line_dedup import chunk_cuts, remove_repeated_lines
+from clicksieve.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import Prose, by_id, checked_rows, document_rows, documents, in_order, runs_python, with_clashes
 
 
-def chunks_of(spark, texts: list[str], min_lines: int = 2) -> list[list[tuple[str, ...]]]:
-    cuts = by_id(documents(spark, texts).withColumn("cuts", chunk_cuts(F.split("text", "\n"), min_lines)), "cuts")
-    lines = (text.split("\n") for text in texts)
-    return [[tuple(own[start:end]) for start, end in pairwise(places)] for own, places in zip(lines, cuts)]
-
-
 def corpus_with_shared_sections() -> list[str]:
     prose = Prose()
     sections = [prose.lines(count) for count in (2, 9, 30)]
@@ -22,30 +15,51 @@ def corpus_with_shared_sections() -> list[str]:
     return ["\n".join(lines) for lines in (*parts, sections[2] * 3)]
 
 
-def without_seen_chunks(chunked: list[list[tuple[str, ...]]]) -> list[str]:
-    seen, texts = set(), []
-    for chunks in chunked:
-        kept = [chunk for chunk in dict.fromkeys(chunks) if chunk not in seen]
-        seen.update(kept)
-        texts.append("\n".join(line for chunk in kept for line in chunk))
-    return texts
+def without_seen_runs(texts: list[str], min_lines: int = 2) -> list[str]:
+    """The texts without each run, of any length from ``min_lines`` on, that has also started at an earlier place."""
+    seen, remains = set(), []
+    for lines in (text.split("\n") for text in texts):
+        cut = set()
+        for start in range(len(lines)):
+            for end in range(start + min_lines, len(lines) + 1):
+                if (run := tuple(lines[start:end])) in seen:
+                    cut.update(range(start, end))
+                seen.add(run)
+        remains.append("\n".join(line for place, line in enumerate(lines) if place not in cut))
+    return remains
+
+
+@pytest.mark.parametrize("min_lines", [2, 4])
+def test_a_shifted_run_goes_whole(spark, min_lines):
+    prose = Prose()
+    shared, openings = prose.lines(300), [prose.lines(shift) for shift in range(5)]
+    texts = ["\n".join(opening + shared) for opening in openings]
+    cleaned = remove_repeated_lines(documents(spark, texts), min_lines)
+    assert by_id(cleaned, "text") == [texts[0], *map("\n".join, openings[1:])]
 
 
-def test_chunks_cover_the_text_and_resist_shifts(spark):
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_runs_between_differing_lines_match_brute_force(spark, min_lines):
     prose = Prose()
-    shared = prose.lines(300)
-    texts = ["\n".join(prose.lines(shift) + shared) for shift in range(5)]
-    for min_lines in (2, 4):
-        chunked = chunks_of(spark, texts, min_lines)
-        assert ["\n".join(sum(chunks, ())) for chunks in chunked] == texts
-        assert min(len(chunk) for chunks in chunked for chunk in chunks) == min_lines
-        assert all(set(chunked[0][2:]) <= set(chunks) for chunks in chunked)
+    runs = [prose.lines(count) for count in range(1, 7)]
+    texts = ["\n".join(prose.lines(1 + n % 3) + run + prose.lines(1 + n % 2)) for run in runs for n in range(6)]
+    rows = sorted(remove_repeated_lines(documents(spark, texts), min_lines).collect())
+    assert [row.text for row in rows] == without_seen_runs(texts, min_lines)
+    lost = [len(run) if n and len(run) >= min_lines else 0 for run in runs for n in range(6)]
+    assert [row.removed_lines for row in rows] == lost
+
+
+def test_blank_lines_go_only_with_a_repeated_run(spark):
+    run, unrelated = "a\n\n \n\n\nb", "e\n\n \n\n\nf"
+    padded = f"\n\n\n{run}\n\n\n"
+    cleaned = remove_repeated_lines(documents(spark, [padded, padded, f"c\n{run}\nd", unrelated]))
+    assert by_id(cleaned, "text") == [padded, "", "c\nd", unrelated]
 
 
 def test_only_the_first_of_equal_chunks_stays(spark):
     texts = corpus_with_shared_sections()
     cleaned = remove_repeated_lines(documents(spark, texts))
-    expected = without_seen_chunks(chunks_of(spark, texts))
+    expected = without_seen_runs(texts)
     assert by_id(cleaned, "text") == expected
     assert sum(map(len, expected)) < 0.6 * sum(map(len, texts))
     assert not runs_python(cleaned)
@@ -54,7 +68,7 @@ def test_only_the_first_of_equal_chunks_stays(spark):
 def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_hash_unless_blank", lambda chunk: F.length(chunk) % 2)
     texts = corpus_with_shared_sections()
-    assert by_id(remove_repeated_lines(documents(spark, texts)), "text") == without_seen_chunks(chunks_of(spark, texts))
+    assert by_id(remove_repeated_lines(documents(spark, texts)), "text") == without_seen_runs(texts)
 
 
 def test_a_long_copy_goes_whole(spark):
