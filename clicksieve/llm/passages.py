@@ -7,7 +7,7 @@ Wilkerson and Aiken, 2003). Windows around a colliding minimum are then compared
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +39,16 @@ def mark_passages(texts: DataFrame, passage_words: int) -> DataFrame:
     return texts.join(nominated, "doc", "left").join(originals, "doc", "left")
 
 
-def without_passages(marked: Column, passage_words: int) -> tuple[Column, Column, Column]:
+def without_passages(marked: Column, passage_words: int, lines: Column | None = None) -> tuple[Column, Column, Column]:
     """For a marked row as a struct: its text without the windows that occurred before, by ``doc`` and position.
 
-    Also gives the number of words removed, and whether the text shares a window, even as its first occurrence.
+    The ``lines``, numbered from 0, go as well. Also gives the number of words removed, each counted once, and whether
+    the text lost any or shares a window, even as its first occurrence.
     """
+    lines = F.lit(None).cast("array<int>") if lines is None else lines
     cutter = F.arrow_udf(_Windows(passage_words).cut, "struct<text: binary, words: long>")
-    if_nominated = F.when(marked["nominated"].isNotNull(), marked["text"].cast("binary"))
-    cut = cutter(if_nominated, marked["nominated"], marked["originals"])
+    if_affected = F.when(marked["nominated"].isNotNull() | (F.array_size(lines) > 0), marked["text"].cast("binary"))
+    cut = cutter(if_affected, marked["nominated"], marked["originals"], lines)
     shares = or_else(marked["is_shared"], False) | (cut["words"] > 0)
     return F.coalesce(cut["text"].cast("string"), marked["text"]), cut["words"], shares
 
@@ -102,26 +104,36 @@ class _Windows:
             results.append(struct_lists(np.array([0, len(starts)]), start=starts, digest=digests))
         return pa.concat_arrays(results)
 
-    def cut(self, texts: pa.Array, nominated: pa.Array, originals: pa.Array) -> pa.Array:
-        """Each text without the windows that are nominated but not originals, and the number of words it lost."""
-        rows = zip(texts, nominated, originals)
+    def cut(self, texts: pa.Array, nominated: pa.Array, originals: pa.Array, lines: pa.Array) -> pa.Array:
+        """Each text without its ``lines`` and the nominated windows that are not originals, and the words it lost."""
+        rows = zip(texts, nominated, originals, lines)
         results = [self._cut_one(*(value.as_py() for value in row)) for row in rows]
         return pa.array(results, pa.struct({"text": pa.binary(), "words": pa.int64()}))
 
     def _cut_one(
-        self, text: bytes | None, nominated: list[int] | None, originals: list[int] | None
+        self, text: bytes | None, nominated: list[int] | None, originals: list[int] | None, lines: list[int] | None
     ) -> tuple[bytes | None, int]:
         if text is None:
             return None, 0
-        words = Words.of([text], AT_WHITESPACE)
-        count = len(words.starts)
-        is_cut = _covered(np.setdiff1d(self._starts(nominated, count), originals or []), self.size, count)
-        edges = [0]
-        for first, after in np.flatnonzero(np.diff(is_cut, prepend=False, append=False)).reshape(-1, 2):
-            # A passage takes the white space after it along, unless that ends its line.
-            if after < count and (first == 0 or b"\n" not in text[words.ends[after - 1] : words.starts[after]]):
-                edges += words.starts[first], words.starts[after]
-            else:
-                edges += words.ends[first - 1] if first else 0, words.ends[after - 1]
-        kept = list(pairwise([*edges, len(text)]))[::2]
-        return b"".join(text[start:end] for start, end in kept), int(is_cut.sum())
+        all_lines = text.split(b"\n")
+        line_stays = np.ones(len(all_lines), bool)
+        line_stays[lines or []] = False
+        in_kept_line = np.repeat(line_stays, [len(line.split()) for line in all_lines])
+        is_cut, count = ~in_kept_line, len(in_kept_line)
+        if nominated:
+            is_cut |= _covered(np.setdiff1d(self._starts(nominated, count), originals or []), self.size, count)
+        if is_cut.all():
+            return b"", count
+        return _without_words(b"\n".join(compress(all_lines, line_stays)), is_cut[in_kept_line]), int(is_cut.sum())
+
+
+def _without_words(text: bytes, is_cut: np.ndarray) -> bytes:
+    words, edges = Words.of([text], AT_WHITESPACE), [0]
+    for first, after in np.flatnonzero(np.diff(is_cut, prepend=False, append=False)).reshape(-1, 2):
+        # A passage takes the white space after it along, unless that ends its line.
+        if after < len(is_cut) and (first == 0 or b"\n" not in text[words.ends[after - 1] : words.starts[after]]):
+            edges += words.starts[first], words.starts[after]
+        else:
+            edges += words.ends[first - 1] if first else 0, words.ends[after - 1]
+    kept = list(pairwise([*edges, len(text)]))[::2]
+    return b"".join(text[start:end] for start, end in kept)

@@ -1,16 +1,16 @@
 """Removing the paragraphs and passages that a corpus repeats, exactly or nearly, while keeping the rest of each text.
 
 Equal paragraphs are folded into one *wording*, ``minhash`` clusters the similar wordings, and all but the first
-paragraph of each cluster go. ``passages`` then removes what is repeated from the middle of paragraphs.
+paragraph of each cluster go. ``passages`` finds the verbatim repeats that ignore the bounds of paragraphs. Both read the
+original texts, and a word goes if either finds it repeated.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import let, or_else
+from clicksieve.functions.columns import let
 from clicksieve.llm.frames import attach, colliding, distinct_texts, keyed_texts, store
 from clicksieve.llm.minhash import MinHash, cluster_paragraphs
-from clicksieve.llm.mixing import word_count
 from clicksieve.llm.passages import mark_passages, without_passages
 from clicksieve.operators.joins import lookup
 from clicksieve.sources.scratch import materialize_job
@@ -26,7 +26,7 @@ def remove_repeated_substrings(
     A paragraph is a line of at least ``paragraph_words`` words, which lie between ASCII white space and are compared
     with A-Z lower-cased. Of each connected component of similar paragraphs, the first by ``doc_id`` and line stays.
     ``removals`` lists the others by ``line``, from 0, with the ``kept_doc_id`` and ``kept_line`` of that first one.
-    Of any run of ``passage_words`` words that the remaining texts still repeat, only the first stays too.
+    Any run of ``passage_words`` words that occurred before in the original texts goes too, whatever lines it spans.
     ``shares_text`` is true for every document with a repeat, even if it holds the occurrence that stays.
 
     A null text stays null, short and empty texts stay as they are, and a text that loses everything becomes empty. Long
@@ -37,28 +37,16 @@ def remove_repeated_substrings(
         raise ValueError("a paragraph must hold a whole shingle, and shingles and passages at least one word")
     shared = materialize_job(docs.sparkSession, lambda: _shared_paragraphs(docs, paragraph_words, minhash))
 
-    def without_removals(lines: Column) -> Column:
-        removed = F.col("removals.line")
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.struct(_joined(lines, kept).alias("text"), word_count(_joined(lines, removed)).alias("words"))
-
-    trimmed = (
-        distinct_texts(docs)
-        .join(shared, "doc", "left")
-        .withColumn("trimmed", F.when(F.col("removals").isNotNull(), let(_lines(), without_removals)))
-        .select("doc", F.coalesce("trimmed.text", "text").alias("text"), "removals", "trimmed.words")
-    )
-
     def finish(marked: Column) -> Column:
-        text, cut_words, shares_passage = without_passages(marked, passage_words)
+        text, cut_words, shares_passage = without_passages(marked, passage_words, marked["removals"]["line"])
         return F.struct(
             text.alias("text"),
             F.coalesce(marked["removals"], F.array()).alias("removals"),
-            (or_else(marked["words"], 0) + cut_words).alias("removed_words"),
+            cut_words.alias("removed_words"),
             (marked["removals"].isNotNull() | shares_passage).alias("shares_text"),
         )
 
-    return attach(docs, mark_passages(trimmed, passage_words), finish=finish)
+    return attach(docs, mark_passages(distinct_texts(docs), passage_words).join(shared, "doc", "left"), finish=finish)
 
 
 def _shared_paragraphs(docs: DataFrame, paragraph_words: int, minhash: MinHash) -> DataFrame:
@@ -77,10 +65,6 @@ def _lines() -> Column:
     return F.split("text", _PARAGRAPH_END)
 
 
-def _joined(lines: Column, numbers: Column) -> Column:
-    return F.array_join(F.transform(numbers, lambda number: lines[number]), _PARAGRAPH_END)
-
-
 def _paragraphs(docs: DataFrame, paragraph_words: int) -> DataFrame:
     """``doc``, ``line``, ``paragraph`` and its 128-bit ``digest``."""
     lines = keyed_texts(docs).select("doc", F.posexplode(_lines()).alias("line", "paragraph"))

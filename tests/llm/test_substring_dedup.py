@@ -78,6 +78,22 @@ def test_passages_match_brute_force(spark, size):
     assert [(text or "").split() for text in by_id(cleaned, "text")] == expected
 
 
+def test_short_lines_and_edges_go_with_the_paragraphs_of_a_repeated_passage(spark):
+    prose = Prose()
+    lines = [prose.words(count) for count in (4, 30, 7, 100, 3, 25, 5)]
+    original, before, after = "\n".join(lines) + "\n", prose.words(30), prose.words(30)
+    passage = "\n".join([lines[1].split(" ", 20)[-1], *lines[2:5], lines[5].rsplit(" ", 15)[0]])
+    near_copy = f"{lines[3]} {prose.words(2)}"
+    cases = [
+        (original, original, 0),
+        (original, "", 174),
+        (f"{before} {passage} {after}", f"{before} {after}", 130),
+        (f"start\n{lines[2]}\n{near_copy}\nmiddle\n{lines[5]}\nend", "start\nmiddle\nend", 134),
+    ]
+    cleaned = remove_repeated_substrings(documents(spark, [case[0] for case in cases]))
+    assert [(row.text, row.removed_words) for row in sorted(cleaned.collect())] == [case[1:] for case in cases]
+
+
 def test_odd_rows_and_pasted_passages(spark):
     prose = Prose()
     paragraph, passage, before, after = (prose.words(count) for count in (20, 50, 50_000, 90))
