@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,14 +24,18 @@ from clicksieve.sources.warehouse import Warehouse
 from clicksieve.streaming.runner import start_stream
 
 ADDRESS_BUCKETS = 16
+STATE_SHARDS = 4096
 
 _TOTALS = "total_clicks long, latest long, earliest array<long>"
+_BUSY = "ip_address string, total_clicks long, times array<long>"
+_SHARD = pa.schema({"ip_address": pa.string(), "total_clicks": pa.int64(), "times": pa.list_(pa.int64())})
 
 
-def _busy_addresses(clicks: DataFrame, max_clicks: int) -> DataFrame:
+def _busy_addresses(clicks: DataFrame, max_clicks: int, shards: int) -> DataFrame:
     """The changed addresses with over ``max_clicks`` clicks, with their latest and earliest times in microseconds.
 
     Clicks are totalled where they are read, so a hot address sends one row per batch of rows to the state store.
+    Spark calls Python once for each key of that store, so a key holds a whole shard of addresses as one Arrow table.
     """
     kept, columns = max_clicks + 1, ["ip_address", "total_clicks", "latest", "earliest"]
 
@@ -41,26 +46,44 @@ def _busy_addresses(clicks: DataFrame, max_clicks: int) -> DataFrame:
             totals = [found[name] for name in ("ip_address", "count_all", "instant_max")]
             yield from pa.table([*totals, pc.list_slice(found["instant_list"], 0, kept)], columns).to_batches()
 
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, times = state.get if state.exists else (0, [])
+    def merged(totals: pa.Table) -> pa.Table:
+        addresses, lists = totals["ip_address"].combine_chunks().dictionary_encode(), totals["times"].combine_chunks()
+        numbers, counts = addresses.indices.to_numpy(), np.zeros(len(addresses.dictionary), np.int64)
+        np.add.at(counts, numbers, totals["total_clicks"].to_numpy())
+        owners, times = numbers[lists.value_parent_indices().to_numpy()], lists.flatten().to_numpy()
+        sizes = np.bincount(owners, minlength=len(counts))
+        ranks = np.arange(len(times)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        times = times[np.lexsort((times, owners))][(ranks < kept) | (ranks == np.repeat(sizes - 1, sizes))]
+        offsets = np.append(0, np.cumsum(np.minimum(sizes, kept + 1)))
+        return pa.table([addresses.dictionary, counts, pa.ListArray.from_arrays(offsets, times)], schema=_SHARD)
+
+    def update(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        totals = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _SHARD.empty_table()
+        changed = 0
         for part in parts:
-            total += int(part["total_clicks"].sum())
-            times = sorted([*times, *(int(time) for own in part["times"] for time in own)])
-            times = times[:kept] + times[kept:][-1:]
-        state.update((total, times))
-        if total > max_clicks:
-            yield pd.DataFrame({"ip_address": key, "total_clicks": [total], "times": [times]})
+            # Merging keeps the order in which addresses first appear, so the changed ones stay in front.
+            arrived = pa.table([pa.array(part[field.name].to_numpy(), field.type) for field in _SHARD], schema=_SHARD)
+            totals = pa.concat_tables([arrived, totals])
+            changed = len(totals["ip_address"][: len(arrived) + changed].unique())
+            totals = merged(totals)
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, _SHARD) as writer:
+            writer.write_table(totals)
+        state.update((packed.getvalue().to_pybytes(),))
+        busy = np.flatnonzero(totals["total_clicks"].to_numpy()[:changed] > max_clicks)
+        if len(busy):
+            yield totals.take(busy).to_pandas(use_threads=False)
 
     known = F.array_compact("earliest")
     times = F.when(F.size(known) == kept, F.array_append(known, F.col("latest"))).otherwise(known)
-    state = "total_clicks long, times array<long>"
+    shard = F.pmod(F.xxhash64("ip_address"), F.lit(shards))
     return (
         clicks.where(present("ip_address"))
         .select("ip_address", F.unix_micros("click_time").alias("instant"))
         .mapInArrow(subtotals, f"ip_address string, {_TOTALS}")
-        .select("ip_address", "total_clicks", times.alias("times"))
-        .groupBy("ip_address")
-        .applyInPandasWithState(update, f"ip_address string, {state}", state, "update", "NoTimeout")
+        .select("ip_address", "total_clicks", times.alias("times"), shard.alias("shard"))
+        .groupBy("shard")
+        .applyInPandasWithState(update, _BUSY, "totals binary", "update", "NoTimeout")
     )
 
 
@@ -70,16 +93,18 @@ def start_ip_watchlist(
     interval: str | None = None,
     max_clicks: int = STANDARD_RULES.max_ip_clicks,
     buckets: int = ADDRESS_BUCKETS,
+    shards: int = STATE_SHARDS,
 ) -> StreamingQuery:
     """Keep a list of the addresses with more than ``max_clicks`` clicks, and the click time at which they got there.
 
     A late click can make that time earlier, so the state of an address holds its earliest times as well as its total.
-    A batch rewrites only those of the list's ``buckets`` in which a listed address has changed; keep their number.
+    A batch rewrites only those of the list's ``buckets`` in which a listed address has changed, and only the
+    ``shards`` of the state that get a click. Aim at up to 100,000 addresses a shard, and never change either number.
     """
     bucket = F.pmod(F.xxhash64("ip_address"), F.lit(buckets))
     places = {"first_seen": 1, "last_seen": -1, "crossed_at": max_clicks + 1}
     times = (F.timestamp_micros(F.try_element_at("times", F.lit(place))).alias(name) for name, place in places.items())
-    listed = _busy_addresses(clicks, max_clicks).select("ip_address", "total_clicks", *times)
+    listed = _busy_addresses(clicks, max_clicks, shards).select("ip_address", "total_clicks", *times)
 
     def store(changed: DataFrame, label: str) -> None:
         upsert(warehouse, layout.IP_WATCHLIST, changed, ["ip_address"], bucket, label)

@@ -16,6 +16,7 @@ from clicksieve.queries.cleaning import STAGED_CLICKS_SQL
 from clicksieve.queries.defaults import NOW
 from clicksieve.queries.features import FRAUD_SIGNALS_SQL
 from clicksieve.queries.reports import RAPID_IPS_SQL
+from clicksieve.session import session_settings
 from clicksieve.sources.click_log import HEADER, stream_click_log
 from clicksieve.sources.tables import read_table, stream_table
 from clicksieve.sources.warehouse import Warehouse
@@ -184,6 +185,23 @@ def test_clicks_without_a_time_count_towards_the_watchlist(warehouse, deliver):
     assert_rows(warehouse.read(layout.IP_WATCHLIST), [("a", 11, None, None, None)])
 
 
+def test_addresses_that_share_a_shard_of_the_state_keep_their_own_totals(spark, warehouse, deliver):
+    def click(seconds_of):
+        rows = [{"ip_address": ip, "click_time": times[second]} for ip, own in seconds_of.items() for second in own]
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+            deliver(partial(start_ip_watchlist, max_clicks=2, shards=1), "raw_clicks", rows)
+        return warehouse.read(layout.IP_WATCHLIST)
+
+    def file_of_b(listed):
+        return rows_of(listed.where("ip_address = 'b'").select("_metadata.file_path"))
+
+    times = [NOW + timedelta(seconds=second) for second in range(10)]
+    before, after = click({"a": [9, 5, 6, 7, 8], "b": [1, 2, 3], "c": [4]}), click({"c": [4, 0], "d": [1], "a": [2]})
+    expected = [("a", 6, 2, 9, 6), ("b", 3, 1, 3, 3), ("c", 3, 0, 4, 4)]
+    assert_rows(after, [(ip, total, *(times[second] for second in seconds)) for ip, total, *seconds in expected])
+    assert file_of_b(before) == file_of_b(after)
+
+
 def test_rapid_alerts_equal_the_batch_report(replay, awkward_dir):
     alerts = replay(start_rapid_ip_alerts, "ad_connections", layout.RAPID_IP_ALERTS)
     assert not alerts.isEmpty()
