@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -12,8 +12,10 @@ from clicksieve.functions.columns import as_bit, or_else, present
 from clicksieve.functions.rates import decimal_ratio
 from clicksieve.functions.times import as_utc, utc_date, utc_hour
 from clicksieve.operators.joins import lookup
-from clicksieve.operators.windows import BURST_KEY, clicks_per_instant, trailing_counts
+from clicksieve.operators.windows import BURST_SPAN, clicks_back, clicks_per_instant, trailing_counts, with_instant
+from clicksieve.sources.scratch import materialize
 
+ADDRESS_DAY = ("as_of_date", "ip_address")
 SIGNAL_KEY = ("as_of_date", "ad_id", "ip_address")
 SIGNAL_COLUMNS = (
     "clicks_day",
@@ -35,6 +37,10 @@ RECENT_CLICKS = timedelta(hours=24)
 RECENT_REPORTS = timedelta(days=7)
 MAX_MEAN_CTR = Decimal("0.5")
 
+# An address with about this many clicks on one day is worth spreading over several tasks.
+FLOOD_CLICKS = 20_000
+_FLOOD_BUCKETS = 4096
+
 
 def signal_clicks(clicks: DataFrame) -> DataFrame:
     """The clicks that have a full signal key, with their day and the columns that signals are made of."""
@@ -48,21 +54,77 @@ def signal_clicks(clicks: DataFrame) -> DataFrame:
     )
 
 
-def daily_click_signals(clicks: DataFrame) -> DataFrame:
-    """Per signal key: clicks, distinct devices and referrers, the night share and the largest burst."""
-    instants = clicks_per_instant(signal_clicks(clicks), [*BURST_KEY, "device_type", "referrer_url"])
-    time = F.timestamp_micros("instant")
-    night_clicks = F.sum(F.col("clicks") * as_bit(utc_hour(time) < NIGHT_ENDS_AT_HOUR))
+def in_days_reached(clicks: DataFrame) -> DataFrame:
+    """``signal_clicks``, and those just before midnight again under the next day, for whose bursts they count."""
+    last_day = utc_date(F.col("click_time") + F.lit(BURST_SPAN))
+    return clicks.withColumn("as_of_date", F.explode(F.array_distinct(F.array("as_of_date", last_day))))
+
+
+def daily_click_signals(
+    clicks: DataFrame, address_days: DataFrame | None = None, flood_clicks: int = FLOOD_CLICKS
+) -> DataFrame:
+    """Per signal key: clicks, distinct devices and referrers, the night share and the largest burst.
+
+    An ordinary day of an address needs one shuffle. Floods take several that spread them, and give the same figures.
+    They are found by counting clicks per hash bucket, which shuffles next to nothing.
+    """
+    # Storing the clicks spares their source a second scan, but does not pay if only some of them are wanted.
+    rows = in_days_reached(materialize(signal_clicks(clicks)) if address_days is None else signal_clicks(clicks))
+    bucket = F.pmod(F.xxhash64(*ADDRESS_DAY), F.lit(_FLOOD_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    usual = 2 * sum(sizes.values()) // _FLOOD_BUCKETS
+    flooded = [number for number, size in sizes.items() if size > usual + flood_clicks]
+    ordinary, floods = rows.where(~bucket.isin(flooded)), rows.where(bucket.isin(flooded))
+    if address_days is not None:
+        # Unlike ``lookup``, a plain join shares its shuffle with the windows that follow.
+        ordinary = ordinary.join(address_days, list(ADDRESS_DAY), "left_semi")
+        floods = lookup(floods, address_days.where(bucket.isin(flooded)), ADDRESS_DAY, "left_semi")
+    totals = _ordinary_totals(ordinary)
+    if flooded:
+        totals = totals.unionByName(_flood_totals(floods))
+    night_rate = decimal_ratio(F.col("night_clicks"), F.col("clicks_day"), SIGNAL_RATE)
+    return totals.withColumn("night_click_rate", night_rate).drop("night_clicks")
+
+
+def _of_own_day(instants: DataFrame) -> DataFrame:
+    return instants.where(utc_date(F.timestamp_micros("instant")) == F.col("as_of_date"))
+
+
+def _night_clicks() -> Column:
+    return F.sum(F.col("clicks") * as_bit(utc_hour(F.timestamp_micros("instant")) < NIGHT_ENDS_AT_HOUR))
+
+
+def _ordinary_totals(clicks: DataFrame) -> DataFrame:
+    in_time_order = Window.partitionBy(*ADDRESS_DAY, "ad_id").orderBy("instant")
+    whole_day = in_time_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = with_instant(clicks).withColumn("clicks", F.lit(1))
+    return (
+        _of_own_day(counted.withColumn("trailing_clicks", clicks_back(BURST_SPAN, in_time_order)))
+        .select(
+            *SIGNAL_KEY,
+            F.sum("clicks").over(whole_day).alias("clicks_day"),
+            F.size(F.collect_set("device_type").over(whole_day)).cast("long").alias("uniq_devices_day"),
+            F.size(F.collect_set("referrer_url").over(whole_day)).cast("long").alias("uniq_referrers_day"),
+            F.max("trailing_clicks").over(whole_day).alias("burst_max_5min"),
+            _night_clicks().over(whole_day).alias("night_clicks"),
+            F.lag("instant").over(in_time_order).alias("previous"),
+        )
+        .where(F.col("previous").isNull())
+        .drop("previous")
+    )
+
+
+def _flood_totals(clicks: DataFrame) -> DataFrame:
+    instants = clicks_per_instant(clicks, [*SIGNAL_KEY, "device_type", "referrer_url"])
     return (
-        trailing_counts(instants, BURST_KEY)
-        .withColumn("as_of_date", utc_date(time))
+        _of_own_day(trailing_counts(instants, SIGNAL_KEY))
         .groupBy(*SIGNAL_KEY)
         .agg(
             F.sum("clicks").alias("clicks_day"),
             F.count_distinct("device_type").alias("uniq_devices_day"),
             F.count_distinct("referrer_url").alias("uniq_referrers_day"),
             F.max("trailing_clicks").alias("burst_max_5min"),
-            decimal_ratio(night_clicks, F.sum("clicks"), SIGNAL_RATE).alias("night_click_rate"),
+            _night_clicks().alias("night_clicks"),
         )
     )
 
@@ -88,9 +150,17 @@ def recent_performance(performance: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def fraud_signals(clicks: DataFrame, performance: DataFrame, now: datetime) -> DataFrame:
-    """One row of signals per day, ad and address. Clicks that lack one of the three are left out."""
-    signals = lookup(daily_click_signals(clicks), recent_ads_per_ip(clicks, now), ["as_of_date", "ip_address"])
+def fraud_signals(
+    clicks: DataFrame, performance: DataFrame, now: datetime, address_days: DataFrame | None = None
+) -> DataFrame:
+    """One row of signals per day, ad and address. Clicks that lack one of the three are left out.
+
+    With ``address_days``, a table of ``as_of_date`` and ``ip_address``, only the signals of those are computed.
+    """
+    daily = daily_click_signals(clicks, address_days)
+    is_recent = F.col("as_of_date") >= (as_utc(now) - RECENT_CLICKS).date()
+    recent = lookup(daily.where(is_recent), recent_ads_per_ip(clicks, now), ADDRESS_DAY)
+    signals = recent.unionByName(daily.where(~is_recent), allowMissingColumns=True)
     signals = lookup(signals, recent_performance(performance, now), ["ad_id"])
     return signals.withColumns(
         {

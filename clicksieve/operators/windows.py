@@ -64,7 +64,7 @@ def trailing_counts(instants: DataFrame, keys: Sequence[str], span: timedelta =
     all_lanes = Window.partitionBy(*keys, "slice").orderBy(instant)
     carries = (
         with_neighbours(ticks, back=span)
-        .withColumn("between", _clicks_back(span - MICROSECOND, all_lanes) - F.col("clicks"))
+        .withColumn("between", clicks_back(span - MICROSECOND, all_lanes) - F.col("clicks"))
         .where(F.col("is_own") & (F.col("between") > 0))
         .select(*keys, instant, F.struct(instant, "between").alias("carry"))
     )
@@ -75,13 +75,14 @@ def trailing_counts(instants: DataFrame, keys: Sequence[str], span: timedelta =
     return (
         with_neighbours(instants.unionByName(carries, allowMissingColumns=True), back=span)
         .withColumn("lane", period_number(phase, tick_length))
-        .withColumn("trailing_clicks", _clicks_back(span, own_lane) + carried)
+        .withColumn("trailing_clicks", clicks_back(span, own_lane) + carried)
         .where(F.col("is_own") & F.col("carry").isNull())
         .select(*instants.columns, "trailing_clicks")
     )
 
 
-def _clicks_back(span: timedelta, in_time_order: WindowSpec) -> Column:
+def clicks_back(span: timedelta, in_time_order: WindowSpec) -> Column:
+    """The ``clicks`` of a window's rows from ``span`` earlier up to the row's instant, ends included."""
     # Spark adds up a sliding frame anew for every row, which is quadratic in a burst. Running sums are linear.
     up_to_now = F.sum("clicks").over(in_time_order.rangeBetween(Window.unboundedPreceding, 0))
     too_early = F.sum("clicks").over(in_time_order.rangeBetween(Window.unboundedPreceding, -micros(span) - 1))
