@@ -31,3 +31,9 @@ def test_choosing_days_of_addresses_costs_the_clicks_no_further_shuffle(clicks):
     chosen = clicks.sparkSession.createDataFrame(expected.select(*signals.ADDRESS_DAY).distinct().toArrow())
     assert len(shuffles(signals.daily_click_signals(clicks, chosen))) == 2
     assert_rows(signals.daily_click_signals(clicks, chosen, flood_clicks=2), rows_of(expected))
+
+
+def test_snapshots_shuffle_no_row_per_address_and_day(spark, awkward_dir):
+    days = [date(2024, 1, 30), date(2024, 1, 31)]
+    snapshots = ip_feature_snapshots(*features.cleaned_risk_inputs(spark, awkward_dir), days)
+    assert not [keys for keys in shuffles(snapshots) if "snapshot_date" in keys and "ip_address" in keys]
