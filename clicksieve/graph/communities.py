@@ -25,6 +25,7 @@ from clicksieve.sources.scratch import LoopState, materialize, materialize_job
 log = logging.getLogger(__name__)
 
 NODE = ("node_type", "node")
+_END_VOLUMES = {"source": "volume", "target": "target_volume"}
 
 # The share of a move's gain that other moves to or from the same community may use up.
 CROWDING_TOLERANCE = 0.5
@@ -101,6 +102,7 @@ def _contracted(links: DataFrame, step: DataFrame) -> DataFrame:
 def _merge_levels(links: DataFrame, total_volume: float, seed: int) -> list[DataFrame]:
     """The merge step of each level. Every merge raises modularity, and a level has one as long as any merge would."""
     level, steps = LoopState(links), []
+    level.advance(_with_volumes)
     while True:
         step = materialize_job(links.sparkSession, partial(_merges, level.rows, total_volume, seed + len(steps)))
         gain = _total_gain(step)
@@ -108,14 +110,40 @@ def _merge_levels(links: DataFrame, total_volume: float, seed: int) -> list[Data
             return steps
         steps.append(step)
         log.info("level %d raises modularity by about %.5f", len(steps), 2 * gain / total_volume)
-        level.advance(partial(_contracted, step=step))
+        level.advance(partial(_next_level, step=step))
+
+
+def _with_volumes(links: DataFrame) -> DataFrame:
+    """The links with the volumes of their ends, which levels hand on. Loops only add to a volume, and are left out."""
+    volumes = both_directions(links).groupBy("target").agg(F.sum("weight"))
+    links = links.where(F.col("source") != F.col("target"))
+    for end, volume in _END_VOLUMES.items():
+        links = lookup(links, volumes.toDF(end, volume), [end])
+    return links
+
+
+def _turned(links: DataFrame, turns: Column) -> DataFrame:
+    """The links with their ends and volumes swapped where ``turns`` is true."""
+    others = {"source": "target", "target": "source", "volume": "target_volume", "target_volume": "volume"}
+    ends = (F.when(turns, F.col(other)).otherwise(F.col(own)).alias(own) for own, other in others.items())
+    return links.select(*ends, "weight")
+
+
+def _next_level(links: DataFrame, step: DataFrame) -> DataFrame:
+    """Contract links with volumes. The join that finds the parent of an end also brings its new volume."""
+    grown = step.groupBy("parent").agg((F.max("target_volume") + F.sum("volume")).alias("grown"))
+    changed = lookup(step.select("node", "parent"), grown, ["parent"])
+    changed = changed.unionByName(grown.withColumn("node", F.col("parent")))
+    for end, volume in _END_VOLUMES.items():
+        moved = {end: F.coalesce("parent", end), volume: F.coalesce("grown", volume)}
+        links = lookup(links, changed.withColumnRenamed("node", end), [end]).withColumns(moved).drop("parent", "grown")
+    ordered = _turned(links.where(F.col("source") != F.col("target")), F.col("source") > F.col("target"))
+    return ordered.groupBy(*_END_VOLUMES, *_END_VOLUMES.values()).agg(F.sum("weight").alias("weight"))
 
 
 def _merges(links: DataFrame, total_volume: float, seed: int) -> DataFrame:
     """Nodes join their best neighbour, if that is the larger of the two and stays where it is."""
-    arcs = both_directions(links)
-    volumes = arcs.groupBy("target").agg(F.sum("weight").alias("target_volume"))
-    arcs = lookup(lookup(arcs, volumes, ["target"]), volumes.toDF("source", "volume"), ["source"])
+    arcs = _turned(links.withColumn("is_reverse", F.explode(F.lit([False, True]))), F.col("is_reverse"))
 
     own_draw, target_draw = F.xxhash64(F.lit(seed), "source"), F.xxhash64(F.lit(seed), "target")
     lead = F.col("target_volume") - F.col("volume")
@@ -129,7 +157,7 @@ def _merges(links: DataFrame, total_volume: float, seed: int) -> DataFrame:
     )
     feasible = lookup(wishes, wishes.select(F.col("source").alias("target")), ["target"], "left_anti", match_nulls=True)
     admitted = _uncrowded(feasible, "target", total_volume)
-    return admitted.select(F.col("source").alias("node"), F.col("target").alias("parent"), "gain")
+    return admitted.drop("draw").withColumnsRenamed({"source": "node", "target": "parent"})
 
 
 def _move_nodes(links: DataFrame, members: DataFrame, side: Column, total_volume: float, seed: int) -> DataFrame:
