@@ -37,3 +37,7 @@ def test_snapshots_shuffle_no_row_per_address_and_day(spark, awkward_dir):
     days = [date(2024, 1, 30), date(2024, 1, 31)]
     snapshots = ip_feature_snapshots(*features.cleaned_risk_inputs(spark, awkward_dir), days)
     assert not [keys for keys in shuffles(snapshots) if "snapshot_date" in keys and "ip_address" in keys]
+
+
+def test_labelled_signals_without_a_flood_are_not_cut_into_time_slices(spark, awkward_dir):
+    assert not [keys for keys in shuffles(training_data.labelled_signals(spark, awkward_dir)) if "slice" in keys]
