@@ -26,6 +26,12 @@ def shuffles(rows):
     return re.findall("Exchange hashpartitioning(.*)", plan_of(rows))
 
 
+def test_ordinary_signals_need_one_shuffle_and_equal_those_of_floods(clicks):
+    ordinary, floods = signals.daily_click_signals(clicks), signals.daily_click_signals(clicks, flood_clicks=2)
+    assert len(shuffles(floods)) > len(shuffles(ordinary)) == 1
+    assert_rows(floods, rows_of(ordinary))
+
+
 def test_choosing_days_of_addresses_costs_the_clicks_no_further_shuffle(clicks):
     expected = signals.daily_click_signals(clicks).where(F.xxhash64(*signals.ADDRESS_DAY) < 0)
     chosen = clicks.sparkSession.createDataFrame(expected.select(*signals.ADDRESS_DAY).distinct().toArrow())
