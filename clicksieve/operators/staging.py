@@ -15,6 +15,7 @@ QUALITY_PROBLEMS = ("invalid_ip", "missing_device", "future_time", "ancient_time
 
 # The columns after the first two only make the choice among copies the same on every run.
 _PREFERENCE = ("click_ts", "ref_domain", "referrer_url", "user_agent", "device_type_norm", "invalid_ip_flag")
+_LOTS = 1 << 15
 
 
 def content_problems() -> dict[str, Column]:
@@ -49,10 +50,14 @@ def stage_clicks(clicks: DataFrame, now: datetime) -> DataFrame:
 def dedup_clicks(staged: DataFrame) -> DataFrame:
     """Keep the earliest staged click per ad, address and second. Nulls equal each other.
 
-    Spark applies the rank filter before the shuffle too, so a flood of copies sends one row per input task.
+    Spark applies the rank filter before the window's shuffle too, so a flood of copies sends one row per task. For that
+    it sorts all rows of a task, which a well compressed file has far too many of. So they are first rebalanced into
+    tasks of the advisory partition size, with copies together unless they are too many for one.
     """
-    copies = Window.partitionBy("ad_id", "ip_inet", floor_time(F.col("click_ts"), SECOND))
-    ranked = staged.withColumn("rn", F.row_number().over(copies.orderBy(*map(F.asc_nulls_last, _PREFERENCE))))
+    key = "ad_id", "ip_inet", floor_time(F.col("click_ts"), SECOND)
+    copies = Window.partitionBy(*key).orderBy(*map(F.asc_nulls_last, _PREFERENCE))
+    balanced = staged.withColumn("_lot", F.hash(*key) % _LOTS).hint("rebalance", "_lot").drop("_lot")
+    ranked = balanced.withColumn("rn", F.row_number().over(copies))
     return ranked.where(F.col("rn") == 1)
 
 

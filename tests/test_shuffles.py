@@ -47,3 +47,12 @@ def test_snapshots_shuffle_no_row_per_address_and_day(spark, awkward_dir):
 
 def test_labelled_signals_without_a_flood_are_not_cut_into_time_slices(spark, awkward_dir):
     assert not [keys for keys in shuffles(training_data.labelled_signals(spark, awkward_dir)) if "slice" in keys]
+
+
+def test_dedup_splits_a_flood_into_small_tasks_before_it_sorts(spark):
+    texts = (f"string(id % 2) AS {name}" for name in ("ip_address", "device_type", "referrer_url", "user_agent"))
+    flood = spark.range(50_000, numPartitions=8).selectExpr("'a' AS ad_id", "timestamp_micros(id) click_time", *texts)
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        kept = staging.dedup_clicks(staging.stage_clicks(flood, NOW))
+        assert re.search("AQEShuffleRead .*skewed", plan_that_ran(kept).rpartition("Sort ")[2])
+        assert_rows(kept.select(F.unix_micros("click_ts")), [(0,)])
