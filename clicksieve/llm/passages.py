@@ -16,27 +16,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import or_else
-from clicksieve.llm.frames import colliding
+from clicksieve.llm.frames import colliding, store
 from clicksieve.llm.words import AT_WHITESPACE, Words, map_texts, shingle_hashes, struct_lists
+from clicksieve.operators.ordering import running_totals
+from clicksieve.sources.scratch import materialize_job
 
 
 def mark_passages(texts: DataFrame, passage_words: int) -> DataFrame:
     """Add to ``doc`` and ``text`` what ``without_passages`` needs to know about the other texts."""
     windows = _Windows(passage_words)
-    minima = map_texts(windows.minima, "text", "array<struct<position: long, minimum: long>>")
-    nominees = colliding(texts.select("doc", F.inline(minima)), "minimum")
-    nominated = nominees.groupBy("doc").agg(F.collect_list("position").alias("nominated"))
+    nominated = materialize_job(texts.sparkSession, lambda: _nominated(texts, windows))
 
     digests = F.arrow_udf(windows.digests, "array<struct<start: long, digest: binary>>")
     originals = (
         texts.join(nominated, "doc")
-        .select("doc", F.inline(digests(F.col("text").cast("binary"), "nominated")))
+        .select("offset", F.inline(digests(F.col("text").cast("binary"), "nominated")))
         .groupBy("digest")
-        .agg(F.min(F.struct("doc", "start")).alias("first"), (F.count("*") > 1).alias("is_shared"))
-        .groupBy("first.doc")
-        .agg(F.collect_list("first.start").alias("originals"), F.bool_or("is_shared").alias("is_shared"))
+        .agg(F.min("offset"), F.min(F.col("offset") + F.col("start")) - F.min("offset"), F.count("*") > 1)
+        .toDF("digest", "offset", "start", "is_shared")
+        .groupBy("offset")
+        .agg(F.collect_list("start").alias("originals"), F.bool_or("is_shared").alias("is_shared"))
     )
-    return texts.join(nominated, "doc", "left").join(originals, "doc", "left")
+    return texts.join(nominated.join(originals, "offset", "left").drop("offset"), "doc", "left")
+
+
+def _nominated(texts: DataFrame, windows: "_Windows") -> DataFrame:
+    """Each ``doc`` with colliding minima, their ``nominated`` positions, and an ``offset`` to add to its positions.
+
+    The sums order windows as ``doc`` and position do, but are smaller to shuffle, and their minimum needs no sort.
+    """
+    minima = map_texts(windows.minima, "text", "array<struct<position: long, minimum: long>>")
+    nominees = colliding(store(texts.select("doc", F.inline(minima))), "minimum")
+    nominated = store(nominees.groupBy("doc").agg(F.collect_list("position").alias("nominated")))
+    reach = F.array_max("nominated") + 1
+    return running_totals(nominated, ["doc"], {"offset": reach})[0].withColumn("offset", F.col("offset") - reach)
 
 
 def without_passages(marked: Column, passage_words: int, lines: Column | None = None) -> tuple[Column, Column, Column]:

@@ -19,6 +19,7 @@ from tests.llm.corpora import (
     smallest_reachable,
     with_clashes,
 )
+from tests.plan_checks import plan_of
 
 
 def shingles(paragraph: str) -> set[tuple[str, ...]]:
@@ -115,3 +116,11 @@ def test_odd_rows_and_pasted_passages(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
+
+
+def test_windows_are_shuffled_without_their_document_key_and_after_the_minima_are_stored(spark):
+    marked = mark_passages(distinct_texts(documents(spark, ["x a b c d", "a b c y a b c", "z"])), 3)
+    plan = plan_of(marked)
+    assert "minimum" not in plan and "min(struct(doc" not in plan
+    text, _, _ = without_passages(F.struct(*marked.columns), 3)
+    assert sorted(kept for (kept,) in marked.select(text).collect()) == ["x a b c d", "y", "z"]
