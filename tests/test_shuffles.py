@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from clicksieve.ml.metrics import threshold_counts
 from clicksieve.operators import signals, staging
 from clicksieve.operators.ip_features import ip_feature_snapshots
 from clicksieve.queries import features, training_data
@@ -56,3 +57,14 @@ def test_dedup_splits_a_flood_into_small_tasks_before_it_sorts(spark):
         kept = staging.dedup_clicks(staging.stage_clicks(flood, NOW))
         assert re.search("AQEShuffleRead .*skewed", plan_that_ran(kept).rpartition("Sort ")[2])
         assert_rows(kept.select(F.unix_micros("click_ts")), [(0,)])
+
+
+@pytest.mark.parametrize("rows", [0, 3000])
+def test_the_scores_of_groups_are_shuffled_once_and_counted_exactly(spark, rows):
+    score = "hash(id) % 200 * if(id % 5 = 0, 0D, 0.5D) AS score"
+    scored = spark.range(rows).selectExpr("nullif(id % 3, 0) AS model", score, "int(id % 7 < 2) AS label")
+    counts = threshold_counts(scored, ["model"])
+    assert len(shuffles(counts)) <= 1
+    frames = "PARTITION BY model, score", "PARTITION BY model ORDER BY score + 0D DESC", "PARTITION BY model"
+    sizes = (f"count_if(label = {label}) OVER ({frame})" for frame in frames for label in (1, 0))
+    assert_rows(counts, rows_of(scored.selectExpr("model", "score + 0D", *sizes).distinct()))
