@@ -11,6 +11,7 @@ from clicksieve.functions.addresses import BROADCAST_IP
 from clicksieve.functions.columns import as_bit, or_else, present
 from clicksieve.functions.rates import decimal_ratio
 from clicksieve.functions.times import as_utc, utc_date, utc_hour
+from clicksieve.operators.floods import FLOOD_CLICKS, find_floods
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.windows import BURST_SPAN, clicks_back, clicks_per_instant, trailing_counts, with_instant
 from clicksieve.sources.scratch import materialize
@@ -37,10 +38,6 @@ RECENT_CLICKS = timedelta(hours=24)
 RECENT_REPORTS = timedelta(days=7)
 MAX_MEAN_CTR = Decimal("0.5")
 
-# An address with about this many clicks on one day is worth spreading over several tasks.
-FLOOD_CLICKS = 20_000
-_FLOOD_BUCKETS = 4096
-
 
 def signal_clicks(clicks: DataFrame) -> DataFrame:
     """The clicks that have a full signal key, with their day and the columns that signals are made of."""
@@ -70,17 +67,14 @@ def daily_click_signals(
     """
     # Storing the clicks spares their source a second scan, but does not pay if only some of them are wanted.
     rows = in_days_reached(materialize(signal_clicks(clicks)) if address_days is None else signal_clicks(clicks))
-    bucket = F.pmod(F.xxhash64(*ADDRESS_DAY), F.lit(_FLOOD_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    usual = 2 * sum(sizes.values()) // _FLOOD_BUCKETS
-    flooded = [number for number, size in sizes.items() if size > usual + flood_clicks]
-    ordinary, floods = rows.where(~bucket.isin(flooded)), rows.where(bucket.isin(flooded))
+    census = find_floods(rows, ADDRESS_DAY, flood_clicks)
+    ordinary, floods = rows.where(~census.is_flooded), rows.where(census.is_flooded)
     if address_days is not None:
         # Unlike ``lookup``, a plain join shares its shuffle with the windows that follow.
         ordinary = ordinary.join(address_days, list(ADDRESS_DAY), "left_semi")
-        floods = lookup(floods, address_days.where(bucket.isin(flooded)), ADDRESS_DAY, "left_semi")
+        floods = lookup(floods, address_days.where(census.is_flooded), ADDRESS_DAY, "left_semi")
     totals = _ordinary_totals(ordinary)
-    if flooded:
+    if census.has_floods:
         totals = totals.unionByName(_flood_totals(floods))
     night_rate = decimal_ratio(F.col("night_clicks"), F.col("clicks_day"), SIGNAL_RATE)
     return totals.withColumn("night_click_rate", night_rate).drop("night_clicks")

@@ -10,9 +10,13 @@ from clicksieve.functions.columns import or_else, present
 from clicksieve.functions.text import lower_trimmed
 from clicksieve.functions.times import SECOND, floor_time, is_ancient, is_future
 from clicksieve.functions.web import is_bot_user_agent, referrer_domain
+from clicksieve.operators.floods import find_floods
+from clicksieve.session import tasks_for
 
 QUALITY_PROBLEMS = ("invalid_ip", "missing_device", "future_time", "ancient_time", "bot_ua")
+CLICKS_PER_TASK = 400_000
 
+_COPY_KEY = ("ad_id", "ip_inet", "_second")
 # The columns after the first two only make the choice among copies the same on every run.
 _PREFERENCE = ("click_ts", "ref_domain", "referrer_url", "user_agent", "device_type_norm", "invalid_ip_flag")
 _LOTS = 1 << 15
@@ -47,18 +51,26 @@ def stage_clicks(clicks: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def dedup_clicks(staged: DataFrame) -> DataFrame:
+def dedup_clicks(staged: DataFrame, clicks_per_task: int = CLICKS_PER_TASK) -> DataFrame:
     """Keep the earliest staged click per ad, address and second. Nulls equal each other.
 
-    Spark applies the rank filter before the window's shuffle too, so a flood of copies sends one row per task. For that
-    it sorts all rows of a task, which a well compressed file has far too many of. So they are first rebalanced into
-    tasks of the advisory partition size, with copies together unless they are too many for one.
+    Ordinary clicks are shuffled once, into so many tasks that none sorts much more than ``clicks_per_task``. A flood of
+    copies is first rebalanced into tasks of the advisory partition size. Spark applies the rank filter there too, so
+    each of them sends one of the copies on.
     """
-    key = "ad_id", "ip_inet", floor_time(F.col("click_ts"), SECOND)
-    copies = Window.partitionBy(*key).orderBy(*map(F.asc_nulls_last, _PREFERENCE))
-    balanced = staged.withColumn("_lot", F.hash(*key) % _LOTS).hint("rebalance", "_lot").drop("_lot")
-    ranked = balanced.withColumn("rn", F.row_number().over(copies))
-    return ranked.where(F.col("rn") == 1)
+    clicks = staged.withColumn("_second", floor_time(F.col("click_ts"), SECOND))
+    census = find_floods(clicks, _COPY_KEY)
+    tasks = tasks_for(staged.sparkSession, census.clicks, clicks_per_task)
+    kept = _first_copies(clicks.where(~census.is_flooded).repartition(tasks, *_COPY_KEY))
+    if census.has_floods:
+        floods = clicks.where(census.is_flooded).withColumn("_lot", F.hash(*_COPY_KEY) % _LOTS)
+        kept = kept.unionByName(_first_copies(floods.hint("rebalance", "_lot").drop("_lot")))
+    return kept.drop("_second")
+
+
+def _first_copies(clicks: DataFrame) -> DataFrame:
+    copies = Window.partitionBy(*_COPY_KEY).orderBy(*map(F.asc_nulls_last, _PREFERENCE))
+    return clicks.withColumn("rn", F.row_number().over(copies)).where(F.col("rn") == 1)
 
 
 def quality_kpis(staged: DataFrame, deduplicated: DataFrame) -> DataFrame:

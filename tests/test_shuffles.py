@@ -68,3 +68,24 @@ def test_the_scores_of_groups_are_shuffled_once_and_counted_exactly(spark, rows)
     frames = "PARTITION BY model, score", "PARTITION BY model ORDER BY score + 0D DESC", "PARTITION BY model"
     sizes = (f"count_if(label = {label}) OVER ({frame})" for frame in frames for label in (1, 0))
     assert_rows(counts, rows_of(scored.selectExpr("model", "score + 0D", *sizes).distinct()))
+
+
+def numbered_clicks(spark, rows, second):
+    """Staged clicks, each in the ``second`` that an expression makes of its id. Those of one second are copies."""
+    names = "ad_id", "ip_address", "device_type", "referrer_url", "user_agent"
+    texts = (f"concat('1.2.3.', {second} % 7) AS {name}" for name in names)
+    time = f"timestamp_micros({second} * 1000000 + id) AS click_time"
+    return staging.stage_clicks(spark.range(rows, numPartitions=4).selectExpr(time, *texts), NOW)
+
+
+@pytest.mark.parametrize("rows", [8_000, 32_000])
+def test_dedup_shuffles_ordinary_clicks_once_into_tasks_that_do_not_grow(spark, rows):
+    staged = numbered_clicks(spark, rows, second="id")
+    assert len(shuffles(staging.dedup_clicks(staged))) == 1
+    sizes = dict(staging.dedup_clicks(staged, clicks_per_task=1000).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == rows and max(sizes.values()) < 1200
+
+
+def test_dedup_keeps_the_first_click_of_floods_and_of_ordinary_seconds_alike(spark):
+    kept = staging.dedup_clicks(numbered_clicks(spark, 60_000, second="least(id DIV 2, 10000)"))
+    assert_rows(kept.select(F.unix_micros("click_ts")), [(second * 1_000_002,) for second in range(10_001)])
