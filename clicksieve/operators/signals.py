@@ -1,5 +1,6 @@
 """Daily fraud signals per ad and address."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from clicksieve.functions.times import as_utc, utc_date, utc_hour
 from clicksieve.operators.floods import FLOOD_CLICKS, find_floods
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.windows import BURST_SPAN, clicks_back, clicks_per_instant, trailing_counts, with_instant
+from clicksieve.session import tasks_for
 from clicksieve.sources.scratch import materialize
 
 ADDRESS_DAY = ("as_of_date", "ip_address")
@@ -38,6 +40,9 @@ RECENT_CLICKS = timedelta(hours=24)
 RECENT_REPORTS = timedelta(days=7)
 MAX_MEAN_CTR = Decimal("0.5")
 
+# Such a task holds its clicks twice, sorted for the join and for the windows.
+_JOINED_CLICKS_PER_TASK = 100_000
+
 
 def signal_clicks(clicks: DataFrame) -> DataFrame:
     """The clicks that have a full signal key, with their day and the columns that signals are made of."""
@@ -58,24 +63,37 @@ def in_days_reached(clicks: DataFrame) -> DataFrame:
 
 
 def daily_click_signals(
-    clicks: DataFrame, address_days: DataFrame | None = None, flood_clicks: int = FLOOD_CLICKS
+    clicks: DataFrame,
+    address_days: DataFrame | None = None,
+    flood_clicks: int = FLOOD_CLICKS,
+    address_figures: DataFrame | None = None,
 ) -> DataFrame:
     """Per signal key: clicks, distinct devices and referrers, the night share and the largest burst.
 
     An ordinary day of an address needs one shuffle. Floods take several that spread them, and give the same figures.
     They are found by counting clicks per hash bucket, which shuffles next to nothing.
+
+    ``address_days`` and ``address_figures`` have one row per day and address. The first chooses those to compute. The
+    second adds its other columns, which are null where it has no row.
     """
-    # Storing the clicks spares their source a second scan, but does not pay if only some of them are wanted.
-    rows = in_days_reached(materialize(signal_clicks(clicks)) if address_days is None else signal_clicks(clicks))
+    rows = in_days_reached(signal_clicks(clicks))
     census = find_floods(rows, ADDRESS_DAY, flood_clicks)
-    ordinary, floods = rows.where(~census.is_flooded), rows.where(census.is_flooded)
+    ordinary, floods = with_instant(rows.where(~census.is_flooded)), rows.where(census.is_flooded)
+    figures = [] if address_figures is None else address_figures.drop(*ADDRESS_DAY).columns
+    if figures:
+        ordinary = ordinary.unionByName(address_figures.where(~census.is_flooded), allowMissingColumns=True)
     if address_days is not None:
-        # Unlike ``lookup``, a plain join shares its shuffle with the windows that follow.
-        ordinary = ordinary.join(address_days, list(ADDRESS_DAY), "left_semi")
+        # Unlike ``lookup`` or a semi join of the union, a plain join shares its shuffle with the windows that follow.
+        # The clicks take over the partitions of the chosen days, unless those are few enough to be broadcast.
+        tasks = tasks_for(clicks.sparkSession, census.clicks, _JOINED_CLICKS_PER_TASK)
+        ordinary = ordinary.join(address_days.select(*ADDRESS_DAY).repartition(tasks, *ADDRESS_DAY), list(ADDRESS_DAY))
         floods = lookup(floods, address_days.where(census.is_flooded), ADDRESS_DAY, "left_semi")
-    totals = _ordinary_totals(ordinary)
+    totals = _ordinary_totals(ordinary, figures)
     if census.has_floods:
-        totals = totals.unionByName(_flood_totals(floods))
+        flood_totals = _flood_totals(floods)
+        if figures:
+            flood_totals = lookup(flood_totals, address_figures, ADDRESS_DAY)
+        totals = totals.unionByName(flood_totals)
     night_rate = decimal_ratio(F.col("night_clicks"), F.col("clicks_day"), SIGNAL_RATE)
     return totals.withColumn("night_click_rate", night_rate).drop("night_clicks")
 
@@ -88,14 +106,17 @@ def _night_clicks() -> Column:
     return F.sum(F.col("clicks") * as_bit(utc_hour(F.timestamp_micros("instant")) < NIGHT_ENDS_AT_HOUR))
 
 
-def _ordinary_totals(clicks: DataFrame) -> DataFrame:
+def _ordinary_totals(rows: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """The row with an address's ``figures`` has no ad, so it is sorted before the clicks and hands them on."""
+    of_address = Window.partitionBy(*ADDRESS_DAY).orderBy("ad_id", "instant").rowsBetween(Window.unboundedPreceding, 0)
     in_time_order = Window.partitionBy(*ADDRESS_DAY, "ad_id").orderBy("instant")
     whole_day = in_time_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = with_instant(clicks).withColumn("clicks", F.lit(1))
+    counted = rows.withColumns({"clicks": F.lit(1)} | {name: F.first(name).over(of_address) for name in figures})
     return (
         _of_own_day(counted.withColumn("trailing_clicks", clicks_back(BURST_SPAN, in_time_order)))
         .select(
             *SIGNAL_KEY,
+            *figures,
             F.sum("clicks").over(whole_day).alias("clicks_day"),
             F.size(F.collect_set("device_type").over(whole_day)).cast("long").alias("uniq_devices_day"),
             F.size(F.collect_set("referrer_url").over(whole_day)).cast("long").alias("uniq_referrers_day"),
@@ -149,13 +170,13 @@ def fraud_signals(
 ) -> DataFrame:
     """One row of signals per day, ad and address. Clicks that lack one of the three are left out.
 
-    With ``address_days``, a table of ``as_of_date`` and ``ip_address``, only the signals of those are computed.
+    With ``address_days``, the distinct pairs of ``as_of_date`` and ``ip_address`` wanted, only those are computed.
     """
-    daily = daily_click_signals(clicks, address_days)
-    is_recent = F.col("as_of_date") >= (as_utc(now) - RECENT_CLICKS).date()
-    recent = lookup(daily.where(is_recent), recent_ads_per_ip(clicks, now), ADDRESS_DAY)
-    signals = recent.unionByName(daily.where(~is_recent), allowMissingColumns=True)
-    signals = lookup(signals, recent_performance(performance, now), ["ad_id"])
+    # Storing the clicks spares their source further scans, but does not pay if only some of them are wanted.
+    if address_days is None:
+        clicks = materialize(signal_clicks(clicks))
+    daily = daily_click_signals(clicks, address_days, address_figures=recent_ads_per_ip(clicks, now))
+    signals = lookup(daily, recent_performance(performance, now), ["ad_id"])
     return signals.withColumns(
         {
             "uniq_ads_ip_24h": or_else("uniq_ads_ip_24h", 1),

@@ -1,7 +1,7 @@
 """Jobs over all clicks move them between tasks as seldom as they can, and sort them in tasks of bounded size."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from clicksieve.queries import features, training_data
 from clicksieve.queries.defaults import NOW
 from clicksieve.session import session_settings
 from clicksieve.sources.tables import read_table
+from tests.builders import input_frame
 from tests.comparison import assert_rows, rows_of
 from tests.plan_checks import plan_of, plan_that_ran
 
@@ -40,6 +41,30 @@ def test_choosing_days_of_addresses_costs_the_clicks_no_further_shuffle(clicks):
     assert_rows(signals.daily_click_signals(clicks, chosen, flood_clicks=2), rows_of(expected))
 
 
+def test_signals_read_their_clicks_once_and_total_them_once(spark, awkward_dir, clicks, written_plans):
+    result = signals.fraud_signals(clicks, read_table(spark, awkward_dir, "ad_performance"), NOW)
+    plans = "".join([*written_plans, plan_of(result)])
+    assert len(re.findall("FileScan .*raw_clicks", plans)) == plans.count("Generate explode") == 1
+
+
+@pytest.mark.parametrize("flood_clicks", [0, 1000])
+def test_recent_ads_reach_all_keys_of_an_address_also_among_nulls_and_copies(spark, monkeypatch, flood_clicks):
+    find_floods, now = signals.find_floods, NOW + timedelta(hours=12)
+    monkeypatch.setattr(signals, "find_floods", lambda rows, keys, _: find_floods(rows, keys, flood_clicks))
+    since, tick = now - signals.RECENT_CLICKS, timedelta(microseconds=1)
+    seen = [("A", "a", since - tick), ("B", "a", since - tick), ("B", "a", since), ("C", "a", NOW - tick)]
+    seen += [("A", "b", since - tick), ("B", "b", since - tick)]
+    seen += [(None, "a", since), ("D", None, since), ("E", "a", None)]
+    rows = [{"click_id": 1, "ad_id": ad, "ip_address": address, "click_time": time} for ad, address, time in seen * 2]
+    performance = input_frame(spark, "ad_performance")
+    result = signals.fraud_signals(input_frame(spark, "raw_clicks", rows), performance, now)
+    assert_rows(
+        result.select("ad_id", "ip_address", "clicks_day", "uniq_ads_ip_24h"),
+        [("A", "a", 2, 2), ("B", "a", 4, 2), ("C", "a", 2, 2), ("A", "b", 2, 1), ("B", "b", 2, 1)],
+    )
+    assert signals.fraud_signals(input_frame(spark, "raw_clicks"), performance, now).isEmpty()
+
+
 def test_snapshots_shuffle_no_row_per_address_and_day(spark, awkward_dir):
     days = [date(2024, 1, 30), date(2024, 1, 31)]
     snapshots = ip_feature_snapshots(*features.cleaned_risk_inputs(spark, awkward_dir), days)
