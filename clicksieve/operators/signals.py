stream_fraud_signals: stop rereading the stored clicks in every batch

Symptom: Every batch counted the clicks it had just stored and read all touched days again to find the recent clicks. The first batch also worked out which address days it touches, although it touches all of them.
Evidence: At ten times sf0.1, 2,544,090 clicks in two batches led to 37,625,022 rows read in 33 scans and 77 stages. The count was never used, and INT96 times have no statistics to skip files by.
Fix: The stream appends without counting and stores times as microseconds, so the recency filter skips older days. While there is no signals table, the stored clicks are totalled directly, without a list of address days or a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 1064 s, shuffle 5.57 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 4.82 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 721 -> 570 MB; at 6 GB of input CPU 6650 -> 5272 s, shuffle 36.91 -> 36.04 GB, spill 18.38 -> 5.11 GB, read 58.82 -> 36.39 GB, longest task 84 -> 40 s, peak JVM execution memory of a task 2114 -> 1476 MB; with hot keys, at 1 GB of input CPU 1276 -> 1285 s, shuffle 5.69 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 4.84 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 721 -> 570 MB.

@@ -166,14 +166,19 @@ def recent_performance(performance: DataFrame, now: datetime) -> DataFrame:
 
 
 def fraud_signals(
-    clicks: DataFrame, performance: DataFrame, now: datetime, address_days: DataFrame | None = None
+    clicks: DataFrame,
+    performance: DataFrame,
+    now: datetime,
+    address_days: DataFrame | None = None,
+    clicks_are_stored: bool = False,
 ) -> DataFrame:
     """One row of signals per day, ad and address. Clicks that lack one of the three are left out.
 
     With ``address_days``, the distinct pairs of ``as_of_date`` and ``ip_address`` wanted, only those are computed.
+    If the ``clicks_are_stored`` as ``signal_clicks`` already, no copy is made of them.
     """
     # Storing the clicks spares their source further scans, but does not pay if only some of them are wanted.
-    if address_days is None:
+    if address_days is None and not clicks_are_stored:
         clicks = materialize(signal_clicks(clicks))
     daily = daily_click_signals(clicks, address_days, address_figures=recent_ads_per_ip(clicks, now))
     signals = lookup(daily, recent_performance(performance, now), ["ad_id"])

@@ -146,14 +146,15 @@ class Warehouse:
         label: str | None = None,
         partition: Column | None = None,
         id_column: str | None = None,
-    ) -> int:
-        """Add ``rows`` to the table. Returns the number added, counted from the written files.
+        count: bool = True,
+    ) -> int | None:
+        """Add ``rows`` to the table. With ``count``, returns the number added, counted from the written files.
 
         Name the ``id_column`` if the rows are numbered from above ``last_id``, which then needs no scan next time.
         """
         base = self._latest(table)
         if label and label == base.label:
-            return 0
+            return 0 if count else None
         kept = base.folders if partition is None else self._partitioned(table, base, rows.schema)
         added, appends = self._stage(table, rows, partition), base.appends + 1
         last_id = _highest(self._read(table, added), id_column, base.last_id) if id_column and added else None
@@ -161,6 +162,8 @@ class Warehouse:
         while appends % APPENDS_PER_MERGE == 0:
             self.compact(table, newest=APPENDS_PER_MERGE)
             appends //= APPENDS_PER_MERGE
+        if not count:
+            return None
         return self._read(table, added).count() if added else 0
 
     def replace_partitions(

@@ -9,11 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from clicksieve.operators.signals import ADDRESS_DAY, fraud_signals, in_days_reached, signal_clicks
 from clicksieve.plans import layout
 from clicksieve.plans.features import store_signals
+from clicksieve.session import session_settings
 from clicksieve.sources.scratch import materialize
 from clicksieve.sources.upsert import partitions_of
 from clicksieve.sources.warehouse import Warehouse
 from clicksieve.streaming.runner import start_stream
 
+# With this type the count of recent ads skips the stored clicks of older days, which the default INT96 cannot.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def start_signal_updates(
     warehouse: Warehouse, clicks: DataFrame, performance: DataFrame, now: datetime, interval: str | None = None
@@ -25,7 +29,13 @@ def start_signal_updates(
     """
 
     def store(arrived: DataFrame, label: str) -> None:
-        warehouse.append(layout.SIGNAL_CLICKS, arrived, label, partition=F.col("as_of_date"))
+        with session_settings(arrived.sparkSession, _TIMES_WITH_STATISTICS):
+            warehouse.append(layout.SIGNAL_CLICKS, arrived, label, partition=F.col("as_of_date"), count=False)
+        if not warehouse.exists(layout.FRAUD_SIGNALS):
+            # The first batch, often a large backlog, touches all that is stored, so there is nothing to choose.
+            backlog = warehouse.read(layout.SIGNAL_CLICKS)
+            store_signals(warehouse, fraud_signals(backlog, performance, now, clicks_are_stored=True), label)
+            return
         affected = materialize(in_days_reached(arrived).select(*ADDRESS_DAY).distinct())
         days_needed = affected.select(F.explode(F.array("as_of_date", F.date_sub("as_of_date", 1))).alias("day"))
         history = warehouse.read(layout.SIGNAL_CLICKS, partitions_of(days_needed, F.col("day")))

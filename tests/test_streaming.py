@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,6 +30,7 @@ from clicksieve.streaming.watchlists import start_ip_watchlist, start_rapid_ip_a
 from tests import awkward_tables
 from tests.builders import arrow_table, at, input_frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.plan_checks import plan_of
 
 pytestmark = pytest.mark.usefixtures("only_scalable_plans")
 
@@ -251,3 +254,27 @@ def test_a_late_click_corrects_the_next_day_and_the_other_ads_of_its_address(spa
     stored = warehouse.read(layout.FRAUD_SIGNALS)
     assert_rows(stored.select("ad_id", "burst_max_5min", "uniq_ads_ip_24h"), [("A", 1, 1), ("A", 2, 2), ("B", 1, 2)])
     assert_rows(stored, rows_of(fraud_signals(input_frame(spark, "raw_clicks", clicks), performance, now)))
+
+
+def test_a_first_batch_is_read_once_and_not_copied_or_counted(spark, warehouse, deliver, watch_writes, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", Mock(side_effect=AssertionError("counted")))
+    click = {"click_id": 1, "ad_id": "A", "ip_address": "a", "click_time": NOW}
+    clicks = [click, click, *({**click, name: None} for name in ("ad_id", "ip_address", "click_time"))]
+    start = partial(start_signal_updates, performance=input_frame(spark, "ad_performance"), now=NOW)
+    plans = watch_writes(plan_of)
+    deliver(start, "raw_clicks", clicks)
+    batch, _ = (plan for plan in plans if "Scan " in plan)
+    assert "ExistingRDD" in batch and "".join(plans).count("Generate explode") == 1
+    assert_rows(warehouse.read(layout.FRAUD_SIGNALS).select("ad_id", "clicks_day"), [("A", 2)])
+
+
+def test_signals_follow_a_first_batch_without_a_usable_click(spark, warehouse, deliver):
+    start = partial(start_signal_updates, performance=input_frame(spark, "ad_performance"), now=NOW)
+    deliver(start, "raw_clicks", [{"ad_id": "A"}])
+    assert warehouse.read(layout.FRAUD_SIGNALS).isEmpty()
+    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        deliver(start, "raw_clicks", [{"ad_id": "A", "ip_address": "a", "click_time": NOW}])
+    assert_rows(warehouse.read(layout.FRAUD_SIGNALS).select("ad_id", "clicks_day"), [("A", 1)])
+    (stored,) = Path(warehouse.path(*layout.SIGNAL_CLICKS.split("."))).glob("*/part=*/*.parquet")
+    columns = pq.read_metadata(stored).row_group(0).to_dict()["columns"]
+    assert [column["physical_type"] for column in columns if column["path_in_schema"] == "click_time"] == ["INT64"]
