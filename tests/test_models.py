@@ -2,13 +2,14 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clicksieve.ml import metrics
+from clicksieve.ml import leaves, metrics
 from clicksieve.ml.cross_validation import SEARCH_SPACE
 from clicksieve.ml.forest import ForestSettings
 from clicksieve.ml.training_data import (
@@ -22,6 +23,7 @@ from clicksieve.plans import layout, modelling
 from clicksieve.queries import identities, models
 from clicksieve.queries.defaults import NOW
 from clicksieve.queries.training_data import LABELLED_SIGNALS_SQL, TRAINING_TABLE_SQL, training_table
+from clicksieve.sources.scratch import scratch_folder
 from clicksieve.sources.versions import latest_version
 from tests.brute_force import logistic_coefficients, roc_auc, sigmoid
 from tests.builders import at, frame, input_frame
@@ -119,6 +121,14 @@ def test_the_baseline_is_accurate_tuned_reported_and_reusable(spark, warehouse,
     assert len(rescored) == len(ad_days) and len(rescored.merge(scored)) == len(scored)
 
 
+def test_the_baseline_forest_is_written_once_and_scores_as_a_loaded_one(spark, warehouse, small_dir, monkeypatch):
+    monkeypatch.setattr(leaves, "scratch_folder", Mock(side_effect=AssertionError("saved again")))
+    training = training_table(spark, small_dir)
+    predictions = modelling.train_baseline(warehouse, training, ForestSettings(trees=5)).toPandas()
+    monkeypatch.setattr(leaves, "scratch_folder", scratch_folder)
+    assert len(modelling.score_ad_days(warehouse, training).toPandas().merge(predictions)) == len(predictions) > 0
+
+
 def test_both_compared_models_are_accurate_saved_and_reported(spark, warehouse, medium_dir, ad_days):
     training = training_table(spark, medium_dir)
     compared = modelling.compare_models(warehouse, training).collect()

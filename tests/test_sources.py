@@ -102,6 +102,20 @@ def test_a_load_parses_once_and_scans_stored_ids_only_after_other_writes(
     assert len(set(ids)) == 14 and (ids[0], ids[9]) == (41, 10**15)
 
 
+@pytest.mark.parametrize("ids, first_new, scans", [([7, 41, 41, None], 42, 0), ([None], 1, 1), ([], 1, 1)])
+def test_a_load_takes_the_last_id_from_the_bootstrap(spark, warehouse, log_lines, monkeypatch, ids, first_new, scans):
+    tables_read, read = [], Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda self, table: tables_read.append(table) or read(self, table))
+    inputs = {table: input_frame(spark, table) for table in RAW_TABLES}
+    inputs["raw_clicks"] = input_frame(spark, "raw_clicks", [{"click_id": click_id} for click_id in ids])
+
+    assert loading.bootstrap_raw_layer(warehouse, inputs)["raw_clicks"] == len(ids)
+    added = loading.load_click_log(warehouse, log_lines)
+    assert tables_read.count(layout.RAW_CLICKS) == scans
+    loaded = warehouse.read(layout.RAW_CLICKS).where("ip_address IS NOT NULL")
+    assert_rows(loaded.agg(F.min("click_id"), F.count("*")), [(first_new, added)])
+
+
 def test_enriching_needs_all_five_numbers(warehouse, log_lines):
     enriched = loading.enrich_click_log(warehouse, log_lines)
     assert enriched.columns == [*HEADER.split(","), "user_id", "device_fingerprint"]
